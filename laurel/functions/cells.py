@@ -7,15 +7,15 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign, digits with an optional point, an optional exponent, and spaces around them.
-# A bare cast would also accept '7d', '0x1p3', 'NaN' and tabs.
-DECIMAL_NUMBER = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+# All that a decimal number may be written with. A bare cast would also take '7d', '0x1p3', 'NaN' and tabs.
+NUMBER_CHARACTERS = "0123456789.+-eE "
 
 
 def parse_number(cell: Column) -> Column:
-    """The finite number written in ``cell``, or null if it holds anything else."""
-    number = F.when(cell.rlike(DECIMAL_NUMBER), cell.try_cast("double"))
-    return F.when(F.abs(number) < math.inf, number)
+    """The finite decimal number in ``cell`` (sign, point, exponent and outer spaces optional), or else null."""
+    number = F.when(F.ltrim(cell, F.lit(NUMBER_CHARACTERS)) == "", cell).try_cast("double")
+    # The remainder keeps finite numbers and turns an overflow into NaN, without parsing the cell twice.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def whole_number(number: Column) -> Column:

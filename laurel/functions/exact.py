@@ -2,6 +2,7 @@
 
 A floating-point sum depends on the order of its terms, and its last digit can decide a tie or a pass.
 Marks are therefore counted in whole millionths, which add up the same under any partitioning.
+Ordinary values use long arithmetic; only very large ones pay for decimals, which are far slower.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ MILLION = 1_000_000
 
 # Below this size, a mark in millionths times any 32-bit weight fits in a long.
 _LONG_SAFE_MARK = 4000
+_EXACT_AS_DOUBLE = 2**53
 
 
 def _long_millionths(value: Column) -> Column:
@@ -31,7 +33,7 @@ def millionths(value: Column) -> Column:
 
 
 def weighted_millionths(value: Column, weight: Column) -> Column:
-    """``weight * millionths(value)``. Ordinary marks stay in long arithmetic, which is twice as fast."""
+    """``weight * millionths(value)`` for a 32-bit weight."""
     ordinary = F.when(F.abs(value) < _LONG_SAFE_MARK, _long_millionths(value) * weight)
     return ordinary.otherwise(_decimal_millionths(value) * weight)
 
@@ -41,8 +43,13 @@ def rounded_ratio(total_millionths: Column, divisor: Column, places: int) -> Col
 
     The quotient is cut off, not rounded, at six decimals, so it is rounded only once.
     """
-    quotient = F.try_divide(total_millionths - F.try_mod(total_millionths, divisor), divisor)
-    return F.round(quotient.cast("decimal(31,0)") * F.lit(Decimal("0.000001")), places).cast("double")
+    quotient = F.call_function("div", total_millionths.cast("bigint"), divisor)
+    wide_quotient = ((total_millionths - total_millionths % divisor) / divisor).cast("decimal(31,0)")
+    return (
+        F.when(divisor == 0, None)
+        .when(F.abs(total_millionths) < _EXACT_AS_DOUBLE, F.round(quotient, places - 6) / MILLION)
+        .otherwise(F.round(wide_quotient * F.lit(Decimal("0.000001")), places).cast("double"))
+    )
 
 
 def sum_of_shares(share: Column) -> Column:

@@ -15,17 +15,11 @@ from laurel.queries.ranking import FULL_RANKING_SQL, KEYED_GRADES_SQL, RANKING_K
 from laurel.queries.sheets import GRADE_COLUMNS_SQL, GRADE_KEY_SQL
 from laurel.queries.workspace import school_with_grades, stored_as
 from laurel.schema import GRADE_COLUMNS, MARKS, RANKING_COLUMNS
-from laurel.sources.datasets import read_dataset, read_grades
+from laurel.sources.datasets import read_changes, read_grades
 
 BATCH_BOUNDARIES = (date(2026, 2, 1), date(2026, 3, 1))
 APPEAL_DATES = (date(2026, 2, 1), date(2026, 3, 1), date(2026, 4, 1))
 
-
-def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correction feed."""
-    return read_dataset(spark, data_dir, "grade_changes")
-
-
 GRADES_DEDUPLICATE_SQL = f"""
 SELECT grades.*, copies, conflicting
 FROM grades JOIN (

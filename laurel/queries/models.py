@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from laurel.models import editors, effects, forecasts, segments
-from laurel.sources.datasets import read_dataset, read_grades
+from laurel.sources.datasets import read_changes, read_grades
 
 
 def subject_difficulty_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,4 +40,4 @@ def student_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspicious_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score editors by how far their corrections depart from the ordinary, such as by tipping scholarships."""
-    return editors.score_editors(read_grades(spark, data_dir), read_dataset(spark, data_dir, "grade_changes"))
+    return editors.score_editors(read_grades(spark, data_dir), read_changes(spark, data_dir))

@@ -7,13 +7,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from laurel.operators.ranking import RANKING_INPUTS, merit_ranking
-from laurel.queries.corrections import corrected_grades_sql, read_changes
+from laurel.queries.corrections import corrected_grades_sql
 from laurel.queries.ranking import FULL_RANKING_SQL
 from laurel.queries.workbooks import LOADED_COLUMNS
 from laurel.queries.workspace import new_table, school_with_grades, unpack_workbooks
 from laurel.schema import GRADE_COLUMNS, RANKING_COLUMNS
 from laurel.scratch import new_folder
-from laurel.sources.datasets import read_grades
+from laurel.sources.datasets import read_changes, read_grades
 from laurel.streaming.grades import follow_changes, follow_grades, require_all_published, watch_workbooks
 from laurel.streaming.monitors import ALERT_POINTS, raise_alerts, track_activity
 from laurel.streaming.runner import replay

@@ -37,6 +37,16 @@ def read_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "grades")
 
 
+def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the sheet lines that were delivered as text."""
+    return read_dataset(spark, data_dir, "sheet_rows")
+
+
+def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the correction feed."""
+    return read_dataset(spark, data_dir, "grade_changes")
+
+
 def read_rule_sets(spark: SparkSession, data_dir: str) -> dict[int, MeritRules]:
     """The rule sets by id. They are hand-written configuration, so a large table is refused as a mistake."""
     rows = read_dataset(spark, data_dir, "rule_sets").take(MAX_RULE_SETS + 1)

@@ -17,7 +17,7 @@ from laurel.rules import IN_FORCE, MeritRules
 from laurel.schema import ENROLMENT_KEY, GRADE_SHEET, GRADE_TABLE, RANKING_TABLE
 from laurel.scratch import stage
 from laurel.sources.tables import Table
-from laurel.sources.workbooks import FILE_PATTERN, as_workbooks, with_empty_files
+from laurel.sources.workbooks import FILE_PATTERN, as_workbooks, ready_to_decode
 from laurel.streaming.runner import MicroBatch, folder_reader, start_stream
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -38,7 +38,7 @@ def watch_workbooks(
     files = reader.format("binaryFile").option("pathGlobFilter", FILE_PATTERN).load(folder)
 
     def load(batch: MicroBatch) -> None:
-        load_workbooks(with_empty_files(batch.rows, folder), grades, sheet, strict)
+        load_workbooks(ready_to_decode(batch.rows, folder), grades, sheet, strict)
 
     return start_stream(as_workbooks(files), load, checkpoint, interval)
 
