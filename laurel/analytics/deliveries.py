@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laurel.functions.digest import group_digest, row_digest
+from laurel.functions.digest import group_digest
 from laurel.functions.text import folded
 from laurel.operators.cleaning import clean, clean_with_counts, fits_grade_table
 from laurel.operators.joins import join_groups
@@ -73,10 +73,7 @@ def reconcile_loads(lines: DataFrame, grades: DataFrame) -> DataFrame:
 
 def repeated_loads(lines: DataFrame) -> DataFrame:
     """For each sheet load: how many loads hold exactly its lines, in any order, and the first of them."""
-    loads = stage(
-        lines.select("load_id", row_digest(*GRADE_COLUMNS).alias("line"))
-        .groupBy("load_id")
-        .agg(F.count("*").alias("line_count"), group_digest("line").alias("content"))
-    )
+    content = group_digest(*GRADE_COLUMNS).alias("content")
+    loads = stage(lines.groupBy("load_id").agg(F.count("*").alias("line_count"), content))
     contents = loads.groupBy("content").agg(F.count("*").alias("copies"), F.min("load_id").alias("first_load_id"))
     return join_groups(loads, contents, ["content"]).drop("content")

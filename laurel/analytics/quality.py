@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from laurel.functions.digest import group_digest, row_digest
+from laurel.functions.digest import group_digest
 from laurel.functions.exact import millionths
 from laurel.functions.merit import is_eligible, term_mark
 from laurel.functions.text import fold, folded
@@ -141,9 +141,8 @@ def identical_marks(grades: DataFrame, rules: MeritRules = IN_FORCE, min_marks:
         .where((F.col("student_id") != 0) & (F.col("mark") > 0))
         .select(*folded(GRADE_KEY), "mark")
         .distinct()
-        .withColumn("entry", row_digest("subject_id", "mark"))
         .groupBy(TERM_KEY)
-        .agg(F.count("*").cast("int").alias("pair_count"), group_digest("entry").alias("record"))
+        .agg(F.count("*").cast("int").alias("pair_count"), group_digest("subject_id", "mark").alias("record"))
         .where(F.col("pair_count") >= min_marks)
     )
     shared = (

@@ -5,19 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LANES = 3
-_HEX_DIGITS_PER_LANE = 15
+_SALTS = (1, 2, 3)
 
 
-def row_digest(*columns: Column | str) -> Column:
-    """The SHA-256 of a row's values. Null equals only null, and values cannot run into each other."""
-    return F.sha2(F.to_json(F.struct(*columns)), 256)
+def group_digest(*columns: str) -> Column:
+    """Aggregate: equal for groups that hold the same rows equally often, in any order. Null equals only null.
 
-
-def group_digest(digest: str) -> Column:
-    """Aggregate: equal for groups that hold the same rows equally often, in any order.
-
-    It adds up 180 bits of each `row_digest`, so a group of any size is summed up before the shuffle.
+    It adds up 192 bits of hash per row, so a group of any size shrinks to a few numbers before the shuffle.
+    The hashes are added in 32-bit halves, which leaves the sums room for billions of equal rows.
     """
-    lanes = [F.substring(digest, 1 + lane * _HEX_DIGITS_PER_LANE, _HEX_DIGITS_PER_LANE) for lane in range(_LANES)]
-    return F.concat_ws(":", F.count("*"), *[F.sum(F.conv(lane, 16, 10).cast("decimal(19,0)")) for lane in lanes])
+    # A hash skips nulls, so it is also told where they are.
+    values = [*columns, *map(F.isnull, columns)]
+    hashes = [F.xxhash64(F.lit(salt), *values) for salt in _SALTS]
+    halves = [F.shiftright(F.shiftleft(row_hash, shift), 32) for row_hash in hashes for shift in (0, 32)]
+    return F.concat_ws(":", F.count("*"), *map(F.sum, halves))

@@ -40,5 +40,6 @@ def plain_name(name: Column | str) -> Column:
     def decomposed(texts: pa.Array) -> pa.Array:
         return pc.utf8_normalize(texts, "NFD")
 
-    unaccented = F.regexp_replace(decomposed(name), r"\p{M}+", "")
+    # Marked as nondeterministic only so that the optimizer keeps a `distinct` that comes before it.
+    unaccented = F.regexp_replace(decomposed.asNondeterministic()(name), r"\p{M}+", "")
     return F.regexp_replace(F.trim(F.upper(unaccented)), " {2,}", " ")

@@ -27,9 +27,9 @@ def segment_students(grades: DataFrame, segments: int = 5, seed: int = 0) -> Dat
         grades.where(reduce(and_, map(is_usable, PROFILE.values()), F.col("student_id") != 0))
         .groupBy("student_id")
         .agg(*[F.avg(mark).alias(name) for name, mark in PROFILE.items()]),
-        students=F.count("*"),
+        vary=F.min(F.array(*PROFILE)) != F.max(F.array(*PROFILE)),
     )
-    if not measured["students"]:
+    if not measured["vary"]:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*PROFILE)))
     # The centres count as settled once none moves by a twentieth of a point.

@@ -9,9 +9,11 @@ one writer at a time; readers need nothing but ``spark.table(name)`` or SQL.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,11 +102,11 @@ class Table:
     def fields(self) -> list[Field]:
         """The columns and constraints that the catalog holds for the table."""
         fields = []
-        for column in self._describe(self._storage)["columns"][:-1]:
-            kind = column["type"]
-            sql_type = {"varchar": "string", "decimal": "decimal({precision},{scale})"}.get(kind["name"], "{name}")
-            required = column.get("comment") == _REQUIRED
-            fields.append(Field(column["name"], sql_type.format(**kind), required, kind.get("length")))
+        description = self.spark.sql(f"DESCRIBE {self._storage}").collect()
+        for name, sql_type, comment in takewhile(lambda row: row.col_name != "_version", description):
+            limited = re.fullmatch(r"varchar\((\d+)\)", sql_type)
+            sql_type, max_length = ("string", int(limited[1])) if limited else (sql_type, None)
+            fields.append(Field(name, sql_type, comment == _REQUIRED, max_length))
         return fields
 
     def add_columns(self, *columns: Field) -> None:
@@ -199,8 +201,5 @@ class Table:
         )
 
     def _published(self) -> _Published:
-        view_text = self._describe(self._view)["view_text"]
-        return _Published(**json.loads(view_text.partition("/*")[2].partition("*/")[0]))
-
-    def _describe(self, quoted_name: str) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {quoted_name} AS JSON").collect()[0][0])
+        view = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self._view} AS JSON").collect()[0][0])
+        return _Published(**json.loads(view["view_text"].partition("/*")[2].partition("*/")[0]))
