@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from laurel.functions.text import series
 from laurel.operators.joins import join_groups
-from laurel.operators.ranking import award_levels
+from laurel.operators.ordering import dense_levels
+from laurel.operators.ranking import rank_averages
 from laurel.rules import IN_FORCE, MeritRules
 from laurel.schema import RANKING_KEY
-from laurel.scratch import stage_and_measure
+from laurel.scratch import stage, stage_and_measure
 
 _CONTENDER = [*RANKING_KEY, "series", "merit_avg", "first_rank"]
 
@@ -23,20 +24,21 @@ def allocate_single_awards(ranking: DataFrame, rules: MeritRules = IN_FORCE, dep
     them, deeper rows are brought in and the pass is repeated, so ``depth`` never changes the result.
     """
     rows = ranking.withColumns({"series": series(), "first_rank": F.col("merit_rank")}).select(_CONTENDER)
-    contenders = _ranks_between(rows, 0, depth)
+    contenders = stage(_ranks_between(rows, 0, depth))
     while True:
-        judged, outcome = stage_and_measure(
-            _judge(contenders, rules),
+        marked, outcome = stage_and_measure(
+            _one_pass(contenders, rules),
             struck=F.count_if("struck"),
-            deepest=F.max(F.when(F.col("merit_rank").isNotNull(), F.col("first_rank"))),
+            deepest=F.max(F.when(F.col("place").isNotNull(), F.col("first_rank"))),
         )
         if (outcome["deepest"] or 0) > depth:
-            contenders = contenders.where(F.col("first_rank") <= depth).union(_ranks_between(rows, depth, 4 * depth))
+            deeper = _ranks_between(rows, depth, 4 * depth)
+            contenders = stage(contenders.where(F.col("first_rank") <= depth).union(deeper))
             depth *= 4
         elif outcome["struck"]:
-            contenders = judged.where(~F.col("struck")).select(_CONTENDER)
+            contenders = marked.where(~F.col("struck")).select(_CONTENDER)
         else:
-            placed = judged.where(F.col("merit_rank").isNotNull()).withColumnRenamed("merit_rank", "final_rank")
+            placed = rank_averages(marked.dropna(subset="place"), rules).withColumnRenamed("merit_rank", "final_rank")
             return placed.select(*RANKING_KEY, "merit_avg", "first_rank", "final_rank", "scholarship_pct")
 
 
@@ -47,14 +49,15 @@ def _ranks_between(rows: DataFrame, after: int, last: int) -> DataFrame:
     return in_reach.where((F.col("student_id") != 0) | (rank > last))
 
 
-def _judge(contenders: DataFrame, rules: MeritRules) -> DataFrame:
-    """Give the rows in paid places their rank and share, and mark all but each student's best as ``struck``."""
-    places = award_levels(contenders, rules).where(F.col("merit_rank") <= len(rules.pools))
+def _one_pass(contenders: DataFrame, rules: MeritRules) -> DataFrame:
+    """Give the rows in paid places their ``place``, and mark all but each student's best as ``struck``."""
+    levels = dense_levels(contenders, rules.cohort, "merit_avg", "place")
+    places = levels.where(F.col("place") <= len(rules.pools)).drop("tied_rows")
     ranked = join_groups(contenders, places, [*rules.cohort, "merit_avg"], "left")
 
-    is_placed = F.col("merit_rank").isNotNull()
+    is_placed = F.col("place").isNotNull()
     latest_first = [F.bitwise_not(name).alias(name) for name in ("year", "semester")]
-    preference = F.struct("merit_rank", *latest_first, "course_id", "class_code", "student_name")
+    preference = F.struct("place", *latest_first, "course_id", "class_code", "student_name")
     kept = ranked.where(is_placed).groupBy("student_id").agg(F.min(preference).alias("kept"))
-    judged = join_groups(ranked, kept, ["student_id"], "left")
-    return judged.withColumn("struck", is_placed & (preference != F.col("kept"))).drop("kept")
+    marked = join_groups(ranked, kept, ["student_id"], "left")
+    return marked.withColumn("struck", is_placed & (preference != F.col("kept"))).drop("kept")

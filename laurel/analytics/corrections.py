@@ -18,10 +18,10 @@ from laurel.schema import RANKING_KEY
 from laurel.scratch import stage
 
 
-def ranking_editions(
+def edition_totals(
     grades: DataFrame, changes: DataFrame, known_from: Column, editions: int, rules: MeritRules = IN_FORCE
 ) -> DataFrame:
-    """The merit ranking in several editions, numbered from 0; a change counts from edition ``known_from`` on.
+    """The `mark_totals` of the grades in several editions from 0 up; a change counts from ``known_from`` on.
 
     Stored grades are read and summed once, apart by how many editions they last, whatever their number.
     """
@@ -38,14 +38,18 @@ def ranking_editions(
     per_edition = known.withColumn("edition", F.explode(F.sequence("known_from", F.lit(editions - 1))))
     written = deciding_changes(per_edition, by=["edition"]).where(~is_delete())
     written_totals = steps.mark_totals(steps.eligible_marks(written, rules), [*RANKING_KEY, "edition"])
+    return stored_totals.unionByName(written_totals)
 
-    terms = steps.term_totals(stored_totals.unionByName(written_totals), by=["edition"])
+
+def rank_editions(totals: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:
+    """The merit ranking of each ``edition`` of ``totals``."""
+    terms = steps.term_totals(totals, by=["edition"])
     averages = stage(steps.with_averages(terms, rules).select("edition", *steps.AVERAGE_COLUMNS))
     return steps.rank_averages(averages, rules, by=["edition"])
 
 
-def award_changes(grades: DataFrame, changes: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:
-    """Ranking rows that gain, lose or change a scholarship or platform access once ``changes`` are applied."""
+def compare_editions(totals: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:
+    """Ranking rows whose scholarship or platform access differs between edition 0 (old) and 1 (new)."""
     compared = {
         "avg": F.col("merit_avg"),
         "rank": F.col("merit_rank"),
@@ -58,15 +62,21 @@ def award_changes(grades: DataFrame, changes: DataFrame, rules: MeritRules = IN_
         for edition, side in enumerate(("old", "new"))
     ]
     same = F.equal_null("old_pct", "new_pct") & F.equal_null("old_approved", "new_approved")
-    return ranking_editions(grades, changes, F.lit(1), 2, rules).groupBy(*folded(RANKING_KEY)).agg(*sides).where(~same)
+    return rank_editions(totals, rules).groupBy(*folded(RANKING_KEY)).agg(*sides).where(~same)
 
 
-def awards_as_of(grades: DataFrame, changes: DataFrame, days: Iterable[date], rules: MeritRules = IN_FORCE) -> DataFrame:
+def award_changes(grades: DataFrame, changes: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:
+    """Ranking rows that gain, lose or change a scholarship or platform access once ``changes`` are applied."""
+    return compare_editions(edition_totals(grades, changes, F.lit(1), 2, rules), rules)
+
+
+def awards_as_of(
+    grades: DataFrame, changes: DataFrame, days: Iterable[date], rules: MeritRules = IN_FORCE
+) -> DataFrame:
     """The scholarship list at the start (UTC) of each of ``days``, from the changes received by then."""
     days = sorted(set(days))
     received = F.unix_micros("received_at")
     days_missed = sum(((received >= utc_midnight_micros(day)).cast("int") for day in days), F.lit(0))
     as_of = F.lit([day.isoformat() for day in days]).cast("array<date>")[F.col("edition")]
-    return winners(ranking_editions(grades, changes, days_missed, len(days), rules)).select(
-        as_of.alias("as_of"), *RANKING_KEY, "merit_avg", "merit_rank", "scholarship_pct"
-    )
+    rankings = rank_editions(edition_totals(grades, changes, days_missed, len(days), rules), rules)
+    return winners(rankings).select(as_of.alias("as_of"), *RANKING_KEY, "merit_avg", "merit_rank", "scholarship_pct")

@@ -94,9 +94,9 @@ def intake_retention(
 ) -> DataFrame:
     """How many students of each course intake are present in later years, by access in their first year."""
     course_year = ["student_id", "course_id", "year"]
-    with_access = averages.where(F.col("access_score") >= rules.pass_mark).select(*course_year, F.lit(True))
+    decisions = averages.select(*course_year, F.col("access_score") >= rules.pass_mark)
     attendance = (
-        _identified(grades.select(*course_year, F.lit(False).alias("approved")).union(with_access))
+        _identified(grades.select(*course_year, F.lit(False).alias("approved")).union(decisions))
         .groupBy(course_year)
         .agg(F.bool_or("approved").alias("approved"))
     )

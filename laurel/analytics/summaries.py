@@ -57,7 +57,8 @@ def mark_quantiles(
         .withColumn("subject_id", F.explode(F.array("subject_id", F.lit(None))))
     )
     positions = {f"p{percent}": partial(position, percent) for percent in percents}
-    return order_statistics(histogram, ["mark_name", "subject_id"], "mark", positions).withColumnRenamed("total", "marks")
+    quantiles = order_statistics(histogram, ["mark_name", "subject_id"], "mark", positions)
+    return quantiles.withColumnRenamed("total", "marks")
 
 
 def stratified_sample(grades: DataFrame, one_in: int = 50, seed: int = 0) -> DataFrame:

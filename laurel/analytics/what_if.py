@@ -1,4 +1,4 @@
-"""What other merit rules would change. Every comparison scans the grades once."""
+"""What other merit rules, or other marks, would change. Every comparison scans the grades once."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laurel.functions import merit
-from laurel.functions.exact import sum_of_shares
+from laurel.functions.exact import MILLION, sum_of_shares
 from laurel.functions.text import folded, series
 from laurel.operators import ranking as steps
 from laurel.operators.joins import join_groups
@@ -19,7 +19,12 @@ from laurel.rules import IN_FORCE, MeritRules
 from laurel.schema import GRADE_KEY, RANKING_KEY, TERM_KEY
 from laurel.scratch import stage
 
-_OWN_NAMES = {"merit_avg": "own_avg", "merit_rank": "own_rank", "scholarship_pct": "own_pct", "access_score": "own_score"}
+_OWN_NAMES = {
+    "merit_avg": "own_avg",
+    "merit_rank": "own_rank",
+    "scholarship_pct": "own_pct",
+    "access_score": "own_score",
+}
 
 
 def divisor_impact(grades: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:
@@ -43,7 +48,7 @@ def compare_rule_sets(grades: DataFrame, rule_sets: Mapping[int, MeritRules]) ->
     Grades are summed once, keeping apart only the subjects that some rule set excludes; the sums, not the
     grade rows, are then repeated for each rule set.
     """
-    contested = {subject for rules in rule_sets.values() for subject in rules.excluded_semester1 + rules.excluded_semester2}
+    contested = set().union(*(rules.excluded_semester1 + rules.excluded_semester2 for rules in rule_sets.values()))
     marks = steps.eligible_marks(grades, MeritRules(excluded_semester1=(), excluded_semester2=()))
     subject = F.when(F.col("subject_id").isin(sorted(contested)), F.col("subject_id")).alias("subject_id")
     rule = _rule_lookup(rule_sets)[F.col("rule_set_id")]
@@ -89,12 +94,16 @@ def compare_rule_sets(grades: DataFrame, rule_sets: Mapping[int, MeritRules]) ->
 
 def _rule_lookup(rule_sets: Mapping[int, MeritRules]) -> Column:
     """The rule sets as one map literal from id to settings."""
+    entries = [
+        {"key": number, "value": {**asdict(rules), "pools": merit.pools_in_millionths(rules)}}
+        for number, rules in rule_sets.items()
+    ]
     settings = (
-        "pools array<double>, excluded_semester1 array<bigint>, excluded_semester2 array<bigint>, "
+        "pools array<bigint>, excluded_semester1 array<bigint>, excluded_semester2 array<bigint>, "
         "own_semester boolean, per_term boolean, raise_from double, pass_mark double"
     )
-    as_json = json.dumps([{"key": number, "value": asdict(rules)} for number, rules in rule_sets.items()])
-    return F.map_from_entries(F.from_json(F.lit(as_json), f"array<struct<key bigint, value struct<{settings}>>>"))
+    schema = f"array<struct<key bigint, value struct<{settings}>>>"
+    return F.map_from_entries(F.from_json(F.lit(json.dumps(entries)), schema))
 
 
 def subject_exclusion_impact(grades: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:
@@ -134,3 +143,33 @@ def subject_exclusion_impact(grades: DataFrame, rules: MeritRules = IN_FORCE) ->
             F.round(F.max("shift"), 3).alias("largest_shift"),
         )
     )
+
+
+def marks_needed(grades: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:
+    """For ranking rows with marks still blank (null or 0): the mark needed in all of them to reach a goal.
+
+    ``for_access`` reaches the lowest average that gives access, and ``for_award`` the cohort's last paid
+    average as it stands. 0 means that the goal is met already, and over 100 that it is out of reach.
+    """
+    is_blank = F.zeroifnull("mark") == 0
+    open_hours = F.when(is_blank, F.col("credit_hours")).alias("open_hours")
+    marks = steps.eligible_marks(grades, rules).select("*", open_hours)
+    terms = steps.term_totals(steps.mark_totals(marks, summed=["open_hours"]), summed=["open_hours"])
+    kept = [*RANKING_KEY, series().alias("series"), "merit_avg", "points", "divisor", "open_hours"]
+    averages = stage(steps.with_averages(terms, rules).select(kept))
+    last_places = steps.award_levels(averages, rules).where(F.col("merit_rank") == len(rules.pools))
+    cut_offs = last_places.select(*rules.cohort, F.col("merit_avg").alias("last_paid_avg"))
+
+    def needed_for(average: Column | float) -> Column:
+        shortfall = average * F.col("divisor") - F.zeroifnull("points").cast("double") / MILLION
+        return F.greatest(shortfall / F.col("open_hours"), F.lit(0.0))
+
+    unfinished = averages.where((F.col("open_hours") > 0) & (F.col("divisor") > 0))
+    return join_groups(unfinished, cut_offs, rules.cohort, "left").select(
+        *RANKING_KEY,
+        "merit_avg",
+        "open_hours",
+        # A score is a tenth of the average and rounds up from half a hundredth.
+        needed_for(10 * rules.lowest_passing_score - 0.05).alias("for_access"),
+        F.when(F.lit(bool(rules.pools)), needed_for(F.col("last_paid_avg"))).alias("for_award"),
+    )

@@ -43,15 +43,20 @@ def rounded_ratio(total_millionths: Column, divisor: Column, places: int) -> Col
 
     The quotient is cut off, not rounded, at six decimals, so it is rounded only once.
     """
-    quotient = F.call_function("div", total_millionths.cast("bigint"), divisor)
-    wide_quotient = ((total_millionths - total_millionths % divisor) / divisor).cast("decimal(31,0)")
+    small = F.abs(total_millionths) < _EXACT_AS_DOUBLE
+    quotient = ((total_millionths - total_millionths % divisor) / divisor).cast("decimal(31,0)")
     return (
         F.when(divisor == 0, None)
-        .when(F.abs(total_millionths) < _EXACT_AS_DOUBLE, F.round(quotient, places - 6) / MILLION)
-        .otherwise(F.round(wide_quotient * F.lit(Decimal("0.000001")), places).cast("double"))
+        .when(small, small_rounded_ratio(total_millionths.cast("bigint"), divisor, places))
+        .otherwise(F.round(quotient * F.lit(Decimal("0.000001")), places).cast("double"))
     )
 
 
+def small_rounded_ratio(total_millionths: Column, divisor: Column, places: int) -> Column:
+    """`rounded_ratio` for a total below 2^53 millionths and a divisor that is not zero."""
+    return F.round(F.call_function("div", total_millionths, divisor), places - 6) / MILLION
+
+
 def sum_of_shares(share: Column) -> Column:
     """The exact total of percentages that have two decimals; 0 if there are none."""
     return F.coalesce(F.sum(share.cast("decimal(28,2)")), F.lit(0))

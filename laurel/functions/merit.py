@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from laurel.functions.exact import millionths, rounded_ratio
+from laurel.functions.exact import MILLION, rounded_ratio, small_rounded_ratio
 from laurel.rules import MeritRules
 
 ZERO_HOURS_ERROR = "Marks cannot be averaged over zero credit hours"
@@ -79,12 +77,11 @@ def access_score(score: Column, raise_from: Column | float | None, pass_mark: Co
     return F.when(is_raised(score, raise_from, pass_mark), pass_mark).otherwise(score)
 
 
-def pool_array(pools: Sequence[float]) -> Column:
-    """The scholarship pools as an array literal."""
-    return F.lit([float(pool) for pool in pools]).cast("array<double>")
+def pools_in_millionths(rules: MeritRules) -> list[int]:
+    """The scholarship pools as `scholarship_share` takes them."""
+    return [round(pool * MILLION) for pool in rules.pools]
 
 
-def scholarship_share(pools: Column, rank: Column, tied_rows: Column) -> Column:
+def scholarship_share(pools: Column | list[int], rank: Column, tied_rows: Column) -> Column:
     """An equal share of the pool of ``rank``, to two decimals. Null for a rank without a pool."""
-    pool = F.try_element_at(pools, rank)
-    return F.when(rank <= F.size(pools), rounded_ratio(millionths(pool), tied_rows, 2))
+    return small_rounded_ratio(F.try_element_at(F.lit(pools).cast("array<bigint>"), rank), tied_rows, 2)

@@ -81,17 +81,17 @@ def _solve_directly(equations: DataFrame, links: DataFrame) -> DataFrame:
 
 def _solve_by_conjugate_gradients(equations: DataFrame, links: DataFrame) -> DataFrame:
     """The same system with its diagonal as preconditioner. Only a few sums per step leave the executors."""
-    links = stage(links)
+    links, value = stage(links), F.col("value")
     residual, direction, product, diagonal = map(F.col, ("residual", "direction", "product", "diagonal"))
     state = equations.withColumns(
         {"effect": F.lit(0.0), "residual": F.col("target"), "direction": F.col("target") / diagonal}
     )
     while True:
-        pulls = links.join(state, "subject_id").groupBy("student_id").agg(F.sum(F.col("value") * direction).alias("pull"))
+        pulls = links.join(state, "subject_id").groupBy("student_id").agg(F.sum(value * direction).alias("pull"))
         coupled = (
             join_groups(links, pulls, ["student_id"])
             .groupBy("subject_id")
-            .agg(F.sum(F.col("value") * F.col("pull")).alias("product"))
+            .agg(F.sum(value * F.col("pull")).alias("product"))
         )
         state, sums = stage_and_measure(
             state.join(coupled, "subject_id").withColumn("product", F.col("weight") * direction - product),

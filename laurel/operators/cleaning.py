@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import add, and_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,8 @@ ALL_RULES = (*STRICT_RULES, "missing")
 
 def count_nulls(columns: Iterable[str]) -> Column:
     """How many of a row's ``columns`` are null."""
-    return reduce(add, (F.isnull(name).cast("int") for name in columns))
+    # A chain of checked additions would make the generated method too long for the JVM to compile.
+    return F.array_size(F.array_remove(F.array(*map(F.isnull, columns)), False))
 
 
 def coerce_numeric(lines: DataFrame) -> DataFrame:
@@ -35,8 +36,8 @@ def coerce_numeric(lines: DataFrame) -> DataFrame:
 
 
 def fill_defaults(rows: DataFrame) -> DataFrame:
-    """Replace nulls and NaN in the grade columns by `DEFAULTS`."""
-    return rows.fillna(DEFAULTS)
+    """Replace nulls in the grade columns by `DEFAULTS`."""
+    return rows.withColumns({name: F.coalesce(name, F.lit(default)) for name, default in DEFAULTS.items()})
 
 
 def narrow_integers(rows: DataFrame) -> DataFrame:

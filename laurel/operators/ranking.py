@@ -37,8 +37,10 @@ def with_class_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("class_key", fold("class_code"))
 
 
-def mark_totals(marks: DataFrame, key: Sequence[Column | str] = tuple(RANKING_KEY)) -> DataFrame:
-    """Sum ``points`` (hours times marks, in millionths), ``hours`` and ``subject_count`` per ``key``.
+def mark_totals(
+    marks: DataFrame, key: Sequence[Column | str] = tuple(RANKING_KEY), summed: Sequence[str] = ()
+) -> DataFrame:
+    """Sum ``points`` (hours times marks, in millionths), ``hours``, ``subject_count`` and ``summed`` per ``key``.
 
     Totals of separate sets of rows can be added up again. The default key keeps text as it was typed,
     which keeps this pass over all grades a hash aggregate; `term_totals` merges the spellings.
@@ -47,10 +49,11 @@ def mark_totals(marks: DataFrame, key: Sequence[Column | str] = tuple(RANKING_KE
         F.sum(weighted_millionths(F.col("mark"), F.col("credit_hours"))).alias("points"),
         F.sum("credit_hours").alias("hours"),
         F.count("*").alias("subject_count"),
+        *[F.sum(name).alias(name) for name in summed],
     )
 
 
-def term_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def term_totals(totals: DataFrame, by: Sequence[str] = (), summed: Sequence[str] = ()) -> DataFrame:
     """Merge `mark_totals` into one row per ranking key, shown in its smallest spelling, with two divisors.
 
     ``own_hours`` are the enrolment's hours in the row's own semester. ``enrolment_hours`` are its
@@ -66,9 +69,8 @@ def term_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .agg(
             F.min("student_name").alias("student_name"),
             F.min("class_code").alias("class_code"),
-            F.sum("points").alias("points"),
-            F.sum("hours").alias("hours"),
             F.sum("subject_count").cast("int").alias("subject_count"),
+            *[F.sum(name).alias(name) for name in ("points", "hours", *summed)],
         )
         .withColumns(
             {
@@ -85,17 +87,18 @@ def divisor_hours(rules: MeritRules) -> Column:
 
 
 def with_averages(terms: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:
-    """Add ``divisor``, ``merit_avg`` and ``access_score`` to `term_totals`."""
-    points, divisor = F.col("points"), divisor_hours(rules)
+    """Add ``divisor``, ``merit_avg``, the unraised ``plain_score`` and ``access_score`` to `term_totals`."""
+    divisor = divisor_hours(rules)
     if rules.fail_on_zero_hours:
-        divisor = merit.checked_divisor(divisor, points.isNotNull())
-    score = merit.plain_score(points, F.col("divisor"))
-    return terms.withColumn("divisor", divisor).withColumns(
-        {
-            "merit_avg": merit.merit_average(points, F.col("divisor")),
-            "access_score": merit.access_score(score, rules.raise_from, rules.pass_mark),
-        }
-    )
+        divisor = merit.checked_divisor(divisor, F.col("points").isNotNull())
+    return _with_scores(terms.withColumn("divisor", divisor), rules)
+
+
+def _with_scores(terms: DataFrame, rules: MeritRules) -> DataFrame:
+    points, divisor = F.col("points"), F.col("divisor")
+    return terms.withColumns(
+        {"merit_avg": merit.merit_average(points, divisor), "plain_score": merit.plain_score(points, divisor)}
+    ).withColumn("access_score", merit.access_score(F.col("plain_score"), rules.raise_from, rules.pass_mark))
 
 
 def merit_averages(grades: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:
@@ -107,7 +110,7 @@ def merit_averages(grades: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame
 def award_levels(averages: DataFrame, rules: MeritRules = IN_FORCE, by: Sequence[str] = ()) -> DataFrame:
     """One row per cohort and distinct average, with ``merit_rank``, ``tied_rows`` and ``scholarship_pct``."""
     levels = dense_levels(averages.withColumn("series", series()), [*by, *rules.cohort], "merit_avg", "merit_rank")
-    share = merit.scholarship_share(merit.pool_array(rules.pools), F.col("merit_rank"), F.col("tied_rows"))
+    share = merit.scholarship_share(merit.pools_in_millionths(rules), F.col("merit_rank"), F.col("tied_rows"))
     return levels.withColumn("scholarship_pct", share)
 
 
@@ -132,13 +135,13 @@ def numbered_ranking(grades: DataFrame, rules: MeritRules = IN_FORCE) -> DataFra
 
 def term_averages(grades: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:
     """Each student's average over a term's own hours, whatever the name; null without marks or hours."""
-    points, hours = F.col("points"), F.col("hours")
-    return mark_totals(eligible_marks(grades, rules), folded(TERM_KEY)).select(
+    totals = mark_totals(eligible_marks(grades, rules), folded(TERM_KEY)).withColumnRenamed("hours", "divisor")
+    return _with_scores(totals, rules).select(
         *TERM_KEY,
         F.col("subject_count").cast("int"),
-        hours.alias("total_hours"),
-        merit.merit_average(points, hours).alias("merit_avg"),
-        merit.access_score(merit.plain_score(points, hours), rules.raise_from, rules.pass_mark).alias("access_score"),
+        F.col("divisor").alias("total_hours"),
+        "merit_avg",
+        "access_score",
     )
 
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from laurel.operators.reports import DEFAULT_COURSE, all_reports
-from laurel.plans.database import School, reset_tables
-from laurel.plans.load import load_workbook_folder
+from laurel.plans.database import reset_tables
+from laurel.plans.load import load_workbooks
 from laurel.plans.refresh import rebuild_ranking
 from laurel.rules import IN_FORCE, MeritRules
 from laurel.schema import GRADE_SHEET
 from laurel.sources.exports import export_csv
+from laurel.sources.workbooks import read_workbook_folder
 
 
 def workbooks_to_reports(
@@ -28,8 +29,9 @@ def workbooks_to_reports(
     Every run starts from empty tables, so a stopped run is simply started again. Returns the new folder
     under ``output`` that holds the five reports and the list of rejected workbooks.
     """
+    workbooks = read_workbook_folder(spark, folder)
     school = reset_tables(spark, database)
-    rejected = load_workbook_folder(folder, school.grades, sheet, strict)
+    rejected = load_workbooks(workbooks, school.grades, sheet, strict)
     rebuild_ranking(school, rules)
     reports = all_reports(school.ranking.read(), course_id, rules.pass_mark)
     return export_csv({**reports, "rejected_workbooks": rejected}, output)

@@ -14,7 +14,7 @@ from laurel.operators.ranking import ENROLMENT, with_class_key
 from laurel.operators.versions import CHANGE_ORDER, deciding_changes, is_delete, latest_rows
 from laurel.plans.database import APPLIED_CHANGES, next_row_id
 from laurel.plans.load import accept_loads, prepare_for_deliveries
-from laurel.schema import GRADE_TABLE, ROW_ID, Field
+from laurel.schema import CHANGE_FIELDS, GRADE_TABLE, Field
 from laurel.scratch import scratch_scope, stage
 from laurel.sources.tables import Table
 
@@ -22,7 +22,6 @@ MERGE_RESULT = Field("merge_result", "string")
 LAST_CHANGE_ID = Field("last_change_id", "bigint")
 
 _NATURAL_KEY = [*ENROLMENT, "semester", "subject_id"]
-_LEDGER = (ROW_ID, Field("changed_at", "timestamp", required=True), Field("change_id", "bigint", required=True))
 
 
 @scratch_scope()
@@ -42,8 +41,10 @@ def upsert_loads(lines: DataFrame, grades: Table, strict: bool = False) -> DataF
     is_stored = F.col("stored_id").isNotNull()
     matched = winners.join(stored_ids, _NATURAL_KEY, "left").withColumn("is_stored", is_stored)
     # New keys sort first, so they are the ones that get the next ids without gaps.
-    merged = with_row_id(matched, ["is_stored", "load_id", "line_no"], next_row_id(grades)).withColumns(
-        {"row_id": F.coalesce("stored_id", "row_id"), "merge_result": F.when(is_stored, "updated").otherwise("inserted")}
+    merged = (
+        with_row_id(matched, ["is_stored", "load_id", "line_no"], next_row_id(grades))
+        .withColumn("row_id", F.coalesce("stored_id", "row_id"))
+        .withColumn(MERGE_RESULT.name, F.when(is_stored, "updated").otherwise("inserted"))
     )
     replaced = merged.where(is_stored).select(_NATURAL_KEY)
     grades.merge(merged, replacing=replaced, derived={"class_key": fold("class_code")})
@@ -82,4 +83,4 @@ def commit_changes(effective: DataFrame, grades: Table, progress: Mapping[str, i
 
 def _ledger(grades: Table) -> Table:
     """The changes taken so far. It remembers deletes, so an older change cannot bring a row back."""
-    return grades.companion(APPLIED_CHANGES).create(_LEDGER)
+    return grades.companion(APPLIED_CHANGES).create(CHANGE_FIELDS)

@@ -129,3 +129,25 @@ FROM compared GROUP BY ALL
 def subject_exclusion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each subject how many access decisions would flip if it were excluded."""
     return what_if.subject_exclusion_impact(read_grades(spark, data_dir))
+
+
+MARKS_NEEDED_SQL = f"""
+WITH unfinished AS (
+    SELECT student_id, name_key, year, semester, class_key, course_id, sum(credit_hours)::BIGINT AS open_hours
+    FROM {KEYED_GRADES_SQL} WHERE eligible AND coalesce(mark, 0) = 0 GROUP BY ALL
+), ranking AS (
+    SELECT *, coalesce(points, 0) / 1e6 AS earned,
+           max(merit_avg) FILTER (merit_rank = 3) OVER (PARTITION BY course_id, series) AS third_avg
+    FROM {FULL_RANKING_SQL}
+)
+SELECT {RANKING_KEY_SQL}, merit_avg, open_hours,
+       greatest((77.45::DOUBLE * divisor - earned) / open_hours, 0) AS for_access,
+       coalesce(greatest((third_avg * divisor - earned) / open_hours, 0), 0) AS for_award
+FROM ranking JOIN unfinished USING (student_id, name_key, year, semester, class_key, course_id)
+WHERE open_hours > 0 AND divisor > 0
+"""
+
+
+def marks_needed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell students with marks still open what they need in them for platform access and for a scholarship."""
+    return what_if.marks_needed(read_grades(spark, data_dir))

@@ -7,11 +7,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laurel.analytics import corrections
+from laurel.analytics import corrections, repairs
 from laurel.operators import versions
 from laurel.plans.incremental import refresh_in_batches
 from laurel.plans.merge import apply_changes
-from laurel.queries.ranking import FULL_RANKING_SQL, KEYED_GRADES_SQL, RANKING_KEY_SQL, full_ranking_sql, merit_ranking_sql
+from laurel.queries.ranking import (
+    FULL_RANKING_SQL,
+    KEYED_GRADES_SQL,
+    RANKING_KEY_SQL,
+    full_ranking_sql,
+    merit_ranking_sql,
+)
 from laurel.queries.sheets import GRADE_COLUMNS_SQL, GRADE_KEY_SQL
 from laurel.queries.workspace import school_with_grades, stored_as
 from laurel.schema import GRADE_COLUMNS, MARKS, RANKING_COLUMNS
@@ -89,16 +95,19 @@ def grade_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_as(versions.history(read_grades(spark, data_dir), read_changes(spark, data_dir)), "grade_history")
 
 
-AWARD_CHANGES_SQL = f"""
-SELECT student_id, name_key AS student_name, year, semester, class_key AS class_code, course_id,
-       earlier.merit_avg AS old_avg, later.merit_avg AS new_avg,
-       earlier.merit_rank AS old_rank, later.merit_rank AS new_rank,
-       earlier.scholarship_pct AS old_pct, later.scholarship_pct AS new_pct,
-       earlier.access_score >= 8 AS old_approved, later.access_score >= 8 AS new_approved
-FROM {FULL_RANKING_SQL} earlier FULL JOIN {full_ranking_sql(corrected_grades_sql())} later
-    USING (student_id, name_key, year, semester, class_key, course_id)
-WHERE old_pct IS DISTINCT FROM new_pct OR old_approved IS DISTINCT FROM new_approved
-"""
+def _award_changes_sql(new_grades: str) -> str:
+    return f"""
+    SELECT student_id, name_key AS student_name, year, semester, class_key AS class_code, course_id,
+           earlier.merit_avg AS old_avg, later.merit_avg AS new_avg,
+           earlier.merit_rank AS old_rank, later.merit_rank AS new_rank,
+           earlier.scholarship_pct AS old_pct, later.scholarship_pct AS new_pct,
+           earlier.access_score >= 8 AS old_approved, later.access_score >= 8 AS new_approved
+    FROM {FULL_RANKING_SQL} earlier FULL JOIN {full_ranking_sql(new_grades)} later
+        USING (student_id, name_key, year, semester, class_key, course_id)
+    WHERE old_pct IS DISTINCT FROM new_pct OR old_approved IS DISTINCT FROM new_approved"""
+
+
+AWARD_CHANGES_SQL = _award_changes_sql(corrected_grades_sql())
 
 
 def award_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +126,39 @@ AWARDS_AS_OF_SQL = " UNION ALL ".join(
 def awards_as_of(spark: SparkSession, data_dir: str, days: Sequence[date] = APPEAL_DATES) -> DataFrame:
     """Reproduce the scholarship list as it stood on given dates, to settle appeals."""
     return corrections.awards_as_of(read_grades(spark, data_dir), read_changes(spark, data_dir), days)
+
+
+MARK_REPAIRS_SQL = f"""
+WITH parts AS (
+    SELECT *, CASE WHEN semester = 1 THEN [term1_coursework, term1_exam]
+                   WHEN final_exam > 0 AND final_exam <= 100 THEN [partial_avg, final_exam]
+                   ELSE [partial_avg, partial_avg] END AS pair,
+           list_min(pair) AS lowest, list_max(pair) AS highest
+    FROM {KEYED_GRADES_SQL} WHERE eligible
+)
+SELECT row_id, student_id, subject_id, mark, lowest, highest,
+       CASE WHEN coalesce(mark, 0) = 0 THEN 'blank'
+            WHEN mark * 10 BETWEEN lowest - 1 AND highest + 1 THEN 'scale_of_ten'
+            WHEN mark / 10 BETWEEN lowest - 1 AND highest + 1 THEN 'lost_point' ELSE 'unexplained' END AS defect,
+       CASE defect WHEN 'scale_of_ten' THEN mark * 10 WHEN 'lost_point' THEN mark / 10
+            ELSE (lowest + highest) / 2 END AS proposed_mark
+FROM parts
+WHERE list_count(pair) = 2 AND lowest > 0 AND highest <= 100
+  AND (mark IS NULL OR mark NOT BETWEEN lowest - 1 AND highest + 1)
+"""
+
+
+def mark_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find ranked marks that their own components contradict, name the likely slip and propose a value."""
+    return repairs.proposed_repairs(read_grades(spark, data_dir))
+
+
+REPAIR_IMPACT_SQL = _award_changes_sql(f"""(
+SELECT grades.* REPLACE (
+    coalesce(proposed_mark, term1_avg) AS term1_avg, coalesce(proposed_mark, final_avg) AS final_avg)
+FROM grades LEFT JOIN ({MARK_REPAIRS_SQL}) USING (row_id))""")
+
+
+def repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List whose scholarship or access hangs on those marks, so that their rows are checked first."""
+    return repairs.repair_impact(read_grades(spark, data_dir))

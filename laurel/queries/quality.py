@@ -49,8 +49,9 @@ def catalog_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MISSING_SUBJECTS_SQL = f"""
-WITH taken AS (SELECT DISTINCT {FOLDED_TERM_KEY_SQL}, subject_id, eligible FROM {KEYED_GRADES_SQL} WHERE student_id <> 0),
-members AS (
+WITH taken AS (
+    SELECT DISTINCT {FOLDED_TERM_KEY_SQL}, subject_id, eligible FROM {KEYED_GRADES_SQL} WHERE student_id <> 0
+), members AS (
     SELECT {TERM_KEY_SQL}, list(subject_id) AS subjects, count(*) OVER (PARTITION BY {_CLASS_SQL}) AS class_size
     FROM taken GROUP BY {TERM_KEY_SQL}
 ), offered AS (SELECT {_CLASS_SQL}, subject_id, count(*) AS takers FROM taken WHERE eligible GROUP BY ALL)

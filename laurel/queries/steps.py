@@ -133,8 +133,7 @@ ROUNDED_SCORES_SQL = f"SELECT {RANKING_KEY_SQL}, merit_avg, plain_score FROM {FU
 def rounded_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each average rounded on the mark scale and on the 0-10 scale, before any score is raised."""
     terms = ranking.term_totals(ranking.mark_totals(ranking.eligible_marks(read_grades(spark, data_dir))))
-    score = merit.plain_score(F.col("points"), F.col("divisor")).alias("plain_score")
-    return ranking.with_averages(terms).select(*RANKING_KEY, "merit_avg", score)
+    return ranking.with_averages(terms).select(*RANKING_KEY, "merit_avg", "plain_score")
 
 
 ACCESS_SCORE_SQL = f"SELECT {RANKING_KEY_SQL}, access_score FROM {FULL_RANKING_SQL}"

@@ -15,7 +15,7 @@ from laurel.schema import GRADE_COLUMNS, RANKING_COLUMNS
 from laurel.scratch import new_folder
 from laurel.sources.datasets import read_changes, read_grades
 from laurel.streaming.grades import follow_changes, follow_grades, require_all_published, watch_workbooks
-from laurel.streaming.monitors import ALERT_POINTS, raise_alerts, track_activity
+from laurel.streaming.monitors import ALERT_POINTS, MONITORED_COLUMNS, raise_alerts, track_activity
 from laurel.streaming.runner import replay
 from laurel.streaming.sessions import track_sessions
 
@@ -26,6 +26,10 @@ def _replayed(rows: DataFrame) -> DataFrame:
     return replay(rows, new_folder(rows.sparkSession, "arrivals"), BATCHES)
 
 
+def _monitored_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return _replayed(read_changes(spark, folder).select(MONITORED_COLUMNS))
+
+
 def _checkpoint(spark: SparkSession) -> str:
     return new_folder(spark, "stream")
 
@@ -70,7 +74,7 @@ GROUP BY ALL
 def stream_change_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the correction feed: daily counts per course, and how late the changes arrive."""
     activity = new_table(spark, "change_activity")
-    track_activity(_replayed(read_changes(spark, data_dir)), activity, _checkpoint(spark)).awaitTermination()
+    track_activity(_monitored_changes(spark, data_dir), activity, _checkpoint(spark)).awaitTermination()
     return activity.read()
 
 
@@ -90,7 +94,7 @@ GROUP BY editor_id, sitting
 def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each editor's streamed corrections into sittings, to reveal bulk edits."""
     sessions = new_table(spark, "edit_sessions")
-    track_sessions(_replayed(read_changes(spark, data_dir)), sessions, _checkpoint(spark)).awaitTermination()
+    track_sessions(_monitored_changes(spark, data_dir), sessions, _checkpoint(spark)).awaitTermination()
     return sessions.read()
 
 
@@ -106,7 +110,7 @@ FROM (
 
 def stream_mark_alerts(spark: SparkSession, data_dir: str, points: float = ALERT_POINTS) -> DataFrame:
     """Raise an alert when a streamed correction moves a stored average far, marking scholarship holders."""
-    grades, changes = read_grades(spark, data_dir), _replayed(read_changes(spark, data_dir))
+    grades, changes = read_grades(spark, data_dir), _monitored_changes(spark, data_dir)
     alerts = new_table(spark, "mark_alerts")
     raise_alerts(changes, grades, merit_ranking(grades), alerts, _checkpoint(spark), points=points).awaitTermination()
     return alerts.read()

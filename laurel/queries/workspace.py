@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from laurel.plans.database import School, store_grades
 from laurel.scratch import new_folder
@@ -35,18 +36,22 @@ def stored_as(rows: DataFrame, name: str) -> DataFrame:
 def school_with_grades(spark: SparkSession, data_dir: str) -> School:
     """A new database whose grade table is a copy of the data folder's."""
     school = School.of(spark, new_database(spark))
-    store_grades(read_grades(spark, data_dir), school.grades)
+    store_grades(_on_all_cores(read_grades(spark, data_dir), F.shiftright("row_id", 10)), school.grades)
     return school
 
 
 def archived_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data folder's workbooks. An archive of few files is spread out, since decoding is the costly part."""
-    workbooks = read_dataset(spark, data_dir, "workbooks")
-    tasks = spark.sparkContext.defaultParallelism
-    return workbooks.repartition(tasks, "workbook_id") if len(workbooks.inputFiles()) < tasks else workbooks
+    """The data folder's workbooks."""
+    return _on_all_cores(read_dataset(spark, data_dir, "workbooks"), F.col("workbook_id"))
 
 
 def unpack_workbooks(spark: SparkSession, data_dir: str) -> tuple[str, int]:
     """Restore the archived workbooks as .xls files. Returns their new folder and their number."""
     folder = new_folder(spark, "workbooks")
     return folder, write_workbook_folder(archived_workbooks(spark, data_dir), folder)
+
+
+def _on_all_cores(scan: DataFrame, key: Column) -> DataFrame:
+    """Spread a dataset by ``key`` if it is too small to give every core a split. A large one is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -61,6 +61,16 @@ GRADE_FIELDS = (
 GRADE_COLUMNS = names(GRADE_FIELDS)
 GRADE_TABLE = (ROW_ID, *GRADE_FIELDS)
 
+# What a correction says about itself, ahead of the grade row that it carries.
+CHANGE_FIELDS = (
+    Field("change_id", "bigint", required=True),
+    ROW_ID,
+    Field("op", "string", required=True),
+    Field("changed_at", "timestamp", required=True),
+    Field("received_at", "timestamp", required=True),
+    Field("editor_id", "bigint"),
+)
+
 # The ranking table as it is first created; a migration adds the course as its last column.
 BASE_RANKING_TABLE = (
     ROW_ID,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from laurel.rules import MeritRules
-from laurel.schema import GRADE_COLUMNS, GRADE_FIELDS, GRADE_TABLE, ddl
+from laurel.schema import CHANGE_FIELDS, GRADE_COLUMNS, GRADE_FIELDS, GRADE_TABLE, ddl
 
 TEXT_CELLS = ", ".join(f"{name} string" for name in GRADE_COLUMNS)
 
@@ -13,10 +13,7 @@ SCHEMAS = {
     "grades": ddl(GRADE_TABLE),
     "workbooks": "workbook_id bigint, file_name string, received_at timestamp, content binary",
     "sheet_rows": f"load_id bigint, line_no int, received_at timestamp, {TEXT_CELLS}",
-    "grade_changes": (
-        "change_id bigint, row_id bigint, op string, changed_at timestamp, received_at timestamp, "
-        f"editor_id bigint, {ddl(GRADE_FIELDS)}"
-    ),
+    "grade_changes": ddl([*CHANGE_FIELDS, *GRADE_FIELDS]),
     "subjects": "subject_id bigint, subject_name string, credit_hours int",
     "rule_sets": (
         "rule_set_id bigint, rule_name string, pools array<double>, excluded_semester1 array<bigint>, "

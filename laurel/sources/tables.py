@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+import time
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -24,7 +25,10 @@ from laurel.schema import Field, names
 # A merge rewrites everything when the table has so few files that looking for the affected ones costs
 # more, or when the view would have to list too many files as superseded.
 FEW_FILES = 16
-MAX_SUPERSEDED_FILES = 5000
+MAX_SUPERSEDED_FILES = 2000
+
+# How long a version outlives its replacement, for readers that opened the table before it.
+RETENTION_SECONDS = 6 * 3600
 
 # Parquet tables do not keep NOT NULL, so this column comment marks the columns that writes must fill.
 _REQUIRED = "required"
@@ -41,7 +45,7 @@ class _Published:
     def condition(self) -> str:
         if not self.versions:
             return "false"
-        condition = f"_version IN ({', '.join(map(repr, self.versions))})"
+        condition = f"table_version IN ({', '.join(map(repr, self.versions))})"
         if self.superseded_files:
             condition += f" AND _metadata.file_name NOT IN ({', '.join(map(repr, self.superseded_files))})"
         return condition
@@ -70,6 +74,8 @@ class Table:
         self.name = name
         self._view = _quoted(name)
         self._storage = _quoted(f"{name}_versions")
+        self._written: set[str] = set()
+        self._replaced_at: dict[str, float] = {}
 
     def companion(self, suffix: str) -> Table:
         """The table ``<name>_<suffix>``, for what a job keeps beside this one."""
@@ -82,9 +88,10 @@ class Table:
     def create(self, fields: Sequence[Field]) -> Table:
         """Create the table empty, unless it exists."""
         if not self.exists():
+            definitions = ", ".join(map(_definition, fields))
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._storage} ({', '.join(map(_definition, fields))}, _version STRING) "
-                "USING parquet PARTITIONED BY (_version)"
+                f"CREATE TABLE IF NOT EXISTS {self._storage} ({definitions}, table_version STRING) "
+                "USING parquet PARTITIONED BY (table_version)"
             )
             self._define_view("CREATE", fields, _Published())
         return self
@@ -103,7 +110,7 @@ class Table:
         """The columns and constraints that the catalog holds for the table."""
         fields = []
         description = self.spark.sql(f"DESCRIBE {self._storage}").collect()
-        for name, sql_type, comment in takewhile(lambda row: row.col_name != "_version", description):
+        for name, sql_type, comment in takewhile(lambda row: row.col_name != "table_version", description):
             limited = re.fullmatch(r"varchar\((\d+)\)", sql_type)
             sql_type, max_length = ("string", int(limited[1])) if limited else (sql_type, None)
             fields.append(Field(name, sql_type, comment == _REQUIRED, max_length))
@@ -174,6 +181,10 @@ class Table:
         survivors = join_groups(stored, replacing, replacing.columns, "left_anti")
         self._publish(survivors.unionByName(rows, allowMissingColumns=True), untouched, progress)
 
+    def compact(self) -> None:
+        """Rewrite the table into well-sized files, after many small appends. Rows and progress stay the same."""
+        self._publish(self.read().hint("rebalance"), _Published(progress=self._published().progress))
+
     def unpublished_versions(self) -> list[str]:
         """Partitions of ``<name>_versions`` that the view does not use, to drop once old readers are done."""
         partitions = self.spark.sql(f"SHOW PARTITIONS {self._storage}").collect()
@@ -186,12 +197,21 @@ class Table:
             value = _quoted(column.name) if column.name in given else "NULL"
             refusal = f"raise_error('Required column {column.name} cannot be null')"
             values.append(f"coalesce({value}, {refusal})" if column.required else value)
-        rows.sparkSession.sql(
-            f"INSERT INTO {self._storage} PARTITION (_version = '{version}') SELECT {', '.join(values)} FROM {{rows}}",
-            rows=rows,
-        )
+        target = f"{self._storage} PARTITION (table_version = '{version}')"
+        rows.sparkSession.sql(f"INSERT INTO {target} SELECT {', '.join(values)} FROM {{rows}}", rows=rows)
         after = _Published([*kept.versions, version], kept.superseded_files, {**kept.progress, **(progress or {})})
         self._define_view("ALTER", fields, after)
+        self._written.add(version)
+        self._expire(after)
+
+    def _expire(self, published: _Published) -> None:
+        """Drop long-replaced versions, so that a stream does not pile them up. Only this handle's own."""
+        now = time.monotonic()
+        for version in self._written.difference(published.versions):
+            if now - self._replaced_at.setdefault(version, now) >= RETENTION_SECONDS:
+                self.spark.sql(f"ALTER TABLE {self._storage} DROP IF EXISTS PARTITION (table_version = '{version}')")
+                self._written.remove(version)
+                del self._replaced_at[version]
 
     def _define_view(self, verb: str, fields: Sequence[Field], published: _Published) -> None:
         note = json.dumps(asdict(published)).replace("*", "\\u002a")

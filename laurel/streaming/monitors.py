@@ -12,6 +12,7 @@ from laurel.functions.exact import millionths
 from laurel.functions.time import micros, micros_between, utc_day, whole_units
 from laurel.operators.joins import join_groups
 from laurel.operators.versions import is_delete
+from laurel.schema import CHANGE_FIELDS, names
 from laurel.scratch import stage
 from laurel.sources.tables import Table
 from laurel.streaming.runner import MicroBatch, start_stream
@@ -20,6 +21,9 @@ LATE_AFTER = timedelta(hours=24)
 ALERT_POINTS = 20.0
 WATCHED_MARKS = ["term1_avg", "final_avg"]
 
+# All that the monitors and the edit sessions read of a change.
+MONITORED_COLUMNS = [*names(CHANGE_FIELDS), "student_id", "course_id", *WATCHED_MARKS]
+
 _ACTIVITY_KEY = ["course_id", "change_day"]
 _ALERT_KEY = ["change_id", "mark_name"]
 
@@ -52,7 +56,7 @@ def track_activity(changes: DataFrame, activity: Table, checkpoint: str, interva
     activity.create_like(counts)
 
     def store(batch: MicroBatch) -> None:
-        moved = stage(batch.rows)
+        moved = stage(batch.rows.hint("rebalance", "change_day"))
         activity.merge(moved, replacing=moved.select(_ACTIVITY_KEY))
 
     return start_stream(counts, store, checkpoint, interval, output_mode="update")

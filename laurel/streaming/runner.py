@@ -13,8 +13,12 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from laurel.scratch import scratch_scope
 from laurel.sources.tables import Table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -70,10 +74,12 @@ def start_stream(
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    # A stream copies the session's settings when it starts, so they are changed for that moment only.
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         return writer.start()
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

@@ -17,7 +17,7 @@ from laurel.functions.time import micros, micros_between, whole_units
 from laurel.operators.joins import join_groups
 from laurel.operators.versions import is_delete
 from laurel.schema import Field
-from laurel.scratch import stage
+from laurel.scratch import stage, stage_and_measure
 from laurel.sources.tables import Table
 from laurel.streaming.runner import MicroBatch, start_stream
 
@@ -50,9 +50,11 @@ def track_sessions(
     def revise(batch: MicroBatch) -> None:
         new_slots = stage(_slot_totals(batch.rows, pause))
         batch.append_once(new_slots, all_slots)
-        revised = stage(_revised_spans(new_slots, sessions.read(), pause))
+        spans = _revised_spans(new_slots, sessions.read(), pause)
+        revised, reach = stage_and_measure(spans, first=F.min("slot"), last=F.max("slot"))
+        in_reach = all_slots.read().where(F.col("slot").between(reach["first"], reach["last"]))
         counted = (
-            join_groups(all_slots.read().drop("started_at", "ended_at"), revised, _SLOT)
+            join_groups(in_reach.drop("started_at", "ended_at"), revised, _SLOT)
             .groupBy(_SPAN)
             .agg(
                 F.sum("changes").alias("changes"),
@@ -84,7 +86,11 @@ def _slot_totals(changes: DataFrame, pause: timedelta) -> DataFrame:
 def _revised_spans(new_slots: DataFrame, sessions: DataFrame, pause: timedelta) -> DataFrame:
     """One row per slot of each session that holds a new change, with that session's start and end."""
     new = new_slots.groupBy(_SLOT).agg(*_span_of("started_at", "ended_at")).select(*_SPAN, F.lit(True).alias("is_new"))
-    spans = new.union(sessions.select(*_SPAN, F.lit(False)))
+    editors = new_slots.groupBy("editor_id").agg(F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"))
+    nearby = sessions.join(editors, "editor_id").where(
+        (_slot("ended_at", pause) >= F.col("first_slot") - 1) & (_slot("started_at", pause) <= F.col("last_slot") + 1)
+    )
+    spans = new.union(nearby.select(*_SPAN, F.lit(False)))
 
     in_order = Window.partitionBy("editor_id").orderBy("started_at")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -55,7 +55,8 @@ def _changes(random: Random) -> list[dict]:
     for change_id in random.sample(range(1, 1000), 500):
         minute = random.choice([0, 21 * 1440 + 1380, 49 * 1440]) + random.choice([0, 30, 60, 90.5, 121, 1439])
         row_id = random.choice([3, 3 * random.randrange(1, 400), 5000 + random.randrange(20)])
-        row = change(change_id, row_id, minute, random.choice(["update", "insert", "delete", "DELETE"]), **_values(random))
+        op = random.choice(["update", "insert", "delete", "DELETE"])
+        row = change(change_id, row_id, minute, op, **_values(random))
         row["editor_id"] = random.choice([None, 1, 1, random.randrange(2, 40)])
         row["received_at"] += timedelta(seconds=random.choice([-0.5, 0, 59.9, 3600, 86400, 86400.000001, 40 * 86400]))
         rows.append(row)
@@ -71,7 +72,8 @@ def _lines(random: Random, grades: list[dict]) -> list[dict]:
             cells = {name: None if values[name] is None else str(values[name]) for name in GRADE_COLUMNS}
             cells[random.choice(["student_id", "class_code", "subject_id", *MARKS])] = random.choice(_CELLS)
             rows.append(line(load_id, line_no, received_at=received_at, **cells))
-    resent = [{**row, "load_id": row["load_id"] + 40, "line_no": 99 - row["line_no"]} for row in rows if row["load_id"] < 4]
+    first_loads = [row for row in rows if row["load_id"] < 4]
+    resent = [{**row, "load_id": row["load_id"] + 40, "line_no": 99 - row["line_no"]} for row in first_loads]
     limits = [
         line(50, 2, class_code="1A" + " " * 9),
         line(51, 2, student_id="2147483648"),
@@ -83,7 +85,7 @@ def _lines(random: Random, grades: list[dict]) -> list[dict]:
 
 
 def _rule_sets() -> list[dict]:
-    settings = ["pools", "excluded_semester1", "excluded_semester2", "own_semester", "per_term", "raise_from", "pass_mark"]
+    settings = "pools excluded_semester1 excluded_semester2 own_semester per_term raise_from pass_mark".split()
     variants = [
         ([70.0, 50.0, 30.0], [448, 2627, 3528, 441], [448, 441], False, False, 7.75, 8.0),
         ([60.0, 12.5, 12.5, 0.005], [101, 101], [100], True, True, None, 7.0),

@@ -20,7 +20,7 @@ def allocate_by_hand(ranking):
             levels[cohort(row)].add(row.merit_rank)
         ranks = {row: sorted(levels[cohort(row)]).index(row.merit_rank) + 1 for row in remaining}
         placed = [row for row in remaining if ranks[row] <= 3]
-        placed.sort(key=lambda row: (ranks[row], -row.year, -row.semester, row.course_id, row.class_code, row.student_name))
+        placed.sort(key=lambda r: (ranks[r], -r.year, -r.semester, r.course_id, r.class_code, r.student_name))
         for row in placed:
             held[row.student_id].append(row)
         if len(held) == len(placed):
@@ -30,7 +30,7 @@ def allocate_by_hand(ranking):
     ties = Counter((cohort(row), ranks[row]) for row in placed)
     shares = {place: Decimal([70, 50, 30][place[1] - 1]) / tied for place, tied in ties.items()}
     rounded = {place: float(share.quantize(Decimal("0.01"), ROUND_HALF_UP)) for place, share in shares.items()}
-    return sorted((*row[:6], row.merit_avg, row.merit_rank, ranks[row], rounded[cohort(row), ranks[row]]) for row in placed)
+    return sorted((*r[:6], r.merit_avg, r.merit_rank, ranks[r], rounded[cohort(r), ranks[r]]) for r in placed)
 
 
 @pytest.mark.parametrize(("data", "depth"), [("medium_data", 64), ("awkward_data", 2)])

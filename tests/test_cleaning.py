@@ -11,13 +11,14 @@ from tests.builders import frame, line, tuples
 
 def test_exactly_the_finite_decimal_numbers_are_numbers(spark):
     cells = ["".join(letters) for size in range(6) for letters in product("1.+-e ", repeat=size)]
-    cells += ["7d", "7F", "0x1F", "0x1p3", "NaN", "Infinity", "-inf", "1e999", "7,5", "\t7", "7\n", "７", "8.0E+01", "1e-999"]
+    cells += ["7d", "7F", "0x1F", "0x1p3", "NaN", "Infinity", "-inf", "1e999"]
+    cells += ["7,5", "\t7", "7\n", "７", "8.0E+01", "1e-999"]
 
     def expected(cell):
         is_decimal = re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", cell)
         return float(cell) if is_decimal and math.isfinite(float(cell)) else None
 
-    parsed = spark.createDataFrame([(cell,) for cell in cells], "cell string").select("cell", parse_number(F.col("cell")))
+    parsed = spark.createDataFrame(zip(cells), "cell string").select("cell", parse_number(F.col("cell")))
     assert dict(parsed.collect()) == {cell: expected(cell) for cell in cells}
 
 

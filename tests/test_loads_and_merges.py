@@ -64,7 +64,8 @@ def test_an_older_change_cannot_undo_a_newer_one_or_a_delete(spark, stored):
 
 
 def test_deduplicating_twice_drops_nothing_more(spark):
-    grades = frame(spark, "grades", [grade(1), grade(2, final_exam=None), grade(3, subject_id=2), grade(4, subject_id=2)])
+    rows = [grade(1), grade(2, final_exam=None), grade(3, subject_id=2), grade(4, subject_id=2)]
+    grades = frame(spark, "grades", rows)
     once = deduplicate(grades)
     assert tuples(once, "row_id", "copies", "conflicting") == [(2, 2, True), (4, 2, False)]
     assert tuples(deduplicate(once.select(grades.columns)), "row_id", "copies") == [(2, 1), (4, 1)]
@@ -85,8 +86,9 @@ def test_an_incremental_refresh_resumes_and_leaves_other_cohorts_alone(spark, st
 
     # The first batch is published, so a change that is slipped into it now is not looked at.
     refresh_in_batches(frame(spark, "grade_changes", [*changes, change(4, 7, 1, "delete")]), stored, BOUNDARIES)
-    assert tuples(stored.ranking.read(), "student_id", "course_id", "merit_rank") == [(1, 300, 1), (3, 189, 1), (4, 5, 1)]
-    assert tuples(stored.ranking.read().where("course_id = 5")) == untouched
+    ranking = stored.ranking.read()
+    assert tuples(ranking, "student_id", "course_id", "merit_rank") == [(1, 300, 1), (3, 189, 1), (4, 5, 1)]
+    assert tuples(ranking.where("course_id = 5")) == untouched
     assert_ranking_is_current(stored)
 
 

@@ -32,6 +32,7 @@ def test_running_totals_carry_over_a_group_that_spans_many_slices(spark, as_on_a
 
 
 def test_order_statistics_count_repeats(spark, as_on_a_cluster):
-    histogram = spark.createDataFrame([(1, 10.0, 3), (1, 20.0, 1), (1, 30.0, 2), (2, 5.0, 1)], "key int, x double, count int")
+    counts = [(1, 10.0, 3), (1, 20.0, 1), (1, 30.0, 2), (2, 5.0, 1)]
+    histogram = spark.createDataFrame(counts, "key int, x double, count int")
     positions = {"middle": lambda size: F.ceil(size / 2), "last": lambda size: size}
     assert tuples(order_statistics(histogram, ["key"], "x", positions)) == [(1, 6, 10.0, 30.0), (2, 1, 5.0, 5.0)]

@@ -101,7 +101,7 @@ def test_reports_on_the_worked_example(worked_grades):
 
 def test_the_listing_is_sorted_by_course_and_folded_series(spark, as_on_a_cluster):
     classes = [(2, "1A"), (1, "E1"), (1, "dp"), (1, " Z"), (1, "9"), (1, "")]
-    rows = [grade(n, 90 - n, student_id=n, course_id=course, class_code=code) for n, (course, code) in enumerate(classes)]
+    rows = [grade(n, 90 - n, student_id=n, course_id=c, class_code=code) for n, (c, code) in enumerate(classes)]
     listing = reports.ranking_report(merit_ranking(frame(spark, "grades", rows)))
     assert [row.class_code for row in listing.collect()] == [" Z", "", "9", "dp", "E1", "1A"]
 

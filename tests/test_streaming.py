@@ -68,11 +68,12 @@ def test_later_grades_revise_the_ranking(spark, school, tmp_path):
 
 def test_changes_may_come_late_and_twice(spark, school, tmp_path):
     store_grades(frame(spark, "grades", [grade(1), grade(2), grade(3)]), school.grades)
-    feed = Feed(spark, tmp_path, "grade_changes", lambda rows, checkpoint: follow_changes(rows, school.grades, checkpoint))
+    feed = Feed(spark, tmp_path, "grade_changes", lambda rows, at: follow_changes(rows, school.grades, at))
     feed.deliver(change(8, 1, 10, "delete"), change(9, 2, 10, mark=None))
     feed.repeat_last_batch()
     feed.deliver(change(7, 1, 5), change(6, 2, 10), change(9, 2, 10, mark=None), change(5, 4, 0))
-    assert tuples(school.grades.read(), "row_id", "final_avg", "last_change_id") == [(2, None, 9), (3, 80, None), (4, 80, 5)]
+    stored = tuples(school.grades.read(), "row_id", "final_avg", "last_change_id")
+    assert stored == [(2, None, 9), (3, 80, None), (4, 80, 5)]
 
 
 def test_activity_counts_each_change_once_on_its_utc_day(spark, tmp_path):
@@ -105,11 +106,15 @@ def test_a_late_change_joins_two_sessions(spark, tmp_path):
 
 
 def test_alerts_are_exact_and_never_repeated(spark, tmp_path):
-    table, grades = new_table(spark, "alerts"), frame(spark, "grades", [grade(1, 44.1), grade(2, student_id=2, semester=0)])
+    table = new_table(spark, "alerts")
+    grades = frame(spark, "grades", [grade(1, 44.1), grade(2, student_id=2, semester=0)])
     ranking = merit_ranking(grades)
     feed = Feed(spark, tmp_path, "grade_changes", lambda rows, at: raise_alerts(rows, grades, ranking, table, at))
     on_the_limit = change(1, 1, 0, term1_avg=64.1, final_avg=64.099999)
     feed.deliver(on_the_limit, on_the_limit, change(2, 1, 0, "delete", mark=0), change(3, 99, 0, mark=0))
     feed.repeat_last_batch()
     feed.deliver(on_the_limit, change(4, 2, 0, term1_avg=None, final_avg=5))
-    assert tuples(table.read()) == [(1, "term1_avg", 1, 1, 1, 44.1, 64.1, True), (4, "final_avg", 2, 2, 1, 80, 5, False)]
+    assert tuples(table.read()) == [
+        (1, "term1_avg", 1, 1, 1, 44.1, 64.1, True),
+        (4, "final_avg", 2, 2, 1, 80, 5, False),
+    ]

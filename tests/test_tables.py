@@ -40,12 +40,27 @@ def test_an_append_leaves_stored_files_alone(spark, table):
     assert (table.read().count(), table.progress("job"), table.progress("other")) == (3, 4, None)
 
 
+def test_compaction_keeps_rows_and_progress(spark, table):
+    table.append(things(spark, range(10), files=5), {"job": 4})
+    table.compact()
+    assert (table.read().count(), len(table.read().inputFiles()), table.progress("job")) == (10, 1, 4)
+
+
+def test_a_writer_expires_only_its_own_replaced_versions(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "RETENTION_SECONDS", 0)
+    tables.Table(spark, table.name).replace(things(spark, range(1)))
+    for label in ("a", "b"):
+        table.replace(things(spark, range(1), label))
+    assert tuples(spark.table(f"{table.name}_versions"), "label") == [("b",), ("old",)]
+
+
 @pytest.mark.parametrize(
     ("column", "value", "message"), [("id", None, "Required column id"), ("label", "long", "EXCEED_LIMIT_LENGTH")]
 )
 def test_one_bad_row_refuses_the_whole_write(spark, table, column, value, message):
     table.replace(things(spark, range(1)))
-    rows = things(spark, range(100), files=4).withColumn(column, F.when(F.col("id") == 99, value).otherwise(F.col(column)))
+    spoilt = F.when(F.col("id") == 99, value).otherwise(F.col(column))
+    rows = things(spark, range(100), files=4).withColumn(column, spoilt)
     for write in (table.replace, table.append):
         with pytest.raises(Exception, match=message):
             write(rows)

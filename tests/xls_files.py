@@ -30,7 +30,9 @@ def substream(records: bytes, kind: int = 0x10) -> bytes:
 def grid(rows: Iterable[Sequence]) -> bytes:
     """Text and number records for ``rows``; None leaves a cell empty."""
     return b"".join(
-        cell(0x204, row, column, wide_text(value)) if isinstance(value, str) else cell(0x203, row, column, pack("<d", value))
+        cell(0x204, row, column, wide_text(value))
+        if isinstance(value, str)
+        else cell(0x203, row, column, pack("<d", value))
         for row, values in enumerate(rows)
         for column, value in enumerate(values)
         if value is not None
