@@ -15,7 +15,7 @@ from laurel.operators.versions import is_delete
 from laurel.schema import CHANGE_FIELDS, names
 from laurel.scratch import stage
 from laurel.sources.tables import Table
-from laurel.streaming.runner import MicroBatch, start_stream
+from laurel.streaming.runner import MicroBatch, start_stream, without_repeats
 
 LATE_AFTER = timedelta(hours=24)
 ALERT_POINTS = 20.0
@@ -31,15 +31,15 @@ _ALERT_KEY = ["change_id", "mark_name"]
 def daily_activity(changes: DataFrame) -> DataFrame:
     """Per course and UTC day: the changes made, by operation, and how late they arrived. Batch or streaming."""
     delay = F.col("delay")
+    timed = changes.select(
+        "change_id",
+        "course_id",
+        "op",
+        utc_day("changed_at").alias("change_day"),
+        micros_between("changed_at", "received_at").alias("delay"),
+    )
     return (
-        changes.select(
-            "change_id",
-            "course_id",
-            "op",
-            utc_day("changed_at").alias("change_day"),
-            micros_between("changed_at", "received_at").alias("delay"),
-        )
-        .dropDuplicates(["change_id"])
+        without_repeats(timed, "change_id")
         .groupBy(_ACTIVITY_KEY)
         .agg(
             F.count("*").alias("changes"),

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
@@ -50,6 +52,19 @@ def replay(rows: DataFrame, folder: str, batches: int) -> DataFrame:
     return folder_reader(spark, schema, math.ceil(files / batches)).parquet(folder)
 
 
+def without_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` across all batches, given that rows with the same key are copies.
+
+    A stream's ``dropDuplicates`` shuffles every copy to one task, so each task thins out its own first.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(thinned, rows.schema).dropDuplicates([key])
+
+
 def start_stream(
     stream: DataFrame,
     handle: Callable[[MicroBatch], object],

@@ -19,7 +19,7 @@ from laurel.operators.versions import is_delete
 from laurel.schema import Field
 from laurel.scratch import stage, stage_and_measure
 from laurel.sources.tables import Table
-from laurel.streaming.runner import MicroBatch, start_stream
+from laurel.streaming.runner import MicroBatch, start_stream, without_repeats
 
 LONGEST_PAUSE = timedelta(minutes=30)
 
@@ -64,9 +64,8 @@ def track_sessions(
         )
         sessions.merge(counted, replacing=revised.select(_SLOT), derived={"slot": _slot("started_at", pause)})
 
-    edits = changes.where(F.col("editor_id").isNotNull())
-    once = edits.select("change_id", "editor_id", "changed_at", "op", "student_id").dropDuplicates(["change_id"])
-    return start_stream(once, revise, checkpoint, interval)
+    edits = changes.select("change_id", "editor_id", "changed_at", "op", "student_id").dropna(subset="editor_id")
+    return start_stream(without_repeats(edits, "change_id"), revise, checkpoint, interval)
 
 
 def _slot(instant: str, pause: timedelta) -> Column:
