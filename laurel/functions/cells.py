@@ -13,7 +13,7 @@ NUMBER_CHARACTERS = "0123456789.+-eE "
 
 def parse_number(cell: Column) -> Column:
     """The finite decimal number in ``cell`` (sign, point, exponent and outer spaces optional), or else null."""
-    number = F.when(F.ltrim(cell, F.lit(NUMBER_CHARACTERS)) == "", cell).try_cast("double")
+    number = F.when(F.btrim(cell, F.lit(NUMBER_CHARACTERS)) == "", cell).try_cast("double")
     # The remainder keeps finite numbers and turns an overflow into NaN, without parsing the cell twice.
     return F.nanvl(number % math.inf, F.lit(None))
 

@@ -45,8 +45,11 @@ def reset_tables(spark: SparkSession, database: str, location: str | None = None
 
 
 def store_grades(rows: DataFrame, grades: Table) -> None:
-    """Make typed grade ``rows``, with their row ids, the whole content of the table ``grades``."""
+    """Make typed grade ``rows``, with their row ids, the whole content of ``grades``, as yet uncorrected."""
     grades.create(GRADE_TABLE).replace(rows)
+    ledger = grades.companion(APPLIED_CHANGES)
+    if ledger.exists():
+        ledger.replace(ledger.read().limit(0))
 
 
 def next_row_id(table: Table) -> int:

@@ -37,7 +37,7 @@ def rebuild_ranking(school: School, rules: MeritRules = IN_FORCE) -> None:
 def refresh_ranking(grades: DataFrame, ranking: Table, rules: MeritRules = IN_FORCE) -> None:
     """Replace the table ``ranking`` by the merit ranking of ``grades``, its rows numbered from 1."""
     with _publishing(ranking):
-        ranking.replace(_by_course(numbered_ranking(grades, rules)))
+        ranking.replace(_by_cohort(numbered_ranking(grades, rules)))
 
 
 def revise_ranking(ranking: Table, enrolments: DataFrame, averages: DataFrame, rules: MeritRules = IN_FORCE) -> None:
@@ -52,13 +52,13 @@ def revise_ranking(ranking: Table, enrolments: DataFrame, averages: DataFrame, r
         published = with_class_key(ranking.read()).withColumn("series", series())
         in_cohorts = join_groups(published, cohorts, cohort, "left_semi")
         rivals = join_groups(in_cohorts, enrolments, ENROLMENT, "left_anti").select(revised.columns)
-        ranked = _by_course(rank_averages(revised.union(rivals), rules))
+        ranked = _by_cohort(rank_averages(revised.union(rivals), rules))
         ranking.merge(ranked, replacing=cohorts, derived={"series": series()})
 
 
-def _by_course(rows: DataFrame) -> DataFrame:
-    """Keep a course's rows in as few files as hold them, so that revising it rewrites little else."""
-    return rows.hint("rebalance", "course_id")
+def _by_cohort(rows: DataFrame) -> DataFrame:
+    """Keep a cohort in few files, so that revising it rewrites little else. Spark splits a large one."""
+    return rows.withColumn("series", series()).hint("rebalance", "course_id", "series")
 
 
 @contextmanager

@@ -67,7 +67,10 @@ def _definition(column: Field) -> str:
 
 
 class Table:
-    """A handle on one published table, named ``database.table``."""
+    """A handle on one published table, named ``database.table``.
+
+    Writes match columns by name: extra ones are ignored and missing ones are null.
+    """
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
@@ -101,8 +104,10 @@ class Table:
         return self.create([Field(name, sql_type) for name, sql_type in rows.dtypes])
 
     def drop(self) -> Table:
-        """Drop the table with its data, if it exists."""
-        self.spark.sql(f"DROP VIEW IF EXISTS {self._view}")
+        """Drop the table with its data, if it exists. It may also be an ordinary table of this name."""
+        if self.exists():
+            kind = "VIEW" if self.spark.catalog.getTable(self._view).tableType == "VIEW" else "TABLE"
+            self.spark.sql(f"DROP {kind} {self._view}")
         self.spark.sql(f"DROP TABLE IF EXISTS {self._storage}")
         return self
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from laurel.scratch import scratch_scope
+from laurel.session import task_count
 from laurel.sources.tables import Table
 
 _STATE_SETTINGS = {
@@ -90,9 +91,10 @@ def start_stream(
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     # A stream copies the session's settings when it starts, so they are changed for that moment only.
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": task_count(spark)}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         return writer.start()
     finally:

@@ -11,6 +11,9 @@ from laurel.queries.workspace import new_database
 from laurel.session import build_session
 from tests.awkward import write_awkward_datasets
 
+# Keeps tiny inputs spread over many partitions and joined by shuffle, as large ones are.
+CLUSTER_LIKE = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -72,5 +75,4 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def as_on_a_cluster(configure: Callable[[dict], None]) -> None:
-    """Keep tiny inputs spread over many partitions and joined by shuffle, as large ones are."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure(CLUSTER_LIKE)

@@ -63,6 +63,13 @@ def test_an_older_change_cannot_undo_a_newer_one_or_a_delete(spark, stored):
         assert tuples(stored.grades.read(), "row_id", "term1_avg") == [(2, 11.0), (7, 70.0), (9, 80.0)]
 
 
+def test_storing_grades_anew_forgets_earlier_corrections(spark, stored):
+    apply_changes(frame(spark, "grade_changes", [change(2, 1, 10, "delete")]), stored.grades)
+    store_grades(frame(spark, "grades", [grade(1)]), stored.grades)
+    apply_changes(frame(spark, "grade_changes", [change(1, 1, 0, mark=11)]), stored.grades)
+    assert tuples(stored.grades.read(), "row_id", "term1_avg") == [(1, 11.0)]
+
+
 def test_deduplicating_twice_drops_nothing_more(spark):
     rows = [grade(1), grade(2, final_exam=None), grade(3, subject_id=2), grade(4, subject_id=2)]
     grades = frame(spark, "grades", rows)

@@ -107,6 +107,11 @@ def test_a_reset_drops_the_data_but_leaves_other_tables(spark, tmp_path):
     assert spark.table("to_reset.grades_archive").count() == 3
 
 
+def test_a_reset_replaces_an_ordinary_table_of_the_same_name(spark, school):
+    spark.range(3).write.saveAsTable(school.grades.name)
+    assert reset_tables(spark, school.grades.name.partition(".")[0]).grades.read().isEmpty()
+
+
 def test_the_tables_after_a_reset(spark, small_data):
     columns = table_reset(spark, small_data).orderBy("table_name", "ordinal").collect()
     ranking = "row_id student_id student_name year semester class_code".split()
