@@ -73,7 +73,7 @@ def near_misses(
 
     average, score = F.col("merit_avg"), F.col("access_score")
     # Both sides have a few decimals only, so rounding restores their exact decimal difference.
-    award_gap = F.when(F.col("scholarship_pct").isNull(), F.round(F.col("last_paid_avg") - average, 6))
+    award_gap = F.when(F.col("scholarship_pct").isNull(), F.round(F.col("last_paid_avg") - average, 3))
     access_gap = F.when(score < rules.pass_mark, F.round(rules.lowest_passing_score - score, 6))
     return (
         join_groups(rows, cut_offs, rules.cohort, "left")
@@ -106,9 +106,10 @@ def cohort_statistics(averages: DataFrame, rules: MeritRules = IN_FORCE) -> Data
         return F.max(F.when(condition, average))
 
     middle = [average_where(F.floor((scored + step) / 2).between(so_far - weight + 1, so_far)) for step in (1, 2)]
+    variance = F.sum(weight * (average - F.col("mean")) ** 2) / F.sum(weight)
     spread = levels.groupBy(rules.cohort).agg(
         F.max("mean").alias("mean_avg"),
-        F.sqrt(F.sum(weight * (average - F.col("mean")) ** 2) / F.sum(weight)).alias("stddev_avg"),
+        F.when(F.count(average) == 1, 0.0).otherwise(F.sqrt(variance)).alias("stddev_avg"),
         ((middle[0] + middle[1]) / 2).alias("median_avg"),
         *[
             average_where(F.col("merit_rank") == rank).alias(f"{place}_avg")

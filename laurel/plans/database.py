@@ -11,8 +11,7 @@ from laurel.schema import BASE_RANKING_TABLE, GRADE_TABLE
 from laurel.sources.tables import Table, create_database
 
 # What jobs keep beside the grade table, and beside the ranking table.
-REJECTED_WORKBOOKS = "rejected_workbooks"
-REJECTED_LOADS = "rejected_loads"
+DELIVERY_LOGS = {"workbook_id": "workbook_log", "load_id": "load_log"}
 APPLIED_CHANGES = "applied_changes"
 STREAMED_TOTALS = "streamed_totals"
 
@@ -36,7 +35,7 @@ def reset_tables(spark: SparkSession, database: str, location: str | None = None
     """
     create_database(spark, database, location)
     school = School.of(spark, database)
-    for suffix in (REJECTED_WORKBOOKS, REJECTED_LOADS, APPLIED_CHANGES):
+    for suffix in (*DELIVERY_LOGS.values(), APPLIED_CHANGES):
         school.grades.companion(suffix).drop()
     school.ranking.companion(STREAMED_TOTALS).drop()
     school.grades.drop().create(GRADE_TABLE)

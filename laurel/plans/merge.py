@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laurel.functions.text import fold
-from laurel.operators.cleaning import clean
+from laurel.operators.cleaning import clean, invalid_deliveries
 from laurel.operators.ordering import with_row_id
 from laurel.operators.ranking import ENROLMENT, with_class_key
 from laurel.operators.versions import CHANGE_ORDER, deciding_changes, is_delete, latest_rows
 from laurel.plans.database import APPLIED_CHANGES, next_row_id
-from laurel.plans.load import accept_loads, prepare_for_deliveries
+from laurel.plans.intake import Intake
 from laurel.schema import CHANGE_FIELDS, GRADE_TABLE, Field
 from laurel.scratch import scratch_scope, stage
 from laurel.sources.tables import Table
@@ -26,15 +26,16 @@ _NATURAL_KEY = [*ENROLMENT, "semester", "subject_id"]
 
 @scratch_scope()
 def upsert_loads(lines: DataFrame, grades: Table, strict: bool = False) -> DataFrame:
-    """Merge the valid sheet loads into ``grades`` by student, term, class and subject.
+    """Merge the valid sheet loads not yet taken into ``grades`` by student, term, class and subject.
 
     The last-received line of a key replaces all stored rows of that key and takes their smallest row id,
-    or else gets a new id; its ``merge_result`` says which. Merging the same loads again doubles nothing.
-    Returns all loads that the table has rejected.
+    or else gets a new id; its ``merge_result`` says which. So a sheet that is sent again doubles nothing.
+    Returns the loads that stand rejected.
     """
-    prepare_for_deliveries(grades, "load_id")
+    intake = Intake(grades, "load_id")
     grades.add_columns(MERGE_RESULT)
-    accepted, report = accept_loads(lines, grades, strict)
+    pending = intake.pending(lines)
+    accepted = intake.admit(pending, invalid_deliveries(pending, "load_id", strict))
     winners = latest_rows(with_class_key(clean(accepted)), _NATURAL_KEY, ["received_at", "load_id", "line_no"])
     stored_ids = with_class_key(grades.read()).groupBy(_NATURAL_KEY).agg(F.min("row_id").alias("stored_id"))
 
@@ -47,8 +48,8 @@ def upsert_loads(lines: DataFrame, grades: Table, strict: bool = False) -> DataF
         .withColumn(MERGE_RESULT.name, F.when(is_stored, "updated").otherwise("inserted"))
     )
     replaced = merged.where(is_stored).select(_NATURAL_KEY)
-    grades.merge(merged, replacing=replaced, derived={"class_key": fold("class_code")})
-    return report
+    grades.merge(merged, replacing=replaced, derived={"class_key": fold("class_code")}, progress=intake.progress)
+    return intake.rejections()
 
 
 @scratch_scope()

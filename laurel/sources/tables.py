@@ -147,12 +147,13 @@ class Table:
         return self._published().progress.get(job)
 
     def replace(self, rows: DataFrame) -> None:
-        """Publish ``rows`` in place of everything that the table held."""
-        self._publish(rows, _Published())
+        """Publish ``rows`` in place of everything that the table held, recorded progress included."""
+        self._publish(rows, self._published(), _Published())
 
     def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
         """Add ``rows`` without rewriting any stored row. ``progress`` is recorded if and only if they are."""
-        self._publish(rows, self._published(), progress)
+        before = self._published()
+        self._publish(rows, before, before, progress)
 
     def merge(
         self,
@@ -168,7 +169,7 @@ class Table:
         """
         before = self._published()
         if not before.versions:
-            self._publish(rows, before, progress)
+            self._publish(rows, before, before, progress)
             return
         stored = self.spark.sql(f"SELECT *, _metadata.file_name _file FROM {self._storage} WHERE {before.condition()}")
         stored = stored.withColumns(dict(derived or {}))
@@ -184,18 +185,22 @@ class Table:
                 untouched = _Published(before.versions, before.superseded_files + affected, before.progress)
 
         survivors = join_groups(stored, replacing, replacing.columns, "left_anti")
-        self._publish(survivors.unionByName(rows, allowMissingColumns=True), untouched, progress)
+        self._publish(survivors.unionByName(rows, allowMissingColumns=True), before, untouched, progress)
 
     def compact(self) -> None:
         """Rewrite the table into well-sized files, after many small appends. Rows and progress stay the same."""
-        self._publish(self.read().hint("rebalance"), _Published(progress=self._published().progress))
+        before = self._published()
+        self._publish(self.read().hint("rebalance"), before, _Published(progress=before.progress))
 
     def unpublished_versions(self) -> list[str]:
         """Partitions of ``<name>_versions`` that the view does not use, to drop once old readers are done."""
         partitions = self.spark.sql(f"SHOW PARTITIONS {self._storage}").collect()
         return sorted({row.partition.partition("=")[2] for row in partitions}.difference(self._published().versions))
 
-    def _publish(self, rows: DataFrame, kept: _Published, progress: Mapping[str, int] | None = None) -> None:
+    def _publish(
+        self, rows: DataFrame, before: _Published, kept: _Published, progress: Mapping[str, int] | None = None
+    ) -> None:
+        """Write ``rows`` as a new version, and switch the view from ``before`` to that and what is ``kept``."""
         fields, given, version = self.fields(), rows.columns, uuid.uuid4().hex[:16]
         values = []
         for column in fields:
@@ -204,6 +209,8 @@ class Table:
             values.append(f"coalesce({value}, {refusal})" if column.required else value)
         target = f"{self._storage} PARTITION (table_version = '{version}')"
         rows.sparkSession.sql(f"INSERT INTO {target} SELECT {', '.join(values)} FROM {{rows}}", rows=rows)
+        if self._published() != before:
+            raise RuntimeError(f"{self.name} was changed by another writer, so this write was not published")
         after = _Published([*kept.versions, version], kept.superseded_files, {**kept.progress, **(progress or {})})
         self._define_view("ALTER", fields, after)
         self._written.add(version)

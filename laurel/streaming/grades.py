@@ -10,7 +10,8 @@ from laurel.functions.merit import ZERO_HOURS_ERROR
 from laurel.operators import ranking as steps
 from laurel.operators.joins import join_groups
 from laurel.plans.database import STREAMED_TOTALS
-from laurel.plans.load import load_workbooks, prepare_for_deliveries
+from laurel.plans.intake import prepare_for_deliveries
+from laurel.plans.load import load_workbooks
 from laurel.plans.merge import LAST_CHANGE_ID, apply_changes
 from laurel.plans.refresh import ZeroHoursError, revise_ranking
 from laurel.rules import IN_FORCE, MeritRules

@@ -40,6 +40,22 @@ def test_an_append_continues_the_ids_and_stores_no_load_twice(spark, stored):
     assert tuples(rejected) == [(6, "invalid", "year out_of_range", 3)]
 
 
+def test_a_load_counts_as_stored_from_its_publication_on_and_for_good(spark, stored):
+    first, second = (frame(spark, "sheet_rows", [line(load_id, 2)]) for load_id in (1, 2))
+    with stop_before_publishing(stored.grades), pytest.raises(Stopped):
+        append_loads(first, stored.grades)
+    append_loads(second, stored.grades)
+    apply_changes(frame(spark, "grade_changes", [change(1, 10, 0, "delete")]), stored.grades)
+    append_loads(first.union(second), stored.grades)
+    assert tuples(stored.grades.read().dropna(subset="load_id"), "load_id") == [(1,)]
+
+
+def test_a_mended_load_is_no_longer_reported(spark, stored):
+    assert append_loads(frame(spark, "sheet_rows", [line(1, 2, outcome="x" * 31)]), stored.grades).count() == 1
+    assert append_loads(frame(spark, "sheet_rows", [line(1, 2)]), stored.grades).isEmpty()
+    assert stored.grades.read().count() == 5
+
+
 def test_merging_the_same_loads_again_changes_nothing(spark, school):
     store_grades(frame(spark, "grades", [grade(3), grade(5, class_code="1a "), grade(6, subject_id=7)]), school.grades)
     lines = [
@@ -47,8 +63,9 @@ def test_merging_the_same_loads_again_changes_nothing(spark, school):
         line(2, 2, term1_avg="22"),
         line(2, 3, term1_avg="33", student_id="2"),
     ]
-    for _ in range(2):
-        upsert_loads(frame(spark, "sheet_rows", lines), school.grades)
+    resent = [{**row, "load_id": row["load_id"] + 10} for row in lines]
+    for delivered in (lines, lines, resent):
+        upsert_loads(frame(spark, "sheet_rows", delivered), school.grades)
         assert tuples(school.grades.read(), "row_id", "term1_avg") == [(3, 11.0), (6, 80.0), (7, 33.0)]
 
 

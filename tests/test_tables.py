@@ -40,6 +40,17 @@ def test_an_append_leaves_stored_files_alone(spark, table):
     assert (table.read().count(), table.progress("job"), table.progress("other")) == (3, 4, None)
 
 
+def test_a_write_that_another_overtook_is_refused(spark, table, monkeypatch):
+    def overtaken():
+        tables.Table(spark, table.name).append(things(spark, range(1), "won"))
+        return FIELDS
+
+    monkeypatch.setattr(table, "fields", overtaken)
+    with pytest.raises(RuntimeError, match="another writer"):
+        table.append(things(spark, range(1)))
+    assert tuples(table.read()) == [(0, "won")]
+
+
 def test_compaction_keeps_rows_and_progress(spark, table):
     table.append(things(spark, range(10), files=5), {"job": 4})
     table.compact()

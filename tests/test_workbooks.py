@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from laurel.analytics.deliveries import audit_workbooks
 from laurel.cli import main
 from laurel.operators.cleaning import clean
+from laurel.plans.intake import Intake
 from laurel.plans.load import load_workbook_folder
 from laurel.queries import streams, workbooks
 from laurel.queries.ranking import merit_ranking_sql
@@ -122,7 +123,7 @@ def test_a_watched_folder_loads_each_workbook_once(school, folder, tmp_path):
     loaded = tuples(school.grades.read(), "row_id", "workbook_id")
     assert sorted(workbook_id for _, workbook_id in loaded) == [0, 0, 1, 1, 8, 10, 10]
     assert loaded[-2:] == [(6, 0), (7, 0)]
-    assert tuples(school.grades.companion("rejected_workbooks").read()) == REJECTED
+    assert tuples(Intake(school.grades, "workbook_id").rejections()) == REJECTED
 
 
 def test_one_command_goes_from_workbooks_to_reports(spark, folder, tmp_path, capsys):
