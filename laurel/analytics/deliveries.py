@@ -46,17 +46,16 @@ def reconcile_loads(lines: DataFrame, grades: DataFrame) -> DataFrame:
     """For each sheet load: whether it is accepted, the marks lost as junk, and its overlap with ``grades``.
 
     A line is known if its student, term, class and subject are stored, and changed if one of the two marks
-    that the ranking reads differs from the last stored row of that key.
+    that the ranking reads differs from the last stored row of that key. The lines are staged first, so that a
+    small delivery is broadcast and the stored grades are not shuffled for it.
     """
-    stored = grades.groupBy(*folded(GRADE_KEY)).agg(
-        F.array(*[F.max_by(F.coalesce(mark, F.lit(0.0)), "row_id") for mark in _RANKED_MARKS]).alias("stored_marks")
-    )
-    typed = clean_with_counts(lines, MARKS).select(
-        "load_id",
-        *folded(GRADE_KEY),
-        F.array(*_RANKED_MARKS).alias("marks"),
-        "junk_cells",
-        fits_grade_table().alias("fits"),
+    marks, fits = F.array(*_RANKED_MARKS).alias("marks"), fits_grade_table().alias("fits")
+    typed = stage(clean_with_counts(lines, MARKS).select("load_id", *folded(GRADE_KEY), marks, "junk_cells", fits))
+    last_marks = F.array(*[F.max_by(F.zeroifnull(mark), "row_id") for mark in _RANKED_MARKS])
+    stored = (
+        join_groups(grades.select("row_id", *folded(GRADE_KEY), *_RANKED_MARKS), typed, GRADE_KEY, "left_semi")
+        .groupBy(GRADE_KEY)
+        .agg(last_marks.alias("stored_marks"))
     )
     return (
         join_groups(typed, stored, GRADE_KEY, "left")

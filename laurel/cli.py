@@ -7,9 +7,10 @@ import inspect
 import json
 import logging
 import pkgutil
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,21 +29,30 @@ from laurel.session import build_session
 from laurel.sources.datasets import SCHEMAS
 from laurel.sources.exports import export_csv
 from laurel.sources.jdbc import SqlDatabase
+from laurel.sources.layout import GRADE_LOOKUPS, RANKING_LOOKUPS, ClusteredTable
 from laurel.sources.tables import Table
-from laurel.streaming.grades import watch_workbooks
+from laurel.streaming.grades import follow_changes, follow_grades, require_all_published, watch_workbooks
+from laurel.streaming.monitors import raise_alerts, track_activity
+from laurel.streaming.runner import folder_reader
+from laurel.streaming.sessions import track_sessions
 
 log = logging.getLogger(__name__)
 
 _ARGUMENTS = {
     "folder": {"help": "folder of .xls workbooks"},
+    "grades": {"help": "Parquet grade rows"},
     "lines": {"help": "Parquet sheet lines"},
     "changes": {"help": "Parquet grade corrections"},
     "database": {"help": "database with the tables grades and ranking"},
     "table": {"help": "grade table, such as school.grades"},
     "output": {"help": "folder to write to"},
     "checkpoint": {"help": "folder in which the stream keeps its position"},
+    "monitor": {"choices": ["change_activity", "edit_sessions", "mark_alerts"], "help": "table to keep"},
     "url": {"help": "JDBC address"},
-    "name": {"help": "a function of laurel.queries"},
+    "layout": {"help": "one of the two folders that 'cluster' wrote"},
+    "key": {"choices": GRADE_LOOKUPS, "help": "column to look in"},
+    "value": {"help": "value to look for"},
+    "name": {"help": "one of the jobs listed below"},
     "data_dir": {"help": "folder of Parquet datasets"},
     "--sheet": {"default": GRADE_SHEET, "help": "name of the grade sheet"},
     "--strict": {"action": "store_true", "help": "also reject junk in numeric columns"},
@@ -109,16 +119,48 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     print(export_csv(all_reports(ranking, args.course, args.pass_mark), args.output))
 
 
+def _cluster(spark: SparkSession, args: Namespace) -> None:
+    """Copy the two tables into folders that are laid out for lookups."""
+    school = School.of(spark, args.database)
+    ClusteredTable(spark, f"{args.output}/grades", GRADE_LOOKUPS).write(school.grades.read())
+    ClusteredTable(spark, f"{args.output}/ranking", RANKING_LOOKUPS).write(school.ranking.read())
+
+
+def _lookup(spark: SparkSession, args: Namespace) -> None:
+    """Find the rows of one student, course, subject or class."""
+    _deliver(ClusteredTable(spark, args.layout, GRADE_LOOKUPS).lookup(args.key, args.value), args.output)
+
+
+def _follow_grades(spark: SparkSession, args: Namespace) -> None:
+    """Keep a database's ranking current as files of grade rows arrive in a folder."""
+    ranking = School.of(spark, args.database).ranking
+    follow_grades(_stream(spark, "grades", args.grades), ranking, args.checkpoint, args.interval).awaitTermination()
+    require_all_published(ranking)
+
+
+def _follow_changes(spark: SparkSession, args: Namespace) -> None:
+    """Merge corrections into a grade table as they arrive in a folder."""
+    changes = _stream(spark, "grade_changes", args.changes)
+    follow_changes(changes, Table(spark, args.table), args.checkpoint, args.interval).awaitTermination()
+
+
+def _monitor(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of daily activity, edit sessions or mark alerts as corrections arrive in a folder."""
+    school = School.of(spark, args.database)
+    changes, table = _stream(spark, "grade_changes", args.changes), Table(spark, f"{args.database}.{args.monitor}")
+    if args.monitor == "mark_alerts":
+        start = partial(raise_alerts, changes, school.grades.read(), school.ranking.read())
+    else:
+        start = partial(track_activity if args.monitor == "change_activity" else track_sessions, changes)
+    start(table, args.checkpoint, args.interval).awaitTermination()
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run any job by name on a folder of datasets."""
     known = find_queries()
     if args.name not in known:
         raise ValueError(f"Unknown query {args.name}. Choose from: {', '.join(sorted(known))}")
-    result = known[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    _deliver(known[args.name](spark, args.data_dir), args.output)
 
 
 _COMMANDS = {
@@ -132,6 +174,11 @@ _COMMANDS = {
     "rank": (_rank, "database"),
     "correct": (_correct, "changes database --boundaries"),
     "report": (_report, "database output --course --pass-mark"),
+    "cluster": (_cluster, "database output"),
+    "lookup": (_lookup, "layout key value --output"),
+    "follow-grades": (_follow_grades, "grades database checkpoint --interval"),
+    "follow-changes": (_follow_changes, "changes table checkpoint --interval"),
+    "monitor": (_monitor, "monitor changes database checkpoint --interval"),
     "query": (_query, "name data_dir --output"),
 }
 
@@ -140,6 +187,17 @@ def _read(spark: SparkSession, dataset: str, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[dataset]).parquet(path)
 
 
+def _stream(spark: SparkSession, dataset: str, folder: str) -> DataFrame:
+    return folder_reader(spark, SCHEMAS[dataset]).parquet(folder)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
 def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The jobs of `laurel.queries` by name."""
     found = {}
@@ -152,20 +210,29 @@ def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return found
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status. Tables are kept in the Hive metastore between runs."""
+def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="laurel", description=__doc__)
     commands = parser.add_subparsers(required=True, dest="command")
     for name, (action, arguments) in _COMMANDS.items():
-        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command = commands.add_parser(
+            name, help=action.__doc__, description=action.__doc__, formatter_class=RawDescriptionHelpFormatter
+        )
         command.set_defaults(action=action)
         for argument in arguments.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
-    args = parser.parse_args(argv)
+    jobs = sorted(find_queries().items())
+    commands.choices["query"].epilog = "\n".join(f"{name:28} {job.__doc__}" for name, job in jobs)
+    return parser
 
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status. Tables are kept in the Hive metastore between runs."""
+    args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    # The scratch databases of a query are not worth remembering.
+    catalog = "in-memory" if args.command == "query" else "hive"
     try:
-        spark = SparkSession.getActiveSession() or build_session(settings={"spark.sql.catalogImplementation": "hive"})
+        spark = SparkSession.getActiveSession() or build_session(settings={"spark.sql.catalogImplementation": catalog})
         args.action(spark, args)
     except Exception:
         log.exception("%s failed", args.command)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from laurel.functions.text import fold
 from laurel.operators.cleaning import clean, invalid_deliveries
+from laurel.operators.joins import join_groups
 from laurel.operators.ordering import with_row_id
 from laurel.operators.ranking import ENROLMENT, with_class_key
 from laurel.operators.versions import CHANGE_ORDER, deciding_changes, is_delete, latest_rows
@@ -36,8 +37,9 @@ def upsert_loads(lines: DataFrame, grades: Table, strict: bool = False) -> DataF
     grades.add_columns(MERGE_RESULT)
     pending = intake.pending(lines)
     accepted = intake.admit(pending, invalid_deliveries(pending, "load_id", strict))
-    winners = latest_rows(with_class_key(clean(accepted)), _NATURAL_KEY, ["received_at", "load_id", "line_no"])
-    stored_ids = with_class_key(grades.read()).groupBy(_NATURAL_KEY).agg(F.min("row_id").alias("stored_id"))
+    winners = stage(latest_rows(with_class_key(clean(accepted)), _NATURAL_KEY, ["received_at", "load_id", "line_no"]))
+    resent = join_groups(with_class_key(grades.read()), winners, _NATURAL_KEY, "left_semi")
+    stored_ids = resent.groupBy(_NATURAL_KEY).agg(F.min("row_id").alias("stored_id"))
 
     is_stored = F.col("stored_id").isNotNull()
     matched = winners.join(stored_ids, _NATURAL_KEY, "left").withColumn("is_stored", is_stored)

@@ -1,5 +1,6 @@
 from laurel.cli import main
-from tests.builders import change, line, tuples, write_datasets
+from laurel.plans.database import reset_tables, store_grades
+from tests.builders import change, frame, grade, line, tuples, write_datasets
 
 
 def test_a_term_from_first_load_to_reports(spark, tmp_path):
@@ -15,11 +16,29 @@ def test_a_term_from_first_load_to_reports(spark, tmp_path):
         "rank term",
         f"correct {data}/grade_changes.parquet term",
         f"report term {tmp_path}/reports --pass-mark 9",
+        f"cluster term {tmp_path}/layout",
+        f"lookup {tmp_path}/layout/ranking student_id 2 --output {tmp_path}/found",
     ]:
         assert main(command.split()) == 0
     assert tuples(spark.table("term.ranking"), "student_id", "scholarship_pct") == [(1, 50.0), (2, 70.0)]
     (approved,) = tmp_path.glob("reports/*/access_approved/*.csv")
     assert approved.read_text().split() == ["approved", "1"]
+    assert tuples(spark.read.parquet(f"{tmp_path}/found"), "merit_avg") == [(95.0,)]
+
+
+def test_the_streams_catch_up_and_stop(spark, tmp_path):
+    for dataset, row in {"grades": grade(1), "grade_changes": change(1, 1, 0, mark=10)}.items():
+        frame(spark, dataset, [row]).write.parquet(f"{tmp_path}/{dataset}")
+    store_grades(frame(spark, "grades", [grade(1)]), reset_tables(spark, "live").grades)
+    monitors = ["change_activity", "edit_sessions", "mark_alerts"]
+    for command in [
+        f"follow-grades {tmp_path}/grades live {tmp_path}/ranked",
+        *(f"monitor {name} {tmp_path}/grade_changes live {tmp_path}/{name}" for name in monitors),
+        f"follow-changes {tmp_path}/grade_changes live.grades {tmp_path}/merged",
+    ]:
+        assert main(command.split()) == 0
+    assert [spark.table(f"live.{name}").count() for name in ["ranking", *monitors]] == [1, 1, 1, 2]
+    assert tuples(spark.table("live.grades"), "final_avg") == [(10.0,)]
 
 
 def test_any_query_runs_by_name(spark, small_data, tmp_path):

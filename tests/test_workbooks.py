@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from laurel.analytics.deliveries import audit_workbooks
 from laurel.cli import main
-from laurel.operators.cleaning import clean
+from laurel.operators.cleaning import clean, violations
 from laurel.plans.intake import Intake
 from laurel.plans.load import load_workbook_folder
 from laurel.queries import streams, workbooks
@@ -91,8 +91,9 @@ def test_strict_mode_rejects_junk(school, folder):
     assert school.grades.read().count() == 4
 
 
-def test_another_sheet_can_be_loaded(school, folder):
-    load_workbook_folder(str(folder), school.grades, sheet="Other")
+@pytest.mark.parametrize("name", [".", "4.xls"])
+def test_another_sheet_can_be_loaded_from_a_folder_or_one_file(school, folder, name):
+    load_workbook_folder(str(folder / name), school.grades, sheet="Other")
     assert tuples(school.grades.read(), "workbook_id") == [(4,)]
 
 
@@ -152,5 +153,9 @@ def test_scan_audit_load_stream_and_ranking_agree_on_delivered_files(spark, medi
     assert_same_rows(loaded.drop_columns("row_id"), expected)
     assert_same_rows(streams.stream_workbook_load(spark, medium_data).drop("row_id").toArrow(), expected)
 
+    junk = violations(scan, "workbook_id", ["not_a_number"]).select("workbook_id")
+    faulty = audit.where(F.col("status") != "ok").select("workbook_id").union(junk).distinct()
+    assert tuples(workbooks.rejected_workbooks(spark, medium_data), "workbook_id") == tuples(faulty)
+
     ranking = duck_views(medium_data).register("loaded", loaded).sql(merit_ranking_sql("loaded")).to_arrow_table()
     assert_same_rows(workbooks.workbooks_to_reports(spark, medium_data).toArrow(), ranking)
