@@ -139,7 +139,7 @@ def similar_student_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STUDENT_IDENTITY_CLUSTERS_SQL = f"""
-WITH RECURSIVE links AS (
+WITH RECURSIVE links AS MATERIALIZED (
     SELECT unnest([student_a, student_b]) AS one, unnest([student_b, student_a]) AS other
     FROM ({SIMILAR_STUDENT_NAMES_SQL})
 ), reach(student_id, reached) AS (
