@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from laurel.analytics.subjects import identified_subjects
 from laurel.functions.merit import is_usable, on_mark_scale
-from laurel.operators.baskets import co_occurrences
+from laurel.operators.baskets import basket_pairs
 from laurel.operators.joins import join_groups
 from laurel.operators.ranking import eligible_marks
 from laurel.rules import IN_FORCE, MeritRules
@@ -67,7 +67,7 @@ def fit_effects(marks: DataFrame, penalty: float, max_direct_subjects: int = MAX
 
 def _solve_directly(equations: DataFrame, links: DataFrame) -> DataFrame:
     """Two subjects are coupled by the sum, over their common students, of the product of their link values."""
-    couplings = co_occurrences(links).groupBy("subject_a", "subject_b").agg(F.sum(F.col("value_a") * F.col("value_b")))
+    couplings = basket_pairs(links).groupBy("subject_a", "subject_b").agg(F.sum(F.col("value_a") * F.col("value_b")))
     first, second, coupling = (column.to_numpy() for column in couplings.toArrow().columns)
     rows = equations.select("subject_id", "diagonal", "target").toArrow().sort_by("subject_id")
     subject_ids, diagonal, target = (column.to_numpy() for column in rows.columns)

@@ -1,46 +1,35 @@
-"""Subjects that the same students have in common."""
+"""Subjects that the same students have in common.
+
+*Items* have one row per ``student_id`` and ``subject_id``, with a ``value``; a student's items are a basket.
+Aggregate the pairs by subject at once: they are then summed in the task that makes them, never stored or shuffled.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laurel.operators.joins import join_groups
+from laurel.scratch import stage
 
 # More subjects than one person takes: such a basket belongs to a shared or mistyped student number.
 LARGE_BASKET = 200
 
 
 def common_subjects(items: DataFrame, min_students: int) -> DataFrame:
-    """The rows of ``items``, one per student and subject, whose subject has at least ``min_students`` rows."""
+    """The ``items`` whose subject at least ``min_students`` students have."""
     common = items.groupBy("subject_id").count().where(F.col("count") >= min_students)
     return join_groups(items, common, ["subject_id"], "left_semi")
 
 
-def oversized_students(items: DataFrame, min_students: int) -> list[int]:
-    """The students with the largest baskets beyond `LARGE_BASKET`: fewer than ``min_students`` of them."""
-    large = items.groupBy("student_id").count().where(F.col("count") > LARGE_BASKET)
-    return [row.student_id for row in large.orderBy(F.desc("count")).take(min_students - 1)]
-
-
-def co_occurrences(items: DataFrame, oversized: Sequence[int] = (), by: Sequence[str] = ()) -> DataFrame:
-    """For ``items`` (student_id, subject_id, value), each student's ``subject_a`` < ``subject_b`` and values.
-
-    Aggregate the result by subject at once: it is then summed inside the task that makes it and never
-    stored or shuffled. A basket is no larger than the subject catalog, which does not grow with the data.
-
-    The baskets of `oversized_students` are not expanded. They are too few to make a pair common on their
-    own, so they are only looked up for the pairs that other students have. Every pair that reaches the
-    minimum still gets all its students.
-    """
-    is_oversized = F.col("student_id").isin(list(oversized))
+def basket_pairs(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each basket's ``subject_a`` < ``subject_b`` with their values. Only for baskets of a known, bounded size."""
     basket = F.sort_array(F.collect_list(F.struct("subject_id", "value"))).alias("basket")
     later_items = F.slice("basket", F.col("position") + 2, F.size("basket"))
-    pairs = (
-        items.where(~is_oversized)
-        .groupBy("student_id", *by)
+    return (
+        items.groupBy("student_id", *by)
         .agg(basket)
         .select("*", F.posexplode("basket").alias("position", "item"))
         .select(
@@ -51,12 +40,44 @@ def co_occurrences(items: DataFrame, oversized: Sequence[int] = (), by: Sequence
             F.inline(later_items).alias("subject_b", "value_b"),
         )
     )
-    if not oversized:
-        return pairs
+
+
+def co_occurrences(items: DataFrame, min_students: int, by: Sequence[str] = ()) -> DataFrame:
+    """`basket_pairs` for baskets of any size, complete for every pair that ``min_students`` students have.
+
+    The very largest baskets are not expanded. They are too few to make a pair common on their own, so they
+    are only looked up for the pairs that other students have. Any further large basket is cut into tiles.
+    """
+    large = stage(items.groupBy("student_id", *by).count().where(F.col("count") > LARGE_BASKET))
+    largest = [row.student_id for row in large.orderBy(F.desc("count")).take(min_students)]
+    if not largest:
+        return basket_pairs(items, by)
+
+    is_set_aside = F.col("student_id").isin(largest[: min_students - 1])
+    pairs = _tiled_pairs(join_groups(items.where(~is_set_aside), large, ["student_id", *by], "left"), by)
     first, second = (
-        items.where(is_oversized).withColumnsRenamed({"subject_id": f"subject_{side}", "value": f"value_{side}"})
+        items.where(is_set_aside).withColumnsRenamed({"subject_id": f"subject_{side}", "value": f"value_{side}"})
         for side in "ab"
     )
     known_pairs = pairs.select(*by, "subject_a", "subject_b").distinct()
     looked_up = known_pairs.join(first, [*by, "subject_a"]).join(second, ["student_id", *by, "subject_b"])
     return pairs.unionByName(looked_up.select(pairs.columns))
+
+
+def _tiled_pairs(items: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Salt each basket that has a ``count`` into blocks. A tile holds two blocks, and a pair has one tile."""
+    blocks = F.col("blocks")
+
+    def block(subject: str) -> Column:
+        return F.pmod(F.xxhash64(subject), blocks)
+
+    def tile(one: Column, other: Column) -> Column:
+        return F.least(one, other) * blocks + F.greatest(one, other)
+
+    tiled = (
+        items.withColumn("blocks", F.coalesce(F.ceil(F.col("count") / LARGE_BASKET), F.lit(1)))
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("tile", tile(block("subject_id"), F.col("other_block")))
+    )
+    in_own_tile = F.col("tile") == tile(block("subject_a"), block("subject_b"))
+    return basket_pairs(tiled, [*by, "blocks", "tile"]).where(in_own_tile).drop("blocks", "tile")
