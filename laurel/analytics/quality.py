@@ -150,4 +150,4 @@ def identical_marks(grades: DataFrame, rules: MeritRules = IN_FORCE, min_marks:
         .agg(F.count("*").alias("group_size"), F.min("student_id").alias("first_student_id"))
         .where(F.col("group_size") > 1)
     )
-    return join_groups(records, shared, [*CLASS_KEY, "record"]).drop("record")
+    return join_groups(records, shared, ["record", *CLASS_KEY]).drop("record")

@@ -29,7 +29,7 @@ def overall_standing(grades: DataFrame, rules: MeritRules = IN_FORCE) -> DataFra
         }
     )
     ahead, peer_count = F.col("ahead"), F.col("peer_count")
-    return join_groups(averages, levels, [*term, "merit_avg"]).select(
+    return join_groups(averages, levels, ["merit_avg", *term]).select(
         *averages.columns,
         (ahead + 1).alias("standing"),
         "peer_count",
@@ -40,7 +40,7 @@ def overall_standing(grades: DataFrame, rules: MeritRules = IN_FORCE) -> DataFra
 
 def standardized_ranking(grades: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:
     """Rank each term's cohorts on marks rescaled to mean 50 and deviation 10 within their class and subject."""
-    mark, hours, marked_together = F.col("mark"), F.col("credit_hours"), [*CLASS_KEY, "subject_id"]
+    mark, hours, marked_together = F.col("mark"), F.col("credit_hours"), ["subject_id", *CLASS_KEY]
     marks = eligible_marks(grades, rules).where(mark.isNotNull() & (hours > 0)).select(*folded(GRADE_KEY), mark, hours)
     scales = marks.groupBy(marked_together).agg(
         F.avg(mark).alias("mean"), F.when(F.min(mark) < F.max(mark), F.stddev_pop(mark)).alias("deviation")
@@ -57,5 +57,5 @@ def standardized_ranking(grades: DataFrame, rules: MeritRules = IN_FORCE) -> Dat
     )
     cohort = ["course_id", "series", "year", "semester"]
     levels = dense_levels(averages, cohort, "rounded_avg", "standard_rank")
-    ranked = join_groups(averages, levels, [*cohort, "rounded_avg"])
+    ranked = join_groups(averages, levels, ["rounded_avg", *cohort])
     return ranked.select(*TERM_KEY, "subject_count", "standard_avg", "standard_rank")

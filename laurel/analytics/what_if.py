@@ -36,7 +36,7 @@ def divisor_impact(grades: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame
 
     own_levels = steps.award_levels(both.withColumn("merit_avg", F.col("own_avg")), own_rules)
     compared = join_groups(
-        steps.rank_averages(both, rules), own_levels.withColumnsRenamed(_OWN_NAMES), [*rules.cohort, "own_avg"]
+        steps.rank_averages(both, rules), own_levels.withColumnsRenamed(_OWN_NAMES), ["own_avg", *rules.cohort]
     )
     differs = F.array("merit_avg", "scholarship_pct", "access_score") != F.array("own_avg", "own_pct", "own_score")
     return compared.where(differs).select(*RANKING_KEY, *_OWN_NAMES, *_OWN_NAMES.values())

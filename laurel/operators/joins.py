@@ -15,6 +15,8 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     execution only splits a join whose sides both come straight from a shuffle, and an aggregate is
     already partitioned by its keys. Null-safe keys hash differently, so the summary is shuffled afresh
     and a hot group is spread over many tasks. A small summary is still broadcast.
+
+    Put the most selective key first: Spark sorts fastest on the leading one.
     """
     aliases = {key: f"_group_{key}" for key in keys}
     same_group = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))

@@ -119,7 +119,7 @@ def rank_averages(averages: DataFrame, rules: MeritRules = IN_FORCE, by: Sequenc
 
     Only distinct averages are ranked and the rows are joined to them, so no task holds a whole cohort.
     """
-    level_key = [*by, *rules.cohort, "merit_avg"]
+    level_key = ["merit_avg", *rules.cohort, *by]
     return join_groups(averages.withColumn("series", series()), award_levels(averages, rules, by), level_key)
 
 
