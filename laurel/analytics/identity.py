@@ -12,6 +12,7 @@ from laurel.operators.joins import join_groups
 from laurel.rules import IN_FORCE, MeritRules
 from laurel.schema import RANKING_KEY, TERM_KEY
 from laurel.scratch import stage
+from laurel.session import task_count
 
 # The students of a very common name are salted into blocks of about this size.
 STUDENTS_PER_BLOCK = 512
@@ -58,25 +59,13 @@ def similar_students(grades: DataFrame) -> DataFrame:
     names = _distinct_names(holders)
     name = F.struct(*names.columns)
     namesakes = names.where(F.col("students") > 1).select(name.alias("a"), name.alias("b"))
-    matches = _near_names(names).union(namesakes)
 
-    def blocks(students: str) -> Column:
-        return F.ceil(F.col(students) / STUDENTS_PER_BLOCK)
-
-    members = join_groups(holders, names, ["course_id", "name"]).select(
-        "name_id", F.pmod(F.xxhash64("student_id"), blocks("students")), "student_id"
-    )
-    distance = (F.col("a.name_id") != F.col("b.name_id")).cast("int")
+    one, other, same_name = F.col("one"), F.col("other"), F.col("a.name_id") == F.col("b.name_id")
     return (
-        matches.withColumn("block_a", F.explode(F.sequence(F.lit(0), blocks("a.students") - 1)))
-        .withColumns({"name_a": F.col("a.name_id"), "name_b": F.col("b.name_id"), "distance": distance})
-        .join(members.toDF("name_a", "block_a", "one"), ["name_a", "block_a"])
-        .withColumn("block_b", F.explode(F.sequence(F.lit(0), blocks("b.students") - 1)))
-        .repartition("name_b", "block_b")
-        .join(members.toDF("name_b", "block_b", "other"), ["name_b", "block_b"])
-        .where(F.when(F.col("distance") == 0, F.col("one") < F.col("other")).otherwise(F.col("one") != F.col("other")))
-        .groupBy(F.least("one", "other").alias("student_a"), F.greatest("one", "other").alias("student_b"))
-        .agg(F.min("distance").alias("distance"), F.min("a.course_id").alias("course_id"))
+        _with_students(_near_names(names).union(namesakes), holders, names)
+        .where((one < other) | ((one > other) & ~same_name))
+        .groupBy(F.least(one, other).alias("student_a"), F.greatest(one, other).alias("student_b"))
+        .agg(F.min((~same_name).cast("int")).alias("distance"), F.min("a.course_id").alias("course_id"))
     )
 
 
@@ -88,7 +77,7 @@ def identity_clusters(grades: DataFrame) -> DataFrame:
     """
     holders = _name_holders(grades)
     names = _distinct_names(holders)
-    namesakes = join_groups(holders, names.where(F.col("students") > 1), ["course_id", "name"])
+    namesakes = join_groups(holders, names.where(F.col("students") > 1), ["name", "course_id"])
     near = _near_names(names).select(F.col("a.first_student").alias("one"), F.col("b.first_student").alias("other"))
     roots = component_roots(near.union(namesakes.select("student_id", "first_student"))).toDF("student_id", "person_id")
 
@@ -145,3 +134,25 @@ def _near_names(names: DataFrame) -> DataFrame:
         .where((F.col("a.course_id") == F.col("b.course_id")) & (F.levenshtein("a.name", "b.name") == 1))
         .select("a", "b")
     )
+
+
+def _with_students(matches: DataFrame, holders: DataFrame, names: DataFrame) -> DataFrame:
+    """Expand matched names to their students: ``one`` holds name ``a`` and ``other`` holds name ``b``.
+
+    Both sides are joined block by block, so no join key has more than about `STUDENTS_PER_BLOCK` partners.
+    """
+
+    def blocks(students: str) -> Column:
+        return F.ceil(F.col(students) / STUDENTS_PER_BLOCK)
+
+    def each_block(rows: DataFrame, side: str) -> DataFrame:
+        named = rows.withColumn(f"name_{side}", F.col(f"{side}.name_id"))
+        return named.withColumn(f"block_{side}", F.explode(F.sequence(F.lit(0), blocks(f"{side}.students") - 1)))
+
+    members = join_groups(holders, names, ["name", "course_id"]).select(
+        "name_id", F.pmod(F.xxhash64("student_id"), blocks("students")), "student_id"
+    )
+    with_one = each_block(matches, "a").join(members.toDF("name_a", "block_a", "one"), ["name_a", "block_a"])
+    # A fixed number of tasks, because adaptive execution would size them by this join's small input.
+    spread = each_block(with_one, "b").repartition(task_count(matches.sparkSession), "name_b", "block_b")
+    return spread.join(members.toDF("name_b", "block_b", "other"), ["name_b", "block_b"])

@@ -7,12 +7,14 @@ Ordinary values use long arithmetic; only very large ones pay for decimals, whic
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MILLION = 1_000_000
+LARGEST_MARK = 1e20
 
 # Below this size, a mark in millionths times any 32-bit weight fits in a long.
 _LONG_SAFE_MARK = 4000
@@ -28,14 +30,20 @@ def _decimal_millionths(value: Column) -> Column:
 
 
 def millionths(value: Column) -> Column:
-    """``value`` taken to six decimals, as a whole number of millionths."""
-    return F.when(F.abs(value) < _LONG_SAFE_MARK, _long_millionths(value)).otherwise(_decimal_millionths(value))
+    """``value`` taken to six decimals, in whole millionths, for comparisons. Held within `LARGEST_MARK`."""
+    size = F.abs(value)
+    held = F.when(size > LARGEST_MARK, F.signum(value) * LARGEST_MARK).otherwise(value)
+    return F.when(size < _LONG_SAFE_MARK, _long_millionths(value)).otherwise(_decimal_millionths(held))
 
 
 def weighted_millionths(value: Column, weight: Column) -> Column:
-    """``weight * millionths(value)`` for a 32-bit weight."""
-    ordinary = F.when(F.abs(value) < _LONG_SAFE_MARK, _long_millionths(value) * weight)
-    return ordinary.otherwise(_decimal_millionths(value) * weight)
+    """``value`` in millionths times a 32-bit ``weight``. NaN gives null; a value beyond `LARGEST_MARK` fails."""
+    size = F.abs(value)
+    return (
+        F.when(size < _LONG_SAFE_MARK, _long_millionths(value) * weight)
+        .when(size <= LARGEST_MARK, _decimal_millionths(value) * weight)
+        .when(size <= math.inf, F.raise_error(F.format_string("The mark %s is too large to add up exactly", value)))
+    )
 
 
 def rounded_ratio(total_millionths: Column, divisor: Column, places: int) -> Column:

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from laurel.analytics.quality import mark_outliers
 from laurel.functions.exact import rounded_ratio, weighted_millionths
 from laurel.operators import reports
 from laurel.operators.ranking import contributions, enrolment_hours, merit_ranking, term_ranking
@@ -145,6 +146,13 @@ def test_a_mark_that_is_not_a_number_counts_as_missing(spark):
     assert tuples(ranking, "student_id", "merit_avg", "merit_rank") == [(1, None, 2), (2, 10.0, 1)]
 
 
+def test_an_absurd_mark_fails_clearly_and_shows_up_as_an_outlier(spark):
+    grades = frame(spark, "grades", [grade(0, -1e300), *(grade(n) for n in range(1, 8))])
+    with pytest.raises(Exception, match="The mark -1.0E300 is too large"):
+        merit_ranking(grades)
+    assert tuples(mark_outliers(grades), "row_id", "side") == [(0, "low")]
+
+
 @settings(max_examples=10, deadline=None, database=None)
 @given(
     st.lists(
