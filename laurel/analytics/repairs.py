@@ -16,7 +16,7 @@ LEEWAY = 1.0
 
 
 def with_repairs(grades: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:
-    """The eligible rows; where the mark lies outside its components, with its ``defect`` and ``proposed_mark``.
+    """The eligible rows; where the mark is ``contradicted``, with its ``defect`` and ``proposed_mark``.
 
     Whatever a school's weights, a first-half average lies between coursework and exam, and a final average
     between the partial average and the resit, if there was one. A mark that fits once its decimal point is
@@ -26,14 +26,12 @@ def with_repairs(grades: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:
     in_first, partial = F.col("semester") == 1, usable("partial_avg")
     one = F.when(in_first, usable("term1_coursework")).otherwise(partial)
     other = F.when(in_first, usable("term1_exam")).otherwise(F.coalesce(usable("final_exam"), partial))
-    known = one.isNotNull() & other.isNotNull()
 
     def fits(candidate: Column) -> Column:
         return candidate.between(lowest - LEEWAY, highest + LEEWAY)
 
     defect = (
-        F.when(lowest.isNull() | fits(mark), None)
-        .when(mark.isNull() | (mark == 0), "blank")
+        F.when(mark.isNull() | (mark == 0), "blank")
         .when(fits(mark * 10), "scale_of_ten")
         .when(fits(mark / 10), "lost_point")
         .otherwise("unexplained")
@@ -41,12 +39,13 @@ def with_repairs(grades: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:
     proposal = (
         F.when(F.col("defect") == "scale_of_ten", mark * 10)
         .when(F.col("defect") == "lost_point", mark / 10)
-        .when(F.col("defect").isNotNull(), (lowest + highest) / 2)
+        .when(F.col("contradicted"), (lowest + highest) / 2)
     )
     return (
         steps.eligible_marks(grades, rules)
-        .withColumns({"lowest": F.when(known, F.least(one, other)), "highest": F.when(known, F.greatest(one, other))})
-        .withColumn("defect", defect)
+        .withColumns({"lowest": F.least(one, other), "highest": F.greatest(one, other)})
+        .withColumn("contradicted", (one + other).isNotNull() & (mark.isNull() | ~fits(mark)))
+        .withColumn("defect", F.when(F.col("contradicted"), defect))
         .withColumn("proposed_mark", proposal)
     )
 
@@ -54,7 +53,7 @@ def with_repairs(grades: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:
 def proposed_repairs(grades: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:
     """The defective marks of `with_repairs`, for the registry to check against its records."""
     shown = ["row_id", "student_id", "subject_id", "mark", "lowest", "highest", "defect", "proposed_mark"]
-    return with_repairs(grades, rules).dropna(subset="defect").select(shown)
+    return with_repairs(grades, rules).where("contradicted").select(shown)
 
 
 def repair_impact(grades: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:

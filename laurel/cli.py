@@ -229,10 +229,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status. Tables are kept in the Hive metastore between runs."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    # The scratch databases of a query are not worth remembering.
-    catalog = "in-memory" if args.command == "query" else "hive"
     try:
-        spark = SparkSession.getActiveSession() or build_session(settings={"spark.sql.catalogImplementation": catalog})
+        # The scratch databases of a query are not worth remembering.
+        spark = SparkSession.getActiveSession() or build_session(metastore=args.command != "query")
         args.action(spark, args)
     except Exception:
         log.exception("%s failed", args.command)

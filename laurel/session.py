@@ -21,10 +21,19 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Leave ``master`` out to take it from ``spark-submit``."""
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None, metastore: bool = False
+) -> SparkSession:
+    """Start or reuse a session. Leave ``master`` out to take it from ``spark-submit``.
+
+    Tables outlive the session only with ``metastore``, which keeps the catalog in the Hive metastore.
+    """
     builder = SparkSession.builder.appName("laurel").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    if master:
+        builder = builder.master(master)
+    if metastore:
+        builder = builder.enableHiveSupport()
+    return builder.getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
