@@ -56,6 +56,7 @@ def _one_pass(contenders: DataFrame, rules: MeritRules) -> DataFrame:
     ranked = join_groups(contenders, places, [*rules.cohort, "merit_avg"], "left")
 
     is_placed = F.col("place").isNotNull()
+    # The complement reverses the order of integers, and unlike negation it cannot overflow.
     latest_first = [F.bitwise_not(name).alias(name) for name in ("year", "semester")]
     preference = F.struct("place", *latest_first, "course_id", "class_code", "student_name")
     kept = ranked.where(is_placed).groupBy("student_id").agg(F.min(preference).alias("kept"))

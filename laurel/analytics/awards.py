@@ -105,6 +105,7 @@ def cohort_statistics(averages: DataFrame, rules: MeritRules = IN_FORCE) -> Data
     def average_where(condition: Column) -> Column:
         return F.max(F.when(condition, average))
 
+    # The two middle positions, which are the same one for an odd count.
     middle = [average_where(F.floor((scored + step) / 2).between(so_far - weight + 1, so_far)) for step in (1, 2)]
     variance = F.sum(weight * (average - F.col("mean")) ** 2) / F.sum(weight)
     spread = levels.groupBy(rules.cohort).agg(

@@ -49,12 +49,13 @@ def mark_quantiles(
     def position(percent: int, size: Column) -> Column:
         return F.ceil(size * percent / 100)
 
+    subject_and_school = F.explode(F.array("subject_id", F.lit(None)))
     histogram = (
         grades.unpivot("subject_id", list(marks), "mark_name", "mark")
         .dropna(subset="mark")
         .groupBy("mark_name", "subject_id", "mark")
         .count()
-        .withColumn("subject_id", F.explode(F.array("subject_id", F.lit(None))))
+        .withColumn("subject_id", subject_and_school)
     )
     positions = {f"p{percent}": partial(position, percent) for percent in percents}
     quantiles = order_statistics(histogram, ["mark_name", "subject_id"], "mark", positions)

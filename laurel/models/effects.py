@@ -45,6 +45,7 @@ def fit_effects(marks: DataFrame, penalty: float, max_direct_subjects: int = MAX
     mean = overall["mean"] or 0.0
     excess, weight = F.col("total") - mean * F.col("marks"), F.sum("marks") + penalty
 
+    # Each student's effect as if all subjects were alike; what that leaves over is the subjects' target.
     unadjusted = cells.groupBy("student_id").agg(weight.alias("weight"), (F.sum(excess) / weight).alias("effect"))
     links = join_groups(cells, unadjusted, ["student_id"]).withColumn("value", F.col("marks") / F.sqrt("weight"))
     equations, size = stage_and_measure(
@@ -104,6 +105,7 @@ def _solve_by_conjugate_gradients(equations: DataFrame, links: DataFrame) -> Dat
         if sums["error"] < TOLERANCE:
             return state.select("subject_id", "effect")
         step = sums["size"] / sums["curvature"]
+        # The size of the next residual over that of this one, expanded so that it needs no further pass.
         momentum = 1 + step * (step * sums["reach"] - 2 * sums["overlap"]) / sums["size"]
         state = (
             state.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * product})

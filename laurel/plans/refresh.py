@@ -45,6 +45,7 @@ def revise_ranking(ranking: Table, enrolments: DataFrame, averages: DataFrame, r
 
     Other rows of those cohorts keep their average and row id; the new rows continue the ids.
     """
+    # An enrolment spans both semesters, so it touches the cohorts of both even where they are ranked apart.
     cohort = [name for name in rules.cohort if name != "semester"]
     cohorts = enrolments.withColumn("series", series("class_key")).select(cohort).distinct()
     with _publishing(ranking):

@@ -21,6 +21,7 @@ class MeritRules:
         fail_on_zero_hours: Fail when marks would be divided by zero hours, instead of giving no average.
     """
 
+    # The school's scholarship pools, excluded subjects and access band.
     pools: tuple[float, ...] = (70.0, 50.0, 30.0)
     excluded_semester1: tuple[int, ...] = (448, 2627, 3528, 441)
     excluded_semester2: tuple[int, ...] = (448, 441)

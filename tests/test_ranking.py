@@ -153,7 +153,7 @@ def test_an_absurd_mark_fails_clearly_and_shows_up_as_an_outlier(spark):
     assert tuples(mark_outliers(grades), "row_id", "side") == [(0, "low")]
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(
     st.lists(
         st.tuples(
@@ -174,7 +174,7 @@ def test_division_is_exact_for_any_size_and_sign(spark, cases):
     ]
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.integers(1, 30), st.sampled_from([None, 0, 60, 77.4, 77.5, 79.9, 90])), min_size=1))
 def test_laws_of_any_ranking(spark, marks):
     rows = [grade(n, mark, student_id=student, course_id=student % 2) for n, (student, mark) in enumerate(marks)]

@@ -12,7 +12,7 @@ from laurel.queries.workspace import new_table
 from laurel.sources.datasets import SCHEMAS
 from laurel.streaming.grades import follow_changes, follow_grades, require_all_published
 from laurel.streaming.monitors import raise_alerts, track_activity
-from laurel.streaming.runner import folder_reader
+from laurel.streaming.runner import folder_reader, start_stream, without_repeats
 from laurel.streaming.sessions import track_sessions
 from tests.builders import START, arrow_table, change, frame, grade, tuples
 from tests.failures import stop_before_publishing
@@ -43,6 +43,15 @@ class Feed:
         self.resume()
 
 
+def test_copies_are_thinned_out_before_the_stateful_shuffle(spark, tmp_path):
+    spark.range(30_000).withColumn("id", F.col("id") % 3).write.parquet(f"{tmp_path}/copies")
+    stream, seen = without_repeats(folder_reader(spark, "id bigint").parquet(f"{tmp_path}/copies"), "id"), []
+    query = start_stream(stream, lambda batch: seen.extend(tuples(batch.rows)), f"{tmp_path}/position")
+    query.awaitTermination()
+    assert seen == [(0,), (1,), (2,)]
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 1000
+
+
 def test_later_grades_revise_the_ranking(spark, school, tmp_path):
     feed = Feed(spark, tmp_path, "grades", lambda rows, checkpoint: follow_grades(rows, school.ranking, checkpoint))
 
