@@ -9,7 +9,9 @@ from laurel.plans.incremental import refresh_in_batches
 from laurel.plans.load import append_loads
 from laurel.plans.merge import apply_changes, upsert_loads
 from laurel.plans.refresh import ZeroHoursError, rebuild_ranking
+from laurel.rules import MeritRules
 from laurel.schema import RANKING_COLUMNS
+from laurel.sources.datasets import read_changes, read_grades
 from tests.builders import START, change, frame, grade, line, tuples
 from tests.failures import Stopped, stop_before_publishing
 
@@ -124,3 +126,20 @@ def test_a_batch_that_leaves_zero_hours_waits_for_its_correction(spark, stored):
     refresh_in_batches(frame(spark, "grade_changes", [breaking, mending]), stored, BOUNDARIES[:1])
     assert tuples(stored.ranking.read(), "student_id", "merit_avg")[0] == (1, 55.0)
     assert_ranking_is_current(stored)
+
+
+def test_an_incremental_refresh_follows_other_rules(spark, school, awkward_data):
+    rules = MeritRules(pools=(100.0, 10.0), own_semester=True, per_term=True, fail_on_zero_hours=False)
+    store_grades(read_grades(spark, awkward_data), school.grades)
+    refresh_in_batches(read_changes(spark, awkward_data).where("change_id < 40"), school, rules=rules)
+    assert tuples(school.ranking.read(), *RANKING_COLUMNS) == tuples(merit_ranking(school.grades.read(), rules))
+
+
+def test_a_small_correction_rewrites_little_of_either_table(spark, school, configure):
+    configure({"spark.sql.shuffle.partitions": 40, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = [grade(n, n % 100, student_id=n, course_id=n // 10) for n in range(2000)]
+    store_grades(frame(spark, "grades", rows).repartitionByRange("row_id"), school.grades)
+    refresh_in_batches(frame(spark, "grade_changes", [change(1, 5, 0, student_id=5, course_id=0, mark=99)]), school)
+    assert_ranking_is_current(school)
+    for table in school:
+        assert 2000 < spark.table(f"{table.name}_versions").count() < 2200
