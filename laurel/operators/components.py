@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laurel.operators.joins import join_groups
-from laurel.scratch import stage
+from laurel.scratch import discard, stage
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = stage(edges.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
-        edges = stage(_small_star(_large_star(edges)))
+        earlier, edges = edges, stage(_small_star(_large_star(edges)))
+        discard(earlier)
     return edges.toDF("node", "root")
 
 

@@ -9,12 +9,16 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from laurel.session import is_local
+from laurel.session import configured, is_local
 from laurel.sources.files import hadoop_path, qualified
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _staged_in_scope: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("staged_in_scope", default=None)
 
 
@@ -40,14 +44,18 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and read them back.
 
     The result survives lost executors, has no lineage, lets each reader prune columns, and has a
-    measured size, so Spark broadcasts it when it is small and shuffles it when it is not.
+    measured size, so Spark broadcasts it when it is small and shuffles it when it is not. The shuffle
+    files behind it are freed at once.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
     if (scope := _staged_in_scope.get()) is not None:
         scope.append((spark, folder))
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with configured(spark, _FREE_SHUFFLE_FILES):
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    staged = spark.read.schema(rows.schema).parquet(folder)
+    _folders[staged] = folder
+    return staged
 
 
 def stage_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -57,6 +65,13 @@ def stage_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, d
     return staged, observation.get
 
 
+def discard(*staged: DataFrame) -> None:
+    """Remove tables that `stage` returned, once nothing will read them again. Other frames are left alone."""
+    for rows in staged:
+        if folder := _folders.pop(rows, None):
+            _remove(rows.sparkSession, folder)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, on exit, the tables that `stage` wrote inside the block. Also works as a decorator."""
@@ -67,5 +82,9 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _staged_in_scope.reset(token)
         for spark, folder in staged:
-            filesystem, path = hadoop_path(spark, folder)
-            filesystem.delete(path, True)
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    filesystem, path = hadoop_path(spark, folder)
+    filesystem.delete(path, True)
