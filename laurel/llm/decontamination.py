@@ -56,7 +56,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, min_match: int = 4
     schema = f"doc_id long, digest long, item long, coverage double, tiles {_TILES}"
     leaks = with_texts.mapInArrow(partial(_tile, min_match=min_match), schema).where(F.col("coverage") >= min_coverage)
     best = F.min_by(F.struct("item_id", "coverage", "tiles"), F.struct(-F.col("coverage"), "item_id", "item"))
-    found = leaks.join(items.drop("text"), "item").groupBy(*keys).agg(F.count("*").alias("n_items"), best.alias("best"))
+    found = leaks.distinct().join(items.drop("text"), "item").groupBy(*keys).agg(F.count("*").alias("n_items"), best.alias("best"))
     found = stage(found.select(*keys, F.lit(True).alias("contaminated"), "n_items", "best.*"))
     discard(items, pairs)
     defaults = {"contaminated": False, "n_items": 0}

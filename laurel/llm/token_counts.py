@@ -18,8 +18,9 @@ from laurel.scratch import stage_and_measure
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
-# How byte-level BPE vocabularies split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies split a text before merging. White space is matched in blocks of 1024, which
+# gives the same pieces as a plain repeat but keeps a very long run from exhausting the matcher's stack.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{1024})*\s{1,1024}(?!\S)|\s+"""
 
 # Suffix sums run within blocks of 2**16 lengths, and then over the at most 2**15 blocks that a text can span.
 _BLOCK_BITS = 16
