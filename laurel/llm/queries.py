@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from laurel.llm.decontamination import flag_contamination
 from laurel.llm.jaccard import near_duplicate_groups
+from laurel.llm.kneser_ney import train_language_model
+from laurel.llm.licenses import scan_licenses
 from laurel.llm.mixing import mix_sources
+from laurel.llm.perplexity import filter_by_perplexity
 from laurel.llm.quality_rules import judge_quality
 from laurel.llm.substring_dedup import remove_repeated_substrings
 from laurel.llm.token_counts import count_tokens, length_histogram
+from laurel.llm.toxicity import score_toxicity, train_toxicity
+
+# Up to this many ids are broadcast, which spares the texts a shuffle. More are joined by shuffle.
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,3 +65,27 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judge_quality(read_table(spark, data_dir, "documents"))
     return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its toxicity. The labels of the ``held_out`` fifth are not learnt from, so they can judge it."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = score_toxicity(docs, train_toxicity(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its perplexity under a trigram model of all documents labelled as good, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    good = read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
+    trusted = docs.join(F.broadcast(good) if good.count() <= MAX_BROADCAST_IDS else good, "doc_id", "semi")
+    judged = filter_by_perplexity(docs, train_language_model(trusted))
+    return judged.select("doc_id", "lang", "n_words", "perplexity", "threshold", "kept")
+
+
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its canonical digest, the licence that it is, and the licences that it states."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    counted = F.size("licenses").alias("n_licenses")
+    return scanned.select("doc_id", "canonical_sha256", "license_id", counted, F.array_join("licenses", ",").alias("licenses"))
