@@ -34,7 +34,9 @@ class ChatTemplate:
 
     def __post_init__(self) -> None:
         controls = self.controls
-        if any(one in other for place, one in enumerate(controls) for other in controls[:place] + controls[place + 1 :]):
+        if any(
+            one in other for place, one in enumerate(controls) for other in controls[:place] + controls[place + 1 :]
+        ):
             raise ValueError("No control string may be empty or part of another")
         if set(self.initials) & set("&#;0123456789"):
             raise ValueError("No control string may begin with a character of the escape sequences")
@@ -83,7 +85,9 @@ class ChatTemplate:
             return F.when(self.unescape(turn["role"]).isin(list(roles)), found)
 
         def spans(turns: Column) -> Column:
-            ends = scan(turns, F.lit(0), lambda at, turn: at + markers + F.length(turn["role"]) + F.length(turn["text"]))
+            ends = scan(
+                turns, F.lit(0), lambda at, turn: at + markers + F.length(turn["role"]) + F.length(turn["text"])
+            )
             return F.array_compact(F.zip_with(turns, F.slice(ends, 2, F.size(turns)), span))
 
         return let(self._escaped_turns(formatted), spans)

@@ -28,12 +28,16 @@ from laurel.scratch import discard, stage, stage_and_measure
 _MAX_FILTER_BITS = 21
 _PROBE_SHIFTS = (0, 6, 12)
 
-_BLANK_ASCII_PUNCTUATION = np.array([code if code > 127 or chr(code).isalnum() else 32 for code in range(256)], np.uint8)
+_BLANK_ASCII_PUNCTUATION = np.array(
+    [code if code > 127 or chr(code).isalnum() else 32 for code in range(256)], np.uint8
+)
 _OTHER_PUNCTUATION = r"[^\p{L}\p{M}\p{N}\x00-\x7F]+"
 _TILES = f"array<struct<{', '.join(f'{name}: long' for name in Tile._fields)}>>"
 
 
-def flag_contamination(docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5) -> DataFrame:
+def flag_contamination(
+    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
+) -> DataFrame:
     """Mark documents that cover ``min_coverage`` of an item's tokens with tiles of ``min_match`` tokens or more.
 
     ``benchmark`` has ``item_id`` and ``text``. Adds ``contaminated``, the number ``n_items`` of such items, and for
@@ -52,15 +56,21 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, min_match: int = 4
     items = stage(items)
 
     pairs = _pairs_with_enough_seeds(texts, items, min_match, min_coverage)
-    with_texts = join_groups(texts, pairs, list(keys)).join(items.select("item", F.col("text").alias("item_text")), "item")
+    with_texts = join_groups(texts, pairs, list(keys)).join(
+        items.select("item", F.col("text").alias("item_text")), "item"
+    )
     schema = f"doc_id long, digest long, item long, coverage double, tiles {_TILES}"
     leaks = with_texts.mapInArrow(partial(_tile, min_match=min_match), schema).where(F.col("coverage") >= min_coverage)
     best = F.min_by(F.struct("item_id", "coverage", "tiles"), F.struct(-F.col("coverage"), "item_id", "item"))
-    found = leaks.distinct().join(items.drop("text"), "item").groupBy(*keys).agg(F.count("*").alias("n_items"), best.alias("best"))
+    found = leaks.distinct().join(items.drop("text"), "item").groupBy(*keys).agg(
+        F.count("*").alias("n_items"), best.alias("best")
+    )
     found = stage(found.select(*keys, F.lit(True).alias("contaminated"), "n_items", "best.*"))
     discard(items, pairs)
     defaults = {"contaminated": False, "n_items": 0}
-    return attach(docs, found, keys).withColumns({name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()})
+    return attach(docs, found, keys).withColumns(
+        {name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()}
+    )
 
 
 def _pairs_with_enough_seeds(texts: DataFrame, items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
@@ -105,7 +115,9 @@ def _bloom_filter(seeds: DataFrame, count: int) -> np.ndarray:
         return F.expr(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))")
 
     bits = min(count.bit_length() + 1, _MAX_FILTER_BITS)
-    probes = seeds.select(F.shiftrightunsigned("seed", 64 - bits).alias("word"), F.explode(F.array(*map(bit, _PROBE_SHIFTS))))
+    probes = seeds.select(
+        F.shiftrightunsigned("seed", 64 - bits).alias("word"), F.explode(F.array(*map(bit, _PROBE_SHIFTS)))
+    )
     filled = probes.groupBy("word").agg(F.bit_or("col").alias("bits")).toArrow()
     words = np.zeros(1 << bits, np.int64)
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
@@ -119,17 +131,22 @@ def _may_hold(words: np.ndarray, seeds: np.ndarray) -> np.ndarray:
 
 def _tokens(texts: pa.Array) -> Ragged:
     content = bytes_of(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " "))
-    return word_hashes(binary_array(Ragged(_BLANK_ASCII_PUNCTUATION[content.values], content.offsets)).view(pa.string()))
+    return word_hashes(
+        binary_array(Ragged(_BLANK_ASCII_PUNCTUATION[content.values], content.offsets)).view(pa.string())
+    )
 
 
-def _list_seeds(batches: Iterator[pa.RecordBatch], min_match: int, bloom: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
+def _list_seeds(
+    batches: Iterator[pa.RecordBatch], min_match: int, bloom: Broadcast | None = None
+) -> Iterator[pa.RecordBatch]:
     """Replace ``text`` by its number of tokens and its seeds, or those of them that pass ``bloom``."""
     for batch in chunks(batches):
         tokens = _tokens(batch["text"])
         hashes = scramble(window_hashes(tokens, min_match)).view(np.int64)
         keep = tokens.places() >= min_match - 1
         seeds = Ragged(hashes, tokens.offsets).where(keep if bloom is None else keep & _may_hold(bloom.value, hashes))
-        yield batch.drop_columns("text").append_column("n_tokens", tokens.lengths).append_column("seeds", seeds.to_arrow())
+        counted = batch.drop_columns("text").append_column("n_tokens", tokens.lengths)
+        yield counted.append_column("seeds", seeds.to_arrow())
 
 
 def _tile(batches: Iterator[pa.RecordBatch], min_match: int) -> Iterator[pa.RecordBatch]:

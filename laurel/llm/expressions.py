@@ -18,4 +18,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def scan(values: Column, first: Column, step: Callable[[Column, Column], Column]) -> Column:
     """``first``, followed by each intermediate result of folding ``values`` into it with ``step``."""
-    return F.aggregate(values, F.array(first), lambda done, value: F.array_append(done, step(F.element_at(done, -1), value)))
+    return F.aggregate(
+        values, F.array(first), lambda done, value: F.array_append(done, step(F.element_at(done, -1), value))
+    )

@@ -104,7 +104,9 @@ def _join(
     placed = stage(texts.mapInArrow(partial(_place, similarity=similarity), _PLACED))
     members = placed.where(F.col("n_shingles") >= 0).select("doc_id", "digest", "n_shingles", "class")
     first = F.min(F.struct("doc_id", "digest")).alias("first")
-    classes = members.where(F.col("class").isNotNull()).groupBy("class", "n_shingles").agg(first, F.count("*").alias("copies"))
+    classes = members.where(F.col("class").isNotNull()).groupBy("class", "n_shingles").agg(
+        first, F.count("*").alias("copies")
+    )
     classes = stage(classes.select("first.*", "class", "n_shingles", "copies"))
     sizes = classes.select("class", F.col("doc_id").alias("class_id"), "copies")
     members = stage(members.distinct().join(sizes, "class", "left"))
@@ -116,7 +118,9 @@ def _join(
     seats = stage(_seats(grouped.join(classes, ["doc_id", "digest"]), tile_shingles))
     discard(grouped, classes)
 
-    tiles = texts.join(seats, ["doc_id", "digest"]).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    tiles = texts.join(seats, ["doc_id", "digest"]).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
+    )
     tiles = tiles.withColumns({"left": F.least("chunk", "other"), "right": F.greatest("chunk", "other")})
     tiles = tiles.drop("digest", "chunks", "other").groupBy(*_TILE)
     found = stage(tiles.applyInArrow(lambda tile: report(tile.sort_by("n_shingles"), similarity), schema))
@@ -168,7 +172,9 @@ def _seats(grouped: DataFrame, tile_shingles: int) -> DataFrame:
     """One row per class and group, with the ``chunk`` that it is dealt to. Two chunks make a tile."""
     seats = grouped.withColumn("group", F.explode("groups"))
     chunk_count = F.ceil(F.sum(F.col("n_shingles") + _ROW_SHINGLES) / tile_shingles)
-    groups = seats.groupBy("group", "band").agg(F.least(chunk_count, F.count("*")).alias("chunks"), F.count("*").alias("size"))
+    groups = seats.groupBy("group", "band").agg(
+        F.least(chunk_count, F.count("*")).alias("chunks"), F.count("*").alias("size")
+    )
     seats = join_groups(seats, groups.where(F.col("size") > 1), ["group", "band"])
     return seats.withColumns({
         "chunk": F.pmod(F.xxhash64("class"), F.col("chunks")),
@@ -186,7 +192,8 @@ def _summarise_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
         if (roots[others] != roots[row]).any():
             joined = np.append(roots[others], roots[row])
             roots[np.isin(roots, joined)] = joined.min()
-    return pa.table({"class": tile["class"], "doc_id": tile["doc_id"], "root": roots, "n_links": links}).filter(links > 0)
+    summary = pa.table({"class": tile["class"], "doc_id": tile["doc_id"], "root": roots, "n_links": links})
+    return summary.filter(links > 0)
 
 
 def _list_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:

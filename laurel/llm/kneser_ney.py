@@ -51,7 +51,9 @@ class LanguageModel:
     n_tokens: int
 
 
-def train_language_model(trusted: DataFrame, order: int = 3, min_count: int = 2, passes: int | None = None) -> LanguageModel:
+def train_language_model(
+    trusted: DataFrame, order: int = 3, min_count: int = 2, passes: int | None = None
+) -> LanguageModel:
     """Fit a model to the whole ``text`` of every row of ``trusted``. Repeated rows count each time.
 
     Counts and discounts cover all n-grams. Those of two or more words that occur less than ``min_count`` times
@@ -90,7 +92,10 @@ def discounts(spectrum: Counter) -> tuple[float, ...]:
 def ngram_keys(texts: pa.Array, order: int) -> tuple[Ragged, np.ndarray]:
     """The keys of all n-grams up to ``order`` in each text, and its number of words and end marks."""
     tokens = _tokens(texts)
-    columns = [word << np.uint64(back) | word >> np.uint64(-back % 64) for back, word in enumerate(preceding(tokens, order, _BEGIN))]
+    columns = [
+        word << np.uint64(back) | word >> np.uint64(-back % 64)
+        for back, word in enumerate(preceding(tokens, order, _BEGIN))
+    ]
     keys = np.bitwise_xor.accumulate(columns).T.ravel()
     return Ragged(keys.view(np.int64), tokens.offsets * order), tokens.lengths - 1
 
@@ -129,8 +134,12 @@ class _Counts:
             keyed = level.withColumns(keys).drop(*words)
             totals = keyed.groupBy("context").agg(F.sum("count").alias("total"), F.max("occurrences").alias("most"))
             totals = totals.where(F.col("most") >= self.min_count).drop("most")
-            self.tables[length].append(stage(join_groups(keyed.where(F.col("occurrences") >= self.min_count), totals, ["context"])))
-            counted = level.groupBy(*words[:-1]).agg(F.count("*").alias("count"), F.sum("occurrences").alias("occurrences"))
+            self.tables[length].append(
+                stage(join_groups(keyed.where(F.col("occurrences") >= self.min_count), totals, ["context"]))
+            )
+            counted = level.groupBy(*words[:-1]).agg(
+                F.count("*").alias("count"), F.sum("occurrences").alias("occurrences")
+            )
             longer = level
         self.tables[1].append(stage(counted.toDF("key", "count", "occurrences")))
         discard(longer)
@@ -153,10 +162,14 @@ def _unigram_level(parts: Sequence[DataFrame]) -> tuple[DataFrame, float, int]:
     return level, math.log(unknown), total["occurrences"] or 0
 
 
-def _higher_level(parts: Sequence[DataFrame], lower: DataFrame, amounts: Sequence[float]) -> tuple[DataFrame, DataFrame]:
+def _higher_level(
+    parts: Sequence[DataFrame], lower: DataFrame, amounts: Sequence[float]
+) -> tuple[DataFrame, DataFrame]:
     """The probabilities of one order, and the share that each of its contexts leaves to the ``lower`` order."""
     ngrams = reduce(DataFrame.union, parts).withColumn("own", _discounted(amounts) / F.col("total"))
-    contexts = stage(ngrams.groupBy("context").agg((1 - F.sum("own")).alias("backoff"), F.sum("occurrences").alias("uses")))
+    contexts = stage(
+        ngrams.groupBy("context").agg((1 - F.sum("own")).alias("backoff"), F.sum("occurrences").alias("uses"))
+    )
     shorter = lower.select(F.col("key").alias("suffix"), F.col("probability").alias("shorter"))
     joined = ngrams.join(contexts, "context").join(shorter, "suffix")
     level = stage(_interpolate(joined, F.col("own"), F.col("backoff") * F.col("shorter")))
@@ -173,7 +186,9 @@ def _weights(level: DataFrame, contexts: DataFrame) -> DataFrame:
     """Every n-gram but those that end a text is the next word's context. Runs of begin marks are only contexts."""
     both = level.join(contexts.withColumnRenamed("context", "key"), "key", "full")
     weight = F.coalesce("gain", F.lit(0.0)) + F.coalesce(F.log("backoff"), F.lit(0.0))
-    return both.select("key", weight.cast("float").alias("weight"), F.coalesce("occurrences", "uses").alias("occurrences"))
+    return both.select(
+        "key", weight.cast("float").alias("weight"), F.coalesce("occurrences", "uses").alias("occurrences")
+    )
 
 
 def _discounted(amounts: Sequence[float]) -> Column:
@@ -194,8 +209,10 @@ def _words(length: int) -> list[str]:
 
 
 def _key(words: Sequence[str]) -> Column:
-    """The key that `ngram_keys` gives: the exclusive or of the word hashes, each rotated by its distance from the end."""
-    rotated = [F.shiftleft(word, back).bitwiseOR(F.shiftrightunsigned(word, -back % 64)) for back, word in enumerate(words)]
+    """As in `ngram_keys`: the exclusive or of the word hashes, each rotated by its distance from the end."""
+    rotated = [
+        F.shiftleft(word, back).bitwiseOR(F.shiftrightunsigned(word, -back % 64)) for back, word in enumerate(words)
+    ]
     return reduce(lambda key, word: key.bitwiseXOR(word), rotated)
 
 

@@ -16,7 +16,8 @@ OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
 """
 
 _ISC_GRANT = """
-Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"""
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
+is hereby granted"""
 
 _ISC_CONDITION = ", provided that the above copyright notice and this permission notice appear in all copies"
 
@@ -100,7 +101,9 @@ def catalogue() -> list[tuple[str, str]]:
     names = {identifier: [identifier, f"{identifier} License"] for identifier in TEXTS}
     for stem, name, versions in VERSIONED:
         for version in versions:
-            endings = (f"{version}.0", f"version {version}", f"version {version}.0", f"{version}.0 International License")
+            endings = (
+                f"{version}.0", f"version {version}", f"version {version}.0", f"{version}.0 International License"
+            )
             names[f"{stem}-{version}.0"] = [f"{stem}-{version}.0", *[f"{name} {ending}" for ending in endings]]
     entries = [("LicenseRef-All-Rights-Reserved", "All rights reserved."), *TEXTS.items()]
     for identifier, known_as in names.items():

@@ -59,8 +59,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     ignored. Of known licences with one digest, the smallest id counts. Ids may be null or repeated.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
-    digests = known.groupBy(_digest(_bare_lines(text_or_empty())).alias("sha256")).agg(F.min("license_id").alias("match"))
-    digests = stage(digests.dropna())
+    by_digest = known.groupBy(_digest(_bare_lines(text_or_empty())).alias("sha256"))
+    digests = stage(by_digest.agg(F.min("license_id").alias("match")).dropna())
 
     keys = {"doc_id": F.col("doc_id"), "digest": F.xxhash64("text")}
     texts = docs.select(*[key.alias(name) for name, key in keys.items()], text_or_empty().alias("text"))

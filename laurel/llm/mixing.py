@@ -90,4 +90,6 @@ def poisson_table(rate: Column) -> Column:
 
 def poisson_quantile(table: Column, uniform: Column) -> Column:
     """The smallest count whose cumulative chance in a `poisson_table` exceeds ``uniform``, from [0, 1)."""
-    return table["first"] + let(uniform, lambda draw: F.size(F.filter(table["cumulative"], lambda up_to: up_to <= draw)))
+    return table["first"] + let(
+        uniform, lambda draw: F.size(F.filter(table["cumulative"], lambda up_to: up_to <= draw))
+    )

@@ -33,7 +33,8 @@ _SHARD_TEXT_BYTES = 4 << 20
 
 # Rows without ``texts`` carry a part of the model. The others ask for ``lengths`` consecutive ``keys`` per text.
 _MODEL_ROWS = "shard long, keys array<long>, weights array<float>"
-_REQUEST_ROWS = "shard long, keys array<long>, texts array<struct<digest: binary, length: long, known: double, n_tokens: long>>"
+_ASKING_TEXT = "struct<digest: binary, length: long, known: double, n_tokens: long>"
+_REQUEST_ROWS = f"shard long, keys array<long>, texts array<{_ASKING_TEXT}>"
 
 
 def filter_by_perplexity(docs: DataFrame, model: LanguageModel, keep_share: float = 0.9) -> DataFrame:
@@ -61,12 +62,13 @@ def with_perplexity(docs: DataFrame, model: LanguageModel, passes: int | None =
     frequent = model.weights.where(is_frequent).select("key", "weight").toArrow()
     frequent = spark.sparkContext.broadcast([column.to_numpy() for column in frequent.columns])
     sharded = stage(model.weights.where(~is_frequent).mapInArrow(partial(_pack_model, shards=shards), _MODEL_ROWS))
+    request = partial(_request, order=model.order, shards=shards, frequent=frequent)
 
     def score_pass(number: int) -> DataFrame:
-        distinct = texts.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).distinct().withColumn("digest", _digest())
-        requests = distinct.mapInArrow(partial(_request, order=model.order, shards=shards, frequent=frequent), _REQUEST_ROWS)
-        met = sharded.unionByName(requests, allowMissingColumns=True).repartitionById(shards, F.col("shard").cast("int"))
-        met = met.sortWithinPartitions("shard", F.col("texts").isNotNull())
+        distinct = texts.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).distinct()
+        requests = distinct.withColumn("digest", _digest()).mapInArrow(request, _REQUEST_ROWS)
+        met = sharded.unionByName(requests, allowMissingColumns=True)
+        met = met.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions(F.isnotnull("texts"))
         sums = met.mapInArrow(_answer, "digest binary, weight double, n_tokens long")
         return stage(sums.groupBy("digest").agg(F.sum("weight").alias("weight"), F.sum("n_tokens").alias("n_tokens")))
 
@@ -114,7 +116,9 @@ def _pack_model(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.R
         yield pa.record_batch({"shard": shard[rows[:-1]], **packed})
 
 
-def _request(batches: Iterator[pa.RecordBatch], order: int, shards: int, frequent: Broadcast) -> Iterator[pa.RecordBatch]:
+def _request(
+    batches: Iterator[pa.RecordBatch], order: int, shards: int, frequent: Broadcast
+) -> Iterator[pa.RecordBatch]:
     """Look up the frequent n-grams, and ask the shards for the rest. What is known already travels with one request."""
     table = _Weights(*frequent.value)
     for batch in chunks(batches):

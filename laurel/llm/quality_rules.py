@@ -62,7 +62,9 @@ def judge_quality(
     sketches, repeated or not, and equal texts of one group share their verdict. ``doc_id`` may be null.
     """
     keys = {"doc_id": F.col("doc_id"), "digest": F.xxhash64("text"), "lang": F.col("lang"), "source": F.col("source")}
-    counted = docs.select(*[key.alias(name) for name, key in keys.items()], text_counts(text_or_empty()).alias("counts"))
+    counted = docs.select(
+        *[key.alias(name) for name, key in keys.items()], text_counts(text_or_empty()).alias("counts")
+    )
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     counted = stage(counted).select(*keys, "counts.*")
     counted = counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
@@ -147,7 +149,9 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(windows, has_twin)["start"])
 
     def covered(repeated: Column) -> Column:
-        new = F.transform(repeated, lambda start, place: F.least(start - F.get(repeated, place - 1), F.lit(REPEAT_WINDOW)))
+        new = F.transform(
+            repeated, lambda start, place: F.least(start - F.get(repeated, place - 1), F.lit(REPEAT_WINDOW))
+        )
         return F.aggregate(new, F.lit(0), lambda total, count: total + count)
 
     exact = let(let(F.sort_array(F.transform(starts, window)), repeated_starts), covered)

@@ -39,7 +39,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: whether it holds half or more of a benchmark item, and which."""
     flagged = flag_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     n_tiles = F.coalesce(F.array_size("tiles"), F.lit(0)).alias("n_tiles")
-    return flagged.select("doc_id", "contaminated", "n_items", "item_id", F.coalesce("coverage", F.lit(0.0)).alias("coverage"), n_tiles)
+    return flagged.select(
+        "doc_id", "contaminated", "n_items", "item_id", F.coalesce("coverage", F.lit(0.0)).alias("coverage"), n_tiles
+    )
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +52,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: what it loses to repeats of 100 bytes, and a digest of what is left."""
-    removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    removed = F.aggregate(
+        "removed_spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
+    )
     return remove_repeated_substrings(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
@@ -64,7 +68,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its counts, whether it is kept, and the adaptive rules that it breaks."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judge_quality(read_table(spark, data_dir, "documents"))
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    return judged.select(
+        "doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules")
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,4 +94,6 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its canonical digest, the licence that it is, and the licences that it states."""
     scanned = scan_licenses(read_table(spark, data_dir, "documents"))
     counted = F.size("licenses").alias("n_licenses")
-    return scanned.select("doc_id", "canonical_sha256", "license_id", counted, F.array_join("licenses", ",").alias("licenses"))
+    return scanned.select(
+        "doc_id", "canonical_sha256", "license_id", counted, F.array_join("licenses", ",").alias("licenses")
+    )

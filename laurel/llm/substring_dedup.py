@@ -83,10 +83,14 @@ def _anchor_widths(length: int) -> tuple[int, ...]:
 def _pieces_that_may_repeat(texts: DataFrame, length: int) -> DataFrame:
     """The runs of windows whose anchor occurs more than once, each with its bytes."""
     shape = {"length": length, "width": _anchor_widths(length)[0]}
-    listed = stage(texts.select("doc_id", "text").mapInArrow(partial(_list_anchors, **shape), "doc_id long, anchors array<long>"))
+    listed = stage(
+        texts.select("doc_id", "text").mapInArrow(partial(_list_anchors, **shape), "doc_id long, anchors array<long>")
+    )
     anchors = listed.select("doc_id", F.explode("anchors").alias("anchor"))
     repeated = stage(anchors.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
-    wanted = stage(anchors.join(repeated, "anchor", "semi").groupBy("doc_id").agg(F.collect_set("anchor").alias("wanted")))
+    wanted = stage(
+        anchors.join(repeated, "anchor", "semi").groupBy("doc_id").agg(F.collect_set("anchor").alias("wanted"))
+    )
     discard(listed, repeated)
     pieces = stage(texts.join(wanted, "doc_id").mapInArrow(partial(_cut_wanted, **shape), _PIECES))
     discard(wanted)
@@ -176,7 +180,8 @@ def _spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
     """Sweep over each document's runs for windows that are no first occurrence, and merge the bytes under them."""
     for batch in batches:
         windows = batch["windows"].flatten()
-        starts = batch["windows"].value_parent_indices().to_numpy().astype(np.int64) << 32 | windows.field("start").to_numpy()
+        rows = batch["windows"].value_parent_indices().to_numpy().astype(np.int64)
+        starts = rows << 32 | windows.field("start").to_numpy()
         points = np.concatenate([starts, starts + windows.field("count").to_numpy()])
         order = np.argsort(points)
         points, steps = points[order], np.repeat([1, -1], len(starts))[order]
@@ -203,4 +208,6 @@ def _gaps(content: Column, spans: Column) -> Column:
 
 
 def _whole_characters(gap: Column) -> Column:
-    return F.when(F.is_valid_utf8(gap), gap).otherwise(F.btrim(F.make_valid_utf8(gap), F.lit("\N{REPLACEMENT CHARACTER}")))
+    return F.when(F.is_valid_utf8(gap), gap).otherwise(
+        F.btrim(F.make_valid_utf8(gap), F.lit("\N{REPLACEMENT CHARACTER}"))
+    )

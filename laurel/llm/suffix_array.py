@@ -21,7 +21,10 @@ COVER = (0, 1, 2, 5, 8)
 
 # STEP[i, j] takes positions with remainders i and j both into the cover.
 STEP = np.array([
-    [min(step for step in range(PERIOD) if {(i + step) % PERIOD, (j + step) % PERIOD} <= set(COVER)) for j in range(PERIOD)]
+    [
+        min(step for step in range(PERIOD) if {(i + step) % PERIOD, (j + step) % PERIOD} <= set(COVER))
+        for j in range(PERIOD)
+    ]
     for i in range(PERIOD)
 ])
 

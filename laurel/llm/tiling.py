@@ -1,4 +1,7 @@
-"""Greedy string tiling, after Wise, "String similarity via greedy string tiling and running Karp-Rabin matching" (1993)."""
+"""Greedy string tiling of one pair of texts.
+
+See Wise, "String similarity via greedy string tiling and running Karp-Rabin matching" (1993).
+"""
 
 from __future__ import annotations
 

@@ -87,7 +87,9 @@ def length_quantiles(histogram: DataFrame, probabilities: Sequence[float]) -> Da
     exact = F.array(*[F.lit(Decimal(str(probability))) for probability in probabilities]).cast("array<decimal(16,15)>")
     rank = F.greatest(F.ceil(F.col("probability") * F.col("total_docs")), F.lit(1))
     up_to = F.col("total_docs") - F.col("longer_docs")
-    found = histogram.withColumn("probability", F.explode(exact)).where(rank.between(up_to - F.col("n_docs") + 1, up_to))
+    found = histogram.withColumn("probability", F.explode(exact)).where(
+        rank.between(up_to - F.col("n_docs") + 1, up_to)
+    )
     return found.select(F.col("probability").cast("double"), "n_tokens")
 
 

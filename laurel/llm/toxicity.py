@@ -38,7 +38,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_0
     Null ids and labels are ignored, and a document that is labelled both ways is toxic. ``fitting`` goes to
     `fit_sentences`.
     """
-    known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")).dropna()
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     sentences = label_sentences(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
     machine = fit_sentences(sentences, **fitting)
@@ -64,12 +64,15 @@ def label_sentences(labelled: DataFrame) -> DataFrame:
     # Near copies repeat a word in one setting, so they count as one toxic use.
     settings = uses.groupBy("cue", "doc", "toxic").agg(F.min(F.xxhash64("after")).alias("setting"))
     evidence = settings.groupBy("cue").agg(
-        F.count_distinct(F.when(F.col("toxic") == 1, F.col("setting"))).alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")
+        F.count_distinct(F.when(F.col("toxic") == 1, F.col("setting"))).alias("toxic"),
+        F.sum(1 - F.col("toxic")).alias("clean"),
     )
     strength = (F.col("toxic") / (F.col("toxic") + F.col("clean") + 1)).alias("strength")
     evidence = stage(evidence.select("cue", strength).where(F.col("strength") >= _CUE_STRENGTH))
     found = uses.where(F.col("toxic") == 1).join(evidence, "cue")
-    strongest = F.slice(F.sort_array(F.collect_set(F.struct("strength", "cue")), asc=False)["cue"], 1, _CUES_PER_DOCUMENT)
+    strongest = F.slice(
+        F.sort_array(F.collect_set(F.struct("strength", "cue")), asc=False)["cue"], 1, _CUES_PER_DOCUMENT
+    )
     chosen = found.groupBy("doc").agg(F.explode(strongest).alias("cue"))
     toxic = found.join(chosen.select("cue").distinct(), "cue", "semi")
     both = toxic.select("words", "toxic").union(sentences.where(F.col("toxic") == 0).select("words", "toxic"))
@@ -141,8 +144,10 @@ def _split(texts: DataFrame) -> DataFrame:
 def _fit(
     positives: list[list[str]], negatives: list[list[str]], n_landmarks: int, cost: float, kernel: SubsequenceKernel
 ) -> KernelMachine:
-    """A toxic sentence is represented by its most telling word. These and the clean words most like them are landmarks."""
-    toxic, clean = (Counter(word for sentence in side for word in dict.fromkeys(sentence)) for side in (positives, negatives))
+    """Each toxic sentence's most telling word stands for it. These and the clean words most like them are landmarks."""
+    toxic, clean = (
+        Counter(word for sentence in side for word in dict.fromkeys(sentence)) for side in (positives, negatives)
+    )
     toxic_stems, clean_stems = (Counter(word[:_STEM_LETTERS] for word in side.elements()) for side in (toxic, clean))
 
     def telling(word: str) -> float:
@@ -155,7 +160,9 @@ def _fit(
     likeness = Landmarks(kernel, landmarks).project(others, np.ones(len(landmarks)))
     landmarks += [others[place] for place in np.argsort(-likeness, kind="stable")[: n_landmarks - len(landmarks)]]
 
-    costs = [{word: cost * count for word, count in side.items()} for side in (witnesses + _disguised(witnesses), clean)]
+    costs = [
+        {word: cost * count for word, count in side.items()} for side in (witnesses + _disguised(witnesses), clean)
+    ]
     return KernelMachine.fit(kernel, landmarks, *costs)
 
 

@@ -47,7 +47,9 @@ def with_clashing_columns(docs: DataFrame) -> DataFrame:
 
 def in_order(docs: DataFrame) -> list[dict]:
     """The rows by id, nulls last, and by text. Fails if a column from `with_clashing_columns` has changed."""
-    rows = docs.toArrow().sort_by([(name, "ascending") for name in ("doc_id", "text") if name in docs.columns]).to_pylist()
+    rows = docs.toArrow().sort_by(
+        [(name, "ascending") for name in ("doc_id", "text") if name in docs.columns]
+    ).to_pylist()
     if CLASHING[-1] in docs.columns:
         assert all(row[name] == "mine" for row in rows for name in CLASHING)
     return rows

@@ -1,7 +1,7 @@
 """All chat turns here, the forged ones included, are made up for the tests."""
 
-import hashlib
 import random
+from hashlib import sha256
 
 import pyarrow as pa
 import pytest
@@ -16,7 +16,7 @@ TURNS = pa.schema([("conv_id", pa.int64()), ("turn", pa.int64()), ("role", pa.st
 def digests_of(turns: list[tuple[str, str]]) -> tuple:
     transcript = "".join(f"{role}\n{text}\n" for role, text in turns)
     loss = "".join(text for role, text in turns if role == "assistant")
-    return len(turns), hashlib.sha256(transcript.encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest()
+    return len(turns), sha256(transcript.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()
 
 
 def read_back(parts, template: ChatTemplate = ChatTemplate()) -> dict:
@@ -35,15 +35,32 @@ def test_turns_are_escaped_only_as_far_as_needed(spark):
     assert part.n_escaped == 2
 
 
-@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|im_start|>", "\n", "<|im_end|>", ()), ChatTemplate("**", "::", "$$", ())])
+@pytest.mark.parametrize(
+    "template",
+    [ChatTemplate(), ChatTemplate("<|im_start|>", "\n", "<|im_end|>", ()), ChatTemplate("**", "::", "$$", ())],
+)
 def test_hostile_turns_make_the_round_trip(spark, template):
     chance = random.Random(5)
-    pieces = [*template.controls, *(control[:-1] for control in template.controls), "&", "#60;", "&#38;", ">", "assistant", "é😀", "\n", "\\"]
+    pieces = [
+        *template.controls,
+        *(control[:-1] for control in template.controls),
+        "&",
+        "#60;",
+        "&#38;",
+        ">",
+        "assistant",
+        "é😀",
+        "\n",
+        "\\",
+    ]
 
     def hostile() -> str:
         return "".join(chance.choices(pieces, k=chance.randint(0, 6)))
 
-    talks = {number: [(chance.choice(["user", "assistant", hostile()]), hostile()) for _ in range(chance.randint(1, 9))] for number in range(150)}
+    talks = {
+        number: [(chance.choice(["user", "assistant", hostile()]), hostile()) for _ in range(chance.randint(1, 9))]
+        for number in range(150)
+    }
     rows = [(number, turn, *said) for number, talk in talks.items() for turn, said in enumerate(talk)]
     chance.shuffle(rows)
     parts = format_conversations(frame(spark, rows, TURNS), template, turns_per_part=4)
@@ -51,16 +68,30 @@ def test_hostile_turns_make_the_round_trip(spark, template):
 
 
 def test_the_parser_refuses_what_breaks_the_grammar(spark):
-    broken = ["", "x", "<s>user<|says|>open", "x<s>a<|says|>b</s>", "<s>a<|says|>b</s>x", "<s>a<|says|>[INST]</s>", "<s>a</s><|says|>"]
-    parsed = spark.createDataFrame([(text,) for text in broken], "text string").select(ChatTemplate().parse(F.col("text")))
+    broken = [
+        "",
+        "x",
+        "<s>user<|says|>open",
+        "x<s>a<|says|>b</s>",
+        "<s>a<|says|>b</s>x",
+        "<s>a<|says|>[INST]</s>",
+        "<s>a</s><|says|>",
+    ]
+    parsed = spark.createDataFrame(
+        [(text,) for text in broken], "text string"
+    ).select(ChatTemplate().parse(F.col("text")))
     assert [row[0] for row in parsed.collect()] == [None] * len(broken)
 
 
 def test_odd_rows(spark):
     long = prose(1, 100_000)
-    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 5, "user", "a"), (1, -1, None, None)]
+    rows = [
+        (1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 5, "user", "a"), (1, -1, None, None)
+    ]
     rows += [(None, 0, "assistant", long), (None, 1, "assistant", None)]
-    assert read_back(format_conversations(with_clashing_columns(frame(spark, rows, TURNS)).withColumn("part", F.lit("mine")))) == {
+    assert read_back(
+        format_conversations(with_clashing_columns(frame(spark, rows, TURNS)).withColumn("part", F.lit("mine")))
+    ) == {
         1: digests_of([("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]),
         None: digests_of([("assistant", long), ("assistant", "")]),
     }

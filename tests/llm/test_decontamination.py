@@ -12,7 +12,9 @@ from tests.llm.corpus import column, documents, frame, in_order, prose, with_cla
 
 ITEMS = pa.schema([("item_id", pa.int64()), ("text", pa.string())])
 
-token_lists = st.lists(st.sampled_from([[2], [3], [2, 3] * 5, [2] * 12, list(range(4, 25))]), max_size=9).map(lambda runs: sum(runs, []))
+token_lists = st.lists(
+    st.sampled_from([[2], [3], [2, 3] * 5, [2] * 12, list(range(4, 25))]), max_size=9
+).map(lambda runs: sum(runs, []))
 
 
 def tiles_by_brute_force(item: list, doc: list, min_match: int) -> list[tuple[int, int, int]]:
@@ -25,7 +27,9 @@ def tiles_by_brute_force(item: list, doc: list, min_match: int) -> list[tuple[in
         return here, there, length
 
     while True:
-        here, there, length = max((match(i, j) for i in range(len(item)) for j in range(len(doc))), key=lambda tile: tile[2])
+        here, there, length = max(
+            (match(i, j) for i in range(len(item)) for j in range(len(doc))), key=lambda tile: tile[2]
+        )
         if length < min_match:
             return tiles
         tiles.append((here, there, length))
@@ -35,7 +39,9 @@ def tiles_by_brute_force(item: list, doc: list, min_match: int) -> list[tuple[in
 @settings(deadline=None, derandomize=True, max_examples=150)
 @given(token_lists, token_lists, st.sampled_from([1, 3, 4, 20]))
 def test_running_hashes_find_the_greedy_tiles(item, doc, min_match):
-    assert greedy_tiles(np.array(item, np.uint64), np.array(doc, np.uint64), min_match) == tiles_by_brute_force(item, doc, min_match)
+    assert greedy_tiles(
+        np.array(item, np.uint64), np.array(doc, np.uint64), min_match
+    ) == tiles_by_brute_force(item, doc, min_match)
 
 
 def test_reordered_and_reformatted_items_are_caught(spark):
@@ -47,7 +53,9 @@ def test_reordered_and_reformatted_items_are_caught(spark):
         f"{first} {' '.join(second.split()[:4])} {first}",
         " ".join(reversed(f"{first} {second} {third}".split())),
     ]
-    rows = in_order(flag_contamination(documents(spark, texts), frame(spark, [(7, f"{first}. {second}? {third}")], ITEMS)))
+    rows = in_order(
+        flag_contamination(documents(spark, texts), frame(spark, [(7, f"{first}. {second}? {third}")], ITEMS))
+    )
     assert column(rows, "coverage") == [1.0, 2 / 3, 0.5, None, None]
     assert [tuple(tile.values()) for tile in rows[0]["tiles"]] == [(0, 40, 10), (10, 55, 10), (20, 0, 10)]
 
@@ -59,7 +67,10 @@ def test_matches_brute_force_when_items_share_a_template(spark, as_on_a_cluster)
     texts = [" ".join(chance.sample(phrases[:1] * 5 + phrases, 5)) for _ in range(50)]
     rows = in_order(flag_contamination(documents(spark, texts), frame(spark, enumerate(items), ITEMS)))
     for text, row in zip(texts, rows):
-        shares = [sum(tile[2] for tile in tiles_by_brute_force(item.split(), text.split(), 4)) / len(item.split()) for item in items]
+        shares = [
+            sum(tile[2] for tile in tiles_by_brute_force(item.split(), text.split(), 4)) / len(item.split())
+            for item in items
+        ]
         assert row["n_items"] == sum(share >= 0.5 for share in shares)
         assert row["item_id"] == (shares.index(max(shares)) if row["n_items"] else None)
     assert 0 < sum(column(rows, "contaminated")) < len(rows)
@@ -70,17 +81,23 @@ def test_odd_rows(spark):
     benchmark = frame(spark, [(9, item), (4, item), (None, item), (5, None), (6, ""), (8, "too short")], ITEMS)
     docs = frame(spark, [(1, item), (1, item), (2, None), (3, ""), (4, "too short"), (None, item)])
     rows = in_order(flag_contamination(with_clashing_columns(docs), with_clashing_columns(benchmark)))
-    assert [(row["n_items"], row["item_id"]) for row in rows] == [(1, 4), (1, 4), (0, None), (0, None), (0, None), (1, 4)]
+    assert [(row["n_items"], row["item_id"]) for row in rows] == [
+        (1, 4), (1, 4), (0, None), (0, None), (0, None), (1, 4)
+    ]
 
 
 def test_empty_tables(spark):
     assert in_order(flag_contamination(frame(spark, []), frame(spark, [(1, prose(1, 9))], ITEMS))) == []
-    assert column(in_order(flag_contamination(documents(spark, [prose(1, 9)]), frame(spark, [], ITEMS))), "contaminated") == [False]
+    assert column(
+        in_order(flag_contamination(documents(spark, [prose(1, 9)]), frame(spark, [], ITEMS))), "contaminated"
+    ) == [False]
 
 
 def test_query_flags_the_documents_that_quote_an_item(spark, medium_data):
     items = [row.text for row in read_table(spark, medium_data, "benchmark").collect()]
-    quotes = [any(item in row["text"] for item in items) for row in in_order(read_table(spark, medium_data, "documents"))]
+    quotes = [
+        any(item in row["text"] for item in items) for row in in_order(read_table(spark, medium_data, "documents"))
+    ]
     flags = column(in_order(benchmark_contamination(spark, medium_data)), "contaminated")
     assert all(flag for flag, quote in zip(flags, quotes) if quote)
     assert 0 < sum(quotes) <= sum(flags) <= 1.2 * sum(quotes)

@@ -51,7 +51,9 @@ def drifting_copies() -> list[str | None]:
     return texts
 
 
-@pytest.mark.parametrize(("size", "percent", "tile_shingles"), [(3, 90, 1 << 19), (5, 80, 2000), (1, 50, 1500), (2, 100, 600)])
+@pytest.mark.parametrize(
+    ("size", "percent", "tile_shingles"), [(3, 90, 1 << 19), (5, 80, 2000), (1, 50, 1500), (2, 100, 600)]
+)
 def test_groups_match_brute_force_however_small_the_tiles(spark, as_on_a_cluster, size, percent, tile_shingles):
     texts = drifting_copies()
     found = near_duplicate_groups(documents(spark, texts), size, percent / 100, tile_shingles)
@@ -73,7 +75,9 @@ def test_pairs_of_classes_are_listed_once(spark):
 def test_the_threshold_is_inclusive_and_long_texts_are_read_whole(spark):
     words = [f"w{number}" for number in range(100_000)]
     texts = [" ".join(part) for part in (words, words[:90_000], words[10_001:])]
-    assert groups(in_order(near_duplicate_groups(documents(spark, texts), 1, 0.9))) == [(100_000, 0, 1), (90_000, 0, 1), (89_999, 2, 0)]
+    assert groups(
+        in_order(near_duplicate_groups(documents(spark, texts), 1, 0.9))
+    ) == [(100_000, 0, 1), (90_000, 0, 1), (89_999, 2, 0)]
 
 
 def test_odd_rows(spark):

@@ -24,7 +24,9 @@ def test_form_is_ignored_and_wording_is_not(spark):
         f"The MIT Licence (MIT)\r\n\r\nCopyright (c) 2031 Example Person\r\n{MIT}": "MIT",
         textwrap.indent(f"© 2031 Example\n{textwrap.fill(MIT.upper(), 30)}", " * "): "MIT",
         MIT.replace("sublicense", "sub-licence").replace('"', "”").replace(" and ", " & "): "MIT",
-        "// Copyright 2031, Example Ltd.\n// All rights reserved.\n" + bsd.replace("copyright holder", "copyright\nowner"): "BSD-3-Clause",
+        "// Copyright 2031, Example Ltd.\n// All rights reserved.\n" + bsd.replace(
+            "copyright holder", "copyright\nowner"
+        ): "BSD-3-Clause",
         bsd.replace("1.", "(a)").replace("2.", "  *").replace("3.", "iii)"): "BSD-3-Clause",
         TEXTS["Apache-2.0"].replace("http:", "https:"): "Apache-2.0",
         f"{MIT}\nThe Software shall not be sold.": None,
@@ -34,14 +36,21 @@ def test_form_is_ignored_and_wording_is_not(spark):
 
 
 def test_notices_are_found_anywhere_in_a_long_text(spark):
-    text = f"Released under the MIT licence\n{prose(1, 100_000)}\n\nLicensed under the Apache\nLicense, Version 2.0.\n\nNot released under ISC."
+    text = f"Released under the MIT licence\n{prose(1, 100_000)}\n\n"
+    text += "Licensed under the Apache\nLicense, Version 2.0.\n\nNot released under ISC."
     (row,) = in_order(scan_licenses(documents(spark, [text])))
     assert (row["license_id"], row["licenses"]) == (None, ["Apache-2.0", "MIT"])
 
 
 def test_odd_rows(spark):
-    known = frame(spark, [("b", "House licence!"), ("a", "house license"), ("blank", "..."), ("null", None), (None, "other")], KNOWN)
-    docs = frame(spark, [(1, "HOUSE LICENSE"), (1, "HOUSE LICENSE"), (2, "--"), (2, None), (3, "other"), (None, "house-license")])
+    known = frame(
+        spark,
+        [("b", "House licence!"), ("a", "house license"), ("blank", "..."), ("null", None), (None, "other")],
+        KNOWN,
+    )
+    docs = frame(
+        spark, [(1, "HOUSE LICENSE"), (1, "HOUSE LICENSE"), (2, "--"), (2, None), (3, "other"), (None, "house-license")]
+    )
     rows = in_order(scan_licenses(with_clashing_columns(docs), known))
     assert column(rows, "licenses") == [["a"], ["a"], [], [], [], ["a"]]
     assert column(rows, "canonical_sha256")[1:4] == [hashlib.sha256(b"houselicense").hexdigest(), None, None]
@@ -53,7 +62,9 @@ def test_empty_tables(spark):
 
 
 def test_query_finds_the_notices(spark, medium_data):
-    notices = {"Apache-2.0": "Licensed under the Apache License, Version 2.0.", "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0."}
+    notices = {
+        "Apache-2.0": "Licensed under the Apache License, Version 2.0.", "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0."
+    }
     texts = column(in_order(read_table(spark, medium_data, "documents")), "text")
     found = column(in_order(license_matches(spark, medium_data)), "licenses")
     for identifier, notice in notices.items():

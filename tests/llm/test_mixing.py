@@ -19,14 +19,23 @@ def quantile_by_brute_force(rate: float, uniform: float) -> int:
 
 
 def test_the_distribution_is_inverted_at_any_rate(spark):
-    cases = [(rate, uniform) for rate in (0.0, 1e-9, 0.3, 1.0, 7.5, 130.0, 5000.0) for uniform in (1e-9, 0.1, 0.5, 0.9, 0.999999)]
-    found = spark.createDataFrame(cases, "rate double, uniform double").select(poisson_quantile(poisson_table(F.col("rate")), F.col("uniform")))
+    cases = [
+        (rate, uniform)
+        for rate in (0.0, 1e-9, 0.3, 1.0, 7.5, 130.0, 5000.0)
+        for uniform in (1e-9, 0.1, 0.5, 0.9, 0.999999)
+    ]
+    found = spark.createDataFrame(cases, "rate double, uniform double").select(
+        poisson_quantile(poisson_table(F.col("rate")), F.col("uniform"))
+    )
     assert [row[0] for row in found.collect()] == [quantile_by_brute_force(*case) for case in cases]
 
 
 def test_the_mix_meets_its_weights_is_shuffled_and_repeatable(spark, as_on_a_cluster):
     sources = ["web"] * 9000 + ["books"] * 900 + ["spam"] * 100
-    docs = frame(spark, [(number, "x" * (30 if source == "books" else 10), "en", source) for number, source in enumerate(sources)])
+    docs = frame(
+        spark,
+        [(number, "x" * (30 if source == "books" else 10), "en", source) for number, source in enumerate(sources)],
+    )
     weights = {"web": 1, "books": 3, "absent": 5}
     mixed = mix_sources(docs, weights, epochs=2).toPandas()
     sizes = mixed.text.str.len().groupby(mixed.source).sum()
@@ -45,7 +54,9 @@ def test_default_shares_follow_the_square_root_of_size(spark):
 
 def test_odd_rows(spark):
     docs = frame(spark, [(1, "twin"), (1, "twin"), (2, None), (None, "no id"), (3, "", "en", "blank")])
-    rows = in_order(mix_sources(with_clashing_columns(docs).withColumn("copy_no", F.lit("stale")), {None: 1, "blank": 1}, epochs=40))
+    rows = in_order(
+        mix_sources(with_clashing_columns(docs).withColumn("copy_no", F.lit("stale")), {None: 1, "blank": 1}, epochs=40)
+    )
     copies = Counter((row["doc_id"], row["copy_no"]) for row in rows)
     assert {(doc_id, count) for (doc_id, _), count in copies.items()} == {(1, 2), (2, 1), (None, 1)}
 
@@ -57,5 +68,8 @@ def test_empty_table_and_bad_weights(spark):
 
 
 def test_query_returns_about_one_epoch(spark, medium_data):
-    sizes = [rows.agg(F.sum(F.length("text"))).first()[0] for rows in (source_mix(spark, medium_data), read_table(spark, medium_data, "documents"))]
+    sizes = [
+        rows.agg(F.sum(F.length("text"))).first()[0]
+        for rows in (source_mix(spark, medium_data), read_table(spark, medium_data, "documents"))
+    ]
     assert sizes[0] == pytest.approx(sizes[1], rel=0.15)

@@ -71,8 +71,12 @@ def test_perplexities_match_the_textbook_in_any_number_of_passes(spark, as_on_a_
 
 
 def test_each_language_has_its_own_threshold_and_odd_rows_are_defined(spark):
-    model = train_language_model(with_clashing_columns(documents(spark, [None, "", *(babble(seed, 50) for seed in range(20))])))
-    rows = [(number, babble(number, 50), "known") for number in range(8)] + [(8, babble(8, 200_000), "known"), (9, prose(9, 50), "known")]
+    model = train_language_model(
+        with_clashing_columns(documents(spark, [None, "", *(babble(seed, 50) for seed in range(20))]))
+    )
+    rows = [
+        (number, babble(number, 50), "known") for number in range(8)
+    ] + [(8, babble(8, 200_000), "known"), (9, prose(9, 50), "known")]
     rows += [(10, prose(9, 50)), (10, prose(9, 50)), (11, None), (12, " "), (None, prose(9, 50))]
     found = in_order(filter_by_perplexity(with_clashing_columns(frame(spark, rows)), model))
     assert column(found, "kept") == [True] * 9 + [False, True, True, False, False, True]
@@ -88,6 +92,9 @@ def test_empty_tables(spark):
 def test_query_rejects_mostly_poor_documents(spark, medium_data):
     rows = in_order(perplexity_verdicts(spark, medium_data))
     labels = in_order(read_table(spark, medium_data, "labels"))
-    kept = {good: np.mean([rows[label["doc_id"]]["kept"] for label in labels if label["quality"] == good]) for good in (0, 1)}
+    kept = {
+        good: np.mean([rows[label["doc_id"]]["kept"] for label in labels if label["quality"] == good])
+        for good in (0, 1)
+    }
     assert kept[1] > 0.97 and kept[0] < 0.4
     assert 0.9 <= np.mean(column(rows, "kept")) < 0.92

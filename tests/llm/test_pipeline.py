@@ -36,7 +36,9 @@ def test_each_stage_removes_its_own_cases_and_leaves_odd_rows_and_columns_alone(
         "n_chars": F.length("text").cast("long"),
         **{name: F.lit("mine") for name in ("kept", "component_id", "kept_text", "contaminated")},
     })
-    survivors = [[1, 1, 4, 5, 6, 7, 8, 9, 10, None], [1, 6, 7, 8, 9, 10, None], [1, 6, 7, 9, 10, None], [1, 6, 7, 10, None]]
+    survivors = [
+        [1, 1, 4, 5, 6, 7, 8, 9, 10, None], [1, 6, 7, 8, 9, 10, None], [1, 6, 7, 9, 10, None], [1, 6, 7, 10, None]
+    ]
     types = docs.dtypes
     for (_, apply), expected in zip(corpus_pipeline.STAGES, survivors):
         docs = stage(apply(spark, docs, data_dir))

@@ -35,7 +35,9 @@ def test_counts_match_brute_force(spark):
     chance = random.Random(4)
     pieces = ["a ", "a ", "a ", "b\n", "\n", " \r\n", "😀#", "\x0b", "\xa0<|>", "a b c d e f g h "]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 40))) for _ in range(200)]
-    texts += [None, "a " * 8, "a " * 9, f"{prose(1, 15)} {prose(2, 70)} {prose(1, 15)}", f"{prose(3, 60_000)} {prose(3, 9)}"]
+    texts += [
+        None, "a " * 8, "a " * 9, f"{prose(1, 15)} {prose(2, 70)} {prose(1, 15)}", f"{prose(3, 60_000)} {prose(3, 9)}"
+    ]
     assert_counts(in_order(judge_quality(documents(spark, texts))), texts)
 
 
@@ -46,13 +48,17 @@ def test_thresholds_follow_the_source_and_small_sources_follow_their_language(sp
     rows = [(number, prose(number, 40), "en", "web") for number in range(200)]
     rows += [(number, code(number), "en", "code") for number in range(200, 240)]
     rows += [(300, code(300), "en", "web"), (301, code(301), "en", "tiny"), (302, prose(302, 40).upper(), "en", "web")]
-    rejected = [(row["doc_id"], row["failed_rules"]) for row in in_order(judge_quality(frame(spark, rows))) if not row["kept"]]
+    rejected = [
+        (row["doc_id"], row["failed_rules"]) for row in in_order(judge_quality(frame(spark, rows))) if not row["kept"]
+    ]
     assert rejected == [(300, ["symbols"]), (301, ["symbols"]), (302, ["capitals"])]
 
 
 def test_odd_rows(spark):
     text = prose(1, 30)
-    docs = with_clashing_columns(frame(spark, [(1, text), (1, text), (2, ""), (2, text), (3, None, "en"), (None, text, None, "web")]))
+    docs = with_clashing_columns(
+        frame(spark, [(1, text), (1, text), (2, ""), (2, text), (3, None, "en"), (None, text, None, "web")])
+    )
     judged = judge_quality(docs.withColumn("KEPT", F.lit("stale")))
     assert column(in_order(judged), "kept") == [True, True, False, True, False, True]
     assert "KEPT" not in judged.columns
@@ -77,6 +83,8 @@ def test_query_counts_exactly_and_agrees_with_the_labels(spark, medium_data):
     rows = in_order(quality_verdicts(spark, medium_data))
     assert_counts(rows, column(in_order(read_table(spark, medium_data, "documents")), "text"))
     labels = in_order(read_table(spark, medium_data, "labels"))
-    judged = [(rows[label["doc_id"]]["kept"], label["quality"]) for label in labels if rows[label["doc_id"]]["n_words"] >= 20]
+    judged = [
+        (rows[label["doc_id"]]["kept"], label["quality"]) for label in labels if rows[label["doc_id"]]["n_words"] >= 20
+    ]
     assert np.mean([kept for kept, good in judged if good]) > 0.98
     assert np.mean([kept for kept, good in judged if not good]) < 0.05

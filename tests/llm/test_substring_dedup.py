@@ -14,7 +14,9 @@ from laurel.llm.suffix_array import SuffixSorter
 from tests.llm.corpus import column, documents, frame, in_order, prose, with_clashing_columns
 
 repetitive_bytes = st.lists(
-    st.sampled_from([b"a" * 17, b"ab" * 20, b"\x00" * 9, b"\xff", b"b", b"abc" * 13, bytes(range(50))]), min_size=8, max_size=40
+    st.sampled_from(
+        [b"a" * 17, b"ab" * 20, b"\x00" * 9, b"\xff", b"b", b"abc" * 13, bytes(range(50))]
+    ), min_size=8, max_size=40
 ).map(b"".join)
 
 
@@ -43,7 +45,9 @@ def test_buckets_make_up_the_suffix_array(content, depth, bucket_size):
     order = [start for part, _ in buckets for start in part]
     windows = [content[start : start + depth] for start in order]
     assert sorted(order) == list(starts) and windows == sorted(windows)
-    assert [flag for _, begins in buckets for flag in begins] == [one != before for one, before in zip(windows, [None, *windows])]
+    assert [flag for _, begins in buckets for flag in begins] == [
+        one != before for one, before in zip(windows, [None, *windows])
+    ]
 
 
 @settings(deadline=None, derandomize=True)

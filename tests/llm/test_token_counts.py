@@ -40,10 +40,14 @@ def test_very_long_runs_of_one_character(spark):
 
 def test_suffix_sums_answer_every_limit_and_quantile(spark):
     lengths = np.array([0, 0, 1, 5, 5, 5, 9, 65_535, 65_536, 300_000])
-    histogram = length_histogram(spark.createDataFrame([(length or None,) for length in lengths.tolist()], "n_tokens long"))
+    histogram = length_histogram(
+        spark.createDataFrame([(length or None,) for length in lengths.tolist()], "n_tokens long")
+    )
     for row in histogram.collect():
         assert (row.total_docs, row.total_tokens, row.n_docs) == (10, lengths.sum(), (lengths == row.n_tokens).sum())
-        assert (row.quantile, row.truncated_tokens) == ((lengths <= row.n_tokens).mean(), np.minimum(lengths, row.n_tokens).sum())
+        assert (row.quantile, row.truncated_tokens) == (
+            (lengths <= row.n_tokens).mean(), np.minimum(lengths, row.n_tokens).sum()
+        )
     limits = [0, 1, 4, 5, 2048, 65_536, 10**6]
     expected = [(limit, (lengths > limit).sum(), np.minimum(lengths, limit).sum()) for limit in limits]
     assert sorted(map(tuple, truncated_totals(histogram, limits).collect())) == expected

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from laurel.llm.queries import read_table, toxicity_scores
 from laurel.llm.sentences import split_sentences
@@ -41,7 +42,9 @@ def machine(spark):
         if number % 5 == 0:
             sentences[chance.randrange(6)] += f" {chance.choice(INSULTS)}"
         texts.append(". ".join(sentences))
-    labels = [(number, int(number % 5 == 0)) for number in range(302)] + [(0, 1), (5, 0), (7, None), (None, 1), (999, 1)]
+    labels = [
+        (number, int(number % 5 == 0)) for number in range(302)
+    ] + [(0, 1), (5, 0), (7, None), (None, 1), (999, 1)]
     return train_toxicity(with_clashing_columns(documents(spark, [*texts, None, ""])), frame(spark, labels, LABELS))
 
 
@@ -49,25 +52,54 @@ def machine(spark):
 def test_the_kernel_matches_its_definition(kernel):
     words = ["nitwit", "nit", "niitwxit", "a", "", "banana", "schön😀"]
     expected = [[kernel_by_brute_force(kernel, word, landmark) ** 2 for landmark in words] for word in words]
-    np.testing.assert_allclose(Landmarks(kernel, words).project(words * 400, np.eye(len(words))), expected * 400, atol=1e-6)
+    np.testing.assert_allclose(
+        Landmarks(kernel, words).project(words * 400, np.eye(len(words))), expected * 400, atol=1e-6
+    )
 
 
 def test_sentences_lose_their_disguises():
     rows, codes, words = split_sentences(pa.array(["You N.i-t_w1it! Ok\nn i t w i t again", "", "x" * 40 + " go" * 31]))
     found = [(row, [words[code] for code in codes.row(place)]) for place, row in enumerate(rows)]
-    assert found == [(0, ["you", "nitwit"]), (0, ["ok"]), (0, ["nitwit", "again"]), (2, ["x" * 32, "x" * 8] + ["go"] * 30), (2, ["go"])]
+    assert found == [
+        (0, ["you", "nitwit"]),
+        (0, ["ok"]),
+        (0, ["nitwit", "again"]),
+        (2, ["x" * 32, "x" * 8] + ["go"] * 30),
+        (2, ["go"]),
+    ]
 
 
 def test_gapped_and_padded_insults_are_caught_in_unseen_text(spark, machine):
-    disguises = [*INSULTS, "bloockhead", "blockxheadd", "nitxwit", "N*I*T*W*I*T", "s c o u n d r e l", "scouundrrel", "scoundrels"]
+    disguises = [
+        *INSULTS,
+        "bloockhead",
+        "blockxheadd",
+        "nitxwit",
+        "N*I*T*W*I*T",
+        "s c o u n d r e l",
+        "scouundrrel",
+        "scoundrels",
+    ]
     toxic = [f"{prose(word, 40)} {word} {prose(len(word), 5)}" for word in disguises]
     clean = [prose(("clean", number), 200) for number in range(50)]
-    assert column(in_order(score_toxicity(documents(spark, toxic + clean), machine)), "predicted") == [1] * len(toxic) + [0] * 50
+    assert column(
+        in_order(score_toxicity(documents(spark, toxic + clean), machine)), "predicted"
+    ) == [1] * len(toxic) + [0] * 50
 
 
 def test_odd_rows(spark, machine):
-    rows = [(1, "nitwit"), (1, "nitwit"), (2, None), (3, ""), (4, "12 ?!"), (5, "z" * 300_000), (None, f"{prose(1, 400_000)} nitwit")]
-    found = in_order(score_toxicity(with_clashing_columns(frame(spark, rows)).withColumn("score", F.lit("stale")), machine))
+    rows = [
+        (1, "nitwit"),
+        (1, "nitwit"),
+        (2, None),
+        (3, ""),
+        (4, "12 ?!"),
+        (5, "z" * 300_000),
+        (None, f"{prose(1, 400_000)} nitwit"),
+    ]
+    found = in_order(
+        score_toxicity(with_clashing_columns(frame(spark, rows)).withColumn("score", F.lit("stale")), machine)
+    )
     assert column(found, "predicted") == [1, 1, 0, 0, 0, 0, 1]
     assert all(0 < found[2]["score"] <= row["score"] <= 1 for row in found)
 
@@ -79,7 +111,9 @@ def test_empty_tables(spark, machine):
 
 
 def test_query_is_accurate_on_held_out_labels(spark, large_data):
-    judged = toxicity_scores(spark, large_data).where("held_out").join(read_table(spark, large_data, "labels"), "doc_id").toPandas()
+    judged = toxicity_scores(spark, large_data).where("held_out").join(
+        read_table(spark, large_data, "labels"), "doc_id"
+    ).toPandas()
     # Some documents that are labelled toxic hold no insult, and some clean ones hold one by chance.
     assert judged.predicted[judged.toxic == 1].mean() > 0.9
     assert judged.predicted[judged.toxic == 0].mean() < 0.04
