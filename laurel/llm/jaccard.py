@@ -47,31 +47,14 @@ def near_duplicate_groups(
     A text with fewer words is one shingle. Texts without words, and rows without an id, link with nothing. A
     repeated row links with its twin, and rows that share an id are always in one component.
     """
-    similarity = Similarity(words, threshold)
-    summary = "class binary, doc_id long, root long, n_links long"
-    members, found = _join(docs, similarity, tile_shingles, _summarise_tile, summary)
-    identified = members.where(F.col("class").isNotNull())
-    roots = component_roots(found.select("doc_id", "root").union(identified.select("doc_id", "class_id")))
-    links = found.groupBy("class").agg(F.sum("n_links").alias("n_links"))
-    grouped = join_groups(members, links, ["class"], "left").join(roots.toDF("doc_id", "root"), "doc_id", "left")
-    facts = stage(
-        grouped.select(
-            "doc_id",
-            "digest",
-            "n_shingles",
-            F.coalesce("root", "doc_id").alias("component_id"),
-            (F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
-        )
-    )
-    discard(members, found)
-    return attach(docs, facts, _keys())
+    return attach(docs, _group_facts(docs, Similarity(words, threshold), tile_shingles), _keys())
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep the smallest id of each of the `near_duplicate_groups`, and one of any rows equal in id and text."""
-    grouped = near_duplicate_groups(docs.select("doc_id", "text"), words, threshold)
+    grouped = _group_facts(docs, Similarity(words, threshold), TILE_SHINGLES)
     keys = {unused_prefix(docs) + name: key for name, key in _keys().items()}
-    copies = grouped.where(F.col("doc_id") != F.col("component_id")).withColumns(keys).select(*keys)
+    copies = grouped.where(F.col("doc_id") != F.col("component_id")).select(*_keys()).toDF(*keys)
     return docs.withColumns(keys).dropDuplicates(list(keys)).join(copies, list(keys), "anti").drop(*keys)
 
 
@@ -92,6 +75,27 @@ def _keys() -> dict[str, Column]:
     return {"doc_id": F.col("doc_id").cast("long"), "digest": F.xxhash64("text")}
 
 
+def _group_facts(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
+    """The columns that `near_duplicate_groups` adds, once per id and text."""
+    summary = "class binary, doc_id long, root long, n_links long"
+    members, found = _join(docs, similarity, tile_shingles, _summarise_tile, summary)
+    identified = members.where(F.col("class").isNotNull())
+    roots = component_roots(found.select("doc_id", "root").union(identified.select("doc_id", "class_id")))
+    links = found.groupBy("class").agg(F.sum("n_links").alias("n_links"))
+    grouped = join_groups(members, links, ["class"], "left").join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    facts = stage(
+        grouped.select(
+            "doc_id",
+            "digest",
+            "n_shingles",
+            F.coalesce("root", "doc_id").alias("component_id"),
+            (F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
+        )
+    )
+    discard(members, found)
+    return facts
+
+
 def _join(
     docs: DataFrame,
     similarity: Similarity,
@@ -102,7 +106,7 @@ def _join(
     """Each document with its class, and what ``report`` says about each tile."""
     texts = docs.select(*[key.alias(name) for name, key in _keys().items()], text_or_empty().alias("text"))
     placed = stage(texts.mapInArrow(partial(_place, similarity=similarity), _PLACED))
-    members = placed.where(F.col("n_shingles") >= 0).select("doc_id", "digest", "n_shingles", "class")
+    members = placed.where(F.isnotnull("n_shingles")).select("doc_id", "digest", "n_shingles", "class")
     first = F.min(F.struct("doc_id", "digest")).alias("first")
     classes = members.where(F.col("class").isNotNull()).groupBy("class", "n_shingles").agg(
         first, F.count("*").alias("copies")
