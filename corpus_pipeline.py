@@ -6,6 +6,8 @@ last return the columns that they were given. Odd rows fare as the operator behi
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,12 @@ from laurel.llm.queries import read_table
 from laurel.llm.substring_dedup import remove_repeated_substrings
 from laurel.scratch import discard, stage
 
+_DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short (null and empty ones too), too repetitive, or odd for their source."""
-    return judge_quality(_with_row(docs, "lang", "source")).where("kept").select("row.*")
+    return _keeping_columns(docs, lambda rows: judge_quality(rows).where("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,18 +34,24 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut strings of 100 bytes that occurred earlier, update ``n_chars``, and drop documents cut down to no word."""
-    was_cut = F.size("removed_spans") > 0
-    row = F.col("row").withField("text", F.col("kept_text"))
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
-    remains = F.when(~was_cut, F.array("row")).when(F.col("kept_text").rlike(WORD), F.array(row))
-    return remove_repeated_substrings(_with_row(docs)).select(F.inline(remains))
+
+    def cut(rows: DataFrame) -> DataFrame:
+        untouched = F.size("removed_spans") == 0
+        remains = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
+        updates = {
+            name: F.when(untouched, F.col(name)).otherwise(remains[name].cast(sql_type))
+            for name, sql_type in rows.dtypes
+            if name in remains
+        }
+        return remove_repeated_substrings(rows).where(untouched | F.col("kept_text").rlike(WORD)).withColumns(updates)
+
+    return _keeping_columns(docs, cut)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold half or more of an item of the data folder's benchmark."""
-    flagged = flag_contamination(_with_row(docs), read_table(spark, sf_dir, "benchmark"))
-    return flagged.where(~F.col("contaminated")).select("row.*")
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return _keeping_columns(docs, lambda rows: flag_contamination(rows, benchmark).where(~F.col("contaminated")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,6 +77,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _with_row(docs: DataFrame, *needed: str) -> DataFrame:
-    """An operator's input, with the whole ``row`` on the side, where no result column can replace a part of it."""
-    return docs.select("doc_id", "text", *needed, F.struct("*").alias("row"))
+def _keeping_columns(docs: DataFrame, apply: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step and return just the columns of ``docs``. Extra ones go by names that no result column has."""
+    names = [name if name in _DOCUMENT_COLUMNS else f"extra_{place}" for place, name in enumerate(docs.columns)]
+    return apply(docs.toDF(*names)).select(names).toDF(*docs.columns)
