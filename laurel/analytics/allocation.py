@@ -11,7 +11,7 @@ from laurel.operators.ordering import dense_levels
 from laurel.operators.ranking import rank_averages
 from laurel.rules import IN_FORCE, MeritRules
 from laurel.schema import RANKING_KEY
-from laurel.scratch import stage, stage_and_measure
+from laurel.scratch import discard, stage, stage_and_measure
 
 _CONTENDER = [*RANKING_KEY, "series", "merit_avg", "first_rank"]
 
@@ -24,7 +24,7 @@ def allocate_single_awards(ranking: DataFrame, rules: MeritRules = IN_FORCE, dep
     them, deeper rows are brought in and the pass is repeated, so ``depth`` never changes the result.
     """
     rows = ranking.withColumns({"series": series(), "first_rank": F.col("merit_rank")}).select(_CONTENDER)
-    contenders = stage(_ranks_between(rows, 0, depth))
+    contenders = source = stage(_ranks_between(rows, 0, depth))
     while True:
         marked, outcome = stage_and_measure(
             _one_pass(contenders, rules),
@@ -34,10 +34,13 @@ def allocate_single_awards(ranking: DataFrame, rules: MeritRules = IN_FORCE, dep
         if (outcome["deepest"] or 0) > depth:
             deeper = _ranks_between(rows, depth, 4 * depth)
             contenders = stage(contenders.where(F.col("first_rank") <= depth).union(deeper))
-            depth *= 4
+            discard(source, marked)
+            source, depth = contenders, 4 * depth
         elif outcome["struck"]:
-            contenders = marked.where(~F.col("struck")).select(_CONTENDER)
+            discard(source)
+            source, contenders = marked, marked.where(~F.col("struck")).select(_CONTENDER)
         else:
+            discard(source)
             placed = rank_averages(marked.dropna(subset="place"), rules).withColumnRenamed("merit_rank", "final_rank")
             return placed.select(*RANKING_KEY, "merit_avg", "first_rank", "final_rank", "scholarship_pct")
 

@@ -40,17 +40,17 @@ def audit_awards(grades: DataFrame, ranking: DataFrame, rules: MeritRules = IN_F
     """Every scholarship in the ``ranking`` of ``grades``, with flags for doubtful data behind it."""
     term, ranked_row = [*ENROLMENT, "semester"], [*ENROLMENT, "semester", "name_key"]
     awarded = stage(with_class_key(winners(ranking)).withColumn("name_key", fold("student_name")))
-    evidence = (
+    evidence = stage(
         join_groups(with_class_key(eligible_marks(grades, rules)), awarded, term, "left_semi")
         .groupBy(*term, fold("student_name").alias("name_key"), "subject_id")
         .agg((F.count("*") > 1).alias("repeated"), F.bool_or(has_outcome("failed")).alias("failed"))
         .groupBy(ranked_row)
         .agg(F.bool_or("repeated").alias("repeated_subject"), F.bool_or("failed").alias("failed_subject"))
-        .withColumn("split_name", F.count("*").over(Window.partitionBy(term)) > 1)
     )
+    spellings = evidence.groupBy(term).agg((F.count("*") > 1).alias("split_name"))
     average = F.col("merit_avg")
     blank_key = F.lit(0).isin(F.col("student_id"), F.col("year"), F.col("course_id")) | (F.col("series") == "")
-    return awarded.join(evidence, ranked_row).select(
+    return join_groups(awarded.join(evidence, ranked_row), spellings, term).select(
         *RANKING_KEY,
         "merit_rank",
         "scholarship_pct",

@@ -123,7 +123,11 @@ def mark_outliers(grades: DataFrame) -> DataFrame:
     mark, q1, q3 = (millionths(F.col(name)) for name in ("mark", "q1", "q3"))
     allowance = F.floor((q3 - q1) * 3 / 2)
     fences = stage(quartiles.withColumns({"lowest": q1 - allowance, "highest": q3 + allowance}))
-    side = F.when(mark < F.col("lowest"), "low").when(mark > F.col("highest"), "high")
+    # Oversize marks are compared as doubles, in eighths so that nothing overflows.
+    rough, lower, upper = (F.col(name) / 8 for name in ("mark", "q1", "q3"))
+    is_low = F.coalesce(mark < F.col("lowest"), lower - rough > 1.5 * (upper - lower))
+    is_high = F.coalesce(mark > F.col("highest"), rough - upper > 1.5 * (upper - lower))
+    side = F.when(is_low, "low").when(is_high, "high")
     return (
         join_groups(marks, fences, group)
         .select(*marks.columns, "q1", "q3", F.col("total").alias("group_rows"), side.alias("side"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laurel.analytics.corrections import compare_editions
-from laurel.functions.merit import usable
+from laurel.functions.merit import on_mark_scale, usable
 from laurel.operators import ranking as steps
 from laurel.rules import IN_FORCE, MeritRules
 from laurel.schema import RANKING_KEY
@@ -20,7 +20,7 @@ def with_repairs(grades: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:
 
     Whatever a school's weights, a first-half average lies between coursework and exam, and a final average
     between the partial average and the resit, if there was one. A mark that fits once its decimal point is
-    moved is proposed that way, and any other as the middle of its components.
+    moved is proposed that way, and any other as the middle of its components. Proposals lie within 0-100.
     """
     mark, lowest, highest = map(F.col, ("mark", "lowest", "highest"))
     in_first, partial = F.col("semester") == 1, usable("partial_avg")
@@ -39,14 +39,14 @@ def with_repairs(grades: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:
     proposal = (
         F.when(F.col("defect") == "scale_of_ten", mark * 10)
         .when(F.col("defect") == "lost_point", mark / 10)
-        .when(F.col("contradicted"), (lowest + highest) / 2)
+        .otherwise((lowest + highest) / 2)
     )
     return (
         steps.eligible_marks(grades, rules)
         .withColumns({"lowest": F.least(one, other), "highest": F.greatest(one, other)})
         .withColumn("contradicted", (one + other).isNotNull() & (mark.isNull() | ~fits(mark)))
         .withColumn("defect", F.when(F.col("contradicted"), defect))
-        .withColumn("proposed_mark", proposal)
+        .withColumn("proposed_mark", F.when(F.col("contradicted"), F.round(on_mark_scale(proposal), 6)))
     )
 
 

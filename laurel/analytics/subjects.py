@@ -82,7 +82,7 @@ def subject_correlations(grades: DataFrame, min_students: int = 10) -> DataFrame
     correlation = F.try_divide(F.covar_pop("value_a", "value_b"), F.stddev_pop("value_a") * F.stddev_pop("value_b"))
     both_vary = (F.min("value_a") < F.max("value_a")) & (F.min("value_b") < F.max("value_b"))
     return (
-        co_occurrences(common_subjects(marks, min_students), min_students)
+        co_occurrences(common_subjects(marks, min_students))
         .groupBy(_PAIR)
         .agg(
             F.count("*").alias("students"),
@@ -109,7 +109,7 @@ def frequent_failure_sets(grades: DataFrame, min_students: int = 3, one_in: int
     # An item's value is the share of the failing students who failed its subject.
     singles = failures.groupBy("subject_id").agg(students).where(is_frequent)
     items = join_groups(failures, singles, ["subject_id"]).withColumn("value", F.col("students") / failing)
-    pair_rows = co_occurrences(items, needed)
+    pair_rows = co_occurrences(items)
     chance = F.max(F.col("value_a") * F.col("value_b"))
     pairs = stage(pair_rows.groupBy(_PAIR).agg(students, chance.alias("chance")).where(is_frequent))
 
@@ -117,7 +117,7 @@ def frequent_failure_sets(grades: DataFrame, min_students: int = 3, one_in: int
         {"subject_a": "first_subject", "value_a": "first_value", "subject_b": "subject_id", "value_b": "value"}
     )
     triples = (
-        co_occurrences(stage(extensions), needed, by=["first_subject", "first_value"])
+        co_occurrences(stage(extensions), by=["first_subject", "first_value"])
         .groupBy("first_subject", *_PAIR)
         .agg(students, (chance * F.max("first_value")).alias("chance"))
         .where(is_frequent)

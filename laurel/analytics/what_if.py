@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping
-from dataclasses import asdict, replace
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laurel.functions import merit
-from laurel.functions.exact import MILLION, sum_of_shares
-from laurel.functions.text import folded, series
+from laurel.functions.exact import MILLION, millionths, sum_of_shares
+from laurel.functions.text import folded, has_outcome, series
 from laurel.operators import ranking as steps
 from laurel.operators.joins import join_groups
 from laurel.operators.ordering import dense_levels
@@ -42,32 +40,32 @@ def divisor_impact(grades: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame
     return compared.where(differs).select(*RANKING_KEY, *_OWN_NAMES, *_OWN_NAMES.values())
 
 
-def compare_rule_sets(grades: DataFrame, rule_sets: Mapping[int, MeritRules]) -> DataFrame:
-    """Scholarship outlay and access decisions per rule set and course. Zero hours give no average here.
+def compare_rule_sets(grades: DataFrame, rule_sets: DataFrame) -> DataFrame:
+    """Scholarship outlay and access decisions per row of ``rule_sets`` and course. Zero hours give no average here.
 
     Grades are summed once, keeping apart only the subjects that some rule set excludes; the sums, not the
-    grade rows, are then repeated for each rule set.
+    grade rows, are then joined to each rule set's exclusions for their semester.
     """
-    contested = set().union(*(rules.excluded_semester1 + rules.excluded_semester2 for rules in rule_sets.values()))
+    excluded = F.posexplode(F.array("excluded_semester1", "excluded_semester2")).alias("semester", "excluded")
+    exclusions = rule_sets.select("rule_set_id", excluded).withColumn("semester", F.col("semester") + 1)
+    contested = exclusions.select(F.explode("excluded").alias("contested")).distinct()
     marks = steps.eligible_marks(grades, MeritRules(excluded_semester1=(), excluded_semester2=()))
-    subject = F.when(F.col("subject_id").isin(sorted(contested)), F.col("subject_id")).alias("subject_id")
-    rule = _rule_lookup(rule_sets)[F.col("rule_set_id")]
-    excluded = F.when(F.col("semester") == 1, rule["excluded_semester1"]).otherwise(rule["excluded_semester2"])
-    totals = (
-        steps.mark_totals(marks, [*RANKING_KEY, subject])
-        .withColumn("rule_set_id", F.explode(F.lit(list(rule_sets)).cast("array<bigint>")))
-        .where(F.col("subject_id").isNull() | ~F.array_contains(excluded, F.col("subject_id")))
-    )
+    marks = marks.join(contested, F.col("subject_id").eqNullSafe(F.col("contested")), "left")
+    totals = steps.mark_totals(marks, [*RANKING_KEY, "contested"]).join(exclusions, "semester")
+    totals = totals.where(F.isnull("contested") | ~F.array_contains("excluded", F.col("contested")))
 
-    points, score = F.col("points"), F.col("score")
+    pools = F.transform("pools", lambda pool: millionths(pool)).alias("pools")
+    rule = F.struct(pools, "own_semester", "per_term", "raise_from", "pass_mark").alias("rule")
+    settings, rule, score = rule_sets.select("rule_set_id", rule), F.col("rule"), F.col("score")
     divisor = F.when(rule["own_semester"], F.col("own_hours")).otherwise(F.col("enrolment_hours"))
-    averages = steps.term_totals(totals, by=["rule_set_id"]).select(
+    averages = steps.term_totals(totals, by=["rule_set_id"]).join(settings, "rule_set_id").select(
         "rule_set_id",
+        "rule",
         "course_id",
         series().alias("series"),
         *[F.when(rule["per_term"], F.col(name)).alias(name) for name in ("year", "semester")],
-        merit.merit_average(points, divisor).alias("merit_avg"),
-        merit.plain_score(points, divisor).alias("score"),
+        merit.merit_average(F.col("points"), F.col("excess"), divisor).alias("merit_avg"),
+        merit.plain_score(F.col("points"), F.col("excess"), divisor).alias("score"),
     )
     final_score = merit.access_score(score, rule["raise_from"], rule["pass_mark"])
     decisions = {
@@ -81,6 +79,7 @@ def compare_rule_sets(grades: DataFrame, rule_sets: Mapping[int, MeritRules]) ->
     tied_rows, share = F.col("tied_rows"), F.col("share")
     return (
         dense_levels(averages, cohort, "merit_avg", "merit_rank", *counts)
+        .join(settings, "rule_set_id")
         .withColumn("share", merit.scholarship_share(rule["pools"], F.col("merit_rank"), tied_rows))
         .groupBy("rule_set_id", "course_id")
         .agg(
@@ -92,20 +91,6 @@ def compare_rule_sets(grades: DataFrame, rule_sets: Mapping[int, MeritRules]) ->
     )
 
 
-def _rule_lookup(rule_sets: Mapping[int, MeritRules]) -> Column:
-    """The rule sets as one map literal from id to settings."""
-    entries = [
-        {"key": number, "value": {**asdict(rules), "pools": merit.pools_in_millionths(rules)}}
-        for number, rules in rule_sets.items()
-    ]
-    settings = (
-        "pools array<bigint>, excluded_semester1 array<bigint>, excluded_semester2 array<bigint>, "
-        "own_semester boolean, per_term boolean, raise_from double, pass_mark double"
-    )
-    schema = f"array<struct<key bigint, value struct<{settings}>>>"
-    return F.map_from_entries(F.from_json(F.lit(json.dumps(entries)), schema))
-
-
 def subject_exclusion_impact(grades: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:
     """Per course, semester and subject: the term averages and access decisions that excluding it would move.
 
@@ -117,15 +102,17 @@ def subject_exclusion_impact(grades: DataFrame, rules: MeritRules = IN_FORCE) ->
     subjects = steps.mark_totals(steps.eligible_marks(grades, rules), folded(GRADE_KEY)).withColumns(
         {
             "term_points": F.sum(points).over(term),
+            "term_excess": F.sum("excess").over(term),
             "term_hours": F.sum(hours).over(term),
             "others_marked": F.count(points).over(term) > points.isNotNull().cast("int"),
         }
     )
     rest_points = F.when(F.col("others_marked"), term_points - F.coalesce(points, F.lit(0)))
     subjects = subjects.withColumns({"rest_points": rest_points, "rest_hours": term_hours - hours})
-    whole, rest = (term_points, term_hours), (F.col("rest_points"), F.col("rest_hours"))
+    whole = term_points, F.col("term_excess"), term_hours
+    rest = F.col("rest_points"), F.col("term_excess") - F.zeroifnull("excess"), F.col("rest_hours")
 
-    def is_approved(totals: tuple[Column, Column]) -> Column:
+    def is_approved(totals: tuple[Column, ...]) -> Column:
         return F.coalesce(merit.plain_score(*totals) >= rules.lowest_passing_score, F.lit(False))
 
     return (
@@ -146,30 +133,33 @@ def subject_exclusion_impact(grades: DataFrame, rules: MeritRules = IN_FORCE) ->
 
 
 def marks_needed(grades: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:
-    """For ranking rows with marks still blank (null or 0): the mark needed in all of them to reach a goal.
+    """For ranking rows with marks still open: the mark needed in all of them to reach a goal.
 
+    A mark is open if it is blank (null or 0) and the student is still enrolled in the subject.
     ``for_access`` reaches the lowest average that gives access, and ``for_award`` the cohort's last paid
     average as it stands. 0 means that the goal is met already, and over 100 that it is out of reach.
     """
-    is_blank = F.zeroifnull("mark") == 0
-    open_hours = F.when(is_blank, F.col("credit_hours")).alias("open_hours")
+    is_open = (F.zeroifnull("mark") == 0) & has_outcome("enrolled")
+    open_hours = F.when(is_open, F.col("credit_hours")).alias("open_hours")
     marks = steps.eligible_marks(grades, rules).select("*", open_hours)
     terms = steps.term_totals(steps.mark_totals(marks, summed=["open_hours"]), summed=["open_hours"])
-    kept = [*RANKING_KEY, series().alias("series"), "merit_avg", "points", "divisor", "open_hours"]
+    kept = [*RANKING_KEY, series().alias("series"), "merit_avg", "access_score", "points", "divisor", "open_hours"]
     averages = stage(steps.with_averages(terms, rules).select(kept))
     last_places = steps.award_levels(averages, rules).where(F.col("merit_rank") == len(rules.pools))
     cut_offs = last_places.select(*rules.cohort, F.col("merit_avg").alias("last_paid_avg"))
 
-    def needed_for(average: Column | float) -> Column:
+    def needed_for(average: Column | float, is_met: Column) -> Column:
         shortfall = average * F.col("divisor") - F.zeroifnull("points").cast("double") / MILLION
-        return F.greatest(shortfall / F.col("open_hours"), F.lit(0.0))
+        return F.when(is_met, 0.0).otherwise(F.greatest(shortfall / F.col("open_hours"), F.lit(0.0)))
 
+    # A score, which is a tenth of the average, rounds up from half a hundredth, and an average from half a thousandth.
+    for_access = needed_for(10 * rules.lowest_passing_score - 0.05, F.col("access_score") >= rules.pass_mark)
+    for_award = needed_for(F.col("last_paid_avg") - 0.0005, F.col("merit_avg") >= F.col("last_paid_avg"))
     unfinished = averages.where((F.col("open_hours") > 0) & (F.col("divisor") > 0))
     return join_groups(unfinished, cut_offs, rules.cohort, "left").select(
         *RANKING_KEY,
         "merit_avg",
         "open_hours",
-        # A score is a tenth of the average and rounds up from half a hundredth.
-        needed_for(10 * rules.lowest_passing_score - 0.05).alias("for_access"),
-        F.when(F.lit(bool(rules.pools)), needed_for(F.col("last_paid_avg"))).alias("for_award"),
+        for_access.alias("for_access"),
+        F.when(F.lit(bool(rules.pools)), for_award).alias("for_award"),
     )

@@ -2,61 +2,68 @@
 
 A floating-point sum depends on the order of its terms, and its last digit can decide a tie or a pass.
 Marks are therefore counted in whole millionths, which add up the same under any partitioning.
-Ordinary values use long arithmetic; only very large ones pay for decimals, which are far slower.
+A mark of any size is rounded as it is written in decimal, halves away from zero. Long arithmetic is only
+a shortcut, taken where it gives the same. Marks too large for any decimal type are summed apart as doubles.
 """
 
 from __future__ import annotations
 
-import math
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MILLION = 1_000_000
-LARGEST_MARK = 1e20
 
-# Below this size, a mark in millionths times any 32-bit weight fits in a long.
+# Up to this size, a mark in millionths times any 32-bit weight fits in a decimal; below the next, in a long.
+_DECIMAL_SAFE_MARK = 1e20
 _LONG_SAFE_MARK = 4000
 _EXACT_AS_DOUBLE = 2**53
 
+# Oversize marks are summed in this unit, so that even the largest doubles cannot overflow.
+_EXCESS_UNIT = 2.0**128
 
-def _long_millionths(value: Column) -> Column:
-    return (value * MILLION + F.signum(value) / 2).cast("bigint")
 
+def millionths(value: Column, weight: Column | int = 1) -> Column:
+    """``value`` taken to six decimals, in whole millionths, times a 32-bit ``weight``. Null if oversize or NaN."""
+    size, nearest = F.abs(value), F.rint(value * MILLION)
+    as_decimal = (value.cast("decimal(27,6)") * MILLION).cast("decimal(27,0)")
+    needs_no_rounding = (size < _LONG_SAFE_MARK) & (nearest / MILLION == value)
+    return F.when(
+        needs_no_rounding, nearest.cast("bigint") * weight
+    ).when(size <= _DECIMAL_SAFE_MARK, as_decimal * weight)
 
-def _decimal_millionths(value: Column) -> Column:
-    return (value.cast("decimal(27,6)") * MILLION).cast("decimal(27,0)")
 
+def weighted_millionths(value: Column, weight: Column) -> Column:
+    """The exact term of a weighted sum. It is 0 for an oversize value, which `weighted_excess` takes instead."""
+    return F.when(_is_oversize(value), 0).otherwise(millionths(value, weight))
 
-def millionths(value: Column) -> Column:
-    """``value`` taken to six decimals, in whole millionths, for comparisons. Held within `LARGEST_MARK`."""
-    size = F.abs(value)
-    held = F.when(size > LARGEST_MARK, F.signum(value) * LARGEST_MARK).otherwise(value)
-    return F.when(size < _LONG_SAFE_MARK, _long_millionths(value)).otherwise(_decimal_millionths(held))
 
+def weighted_excess(value: Column, weight: Column) -> Column:
+    """An oversize ``value`` times ``weight``, in the unit that `rounded_ratio` takes. Null for any other value."""
+    return F.when(_is_oversize(value), value / _EXCESS_UNIT * weight)
 
-def weighted_millionths(value: Column, weight: Column) -> Column:
-    """``value`` in millionths times a 32-bit ``weight``. NaN gives null; a value beyond `LARGEST_MARK` fails."""
-    size = F.abs(value)
-    return (
-        F.when(size < _LONG_SAFE_MARK, _long_millionths(value) * weight)
-        .when(size <= LARGEST_MARK, _decimal_millionths(value) * weight)
-        .when(size <= math.inf, F.raise_error(F.format_string("The mark %s is too large to add up exactly", value)))
-    )
 
+def differ_by(one: Column, other: Column, points: float) -> Column:
+    """Whether two marks lie at least ``points`` apart."""
+    exactly = F.abs(millionths(one) - millionths(other)) >= millionths(F.lit(float(points)))
+    return F.coalesce(exactly, F.abs(one - other) >= points)
 
-def rounded_ratio(total_millionths: Column, divisor: Column, places: int) -> Column:
+
+def rounded_ratio(total_millionths: Column, divisor: Column, places: int, excess: Column | None = None) -> Column:
     """Divide exactly and round to at most five ``places``, halves away from zero. Null for a zero divisor.
 
-    The quotient is cut off, not rounded, at six decimals, so it is rounded only once.
+    The quotient is cut off, not rounded, at six decimals, so it is rounded only once. ``excess`` is the total of
+    `weighted_excess` that belongs to the same sum.
     """
     small = F.abs(total_millionths) < _EXACT_AS_DOUBLE
-    quotient = ((total_millionths - total_millionths % divisor) / divisor).cast("decimal(31,0)")
-    return (
-        F.when(divisor == 0, None)
-        .when(small, small_rounded_ratio(total_millionths.cast("bigint"), divisor, places))
-        .otherwise(F.round(quotient * F.lit(Decimal("0.000001")), places).cast("double"))
+    quotient = F.try_divide(total_millionths - total_millionths % divisor, divisor).try_cast("decimal(31,0)")
+    rough = total_millionths.cast("double") / MILLION / divisor
+    ratio = F.when(divisor == 0, None)
+    if excess is not None:
+        ratio = ratio.when(excess != 0, F.round(rough + excess / divisor * _EXCESS_UNIT, places))
+    return ratio.when(small, small_rounded_ratio(total_millionths.cast("bigint"), divisor, places)).otherwise(
+        F.coalesce(F.round(quotient * F.lit(Decimal("0.000001")), places).cast("double"), rough)
     )
 
 
@@ -68,3 +75,7 @@ def small_rounded_ratio(total_millionths: Column, divisor: Column, places: int)
 def sum_of_shares(share: Column) -> Column:
     """The exact total of percentages that have two decimals; 0 if there are none."""
     return F.coalesce(F.sum(share.cast("decimal(28,2)")), F.lit(0))
+
+
+def _is_oversize(value: Column) -> Column:
+    return (F.abs(value) > _DECIMAL_SAFE_MARK) & ~F.isnan(value)

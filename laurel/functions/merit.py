@@ -57,14 +57,14 @@ def checked_divisor(divisor: Column, has_marks: Column) -> Column:
     return F.when((divisor == 0) & has_marks, F.raise_error(message)).otherwise(divisor)
 
 
-def merit_average(points: Column, divisor: Column) -> Column:
-    """The hour-weighted average to three decimals, from total hours times marks in millionths."""
-    return rounded_ratio(points, divisor, 3)
+def merit_average(points: Column, excess: Column, divisor: Column) -> Column:
+    """The hour-weighted average to three decimals, from the two parts of the total of hours times marks."""
+    return rounded_ratio(points, divisor, 3, excess)
 
 
-def plain_score(points: Column, divisor: Column) -> Column:
+def plain_score(points: Column, excess: Column, divisor: Column) -> Column:
     """The unrounded average on the 0-10 scale, to two decimals."""
-    return rounded_ratio(points, divisor * 10, 2)
+    return rounded_ratio(points, divisor * 10, 2, excess)
 
 
 def is_raised(score: Column, raise_from: Column | float | None, pass_mark: Column | float) -> Column:

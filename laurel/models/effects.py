@@ -8,22 +8,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laurel.analytics.subjects import identified_subjects
 from laurel.functions.merit import is_usable, on_mark_scale
-from laurel.operators.baskets import basket_pairs
+from laurel.operators.baskets import co_occurrences
 from laurel.operators.joins import join_groups
 from laurel.operators.ranking import eligible_marks
 from laurel.rules import IN_FORCE, MeritRules
-from laurel.scratch import stage, stage_and_measure
+from laurel.scratch import discard, stage, stage_and_measure
 
-# Up to this many subjects, their system (32 MB at most) is solved directly; beyond, iteratively on Spark.
-MAX_DIRECT_SUBJECTS = 2000
+# The fit ends when no subject's effect, solved for on its own, would move by this many points.
 TOLERANCE = 1e-8
+MAX_STEPS = 1000
 
 
 @dataclass(frozen=True)
@@ -35,7 +33,7 @@ class Effects:
     subjects: DataFrame
 
 
-def fit_effects(marks: DataFrame, penalty: float, max_direct_subjects: int = MAX_DIRECT_SUBJECTS) -> Effects:
+def fit_effects(marks: DataFrame, penalty: float, max_steps: int = MAX_STEPS) -> Effects:
     """Minimize the squared error on the ``mark`` column plus ``penalty`` times all squared effects."""
     counted = [F.sum("marks").alias("marks"), (F.sum("total") / F.sum("marks")).alias("mean_mark")]
     cells, overall = stage_and_measure(
@@ -48,17 +46,19 @@ def fit_effects(marks: DataFrame, penalty: float, max_direct_subjects: int = MAX
     # Each student's effect as if all subjects were alike; what that leaves over is the subjects' target.
     unadjusted = cells.groupBy("student_id").agg(weight.alias("weight"), (F.sum(excess) / weight).alias("effect"))
     links = join_groups(cells, unadjusted, ["student_id"]).withColumn("value", F.col("marks") / F.sqrt("weight"))
-    equations, size = stage_and_measure(
+    equations = stage(
         links.groupBy("subject_id").agg(
             *counted,
             weight.alias("weight"),
             (weight - F.sum(F.col("value") ** 2)).alias("diagonal"),
             F.sum(excess - F.col("marks") * F.col("effect")).alias("target"),
-        ),
-        subjects=F.count("*"),
+        )
     )
-    solve = _solve_directly if size["subjects"] <= max_direct_subjects else _solve_by_conjugate_gradients
-    solution = solve(equations, links.select("student_id", "subject_id", "value"))
+    # Two subjects are coupled by the sum, over their common students, of the product of their link values.
+    pairs = co_occurrences(links.select("student_id", "subject_id", "value")).groupBy("subject_a", "subject_b")
+    couplings = stage(pairs.agg(F.sum(F.col("value_a") * F.col("value_b")).alias("coupling")))
+    solution = _solve(equations, couplings, max_steps)
+    discard(couplings)
 
     student_effect = (F.sum(excess - F.col("marks") * F.col("effect")) / weight).alias("effect")
     students = cells.join(solution, "subject_id").groupBy("student_id").agg(*counted, student_effect)
@@ -66,52 +66,42 @@ def fit_effects(marks: DataFrame, penalty: float, max_direct_subjects: int = MAX
     return Effects(mean, students, subjects)
 
 
-def _solve_directly(equations: DataFrame, links: DataFrame) -> DataFrame:
-    """Two subjects are coupled by the sum, over their common students, of the product of their link values."""
-    couplings = basket_pairs(links).groupBy("subject_a", "subject_b").agg(F.sum(F.col("value_a") * F.col("value_b")))
-    first, second, coupling = (column.to_numpy() for column in couplings.toArrow().columns)
-    rows = equations.select("subject_id", "diagonal", "target").toArrow().sort_by("subject_id")
-    subject_ids, diagonal, target = (column.to_numpy() for column in rows.columns)
-
-    matrix = np.diag(diagonal)
-    above, below = np.searchsorted(subject_ids, first), np.searchsorted(subject_ids, second)
-    matrix[above, below] = matrix[below, above] = -coupling
-    solution = pa.table({"subject_id": subject_ids, "effect": np.linalg.solve(matrix, target)})
-    return equations.sparkSession.createDataFrame(solution)
-
-
-def _solve_by_conjugate_gradients(equations: DataFrame, links: DataFrame) -> DataFrame:
-    """The same system with its diagonal as preconditioner. Only a few sums per step leave the executors."""
-    links, value = stage(links), F.col("value")
+def _solve(equations: DataFrame, couplings: DataFrame, max_steps: int) -> DataFrame:
+    """Conjugate gradients with the diagonal as preconditioner. Only a few sums per step leave the executors."""
+    matrix = couplings.toDF("subject_id", "other", "coupling").union(
+        couplings.select("subject_b", "subject_a", "coupling")
+    )
     residual, direction, product, diagonal = map(F.col, ("residual", "direction", "product", "diagonal"))
-    state = equations.withColumns(
-        {"effect": F.lit(0.0), "residual": F.col("target"), "direction": F.col("target") / diagonal}
+    state = equations.selectExpr(
+        "subject_id", "diagonal", "0D effect", "target residual", "target / diagonal direction"
     )
-    while True:
-        pulls = links.join(state, "subject_id").groupBy("student_id").agg(F.sum(value * direction).alias("pull"))
-        coupled = (
-            join_groups(links, pulls, ["student_id"])
-            .groupBy("subject_id")
-            .agg(F.sum(value * F.col("pull")).alias("product"))
+    staged = state
+    for _ in range(max_steps):
+        pulls = matrix.join(state.selectExpr("subject_id other", "direction"), "other")
+        terms = state.withColumn("product", diagonal * direction).unionByName(
+            pulls.selectExpr("subject_id", "-coupling * direction product"), allowMissingColumns=True
         )
-        state, sums = stage_and_measure(
-            state.join(coupled, "subject_id").withColumn("product", F.col("weight") * direction - product),
+        earlier = staged
+        staged, sums = stage_and_measure(
+            terms.groupBy("subject_id").agg(*[F.sum(name).alias(name) for name in terms.columns[1:]]),
             error=F.max(F.abs(residual / diagonal)),
             curvature=F.sum(direction * product),
             size=F.sum(residual * residual / diagonal),
             overlap=F.sum(residual * product / diagonal),
             reach=F.sum(product * product / diagonal),
         )
-        if sums["error"] < TOLERANCE:
-            return state.select("subject_id", "effect")
+        discard(earlier)
+        if (sums["error"] or 0) < TOLERANCE:
+            return staged.select("subject_id", "effect")
         step = sums["size"] / sums["curvature"]
         # The size of the next residual over that of this one, expanded so that it needs no further pass.
         momentum = 1 + step * (step * sums["reach"] - 2 * sums["overlap"]) / sums["size"]
         state = (
-            state.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * product})
+            staged.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * product})
             .withColumn("direction", residual / diagonal + momentum * direction)
             .drop("product")
         )
+    raise ArithmeticError(f"The subject effects did not converge in {max_steps} steps")
 
 
 def adjusted_marks(grades: DataFrame, penalty: float = 5.0, rules: MeritRules = IN_FORCE) -> DataFrame:

@@ -24,8 +24,8 @@ def common_subjects(items: DataFrame, min_students: int) -> DataFrame:
     return join_groups(items, common, ["subject_id"], "left_semi")
 
 
-def basket_pairs(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each basket's ``subject_a`` < ``subject_b`` with their values. Only for baskets of a known, bounded size."""
+def _pairs(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`co_occurrences` for baskets of a known, bounded size."""
     basket = F.sort_array(F.collect_list(F.struct("subject_id", "value"))).alias("basket")
     later_items = F.slice("basket", F.col("position") + 2, F.size("basket"))
     return (
@@ -42,30 +42,12 @@ def basket_pairs(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def co_occurrences(items: DataFrame, min_students: int, by: Sequence[str] = ()) -> DataFrame:
-    """`basket_pairs` for baskets of any size, complete for every pair that ``min_students`` students have.
+def co_occurrences(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each basket's ``subject_a`` < ``subject_b`` with their values.
 
-    The very largest baskets are not expanded. They are too few to make a pair common on their own, so they
-    are only looked up for the pairs that other students have. Any further large basket is cut into tiles.
+    A basket is salted into blocks of about `LARGE_BASKET` items. A tile holds two blocks, and a pair has one tile.
     """
     large = stage(items.groupBy("student_id", *by).count().where(F.col("count") > LARGE_BASKET))
-    largest = [row.student_id for row in large.orderBy(F.desc("count")).take(min_students)]
-    if not largest:
-        return basket_pairs(items, by)
-
-    is_set_aside = F.col("student_id").isin(largest[: min_students - 1])
-    pairs = _tiled_pairs(join_groups(items.where(~is_set_aside), large, ["student_id", *by], "left"), by)
-    first, second = (
-        items.where(is_set_aside).withColumnsRenamed({"subject_id": f"subject_{side}", "value": f"value_{side}"})
-        for side in "ab"
-    )
-    known_pairs = pairs.select(*by, "subject_a", "subject_b").distinct()
-    looked_up = known_pairs.join(first, [*by, "subject_a"]).join(second, ["student_id", *by, "subject_b"])
-    return pairs.unionByName(looked_up.select(pairs.columns))
-
-
-def _tiled_pairs(items: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Salt each basket that has a ``count`` into blocks. A tile holds two blocks, and a pair has one tile."""
     blocks = F.col("blocks")
 
     def block(subject: str) -> Column:
@@ -75,9 +57,10 @@ def _tiled_pairs(items: DataFrame, by: Sequence[str]) -> DataFrame:
         return F.least(one, other) * blocks + F.greatest(one, other)
 
     tiled = (
-        items.withColumn("blocks", F.coalesce(F.ceil(F.col("count") / LARGE_BASKET), F.lit(1)))
+        join_groups(items, large, ["student_id", *by], "left")
+        .withColumn("blocks", F.coalesce(F.ceil(F.col("count") / LARGE_BASKET), F.lit(1)))
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("tile", tile(block("subject_id"), F.col("other_block")))
     )
     in_own_tile = F.col("tile") == tile(block("subject_a"), block("subject_b"))
-    return basket_pairs(tiled, [*by, "blocks", "tile"]).where(in_own_tile).drop("blocks", "tile")
+    return _pairs(tiled, [*by, "blocks", "tile"]).where(in_own_tile).drop("blocks", "tile")

@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laurel.functions import merit
-from laurel.functions.exact import weighted_millionths
+from laurel.functions.exact import weighted_excess, weighted_millionths
 from laurel.functions.text import fold, folded, series
 from laurel.operators.joins import join_groups
 from laurel.operators.ordering import dense_levels, with_row_id
@@ -42,42 +42,49 @@ def mark_totals(
 ) -> DataFrame:
     """Sum ``points`` (hours times marks, in millionths), ``hours``, ``subject_count`` and ``summed`` per ``key``.
 
-    Totals of separate sets of rows can be added up again. The default key keeps text as it was typed,
-    which keeps this pass over all grades a hash aggregate; `term_totals` merges the spellings.
+    Marks that are too large for ``points`` go to ``excess``. Totals of separate sets of rows can be added up
+    again. The default key keeps text as it was typed, which keeps this pass over all grades a hash aggregate;
+    `term_totals` merges the spellings.
     """
     return marks.groupBy(*key).agg(
         F.sum(weighted_millionths(F.col("mark"), F.col("credit_hours"))).alias("points"),
+        F.sum(weighted_excess(F.col("mark"), F.col("credit_hours"))).alias("excess"),
         F.sum("credit_hours").alias("hours"),
         F.count("*").alias("subject_count"),
         *[F.sum(name).alias(name) for name in summed],
     )
 
 
-def term_totals(totals: DataFrame, by: Sequence[str] = (), summed: Sequence[str] = ()) -> DataFrame:
-    """Merge `mark_totals` into one row per ranking key, shown in its smallest spelling, with two divisors.
-
-    ``own_hours`` are the enrolment's hours in the row's own semester. ``enrolment_hours`` are its
-    semester-1 hours or, if it has no such rows, its semester-2 hours. The window that finds them holds
-    one row per semester and spelling of the name.
-    """
-    enrolment = Window.partitionBy(*ENROLMENT, *by)
-    first_hours, second_hours = (merit.semester_hours(semester, "hours").over(enrolment) for semester in (1, 2))
+def merge_spellings(totals: DataFrame, by: Sequence[str] = (), summed: Sequence[str] = ()) -> DataFrame:
+    """Merge `mark_totals` into one row per ranking key, shown in its smallest spelling."""
     return (
         with_class_key(totals)
-        .repartition(*ENROLMENT)
         .groupBy(*ENROLMENT, *by, "semester", fold("student_name").alias("name_key"))
         .agg(
             F.min("student_name").alias("student_name"),
             F.min("class_code").alias("class_code"),
             F.sum("subject_count").cast("int").alias("subject_count"),
-            *[F.sum(name).alias(name) for name in ("points", "hours", *summed)],
-        )
-        .withColumns(
-            {
-                "own_hours": F.when(F.col("semester") == 1, first_hours).otherwise(second_hours),
-                "enrolment_hours": F.coalesce(first_hours, second_hours),
-            }
+            *[F.sum(name).alias(name) for name in ("points", "excess", "hours", *summed)],
         )
+        .drop("name_key")
+    )
+
+
+def term_totals(totals: DataFrame, by: Sequence[str] = (), summed: Sequence[str] = ()) -> DataFrame:
+    """`merge_spellings`, staged, with two divisors.
+
+    ``own_hours`` are the enrolment's hours in the row's own semester. ``enrolment_hours`` are its
+    semester-1 hours or, if it has no such rows, its semester-2 hours. They are summed and joined back,
+    because blank ids put any number of names under one enrolment.
+    """
+    terms, enrolment = stage(merge_spellings(totals, by, summed)), [*ENROLMENT, *by]
+    hours = terms.groupBy(enrolment).agg(
+        *[merit.semester_hours(semester, "hours").alias(f"hours{semester}") for semester in (1, 2)]
+    )
+    return join_groups(terms, hours, enrolment).select(
+        *terms.columns,
+        F.when(F.col("semester") == 1, F.col("hours1")).otherwise(F.col("hours2")).alias("own_hours"),
+        F.coalesce("hours1", "hours2").alias("enrolment_hours"),
     )
 
 
@@ -95,10 +102,11 @@ def with_averages(terms: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:
 
 
 def _with_scores(terms: DataFrame, rules: MeritRules) -> DataFrame:
-    points, divisor = F.col("points"), F.col("divisor")
-    return terms.withColumns(
-        {"merit_avg": merit.merit_average(points, divisor), "plain_score": merit.plain_score(points, divisor)}
-    ).withColumn("access_score", merit.access_score(F.col("plain_score"), rules.raise_from, rules.pass_mark))
+    totals = F.col("points"), F.col("excess"), F.col("divisor")
+    scored = terms.withColumns({"merit_avg": merit.merit_average(*totals), "plain_score": merit.plain_score(*totals)})
+    return scored.withColumn(
+        "access_score", merit.access_score(F.col("plain_score"), rules.raise_from, rules.pass_mark)
+    )
 
 
 def merit_averages(grades: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:

@@ -16,7 +16,7 @@ from laurel.queries.ranking import (
     full_ranking_sql,
     rounded_sql,
 )
-from laurel.sources.datasets import read_grades, read_rule_sets
+from laurel.sources.datasets import read_dataset, read_grades
 
 OVERALL_STANDING_SQL = f"""
 SELECT {TERM_KEY_SQL}, merit_avg,
@@ -101,7 +101,7 @@ FROM (SELECT *, {rounded_sql("pool::HUGEINT", "tied_rows", 2)} AS scholarship_pc
 
 def rule_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare scholarship outlay and access approvals per course under several sets of merit rules."""
-    return what_if.compare_rule_sets(read_grades(spark, data_dir), read_rule_sets(spark, data_dir))
+    return what_if.compare_rule_sets(read_grades(spark, data_dir), read_dataset(spark, data_dir, "rule_sets"))
 
 
 SUBJECT_EXCLUSION_IMPACT_SQL = f"""
@@ -134,15 +134,16 @@ def subject_exclusion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 MARKS_NEEDED_SQL = f"""
 WITH unfinished AS (
     SELECT student_id, name_key, year, semester, class_key, course_id, sum(credit_hours)::BIGINT AS open_hours
-    FROM {KEYED_GRADES_SQL} WHERE eligible AND coalesce(mark, 0) = 0 GROUP BY ALL
+    FROM {KEYED_GRADES_SQL} WHERE eligible AND coalesce(mark, 0) = 0 AND outcome_key = 'ENROLLED' GROUP BY ALL
 ), ranking AS (
     SELECT *, coalesce(points, 0) / 1e6 AS earned,
            max(merit_avg) FILTER (merit_rank = 3) OVER (PARTITION BY course_id, series) AS third_avg
     FROM {FULL_RANKING_SQL}
 )
 SELECT {RANKING_KEY_SQL}, merit_avg, open_hours,
-       greatest((77.45::DOUBLE * divisor - earned) / open_hours, 0) AS for_access,
-       coalesce(greatest((third_avg * divisor - earned) / open_hours, 0), 0) AS for_award
+       CASE WHEN access_score >= 8 THEN 0 ELSE (77.45::DOUBLE * divisor - earned) / open_hours END AS for_access,
+       CASE WHEN merit_rank <= 3 THEN 0
+            ELSE greatest(((third_avg - 0.0005) * divisor - earned) / open_hours, 0) END AS for_award
 FROM ranking JOIN unfinished USING (student_id, name_key, year, semester, class_key, course_id)
 WHERE open_hours > 0 AND divisor > 0
 """

@@ -140,8 +140,8 @@ SELECT row_id, student_id, subject_id, mark, lowest, highest,
        CASE WHEN coalesce(mark, 0) = 0 THEN 'blank'
             WHEN mark * 10 BETWEEN lowest - 1 AND highest + 1 THEN 'scale_of_ten'
             WHEN mark / 10 BETWEEN lowest - 1 AND highest + 1 THEN 'lost_point' ELSE 'unexplained' END AS defect,
-       CASE defect WHEN 'scale_of_ten' THEN mark * 10 WHEN 'lost_point' THEN mark / 10
-            ELSE (lowest + highest) / 2 END AS proposed_mark
+       round(greatest(0, least(100, CASE defect WHEN 'scale_of_ten' THEN mark * 10 WHEN 'lost_point' THEN mark / 10
+                                         ELSE (lowest + highest) / 2 END)), 6) AS proposed_mark
 FROM parts
 WHERE list_count(pair) = 2 AND lowest > 0 AND highest <= 100
   AND (mark IS NULL OR mark NOT BETWEEN lowest - 1 AND highest + 1)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laurel.rules import MeritRules
 from laurel.schema import CHANGE_FIELDS, GRADE_COLUMNS, GRADE_FIELDS, GRADE_TABLE, ddl
 
 TEXT_CELLS = ", ".join(f"{name} string" for name in GRADE_COLUMNS)
@@ -21,8 +20,6 @@ SCHEMAS = {
     ),
 }
 
-MAX_RULE_SETS = 1000
-
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of `SCHEMAS` with its declared schema."""
@@ -42,22 +39,3 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the correction feed."""
     return read_dataset(spark, data_dir, "grade_changes")
-
-
-def read_rule_sets(spark: SparkSession, data_dir: str) -> dict[int, MeritRules]:
-    """The rule sets by id. They are hand-written configuration, so a large table is refused as a mistake."""
-    rows = read_dataset(spark, data_dir, "rule_sets").take(MAX_RULE_SETS + 1)
-    if len(rows) > MAX_RULE_SETS:
-        raise ValueError(f"Expected at most {MAX_RULE_SETS} rule sets in {data_dir}")
-    return {
-        row.rule_set_id: MeritRules(
-            pools=tuple(row.pools),
-            excluded_semester1=tuple(row.excluded_semester1),
-            excluded_semester2=tuple(row.excluded_semester2),
-            own_semester=row.own_semester,
-            per_term=row.per_term,
-            raise_from=row.raise_from,
-            pass_mark=row.pass_mark,
-        )
-        for row in rows
-    }

@@ -28,12 +28,24 @@ def test_the_needed_marks_just_reach_their_goals(spark):
     rivals = [grade(10 + n, mark, student_id=10 + n) for n, mark in enumerate([95, 90, 85])]
 
     def grades_with(open_mark):
-        return frame(spark, "grades", [*rivals, grade(1, 70), grade(2, open_mark, subject_id=2, credit_hours=80)])
+        unfinished = grade(2, open_mark, subject_id=2, credit_hours=80, outcome="Enrolled ")
+        return frame(spark, "grades", [*rivals, grade(1, 70), unfinished, grade(3, 0, student_id=2, outcome="failed")])
 
     ((for_access, for_award),) = tuples(marks_needed(grades_with(None)), "for_access", "for_award")
-    assert (for_access, for_award) == pytest.approx((81.175, 92.5))
+    assert (for_access, for_award) == pytest.approx((81.175, 92.49925))
     outcomes = [
         tuples(merit_ranking(grades_with(mark)).where("student_id = 1"), "access_score", "scholarship_pct")[0]
         for mark in (for_access - 0.001, for_access, for_award)
     ]
     assert outcomes == [(7.74, None), (8.0, None), (8.5, 15.0)]
+
+
+def test_a_holder_whose_average_was_rounded_up_needs_nothing(spark):
+    rivals = [grade(10 + n, mark, student_id=10 + n) for n, mark in enumerate([95, 90])]
+    holder = [grade(1, 100, credit_hours=80), grade(2, None, subject_id=2, outcome="enrolled")]
+    assert tuples(marks_needed(frame(spark, "grades", rivals + holder)), "merit_avg", "for_award") == [(66.667, 0.0)]
+
+
+def test_proposals_are_possible_marks(spark):
+    grades = frame(spark, "grades", [grade(1, 100, term1_avg=10.1), grade(2, 78, term1_avg=7.77)])
+    assert tuples(proposed_repairs(grades), "row_id", "proposed_mark") == [(1, 100.0), (2, 77.7)]

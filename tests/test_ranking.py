@@ -1,4 +1,5 @@
 from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
 import pytest
@@ -7,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from laurel.analytics.quality import mark_outliers
-from laurel.functions.exact import rounded_ratio, weighted_millionths
+from laurel.functions.exact import millionths, rounded_ratio, weighted_millionths
 from laurel.operators import reports
 from laurel.operators.ranking import contributions, enrolment_hours, merit_ranking, term_ranking
 from laurel.rules import MeritRules
@@ -146,11 +147,30 @@ def test_a_mark_that_is_not_a_number_counts_as_missing(spark):
     assert tuples(ranking, "student_id", "merit_avg", "merit_rank") == [(1, None, 2), (2, 10.0, 1)]
 
 
-def test_an_absurd_mark_fails_clearly_and_shows_up_as_an_outlier(spark):
-    grades = frame(spark, "grades", [grade(0, -1e300), *(grade(n) for n in range(1, 8))])
-    with pytest.raises(Exception, match="The mark -1.0E300 is too large"):
-        merit_ranking(grades)
-    assert tuples(mark_outliers(grades), "row_id", "side") == [(0, "low")]
+def test_marks_of_any_size_are_ranked(spark):
+    marks = {1: [8e21, 0], 2: [1.7e308, 1.7e308], 3: [5e25, -5e25, 90], 4: [-1e300], 5: [1e20, 1e20]}
+    rows = [grade(0, mark, student_id=student) for student, own in marks.items() for mark in own]
+    assert tuples(merit_ranking(frame(spark, "grades", rows)), "merit_rank", "merit_avg") == [
+        (1, pytest.approx(1.7e308)),
+        (2, 4e21),
+        (3, 1e20),
+        (4, 30.0),
+        (5, pytest.approx(-1e300)),
+    ]
+
+
+def test_outliers_are_found_among_marks_of_any_size(spark):
+    marks = {1: [-1e300, *[80] * 7], 2: [9e25, *[2e20] * 7]}
+    rows = [grade(0, mark, subject_id=subject) for subject, own in marks.items() for mark in own]
+    assert tuples(mark_outliers(frame(spark, "grades", rows)), "mark", "side") == [(-1e300, "low"), (9e25, "high")]
+
+
+def test_one_rounding_rule_holds_at_all_sizes(spark):
+    written = [f"{whole}.00000{tail}" for whole in (0, 64, -64, 3999, 4000, 12345678) for tail in (1, 14, 15, 25, 49)]
+    found = spark.createDataFrame([(float(mark),) for mark in written], "mark double").select(millionths(F.col("mark")))
+    assert [row[0] for row in found.collect()] == [
+        Decimal(mark).scaleb(6).to_integral(ROUND_HALF_UP) for mark in written
+    ]
 
 
 @settings(max_examples=10, deadline=None, derandomize=True)
@@ -165,12 +185,12 @@ def test_an_absurd_mark_fails_clearly_and_shows_up_as_an_outlier(spark):
     )
 )
 def test_division_is_exact_for_any_size_and_sign(spark, cases):
-    rows = [(millionths / 10**6, weight, divisor) for millionths, weight, divisor in cases]
+    rows = [(units / 10**6, weight, divisor) for units, weight, divisor in cases]
     ratio = rounded_ratio(weighted_millionths(F.col("mark"), F.col("weight")), F.col("divisor"), 3)
     results = spark.createDataFrame(rows, "mark double, weight int, divisor bigint").select(ratio).collect()
     assert [row[0] for row in results] == [
-        half_away_from_zero(Fraction(millionths * weight, divisor * 10**6), 3) if divisor else None
-        for millionths, weight, divisor in cases
+        half_away_from_zero(Fraction(units * weight, divisor * 10**6), 3) if divisor else None
+        for units, weight, divisor in cases
     ]
 
 

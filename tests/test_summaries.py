@@ -54,6 +54,6 @@ def test_a_sample_is_the_lowest_draws_whatever_the_partitioning(spark, awkward_d
     ],
     ids=["correlations", "failure sets"],
 )
-def test_tiling_large_baskets_and_setting_some_aside_changes_no_result(spark, awkward_data, monkeypatch, query, sql):
+def test_tiling_large_baskets_changes_no_result(spark, awkward_data, monkeypatch, query, sql):
     monkeypatch.setattr(baskets, "LARGE_BASKET", 2)
     assert_same_rows(query(spark, awkward_data).toArrow(), duck_views(awkward_data).sql(sql).to_arrow_table())
