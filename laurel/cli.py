@@ -9,28 +9,37 @@ import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from laurel import queries
 from laurel.operators.reports import DEFAULT_COURSE, all_reports
 from laurel.plans.database import School, reset_tables
 from laurel.plans.end_to_end import workbooks_to_reports
+from laurel.plans.external import (
+    append_loads_to_database,
+    load_workbooks_to_database,
+    rebuild_database_ranking,
+    reset_database_grades,
+)
 from laurel.plans.incremental import refresh_in_batches
-from laurel.plans.load import append_loads, append_loads_to_database, load_workbook_folder
+from laurel.plans.load import append_loads, load_inbox, load_workbook_folder
 from laurel.plans.merge import upsert_loads
 from laurel.plans.refresh import rebuild_ranking
+from laurel.plans.upkeep import keep_up
+from laurel.plans.withdrawal import withdraw_loads
 from laurel.rules import IN_FORCE
 from laurel.schema import GRADE_SHEET
 from laurel.session import build_session
 from laurel.sources.datasets import SCHEMAS
 from laurel.sources.exports import export_csv
 from laurel.sources.jdbc import SqlDatabase
-from laurel.sources.layout import GRADE_LOOKUPS, RANKING_LOOKUPS, ClusteredTable
-from laurel.sources.tables import Table
+from laurel.sources.layout import LOOKUP_KEYS, Lookups
+from laurel.sources.tables import RETENTION, Table
 from laurel.streaming.grades import follow_changes, follow_grades, require_all_published, watch_workbooks
 from laurel.streaming.monitors import raise_alerts, track_activity
 from laurel.streaming.runner import folder_reader
@@ -49,8 +58,8 @@ _ARGUMENTS = {
     "checkpoint": {"help": "folder in which the stream keeps its position"},
     "monitor": {"choices": ["change_activity", "edit_sessions", "mark_alerts"], "help": "table to keep"},
     "url": {"help": "JDBC address"},
-    "layout": {"help": "one of the two folders that 'cluster' wrote"},
-    "key": {"choices": GRADE_LOOKUPS, "help": "column to look in"},
+    "load_ids": {"type": int, "nargs": "+", "help": "loads to withdraw"},
+    "key": {"choices": LOOKUP_KEYS, "help": "column to look in"},
     "value": {"help": "value to look for"},
     "name": {"help": "one of the jobs listed below"},
     "data_dir": {"help": "folder of Parquet datasets"},
@@ -61,6 +70,10 @@ _ARGUMENTS = {
     "--interval": {"help": "keep running and look this often, such as '1 minute'"},
     "--boundaries": {"type": date.fromisoformat, "nargs": "*", "default": [], "help": "days that end a batch"},
     "--credentials": {"type": Path, "help": "JSON file of connection properties, such as user and password"},
+    "--ranking": {"default": "ranking", "help": "name of the ranking table"},
+    "--retain-hours": {
+        "type": float, "default": RETENTION / timedelta(hours=1), "help": "how long replaced versions stay"
+    },
     "--output": {"help": "new folder for the result as Parquet; without it, the first rows are shown"},
 }
 
@@ -98,9 +111,44 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
 
 def _send(spark: SparkSession, args: Namespace) -> None:
     """Append sheet loads to a table of an external SQL database."""
-    database = SqlDatabase(spark, args.url, json.loads(args.credentials.read_text()) if args.credentials else {})
     lines = _read(spark, "sheet_rows", args.lines)
-    append_loads_to_database(lines, database, args.table, args.strict).show(truncate=False)
+    append_loads_to_database(lines, _sql_database(spark, args), args.table, args.strict).show(truncate=False)
+
+
+def _sql_reset(spark: SparkSession, args: Namespace) -> None:
+    """Drop the grade table of an external SQL database and create it empty."""
+    reset_database_grades(_sql_database(spark, args), args.table)
+
+
+def _sql_load(spark: SparkSession, args: Namespace) -> None:
+    """Append workbooks to the grade table of an external SQL database."""
+    rejected = load_workbooks_to_database(args.folder, _sql_database(spark, args), args.table, args.sheet, args.strict)
+    rejected.show(truncate=False)
+
+
+def _sql_rank(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the ranking table of an external SQL database and export its five reports."""
+    reports = rebuild_database_ranking(_sql_database(spark, args), args.table, args.ranking, args.course)
+    print(export_csv(reports, args.output))
+
+
+def _inbox(spark: SparkSession, args: Namespace) -> None:
+    """Append the new workbooks of an inbox whose file names are used again, and report on every file."""
+    _deliver(load_inbox(args.folder, Table(spark, args.table), args.sheet, args.strict), args.output)
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take appended loads out of the grade table and publish the ranking anew."""
+    loads = spark.sql("VALUES 0").select(F.explode(F.lit(args.load_ids)).alias("load_id"))
+    withdraw_loads(loads, School.of(spark, args.database)).show(len(args.load_ids))
+
+
+def _upkeep(spark: SparkSession, args: Namespace) -> None:
+    """Compact the tables, and print the SQL that drops the expired and failed versions of earlier runs."""
+    for name, done in keep_up(School.of(spark, args.database), timedelta(hours=args.retain_hours)).items():
+        print(f"-- {name}: {done.files_before} files before, {done.files_after} after")
+        for statement in done.left_to_drop:
+            print(f"{statement};")
 
 
 def _rank(spark: SparkSession, args: Namespace) -> None:
@@ -120,15 +168,14 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 
 def _cluster(spark: SparkSession, args: Namespace) -> None:
-    """Copy the two tables into folders that are laid out for lookups."""
-    school = School.of(spark, args.database)
-    ClusteredTable(spark, f"{args.output}/grades", GRADE_LOOKUPS).write(school.grades.read())
-    ClusteredTable(spark, f"{args.output}/ranking", RANKING_LOOKUPS).write(school.ranking.read())
+    """Bring the copies of the two tables that are laid out for lookups up to date."""
+    for table in School.of(spark, args.database):
+        Lookups(table).refresh()
 
 
 def _lookup(spark: SparkSession, args: Namespace) -> None:
     """Find the rows of one student, course, subject or class."""
-    _deliver(ClusteredTable(spark, args.layout, GRADE_LOOKUPS).lookup(args.key, args.value), args.output)
+    _deliver(Lookups(Table(spark, args.table)).lookup(args.key, args.value), args.output)
 
 
 def _follow_grades(spark: SparkSession, args: Namespace) -> None:
@@ -171,11 +218,17 @@ _COMMANDS = {
     "append": (_append, "lines table --strict"),
     "upsert": (_upsert, "lines table --strict"),
     "send": (_send, "lines url table --credentials --strict"),
+    "inbox": (_inbox, "folder table --sheet --strict --output"),
+    "withdraw": (_withdraw, "database load_ids"),
+    "sql-reset": (_sql_reset, "url table --credentials"),
+    "sql-load": (_sql_load, "folder url table --credentials --sheet --strict"),
+    "sql-rank": (_sql_rank, "url table output --credentials --ranking --course"),
+    "upkeep": (_upkeep, "database --retain-hours"),
     "rank": (_rank, "database"),
     "correct": (_correct, "changes database --boundaries"),
     "report": (_report, "database output --course --pass-mark"),
-    "cluster": (_cluster, "database output"),
-    "lookup": (_lookup, "layout key value --output"),
+    "cluster": (_cluster, "database"),
+    "lookup": (_lookup, "table key value --output"),
     "follow-grades": (_follow_grades, "grades database checkpoint --interval"),
     "follow-changes": (_follow_changes, "changes table checkpoint --interval"),
     "monitor": (_monitor, "monitor changes database checkpoint --interval"),
@@ -187,6 +240,10 @@ def _read(spark: SparkSession, dataset: str, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[dataset]).parquet(path)
 
 
+def _sql_database(spark: SparkSession, args: Namespace) -> SqlDatabase:
+    return SqlDatabase(spark, args.url, json.loads(args.credentials.read_text()) if args.credentials else {})
+
+
 def _stream(spark: SparkSession, dataset: str, folder: str) -> DataFrame:
     return folder_reader(spark, SCHEMAS[dataset]).parquet(folder)
 

@@ -36,8 +36,8 @@ def coerce_numeric(lines: DataFrame) -> DataFrame:
 
 
 def fill_defaults(rows: DataFrame) -> DataFrame:
-    """Replace nulls in the grade columns by `DEFAULTS`."""
-    return rows.withColumns({name: F.coalesce(name, F.lit(default)) for name, default in DEFAULTS.items()})
+    """Replace nulls and NaN in the grade columns by `DEFAULTS`."""
+    return rows.fillna(DEFAULTS)
 
 
 def narrow_integers(rows: DataFrame) -> DataFrame:
@@ -74,37 +74,30 @@ def _checks(field: Field) -> dict[str, Column]:
     return checks
 
 
+def _with_numbers(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({f"_number_{name}": parse_number(F.col(name)) for name in NUMERIC_COLUMNS})
+
+
+def _conditions(rules: Sequence[str]) -> dict[tuple[str, str], Column]:
+    """The condition for each column and one of ``rules`` that applies to it."""
+    checks = [(field.name, rule, broken) for field in GRADE_FIELDS for rule, broken in _checks(field).items()]
+    return {(name, rule): broken for name, rule, broken in checks if rule in rules}
+
+
+def with_faults(lines: DataFrame, rules: Sequence[str]) -> tuple[DataFrame, list[tuple[str, str]]]:
+    """Add ``faults``, with one bit per column and rule that a line breaks. Also returns what each bit stands for."""
+    conditions = _conditions(rules)
+    bits = [F.when(broken, 1 << place).otherwise(0).cast("bigint") for place, broken in enumerate(conditions.values())]
+    # An array keeps the generated methods short enough for the JVM to compile.
+    faults = F.aggregate(F.array(*bits), F.lit(0).cast("bigint"), lambda found, bit: found + bit)
+    return _with_numbers(lines).select(*lines.columns, faults.alias("faults")), list(conditions)
+
+
 def violations(lines: DataFrame, delivery: str = "load_id", rules: Sequence[str] = ALL_RULES) -> DataFrame:
     """One row per cell that breaks one of ``rules``, and whether that always blocks its ``delivery``."""
-    verdicts = []
-    for field in GRADE_FIELDS:
-        broken = [F.when(condition, rule) for rule, condition in _checks(field).items() if rule in rules]
-        if broken:
-            rule = F.coalesce(*broken)
-            verdict = F.struct(rule.alias("rule"), F.col(field.name).alias("cell"))
-            verdicts.append(F.when(rule.isNotNull(), verdict).alias(field.name))
-    return (
-        lines.withColumns({f"_number_{name}": parse_number(F.col(name)) for name in NUMERIC_COLUMNS})
-        .unpivot([delivery, "line_no"], verdicts, "column_name", "verdict")
-        .where(F.col("verdict").isNotNull())
-        .select(delivery, "line_no", "column_name", "verdict.*")
-        .withColumn("blocking", F.col("rule").isin(*BLOCKING_RULES))
-    )
-
-
-def invalid_deliveries(lines: DataFrame, delivery: str = "load_id", strict: bool = False) -> DataFrame:
-    """One row per delivery that must not be loaded, with what is wrong and the first line affected.
-
-    ``strict`` also rejects junk in numeric columns instead of loading it as 0.
-    """
-    # At most one entry per column and rule, however many lines are broken.
-    problems = F.array_sort(F.collect_set(F.concat_ws(" ", "column_name", "rule")))
-    return (
-        violations(lines, delivery, STRICT_RULES if strict else BLOCKING_RULES)
-        .groupBy(delivery)
-        .agg(
-            F.lit("invalid").alias("reason"),
-            F.array_join(problems, ", ").alias("detail"),
-            F.min("line_no").alias("first_line_no"),
-        )
-    )
+    verdicts = [
+        F.when(broken, F.expr(f"struct('{name}' AS column_name, '{rule}' AS rule, {name} AS cell)"))
+        for (name, rule), broken in _conditions(rules).items()
+    ]
+    found = _with_numbers(lines).select(delivery, "line_no", F.inline(F.array_compact(F.array(*verdicts))))
+    return found.withColumn("blocking", F.col("rule").isin(*BLOCKING_RULES))

@@ -7,7 +7,6 @@ its own slice, and only one small summary per slice crosses between them.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,13 +25,16 @@ def with_row_id(rows: DataFrame, order_by: Sequence[str] = (), start: int = 1) -
     """
     ordered = rows.orderBy(*order_by) if order_by else rows
     staged = stage(ordered.withColumn("row_id", F.monotonically_increasing_id()))
-    slice_no = F.shiftright("row_id", _POSITION_BITS).cast("int")
+    sliced = staged.withColumn("_slice", F.shiftright("row_id", _POSITION_BITS))
     position = F.col("row_id").bitwiseAND((1 << _POSITION_BITS) - 1)
 
-    sizes = dict(staged.groupBy(slice_no).count().collect())
-    first_ids = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
-    first_id = F.expr(f"array({', '.join(f'{first}L' for first in first_ids)})")[slice_no]
-    return staged.withColumn("row_id", first_id + position)
+    # One row per task that wrote a slice.
+    size = F.count("*")
+    first_ids = sliced.groupBy("_slice").agg(
+        (start + F.sum(size).over(Window.orderBy("_slice")) - size).alias("_first")
+    )
+    numbered = sliced.join(F.broadcast(first_ids), "_slice").withColumn("row_id", F.col("_first") + position)
+    return numbered.select(staged.columns)
 
 
 def with_running_total(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laurel.schema import BASE_RANKING_TABLE, GRADE_TABLE
+from laurel.sources.layout import LOOKUPS
 from laurel.sources.tables import Table, create_database
 
 # What jobs keep beside the grade table, and beside the ranking table.
@@ -15,6 +16,9 @@ DELIVERY_LOGS = {"workbook_id": "workbook_log", "load_id": "load_log"}
 APPLIED_CHANGES = "applied_changes"
 STREAMED_TOTALS = "streamed_totals"
 
+# Rankings and their totals are partitioned by course, so that work on a few courses reads little else.
+BY_COURSE = {"bucket_by": ["course_id"], "buckets": 16}
+
 
 class School(NamedTuple):
     """The two tables of a database."""
@@ -27,6 +31,11 @@ class School(NamedTuple):
         """Handles on the tables of ``database``, which need not exist yet."""
         return cls(Table(spark, f"{database}.grades"), Table(spark, f"{database}.ranking"))
 
+    def companions(self) -> list[Table]:
+        """The tables that jobs may keep beside the two."""
+        journals = [self.grades.companion(suffix) for suffix in (*DELIVERY_LOGS.values(), APPLIED_CHANGES)]
+        return [*journals, self.ranking.companion(STREAMED_TOTALS), *[table.companion(LOOKUPS) for table in self]]
+
 
 def reset_tables(spark: SparkSession, database: str, location: str | None = None) -> School:
     """Create ``database`` if absent, then drop and recreate its grade and ranking tables empty.
@@ -35,20 +44,16 @@ def reset_tables(spark: SparkSession, database: str, location: str | None = None
     """
     create_database(spark, database, location)
     school = School.of(spark, database)
-    for suffix in (*DELIVERY_LOGS.values(), APPLIED_CHANGES):
-        school.grades.companion(suffix).drop()
-    school.ranking.companion(STREAMED_TOTALS).drop()
+    for companion in school.companions():
+        companion.drop()
     school.grades.drop().create(GRADE_TABLE)
-    school.ranking.drop().create(BASE_RANKING_TABLE)
+    school.ranking.drop().create(BASE_RANKING_TABLE, **BY_COURSE)
     return school
 
 
 def store_grades(rows: DataFrame, grades: Table) -> None:
     """Make typed grade ``rows``, with their row ids, the whole content of ``grades``, as yet uncorrected."""
     grades.create(GRADE_TABLE).replace(rows)
-    ledger = grades.companion(APPLIED_CHANGES)
-    if ledger.exists():
-        ledger.replace(ledger.read().limit(0))
 
 
 def next_row_id(table: Table) -> int:

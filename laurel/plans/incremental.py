@@ -30,9 +30,9 @@ def refresh_in_batches(
 ) -> None:
     """Apply ``changes`` to grades and ranking in batches that end at midnight UTC of each of ``boundaries``.
 
-    What was received later forms the last batch. A new run goes on with the first unpublished batch. A
-    batch that leaves marks over zero hours is not published but joins the next, which may correct it;
-    the last batch raises `ZeroHoursError`.
+    The last batch takes every change that the grades still lack, whenever it was received. A new run goes on
+    with the first unpublished batch. A batch that leaves marks over zero hours is not published but joins the
+    next, which may correct it; the last batch raises `ZeroHoursError`.
     """
     if not school.ranking.exists() or school.ranking.is_new():
         rebuild_ranking(school, rules)
@@ -44,7 +44,7 @@ def refresh_in_batches(
                 published_until = end
             except ZeroHoursError as error:
                 log.warning("Holding a batch of corrections back until the next one. %s", error)
-    refresh_batch(_received(changes, published_until, None), school, rules)
+    refresh_batch(changes, school, rules)
 
 
 @scratch_scope()
@@ -67,9 +67,7 @@ def refresh_batch(
     commit_changes(effective, school.grades, progress)
 
 
-def _received(changes: DataFrame, start_micros: int | None, end_micros: int | None) -> DataFrame:
+def _received(changes: DataFrame, start_micros: int | None, end_micros: int) -> DataFrame:
     if start_micros is not None:
         changes = changes.where(F.col("received_at") >= F.timestamp_micros(F.lit(start_micros)))
-    if end_micros is not None:
-        changes = changes.where(F.col("received_at") < F.timestamp_micros(F.lit(end_micros)))
-    return changes
+    return changes.where(F.col("received_at") < F.timestamp_micros(F.lit(end_micros)))

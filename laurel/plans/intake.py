@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laurel.operators.admission import VERDICT
 from laurel.operators.joins import join_groups
+from laurel.operators.versions import latest_rows
 from laurel.plans.database import DELIVERY_LOGS
-from laurel.schema import GRADE_TABLE, Field
-from laurel.scratch import stage_and_measure
+from laurel.plans.journal import Journal
+from laurel.schema import GRADE_TABLE, Field, names
 from laurel.sources.tables import Table
 
-logger = logging.getLogger(__name__)
+APPEND, UPSERT = "append", "upsert"
 
-_ENTRY = (Field("reason", "string"), Field("detail", "string"), Field("first_line_no", "int"), Field("run", "bigint"))
+_ENTRY = (*VERDICT, Field("mode", "string"), Field("path", "string"), Field("digest", "string"))
 
 
 def prepare_for_deliveries(grades: Table, delivery: str) -> None:
@@ -23,47 +23,32 @@ def prepare_for_deliveries(grades: Table, delivery: str) -> None:
     grades.create(GRADE_TABLE).add_columns(Field(delivery, "bigint"), Field("line_no", "int"))
 
 
-def set_aside(lines: DataFrame, rejected: DataFrame, delivery: str) -> tuple[DataFrame, DataFrame]:
-    """The ``lines`` of the deliveries that are not ``rejected``, and the rejections, staged and counted."""
-    rejected, measured = stage_and_measure(rejected.hint("rebalance"), deliveries=F.count("*"))
-    if not measured["deliveries"]:
-        return lines, rejected
-    logger.warning("Rejected %d %s(s)", measured["deliveries"], delivery.removesuffix("_id"))
-    return join_groups(lines, rejected, [delivery], "left_anti"), rejected
-
+class Intake(Journal):
+    """One run that takes deliveries, identified by the column ``delivery``, into ``grades`` by ``mode``.
 
-class Intake:
-    """One run that takes deliveries, identified by the column ``delivery``, into ``grades``.
-
-    The run logs its deliveries under its number first, and then writes their rows together with `progress`.
-    A delivery counts as stored only once the grade table shows that number, so a run that is stopped at any
-    point is simply started again. Later corrections to a delivery's rows never make it look new.
+    Later corrections to a delivery's rows, or their withdrawal, never make it look new.
     """
 
-    def __init__(self, grades: Table, delivery: str):
+    def __init__(self, grades: Table, delivery: str, mode: str = APPEND):
         prepare_for_deliveries(grades, delivery)
-        log_name = DELIVERY_LOGS[delivery]
-        self._delivery = delivery
-        self._log = grades.companion(log_name).create([Field(delivery, "bigint"), *_ENTRY])
-        self._run = (grades.progress(log_name) or 0) + 1
-        self.progress = {log_name: self._run}
+        super().__init__(grades, DELIVERY_LOGS[delivery], [Field(delivery, "bigint"), *_ENTRY])
+        self._delivery, self._mode = delivery, mode
+
+    def stored(self) -> DataFrame:
+        """The entries of the deliveries that need not be taken again. An appended one can still be upserted."""
+        return self.committed().where(F.col("reason").isNull() & F.col("mode").isin(self._mode, UPSERT))
 
     def pending(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` of the deliveries that are not stored yet. Rejected ones get another chance."""
-        if self._run == 1:
+        """The ``rows`` of the deliveries that are not `stored`. Rejected ones get another chance."""
+        if self.run == 1:
             return rows
-        stored = self._log.read().where(F.col("reason").isNull() & (F.col("run") < self._run))
-        return join_groups(rows, stored.select(self._delivery), [self._delivery], "left_anti")
+        return join_groups(rows, self.stored().select(self._delivery), [self._delivery], "left_anti")
 
-    def admit(self, lines: DataFrame, rejected: DataFrame) -> DataFrame:
-        """Log the ``rejected`` deliveries and those that remain among ``lines``, and return the latter's lines."""
-        accepted, rejected = set_aside(lines, rejected, self._delivery)
-        entries = rejected.unionByName(accepted.select(self._delivery).distinct(), allowMissingColumns=True)
-        unfinished = self._log.read().where(F.col("run") >= self._run)
-        outdated = entries.select(self._delivery).union(unfinished.select(self._delivery))
-        self._log.merge(entries.withColumn("run", F.lit(self._run)), replacing=outdated)
-        return accepted
+    def record(self, verdicts: DataFrame) -> None:
+        """Log the deliveries of this run, each with its `VERDICT`."""
+        self.write(verdicts.withColumn("mode", F.lit(self._mode)))
 
     def rejections(self) -> DataFrame:
-        """The deliveries, of this run and earlier ones, that stand rejected, with their reasons."""
-        return self._log.read().dropna(subset="reason").drop("run")
+        """The deliveries, of this run and earlier ones, that were rejected when they last came, with their reasons."""
+        last = latest_rows(self.committed().select(self._delivery, "run", *names(VERDICT)), [self._delivery], ["run"])
+        return last.dropna(subset="reason").drop("run")

@@ -7,19 +7,21 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laurel.functions.text import fold
-from laurel.operators.cleaning import clean, invalid_deliveries
+from laurel.operators.admission import Admission, settled
+from laurel.operators.cleaning import clean
 from laurel.operators.joins import join_groups
 from laurel.operators.ordering import with_row_id
 from laurel.operators.ranking import ENROLMENT, with_class_key
 from laurel.operators.versions import CHANGE_ORDER, deciding_changes, is_delete, latest_rows
 from laurel.plans.database import APPLIED_CHANGES, next_row_id
-from laurel.plans.intake import Intake
+from laurel.plans.intake import UPSERT, Intake
+from laurel.plans.journal import Journal
 from laurel.schema import CHANGE_FIELDS, GRADE_TABLE, Field
 from laurel.scratch import scratch_scope, stage
 from laurel.sources.tables import Table
 
 MERGE_RESULT = Field("merge_result", "string")
+MERGE_RUN = Field("merge_run", "bigint")
 LAST_CHANGE_ID = Field("last_change_id", "bigint")
 
 _NATURAL_KEY = [*ENROLMENT, "semester", "subject_id"]
@@ -27,33 +29,45 @@ _NATURAL_KEY = [*ENROLMENT, "semester", "subject_id"]
 
 @scratch_scope()
 def upsert_loads(lines: DataFrame, grades: Table, strict: bool = False) -> DataFrame:
-    """Merge the valid sheet loads not yet taken into ``grades`` by student, term, class and subject.
+    """Merge the valid sheet loads not yet merged into ``grades`` by student, term, class and subject.
 
     The last-received line of a key replaces all stored rows of that key and takes their smallest row id,
-    or else gets a new id; its ``merge_result`` says which. So a sheet that is sent again doubles nothing.
+    or else gets a new id; see `merge_results`. So a sheet that is sent again doubles nothing.
     Returns the loads that stand rejected.
     """
-    intake = Intake(grades, "load_id")
-    grades.add_columns(MERGE_RESULT)
+    intake = Intake(grades, "load_id", UPSERT)
+    grades.add_columns(MERGE_RESULT, MERGE_RUN)
     pending = intake.pending(lines)
-    accepted = intake.admit(pending, invalid_deliveries(pending, "load_id", strict))
+    verdicts = settled(Admission(pending, "load_id", strict).verdicts())
+    intake.record(verdicts)
+    accepted = join_groups(pending, verdicts.dropna(subset="reason"), ["load_id"], "left_anti")
     winners = stage(latest_rows(with_class_key(clean(accepted)), _NATURAL_KEY, ["received_at", "load_id", "line_no"]))
-    resent = join_groups(with_class_key(grades.read()), winners, _NATURAL_KEY, "left_semi")
+    stored = with_class_key(grades.read()).select("row_id", *_NATURAL_KEY)
+    resent = stage(join_groups(stored, winners, _NATURAL_KEY, "left_semi"))
     stored_ids = resent.groupBy(_NATURAL_KEY).agg(F.min("row_id").alias("stored_id"))
 
     is_stored = F.col("stored_id").isNotNull()
     matched = winners.join(stored_ids, _NATURAL_KEY, "left").withColumn("is_stored", is_stored)
     # New keys sort first, so they are the ones that get the next ids without gaps.
-    merged = (
-        with_row_id(matched, ["is_stored", "load_id", "line_no"], next_row_id(grades))
-        .withColumn("row_id", F.coalesce("stored_id", "row_id"))
-        .withColumn(MERGE_RESULT.name, F.when(is_stored, "updated").otherwise("inserted"))
+    merged = with_row_id(matched, ["is_stored", "load_id", "line_no"], next_row_id(grades)).withColumns(
+        {
+            "row_id": F.coalesce("stored_id", "row_id"),
+            MERGE_RESULT.name: F.when(is_stored, "updated").otherwise("inserted"),
+            MERGE_RUN.name: F.lit(intake.run),
+        }
     )
-    replaced = merged.where(is_stored).select(_NATURAL_KEY)
-    grades.merge(merged, replacing=replaced, derived={"class_key": fold("class_code")}, progress=intake.progress)
+    grades.merge(merged, resent.select("row_id"), {**intake.progress, MERGE_RUN.name: intake.run})
     return intake.rejections()
 
 
+def merge_results(grades: Table) -> DataFrame:
+    """The rows of ``grades``, with what the last `upsert_loads` did to each: inserted, updated or kept."""
+    in_last_merge = F.col(MERGE_RUN.name) == grades.progress(MERGE_RUN.name)
+    return grades.read().withColumn(
+        MERGE_RESULT.name, F.when(in_last_merge, F.col(MERGE_RESULT.name)).otherwise("kept")
+    )
+
+
 @scratch_scope()
 def apply_changes(changes: DataFrame, grades: Table) -> None:
     """Merge inserts, updates and deletes into ``grades``; for each row, the change made last decides.
@@ -64,26 +78,24 @@ def apply_changes(changes: DataFrame, grades: Table) -> None:
 
 
 def effective_changes(changes: DataFrame, grades: Table) -> DataFrame:
-    """The deciding change of each row, staged, unless ``grades`` has already taken a later one."""
+    """The deciding change of each row, staged, unless ``grades`` has already taken that or a later one."""
     deciding, ledger = deciding_changes(changes), _ledger(grades)
-    if ledger.is_new():
+    if ledger.run == 1:
         return stage(deciding)
-    applied = ledger.read().select(F.col("row_id").alias("applied_row"), F.struct(*CHANGE_ORDER).alias("applied"))
-    superseded = (F.col("applied_row") == F.col("row_id")) & (F.col("applied") > F.struct(*CHANGE_ORDER))
-    return stage(deciding.join(applied, superseded, "left_anti"))
+    applied = ledger.committed().select(F.col("row_id").alias("applied_row"), F.struct(*CHANGE_ORDER).alias("applied"))
+    settled_by = (F.col("applied_row") == F.col("row_id")) & (F.col("applied") >= F.struct(*CHANGE_ORDER))
+    return stage(deciding.join(applied, settled_by, "left_anti"))
 
 
 def commit_changes(effective: DataFrame, grades: Table, progress: Mapping[str, int] | None = None) -> None:
-    """Write `effective_changes` to ``grades``.
-
-    A change does not supersede itself, so a run that stops between the two writes is simply repeated.
-    """
-    _ledger(grades).append(effective)
-    grades.create(GRADE_TABLE).add_columns(LAST_CHANGE_ID)
+    """Write `effective_changes` to ``grades``. They count as taken from the moment that they are published."""
+    ledger = _ledger(grades)
+    ledger.write(effective)
+    grades.add_columns(LAST_CHANGE_ID)
     written = effective.where(~is_delete()).withColumnRenamed("change_id", LAST_CHANGE_ID.name)
-    grades.merge(written, replacing=effective.select("row_id"), progress=progress)
+    grades.merge(written, effective.select("row_id"), {**ledger.progress, **(progress or {})})
 
 
-def _ledger(grades: Table) -> Table:
+def _ledger(grades: Table) -> Journal:
     """The changes taken so far. It remembers deletes, so an older change cannot bring a row back."""
-    return grades.companion(APPLIED_CHANGES).create(CHANGE_FIELDS)
+    return Journal(grades.create(GRADE_TABLE), APPLIED_CHANGES, CHANGE_FIELDS)

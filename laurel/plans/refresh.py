@@ -8,16 +8,17 @@ from contextlib import contextmanager
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from laurel.functions.merit import ZERO_HOURS_ERROR
 from laurel.functions.text import series
 from laurel.operators.joins import join_groups
 from laurel.operators.ordering import with_row_id
 from laurel.operators.ranking import ENROLMENT, numbered_ranking, rank_averages, with_class_key
-from laurel.plans.database import School, next_row_id
+from laurel.plans.database import BY_COURSE, STREAMED_TOTALS, School, next_row_id
 from laurel.rules import IN_FORCE, MeritRules
 from laurel.schema import COURSE_ID, RANKING_TABLE
-from laurel.scratch import scratch_scope
+from laurel.scratch import scratch_scope, stage
 from laurel.sources.tables import Table
 
 
@@ -37,38 +38,47 @@ def rebuild_ranking(school: School, rules: MeritRules = IN_FORCE) -> None:
 def refresh_ranking(grades: DataFrame, ranking: Table, rules: MeritRules = IN_FORCE) -> None:
     """Replace the table ``ranking`` by the merit ranking of ``grades``, its rows numbered from 1."""
     with _publishing(ranking):
-        ranking.replace(_by_cohort(numbered_ranking(grades, rules)))
+        ranking.replace(numbered_ranking(grades, rules))
 
 
-def revise_ranking(ranking: Table, enrolments: DataFrame, averages: DataFrame, rules: MeritRules = IN_FORCE) -> None:
+def revise_ranking(
+    ranking: Table, enrolments: DataFrame, averages: DataFrame, rules: MeritRules = IN_FORCE, streamed: bool = False
+) -> None:
     """Replace the rows of ``enrolments`` by ``averages``, and rank only their cohorts again.
 
-    Other rows of those cohorts keep their average and row id; the new rows continue the ids.
+    Other rows of those cohorts keep their average and row id, and are written only if their rank or share moves;
+    the new rows continue the ids. The table remembers whether its last revision was ``streamed``.
     """
     # An enrolment spans both semesters, so it touches the cohorts of both even where they are ranked apart.
     cohort = [name for name in rules.cohort if name != "semester"]
     cohorts = enrolments.withColumn("series", series("class_key")).select(cohort).distinct()
+    standing = F.struct("merit_rank", "scholarship_pct")
     with _publishing(ranking):
         revised = with_row_id(averages, start=next_row_id(ranking))
-        published = with_class_key(ranking.read()).withColumn("series", series())
-        in_cohorts = join_groups(published, cohorts, cohort, "left_semi")
-        rivals = join_groups(in_cohorts, enrolments, ENROLMENT, "left_anti").select(revised.columns)
-        ranked = _by_cohort(rank_averages(revised.union(rivals), rules))
-        ranking.merge(ranked, replacing=cohorts, derived={"series": series()})
-
-
-def _by_cohort(rows: DataFrame) -> DataFrame:
-    """Keep a cohort in few files, so that revising it rewrites little else. Spark splits a large one."""
-    return rows.withColumn("series", series()).hint("rebalance", "course_id", "series")
+        published = with_class_key(ranking.matching(enrolments)).withColumn("series", series())
+        in_cohorts = stage(join_groups(published, cohorts, cohort, "left_semi"))
+        outdated, rivals = (join_groups(in_cohorts, enrolments, ENROLMENT, how) for how in ("left_semi", "left_anti"))
+        rivals = rivals.select(*revised.columns, standing.alias("before"))
+        ranked = rank_averages(revised.unionByName(rivals, allowMissingColumns=True), rules)
+        moved = stage(ranked.where(~standing.eqNullSafe(F.col("before"))))
+        replaced = moved.dropna(subset="before").select("row_id").union(outdated.select("row_id"))
+        ranking.merge(moved, replaced, {STREAMED_TOTALS: int(streamed)})
 
 
 @contextmanager
-def _publishing(ranking: Table) -> Iterator[None]:
-    """Bring the table up to the current schema, and report a failure in the block as a `RefreshError`."""
+def refresh_errors(table_name: str) -> Iterator[None]:
+    """Clear the block's scratch tables, and report a failure in it as a `RefreshError`."""
     try:
         with scratch_scope():
-            ranking.create(RANKING_TABLE).add_columns(COURSE_ID)
             yield
     except (PySparkException, Py4JJavaError) as error:
         kind = ZeroHoursError if ZERO_HOURS_ERROR in str(error) else RefreshError
-        raise kind(f"{ranking.name} was left as it was: {str(error).splitlines()[0]}") from error
+        raise kind(f"{table_name} was left as it was: {str(error).splitlines()[0]}") from error
+
+
+@contextmanager
+def _publishing(ranking: Table) -> Iterator[None]:
+    """`refresh_errors`, with the table brought up to the current schema first."""
+    with refresh_errors(ranking.name):
+        ranking.create(RANKING_TABLE, **BY_COURSE).add_columns(COURSE_ID)
+        yield

@@ -1,19 +1,25 @@
-"""Table upkeep: reset, schema change and layout."""
+"""Table upkeep: reset, schema change, layout and compaction."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laurel.operators.joins import join_groups
 from laurel.operators.ranking import numbered_ranking
 from laurel.plans.database import School, column_contents, describe_columns, reset_tables, store_grades
+from laurel.plans.load import append_loads
 from laurel.plans.refresh import rebuild_ranking, refresh_ranking
+from laurel.plans.upkeep import keep_up
 from laurel.queries.ranking import FULL_RANKING_SQL, KEYED_GRADES_SQL, MERIT_RANKING_SQL
-from laurel.queries.workspace import new_database
+from laurel.queries.workspace import RUN_STARTS, grades_on_all_cores, new_database, run_number, school_with_grades
 from laurel.schema import COURSE_ID
-from laurel.scratch import new_folder
-from laurel.sources.datasets import read_grades
-from laurel.sources.layout import GRADE_LOOKUPS, RANKING_LOOKUPS, ClusteredTable
+from laurel.scratch import stage
+from laurel.sources.datasets import read_grades, read_lines
+from laurel.sources.layout import Lookups
+from laurel.sources.tables import Table
 
 
 def _for_both_tables(grades: DataFrame, ranking: DataFrame) -> DataFrame:
@@ -68,7 +74,31 @@ FROM both_tables UNPIVOT (key_value FOR key_column IN (student_id, course_id, su
 
 def clustered_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store grades and ranking for quick lookups, and count the rows that each possible lookup finds."""
-    grades, folder = read_grades(spark, data_dir), new_folder(spark, "lookups")
-    by_grade = ClusteredTable(spark, f"{folder}/grades", GRADE_LOOKUPS).write(grades)
-    by_rank = ClusteredTable(spark, f"{folder}/ranking", RANKING_LOOKUPS).write(numbered_ranking(grades))
+    grades, school = grades_on_all_cores(spark, data_dir), School.of(spark, new_database(spark))
+    by_grade = Lookups(school.grades).refresh(grades)
+    by_rank = Lookups(school.ranking).refresh(numbered_ranking(read_grades(spark, data_dir)))
     return _for_both_tables(by_grade.value_counts(), by_rank.value_counts())
+
+
+def table_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the loads and rank in three runs, then compact both tables and free what they no longer show."""
+    school, lines = school_with_grades(spark, data_dir), read_lines(spark, data_dir)
+    runs = stage(lines.groupBy("load_id").agg(run_number(F.min("received_at")).alias("run_no")))
+    for number in range(1, len(RUN_STARTS) + 2):
+        append_loads(join_groups(lines, runs.where(F.col("run_no") == number), ["load_id"], "left_semi"), school.grades)
+        rebuild_ranking(school)
+    done = keep_up(school, retention=timedelta(0))
+
+    def summary(table: Table, mark: str) -> DataFrame:
+        return table.read().agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("student_id").alias("students"),
+            F.max("row_id").alias("last_row_id"),
+            F.sum(mark).alias("mark_total"),
+            *[
+                F.lit(getattr(done[table.name], name)).cast("bigint").alias(name)
+                for name in ("stored_rows", "files_before", "files_after")
+            ],
+        )
+
+    return _for_both_tables(summary(school.grades, "final_avg"), summary(school.ranking, "merit_avg"))

@@ -3,16 +3,27 @@
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laurel.functions.time import utc_midnight_micros
 from laurel.plans.database import School, store_grades
 from laurel.scratch import new_folder
 from laurel.sources.datasets import read_dataset, read_grades
 from laurel.sources.tables import Table, create_database
 from laurel.sources.workbooks import write_workbook_folder
 
+# The days on which the jobs that load in several runs start their second and third run.
+RUN_STARTS = (date(2026, 2, 1), date(2026, 3, 1))
+
+
+def run_number(received_at: Column) -> Column:
+    """The run, counted from 1, that takes a delivery."""
+    started = [(F.unix_micros(received_at) >= utc_midnight_micros(day)).cast("int") for day in RUN_STARTS]
+    return sum(started, F.lit(1))
+
 
 def new_database(spark: SparkSession) -> str:
     """The name of a new, empty database in the scratch folder."""
@@ -33,10 +44,15 @@ def stored_as(rows: DataFrame, name: str) -> DataFrame:
     return table.read()
 
 
+def grades_on_all_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data folder's grades, for a job that copies them."""
+    return _on_all_cores(read_grades(spark, data_dir), F.shiftright("row_id", 10))
+
+
 def school_with_grades(spark: SparkSession, data_dir: str) -> School:
     """A new database whose grade table is a copy of the data folder's."""
     school = School.of(spark, new_database(spark))
-    store_grades(_on_all_cores(read_grades(spark, data_dir), F.shiftright("row_id", 10)), school.grades)
+    store_grades(grades_on_all_cores(spark, data_dir), school.grades)
     return school
 
 

@@ -72,6 +72,12 @@ def discard(*staged: DataFrame) -> None:
             _remove(rows.sparkSession, folder)
 
 
+def keep(staged: DataFrame) -> DataFrame:
+    """Let a table that `stage` returned outlive the current `scratch_scope`, to return it from there."""
+    _staged_in_scope.get().remove((staged.sparkSession, _folders[staged]))
+    return staged
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, on exit, the tables that `stage` wrote inside the block. Also works as a decorator."""

@@ -1,58 +1,52 @@
-"""Parquet laid out for lookups by student, course, subject or class.
+"""Copies of a table that are laid out for lookups by student, course, subject or class.
 
-One copy serves every key. It is sorted by course, class and student, so their rows sit together, and it
-is cut into small row groups whose statistics, dictionaries and Bloom filters tell a reader which groups
-cannot hold a value.
+No single order serves several keys, so every row is stored once per key. The copies are partitioned by a bucket
+of the key's value and sorted within it: a lookup opens one bucket, and Parquet statistics skip most of that.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laurel.functions.text import fold
-from laurel.operators.ranking import with_class_key
+from laurel.sources.tables import Table
 
-GRADE_LOOKUPS = ("student_id", "course_id", "subject_id", "class_code")
-RANKING_LOOKUPS = ("student_id", "course_id", "class_code")
+LOOKUPS = "lookups"
+LOOKUP_KEYS = ("student_id", "course_id", "subject_id", "class_code")
+BUCKETS_PER_KEY = 24
 
-ROWS_PER_GROUP = 100_000
+_ENTRY = ["key_value", "key_column"]
 
-# The trailing row id lets the range shuffle split even a hot student evenly.
-_SORT_ORDER = ["course_id", "class_key", "student_id", "row_id"]
 
+class Lookups:
+    """The lookup copies of a grade or ranking table, published as ``<table>_lookups``."""
 
-def _stored_key(key: str) -> str:
-    """Classes are found through a stored, folded copy of their code: a function would not reach the scan."""
-    return "class_key" if key == "class_code" else key
+    def __init__(self, table: Table):
+        self._table, self._copies = table, table.companion(LOOKUPS)
 
-
-class ClusteredTable:
-    """Grade or ranking rows in ``folder``, arranged for lookups by each of ``keys``."""
-
-    def __init__(self, spark: SparkSession, folder: str, keys: tuple[str, ...]):
-        self.spark = spark
-        self.folder = folder
-        self.keys = keys
-
-    def write(self, rows: DataFrame, rows_per_group: int = ROWS_PER_GROUP) -> ClusteredTable:
-        """Store ``rows`` with all their columns. The folder must be new."""
-        options = {"parquet.block.row.count.limit": rows_per_group}
-        for column in map(_stored_key, self.keys):
-            options[f"parquet.bloom.filter.enabled#{column}"] = "true"
-            options[f"parquet.bloom.filter.expected.ndv#{column}"] = rows_per_group
-        with_class_key(rows).orderBy(_SORT_ORDER).write.options(**options).parquet(self.folder)
+    def refresh(self, rows: DataFrame | None = None, buckets_per_key: int = BUCKETS_PER_KEY) -> Lookups:
+        """Replace the copies by the table's current rows, or by ``rows``, for each of `LOOKUP_KEYS` that they have."""
+        rows = self._table.read() if rows is None else rows
+        keys = [key for key in LOOKUP_KEYS if key in rows.columns]
+        entries = F.array(
+            *[F.struct(_key_value(key, F.col(key)).alias("value"), F.lit(key).alias("key")) for key in keys]
+        )
+        copies = rows.select(F.inline(entries).alias(*_ENTRY), "*")
+        self._copies.create_like(copies, _ENTRY, buckets_per_key * len(keys)).replace(copies)
         return self
 
     def lookup(self, key: str, value: int | str) -> DataFrame:
-        """The whole rows whose ``key`` is ``value``. Class codes ignore case and trailing spaces."""
-        if key not in self.keys:
-            raise ValueError(f"{self.folder} is arranged for lookups by {', '.join(self.keys)}, not by {key}")
-        wanted = fold(F.lit(value)) if key == "class_code" else F.lit(int(value))
-        return self.spark.read.parquet(self.folder).where(F.col(_stored_key(key)) == wanted).drop("class_key")
+        """The rows whose ``key`` was ``value`` at the last refresh. Class codes ignore case and trailing spaces."""
+        if key not in LOOKUP_KEYS or key not in self._copies.read().columns:
+            raise ValueError(f"{self._table.name} is not arranged for lookups by {key}")
+        wanted = _key_value(key, F.lit(value if key == "class_code" else int(value)))
+        return self._copies.find(key_value=wanted, key_column=key).drop(*_ENTRY)
 
     def value_counts(self) -> DataFrame:
         """For each key and each value that occurs, the number of rows that `lookup` finds."""
-        values = [F.col(_stored_key(key)).cast("string").alias(key) for key in self.keys]
-        keyed = self.spark.read.parquet(self.folder).unpivot([], values, "key_column", "key_value")
-        return keyed.groupBy("key_column", "key_value").agg(F.count("*").alias("row_count"))
+        return self._copies.read().groupBy("key_column", "key_value").agg(F.count("*").alias("row_count"))
+
+
+def _key_value(key: str, value: Column) -> Column:
+    return fold(value) if key == "class_code" else value.cast("string")

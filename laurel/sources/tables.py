@@ -4,6 +4,9 @@ A failed overwrite of a Parquet table destroys it, and a stopped append leaves p
 So rows are written to a new partition of the managed table ``<name>_versions``, and readers use the view
 ``<name>``, which lists the partitions that count. One ``ALTER VIEW`` publishes a write. Each table takes
 one writer at a time; readers need nothing but ``spark.table(name)`` or SQL.
+
+A merge writes only its own rows and the keys that they replace. The view hides older rows with those keys
+until `Table.compact` folds the merges in.
 """
 
 from __future__ import annotations
@@ -13,8 +16,11 @@ import re
 import time
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from datetime import timedelta
+from functools import reduce
 from itertools import takewhile
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,33 +28,47 @@ from pyspark.sql import functions as F
 from laurel.operators.joins import join_groups
 from laurel.schema import Field, names
 
-# A merge rewrites everything when the table has so few files that looking for the affected ones costs
-# more, or when the view would have to list too many files as superseded.
-FEW_FILES = 16
-MAX_SUPERSEDED_FILES = 2000
-
 # How long a version outlives its replacement, for readers that opened the table before it.
-RETENTION_SECONDS = 6 * 3600
+RETENTION = timedelta(hours=6)
 
 # Parquet tables do not keep NOT NULL, so this column comment marks the columns that writes must fill.
 _REQUIRED = "required"
 
+# The versions that this process wrote. It never removes any others.
+_own_versions: set[str] = set()
+
 
 @dataclass(frozen=True)
 class _Published:
-    """What a view shows. Kept as a comment in the view's text, so that it changes together with the view."""
+    """What a view shows. Kept as a comment in the view's text, so that it changes together with the view.
+
+    Versions are named after the number of their write. ``merges`` are those that hide older rows by ``key``.
+    ``replacements`` tells when each version that replaced all earlier ones was published.
+    """
 
+    bucket_by: list[str] = field(default_factory=list)
+    buckets: int = 1
+    writes: int = 0
     versions: list[str] = field(default_factory=list)
-    superseded_files: list[str] = field(default_factory=list)
+    merges: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
+    replacements: dict[str, float] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
 
-    def condition(self) -> str:
-        if not self.versions:
-            return "false"
-        condition = f"table_version IN ({', '.join(map(repr, self.versions))})"
-        if self.superseded_files:
-            condition += f" AND _metadata.file_name NOT IN ({', '.join(map(repr, self.superseded_files))})"
-        return condition
+    def rows_of(self, storage: str) -> str:
+        """The FROM and WHERE clauses that give the published rows."""
+        shown = f"FROM {storage} kept WHERE {_among('kept', self.versions)} AND NOT kept.table_removal"
+        if not self.merges:
+            return shown
+        same_key = " AND ".join(f"later.{name} <=> kept.{name}" for name in map(_quoted, self.key))
+        return (
+            f"{shown} AND NOT EXISTS (SELECT 1 FROM {storage} later WHERE {_among('later', self.merges)} "
+            f"AND later.table_removal AND {same_key} AND later.table_version > kept.table_version)"
+        )
+
+
+def _among(alias: str, versions: Sequence[str]) -> str:
+    return f"{alias}.table_version IN ({', '.join(map(repr, versions))})" if versions else "false"
 
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -66,6 +86,20 @@ def _definition(column: Field) -> str:
     return f"{_quoted(column.name)} {sql_type}" + (f" COMMENT '{_REQUIRED}'" if column.required else "")
 
 
+def _value(column: Field, rows: DataFrame, required: bool = False) -> str:
+    value = _quoted(column.name) if column.name in rows.columns else "NULL"
+    refusal = f"raise_error('Required column {column.name} cannot be null')"
+    return f"{f'coalesce({value}, {refusal})' if required else value} AS {_quoted(column.name)}"
+
+
+def _bucket(published: _Published) -> Column:
+    return F.pmod(F.xxhash64(*published.bucket_by), F.lit(published.buckets)).cast("int")
+
+
+def _write_number(version: str) -> int:
+    return int(version.partition("_")[0])
+
+
 class Table:
     """A handle on one published table, named ``database.table``.
 
@@ -77,8 +111,6 @@ class Table:
         self.name = name
         self._view = _quoted(name)
         self._storage = _quoted(f"{name}_versions")
-        self._written: set[str] = set()
-        self._replaced_at: dict[str, float] = {}
 
     def companion(self, suffix: str) -> Table:
         """The table ``<name>_<suffix>``, for what a job keeps beside this one."""
@@ -88,20 +120,23 @@ class Table:
         """Whether the table has been created."""
         return self.spark.catalog.tableExists(self._view)
 
-    def create(self, fields: Sequence[Field]) -> Table:
-        """Create the table empty, unless it exists."""
+    def create(self, fields: Sequence[Field], bucket_by: Sequence[str] = (), buckets: int = 1) -> Table:
+        """Create the table empty, unless it exists.
+
+        Rows are partitioned into ``buckets`` by a hash of ``bucket_by`` and sorted by those columns; see `matching`.
+        """
         if not self.exists():
-            definitions = ", ".join(map(_definition, fields))
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._storage} ({definitions}, table_version STRING) "
-                "USING parquet PARTITIONED BY (table_version)"
+                f"CREATE TABLE IF NOT EXISTS {self._storage} (table_removal BOOLEAN, "
+                f"{', '.join(map(_definition, fields))}, table_version STRING, table_bucket INT) "
+                "USING parquet PARTITIONED BY (table_version, table_bucket)"
             )
-            self._define_view("CREATE", fields, _Published())
+            self._define_view("CREATE", fields, _Published(list(bucket_by), buckets))
         return self
 
-    def create_like(self, rows: DataFrame) -> Table:
+    def create_like(self, rows: DataFrame, bucket_by: Sequence[str] = (), buckets: int = 1) -> Table:
         """Create the table empty with the columns of ``rows``, unless it exists."""
-        return self.create([Field(name, sql_type) for name, sql_type in rows.dtypes])
+        return self.create([Field(name, sql_type) for name, sql_type in rows.dtypes], bucket_by, buckets)
 
     def drop(self) -> Table:
         """Drop the table with its data, if it exists. It may also be an ordinary table of this name."""
@@ -115,7 +150,7 @@ class Table:
         """The columns and constraints that the catalog holds for the table."""
         fields = []
         description = self.spark.sql(f"DESCRIBE {self._storage}").collect()
-        for name, sql_type, comment in takewhile(lambda row: row.col_name != "table_version", description):
+        for name, sql_type, comment in takewhile(lambda row: row.col_name != "table_version", description[1:]):
             limited = re.fullmatch(r"varchar\((\d+)\)", sql_type)
             sql_type, max_length = ("string", int(limited[1])) if limited else (sql_type, None)
             fields.append(Field(name, sql_type, comment == _REQUIRED, max_length))
@@ -138,99 +173,146 @@ class Table:
         """The rows published so far. Later writes do not change what this DataFrame holds."""
         return self.spark.table(self._view)
 
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that equal a row of ``keys`` in the bucket columns. Only their buckets are read."""
+        return join_groups(self._in_buckets_of(keys), keys, self._published().bucket_by, "left_semi")
+
+    def find(self, **values: Column | int | str) -> DataFrame:
+        """The rows with one value in each bucket column. The values also reach the scan of their bucket."""
+        rows = self._in_buckets_of(
+            self.spark.sql("VALUES 0").withColumns({name: F.lit(value) for name, value in values.items()})
+        )
+        return rows.where(reduce(and_, [F.col(name) == value for name, value in values.items()]))
+
     def is_new(self) -> bool:
         """Whether nothing has been written to the table since it was created."""
         return not self._published().versions
 
+    def needs_compaction(self) -> bool:
+        """Whether the rows are spread over several writes, or the last write was never published."""
+        published = self._published()
+        return len(published.versions) > 1 or max(
+            map(_write_number, self._stored_versions()), default=0
+        ) > published.writes
+
     def progress(self, job: str) -> int | None:
         """The last position that ``job`` recorded with a write."""
         return self._published().progress.get(job)
 
     def replace(self, rows: DataFrame) -> None:
         """Publish ``rows`` in place of everything that the table held, recorded progress included."""
-        self._publish(rows, self._published(), _Published())
+        before = self._published()
+        self._publish(rows, None, before, replace(before, versions=[], merges=[], progress={}))
 
     def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
         """Add ``rows`` without rewriting any stored row. ``progress`` is recorded if and only if they are."""
         before = self._published()
-        self._publish(rows, before, before, progress)
+        self._publish(rows, None, before, replace(before, progress={**before.progress, **(progress or {})}))
 
-    def merge(
-        self,
-        rows: DataFrame,
-        replacing: DataFrame,
-        derived: Mapping[str, Column] | None = None,
-        progress: Mapping[str, int] | None = None,
-    ) -> None:
-        """Remove the stored rows that match a row of ``replacing`` in all its columns, and add ``rows``.
+    def merge(self, rows: DataFrame, replacing: DataFrame, progress: Mapping[str, int] | None = None) -> None:
+        """Remove the stored rows that match a row of ``replacing`` in all its columns, and `append` ``rows``.
 
-        ``derived`` computes those columns of ``replacing`` that the table does not store. Only the files
-        that hold a matching row are rewritten.
+        No stored row is read or rewritten. All merges between two compactions must replace by the same columns.
         """
         before = self._published()
-        if not before.versions:
-            self._publish(rows, before, before, progress)
-            return
-        stored = self.spark.sql(f"SELECT *, _metadata.file_name _file FROM {self._storage} WHERE {before.condition()}")
-        stored = stored.withColumns(dict(derived or {}))
-        files = {path.rpartition("/")[2] for path in stored.inputFiles()}.difference(before.superseded_files)
-
-        untouched = _Published(progress=before.progress)
-        if len(files) > FEW_FILES:
-            room = min(len(files) // 2, MAX_SUPERSEDED_FILES - len(before.superseded_files))
-            matches = join_groups(stored, replacing, replacing.columns, "left_semi")
-            affected = [row["_file"] for row in matches.select("_file").distinct().take(room + 1)]
-            if len(affected) <= room:
-                stored = stored.where(F.col("_file").isin(affected))
-                untouched = _Published(before.versions, before.superseded_files + affected, before.progress)
-
-        survivors = join_groups(stored, replacing, replacing.columns, "left_anti")
-        self._publish(survivors.unionByName(rows, allowMissingColumns=True), before, untouched, progress)
-
-    def compact(self) -> None:
-        """Rewrite the table into well-sized files, after many small appends. Rows and progress stay the same."""
+        if before.merges and before.key != replacing.columns:
+            raise ValueError(f"{self.name} is merged by {', '.join(before.key)} until it is compacted")
+        kept = replace(before, key=replacing.columns, progress={**before.progress, **(progress or {})})
+        self._publish(rows, replacing if before.versions else None, before, kept)
+
+    def compact(self, max_files: int | None = None) -> None:
+        """Fold all appends and merges into one version of well-sized files. Rows and progress stay the same."""
         before = self._published()
-        self._publish(self.read().hint("rebalance"), before, _Published(progress=before.progress))
+        rows = self.read() if before.bucket_by else self.read().hint("rebalance")
+        self._publish(rows, None, before, replace(before, versions=[], merges=[]), max_files)
+
+    def expire(self, retention: timedelta = RETENTION) -> list[str]:
+        """Drop the versions that failed, or were replaced ``retention`` ago, if this process wrote them.
+
+        Returns the statements that drop such versions of other processes, for whoever owns the data to run.
+        A write counts as failed once another has been published in its place.
+        """
+        published, deadline = self._published(), time.time() - retention.total_seconds()
+        replaced_below = max((name for name, at in published.replacements.items() if at <= deadline), default="")
+        first_number = _write_number(published.versions[0]) if published.versions else 1
+        left = []
+        for version, partitions in self._stored_versions().items():
+            failed = first_number <= _write_number(version) <= published.writes
+            if version not in published.versions and (failed or version < replaced_below):
+                statement = f"ALTER TABLE {self._storage} DROP IF EXISTS {', '.join(partitions)}"
+                if version in _own_versions:
+                    self.spark.sql(statement)
+                    _own_versions.remove(version)
+                else:
+                    left.append(statement)
+        return left
 
     def unpublished_versions(self) -> list[str]:
-        """Partitions of ``<name>_versions`` that the view does not use, to drop once old readers are done."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self._storage}").collect()
-        return sorted({row.partition.partition("=")[2] for row in partitions}.difference(self._published().versions))
+        """The versions in ``<name>_versions`` that the view does not use."""
+        return sorted(self._stored_versions().keys() - self._published().versions)
+
+    def footprint(self) -> tuple[int, int]:
+        """The number of files that hold rows, and of rows in them, over all versions that are still stored."""
+        stored = self.spark.sql(f"SELECT count(DISTINCT _metadata.file_path), count(*) FROM {self._storage}")
+        return tuple(stored.first())
 
     def _publish(
-        self, rows: DataFrame, before: _Published, kept: _Published, progress: Mapping[str, int] | None = None
+        self,
+        rows: DataFrame,
+        removed_keys: DataFrame | None,
+        before: _Published,
+        kept: _Published,
+        max_files: int | None = None,
     ) -> None:
-        """Write ``rows`` as a new version, and switch the view from ``before`` to that and what is ``kept``."""
-        fields, given, version = self.fields(), rows.columns, uuid.uuid4().hex[:16]
-        values = []
-        for column in fields:
-            value = _quoted(column.name) if column.name in given else "NULL"
-            refusal = f"raise_error('Required column {column.name} cannot be null')"
-            values.append(f"coalesce({value}, {refusal})" if column.required else value)
-        target = f"{self._storage} PARTITION (table_version = '{version}')"
-        rows.sparkSession.sql(f"INSERT INTO {target} SELECT {', '.join(values)} FROM {{rows}}", rows=rows)
+        """Write a new version, and switch the view from ``before`` to that and what is ``kept``."""
+        fields, version = self.fields(), f"{before.writes + 1:010}_{uuid.uuid4().hex[:8]}"
+        stored = rows.selectExpr("false table_removal", *[_value(column, rows, column.required) for column in fields])
+        if removed_keys is not None:
+            stored = stored.union(removed_keys.selectExpr("true", *[_value(column, removed_keys) for column in fields]))
+        if before.bucket_by:
+            stored = stored.withColumn("table_bucket", _bucket(before)).hint("rebalance", "table_bucket")
+        if max_files:
+            stored = stored.coalesce(max_files)
+        if before.bucket_by:
+            stored = stored.sortWithinPartitions("table_bucket", *before.bucket_by)
+        partition = f"table_version = '{version}', table_bucket" + ("" if before.bucket_by else " = 0")
+        _own_versions.add(version)
+        rows.sparkSession.sql(f"INSERT INTO {self._storage} PARTITION ({partition}) TABLE {{rows}}", rows=stored)
         if self._published() != before:
             raise RuntimeError(f"{self.name} was changed by another writer, so this write was not published")
-        after = _Published([*kept.versions, version], kept.superseded_files, {**kept.progress, **(progress or {})})
+
+        merges = kept.merges if removed_keys is None else [*kept.merges, version]
+        after = replace(kept, writes=before.writes + 1, versions=[*kept.versions, version], merges=merges)
+        replaces_others = before.versions and not kept.versions
+        if replaces_others:
+            oldest = min(self._stored_versions(), default=version)
+            still_needed = {name: at for name, at in before.replacements.items() if name > oldest}
+            after = replace(after, replacements={**still_needed, version: time.time()})
         self._define_view("ALTER", fields, after)
-        self._written.add(version)
-        self._expire(after)
-
-    def _expire(self, published: _Published) -> None:
-        """Drop long-replaced versions, so that a stream does not pile them up. Only this handle's own."""
-        now = time.monotonic()
-        for version in self._written.difference(published.versions):
-            if now - self._replaced_at.setdefault(version, now) >= RETENTION_SECONDS:
-                self.spark.sql(f"ALTER TABLE {self._storage} DROP IF EXISTS PARTITION (table_version = '{version}')")
-                self._written.remove(version)
-                del self._replaced_at[version]
+        if replaces_others:
+            self.expire(RETENTION)
+
+    def _in_buckets_of(self, keys: DataFrame) -> DataFrame:
+        published, rows = self._published(), self.read()
+        if not published.bucket_by:
+            raise ValueError(f"{self.name} has no buckets")
+        keys = keys.select([F.col(name).cast(rows.schema[name].dataType) for name in published.bucket_by])
+        buckets = [row[0] for row in keys.select(_bucket(published)).distinct().collect()]
+        stored = self.spark.sql(f"SELECT * {published.rows_of(self._storage)}")
+        return stored.where(F.col("table_bucket").isin(buckets)).select(rows.columns)
+
+    def _stored_versions(self) -> dict[str, list[str]]:
+        """The partitions of each version, as SQL names them."""
+        versions: dict[str, list[str]] = {}
+        for row in self.spark.sql(f"SHOW PARTITIONS {self._storage}").collect():
+            version, bucket = re.findall(r"=(\w+)", row.partition)
+            versions.setdefault(version, []).append(f"PARTITION (table_version = '{version}', table_bucket = {bucket})")
+        return versions
 
     def _define_view(self, verb: str, fields: Sequence[Field], published: _Published) -> None:
         note = json.dumps(asdict(published)).replace("*", "\\u002a")
-        self.spark.sql(
-            f"{verb} VIEW {self._view} AS SELECT /* {note} */ {', '.join(map(_quoted, names(fields)))} "
-            f"FROM {self._storage} WHERE {published.condition()}"
-        )
+        columns = ", ".join(map(_quoted, names(fields)))
+        self.spark.sql(f"{verb} VIEW {self._view} AS SELECT /* {note} */ {columns} {published.rows_of(self._storage)}")
 
     def _published(self) -> _Published:
         view = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self._view} AS JSON").collect()[0][0])

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from laurel.functions.merit import ZERO_HOURS_ERROR
 from laurel.operators import ranking as steps
 from laurel.operators.joins import join_groups
-from laurel.plans.database import STREAMED_TOTALS
+from laurel.plans.database import BY_COURSE, STREAMED_TOTALS
 from laurel.plans.intake import prepare_for_deliveries
 from laurel.plans.load import load_workbooks
 from laurel.plans.merge import LAST_CHANGE_ID, apply_changes
@@ -18,7 +18,7 @@ from laurel.rules import IN_FORCE, MeritRules
 from laurel.schema import ENROLMENT_KEY, GRADE_SHEET, GRADE_TABLE, RANKING_TABLE
 from laurel.scratch import stage
 from laurel.sources.tables import Table
-from laurel.sources.workbooks import FILE_PATTERN, as_workbooks, with_empty_files
+from laurel.sources.workbooks import FILE_PATTERN, as_workbooks, empty_files
 from laurel.streaming.runner import MicroBatch, folder_reader, start_stream
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -39,7 +39,7 @@ def watch_workbooks(
     files = reader.format("binaryFile").option("pathGlobFilter", FILE_PATTERN).load(folder)
 
     def load(batch: MicroBatch) -> None:
-        load_workbooks(with_empty_files(batch.rows, folder), grades, sheet, strict)
+        load_workbooks(batch.rows.union(as_workbooks(empty_files(grades.spark, folder))), grades, sheet, strict)
 
     return start_stream(as_workbooks(files), load, checkpoint, interval)
 
@@ -58,17 +58,23 @@ def follow_grades(
     Each batch's totals are kept beside the ranking, so earlier grade rows are never read again; only the
     enrolments of a batch are averaged and only their cohorts ranked. An enrolment whose marks lie over
     zero hours stays unpublished until later rows give it some; see `require_all_published`.
+
+    The stream must be the ranking's only writer, since its totals know nothing of any other grades.
     """
-    ranking.create(RANKING_TABLE)
+    ranking.create(RANKING_TABLE, **BY_COURSE)
+    if not ranking.progress(STREAMED_TOTALS) and not ranking.read().isEmpty():
+        raise ValueError(
+            f"{ranking.name} holds rows that this stream did not build. Stream all grades into an empty table."
+        )
     history = ranking.companion(STREAMED_TOTALS)
 
     def revise(batch: MicroBatch) -> None:
         totals = stage(steps.with_class_key(steps.mark_totals(batch.rows)))
-        batch.append_once(totals, history)
+        batch.append_once(totals, history.create_like(totals, **BY_COURSE))
         enrolments = totals.select(steps.ENROLMENT)
-        terms = steps.term_totals(join_groups(history.read(), enrolments, steps.ENROLMENT, "left_semi"))
+        terms = steps.term_totals(join_groups(history.matching(enrolments), enrolments, steps.ENROLMENT, "left_semi"))
         averages = steps.with_averages(terms.where(~_is_withheld(rules)), rules)
-        revise_ranking(ranking, enrolments, averages.select(steps.AVERAGE_COLUMNS), rules)
+        revise_ranking(ranking, enrolments, averages.select(steps.AVERAGE_COLUMNS), rules, streamed=True)
 
     return start_stream(steps.eligible_marks(grades.select(steps.RANKING_INPUTS), rules), revise, checkpoint, interval)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from laurel.functions.exact import millionths
+from laurel.functions.exact import differ_by
 from laurel.functions.time import micros, micros_between, utc_day, whole_units
 from laurel.operators.joins import join_groups
 from laurel.operators.versions import is_delete
@@ -26,6 +26,7 @@ MONITORED_COLUMNS = [*names(CHANGE_FIELDS), "student_id", "course_id", *WATCHED_
 
 _ACTIVITY_KEY = ["course_id", "change_day"]
 _ALERT_KEY = ["change_id", "mark_name"]
+_ROWS_PER_BUCKET = 10_000_000
 
 
 def daily_activity(changes: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def mark_alerts(changes: DataFrame, grades: DataFrame, holders: DataFrame, point
         .select("change_id", "row_id", "stored.student_id", "editor_id", *moves)
         .unpivot(["change_id", "row_id", "student_id", "editor_id"], WATCHED_MARKS, "mark_name", "move")
         .select(*_ALERT_KEY, "row_id", "student_id", "editor_id", "move.*")
-        .where(F.abs(millionths(F.col("new_mark")) - millionths(F.col("old_mark"))) >= millionths(F.lit(float(points))))
+        .where(differ_by(F.col("new_mark"), F.col("old_mark"), points))
     )
     flagged = join_groups(alerts, holders.withColumn("holds_award", F.lit(True)), ["student_id"], "left")
     return flagged.fillna({"holds_award": False})
@@ -94,14 +95,19 @@ def raise_alerts(
 ) -> StreamingQuery:
     """Append the `mark_alerts` of streamed changes to the table ``alerts``, each only once.
 
-    A batch is staged before the join, so a small one is broadcast and ``grades`` is not shuffled for it.
+    The watched marks are copied once into buckets of row ids, and so are the alerts. A batch reads only its own.
     """
     holders = stage(ranking.where(F.col("scholarship_pct").isNotNull()).select("student_id").distinct())
     watched = changes.select("change_id", "row_id", "op", "editor_id", *WATCHED_MARKS)
-    alerts.create_like(mark_alerts(watched, grades, holders, points))
+    marks = grades.select("row_id", "student_id", *WATCHED_MARKS)
+    by_row = {"bucket_by": ["row_id"], "buckets": marks.count() // _ROWS_PER_BUCKET + 1}
+    stored = alerts.companion("watched_marks").create_like(marks, **by_row)
+    stored.replace(marks)
+    alerts.create_like(mark_alerts(watched, marks, holders, points), **by_row)
 
     def store(batch: MicroBatch) -> None:
-        found = mark_alerts(stage(batch.rows.distinct()), grades, holders, points)
-        alerts.append(found.join(alerts.read(), _ALERT_KEY, "left_anti"))
+        arrived = stage(batch.rows.distinct())
+        found = mark_alerts(arrived, stored.matching(arrived), holders, points)
+        alerts.append(found.join(alerts.matching(arrived), _ALERT_KEY, "left_anti"))
 
     return start_stream(watched, store, checkpoint, interval)

@@ -62,7 +62,10 @@ def track_sessions(
                 F.count_distinct("student_id").alias("students"),
             )
         )
-        sessions.merge(counted, replacing=revised.select(_SLOT), derived={"slot": _slot("started_at", pause)})
+        outdated = join_groups(
+            sessions.read().withColumn("slot", _slot("started_at", pause)), revised, _SLOT, "left_semi"
+        )
+        sessions.merge(counted, replacing=outdated.select("editor_id", "started_at"))
 
     edits = changes.select("change_id", "editor_id", "changed_at", "op", "student_id").dropna(subset="editor_id")
     return start_stream(without_repeats(edits, "change_id"), revise, checkpoint, interval)

@@ -5,8 +5,9 @@ from itertools import product
 from pyspark.sql import functions as F
 
 from laurel.functions.cells import parse_number
-from laurel.operators.cleaning import clean, clean_with_counts, fits_grade_table, invalid_deliveries, violations
-from tests.builders import frame, line, tuples
+from laurel.operators.admission import Admission
+from laurel.operators.cleaning import clean, clean_with_counts, fits_grade_table, fill_defaults, violations
+from tests.builders import frame, grade, line, tuples
 
 
 def test_exactly_the_finite_decimal_numbers_are_numbers(spark):
@@ -47,5 +48,12 @@ def test_limits_are_exact(spark):
         (4, "term1_avg", "not_a_number", False),
     ]
     assert tuples(clean(lines).where(~fits_grade_table()), "load_id", "student_id") == [(2, None), (3, 1)]
-    assert tuples(invalid_deliveries(lines), "load_id") == [(2,), (3,)]
-    assert tuples(invalid_deliveries(lines, strict=True))[-1] == (4, "invalid", "term1_avg not_a_number", 2)
+    assert tuples(Admission(lines).verdicts().dropna(subset="reason"), "load_id") == [(2,), (3,)]
+    assert tuples(
+        Admission(lines, strict=True).verdicts().dropna(subset="reason")
+    )[-1] == (4, "invalid", "term1_avg not_a_number", 2)
+
+
+def test_not_a_number_is_filled_like_a_blank(spark):
+    filled = fill_defaults(frame(spark, "grades", [grade(1, float("nan"), final_avg=None, outcome=None)]))
+    assert tuples(filled, "term1_avg", "final_avg", "outcome") == [(0.0, 0.0, "")]

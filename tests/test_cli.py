@@ -16,8 +16,10 @@ def test_a_term_from_first_load_to_reports(spark, tmp_path):
         "rank term",
         f"correct {data}/grade_changes.parquet term",
         f"report term {tmp_path}/reports --pass-mark 9",
-        f"cluster term {tmp_path}/layout",
-        f"lookup {tmp_path}/layout/ranking student_id 2 --output {tmp_path}/found",
+        "withdraw term 8 9",
+        "upkeep term --retain-hours 0",
+        "cluster term",
+        f"lookup term.ranking student_id 2 --output {tmp_path}/found",
     ]:
         assert main(command.split()) == 0
     assert tuples(spark.table("term.ranking"), "student_id", "scholarship_pct") == [(1, 50.0), (2, 70.0)]

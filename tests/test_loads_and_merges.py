@@ -1,14 +1,17 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from laurel.functions.time import utc_day
 from laurel.operators.ranking import merit_ranking
 from laurel.operators.versions import deduplicate
 from laurel.plans.database import store_grades
 from laurel.plans.incremental import refresh_in_batches
 from laurel.plans.load import append_loads
-from laurel.plans.merge import apply_changes, upsert_loads
+from laurel.plans.merge import apply_changes, merge_results, upsert_loads
 from laurel.plans.refresh import ZeroHoursError, rebuild_ranking
+from laurel.plans.withdrawal import withdraw_loads
 from laurel.rules import MeritRules
 from laurel.schema import RANKING_COLUMNS
 from laurel.sources.datasets import read_changes, read_grades
@@ -110,10 +113,10 @@ def test_an_incremental_refresh_resumes_and_leaves_other_cohorts_alone(spark, st
         refresh_in_batches(frame(spark, "grade_changes", changes), stored, BOUNDARIES)
     assert tuples(stored.grades.read(), "row_id", "course_id") == [(1, 189), (7, 189), (9, 5)]
 
-    # The first batch is published, so a change that is slipped into it now is not looked at.
+    # The first batch is published, but a change of its day that is handed in only now is still applied.
     refresh_in_batches(frame(spark, "grade_changes", [*changes, change(4, 7, 1, "delete")]), stored, BOUNDARIES)
     ranking = stored.ranking.read()
-    assert tuples(ranking, "student_id", "course_id", "merit_rank") == [(1, 300, 1), (3, 189, 1), (4, 5, 1)]
+    assert tuples(ranking, "student_id", "course_id", "merit_rank") == [(1, 300, 1), (4, 5, 1)]
     assert tuples(ranking.where("course_id = 5")) == untouched
     assert_ranking_is_current(stored)
 
@@ -143,3 +146,55 @@ def test_a_small_correction_rewrites_little_of_either_table(spark, school, confi
     assert_ranking_is_current(school)
     for table in school:
         assert 2000 < spark.table(f"{table.name}_versions").count() < 2200
+
+
+def test_a_real_day_of_corrections_writes_at_most_two_rows_for_each(spark, school, large_data):
+    store_grades(grades := read_grades(spark, large_data), school.grades)
+    day = read_changes(spark, large_data).where(utc_day("received_at") == date(2026, 2, 10))
+    apply_changes(day, school.grades)
+    assert 100 < school.grades.footprint()[1] - grades.count() <= 2 * day.count()
+
+
+def test_lines_are_numbered_across_gaps_and_blocks_and_a_number_used_twice_is_refused(spark, stored):
+    places = [(load_id, line_no) for load_id in (-3, 8) for line_no in (-1, 0, 2, 62, 63, 64, 127, 128, 2**31 - 1)]
+    lines = [line(*place) for place in [(5, 2), (5, 2), *reversed(places)]]
+    assert tuples(
+        append_loads(frame(spark, "sheet_rows", lines), stored.grades)
+    ) == [(5, "invalid", "line_no repeated", None)]
+    numbered = tuples(stored.grades.read(), "row_id", "load_id", "line_no")[4:]
+    assert numbered == [(row_id, *place) for row_id, place in enumerate(places, 10)]
+
+
+def test_a_repeated_delete_spares_the_row_that_took_its_id(spark, stored):
+    delete = frame(spark, "grade_changes", [change(1, 10, 0, "delete")])
+    for load_id in (1, 2):
+        append_loads(frame(spark, "sheet_rows", [line(load_id, 2)]), stored.grades)
+        apply_changes(delete, stored.grades)
+    assert tuples(stored.grades.read(), "row_id", "load_id")[-1] == (10, 2)
+
+
+def test_an_appended_load_can_be_upserted_and_labels_tell_of_the_last_merge(spark, stored):
+    first = frame(spark, "sheet_rows", [line(1, 2, term1_avg="11")])
+    append_loads(first, stored.grades)
+    upsert_loads(first, stored.grades)
+    assert tuples(
+        merge_results(stored.grades).where("student_id = 1"), "row_id", "term1_avg", "merge_result"
+    ) == [(1, 11.0, "updated")]
+
+    upsert_loads(frame(spark, "sheet_rows", [line(2, 2, student_id="50")]), stored.grades)
+    assert tuples(
+        merge_results(stored.grades).where("merge_result <> 'kept'"), "row_id", "merge_result"
+    ) == [(10, "inserted")]
+
+
+def test_a_withdrawal_removes_only_its_loads_rows_and_can_be_run_again(spark, stored):
+    lines = frame(spark, "sheet_rows", [line(1, 2), line(2, 2), line(2, 3), line(3, 2, year="1e10")])
+    append_loads(lines, stored.grades)
+    loads = spark.range(2, 5).select(F.col("id").alias("load_id"))
+    with stop_before_publishing(stored.grades), pytest.raises(Stopped):
+        withdraw_loads(loads, stored)
+    assert tuples(withdraw_loads(loads, stored)) == [(2, 2), (3, 0), (4, 0)]
+    assert tuples(withdraw_loads(loads, stored)) == [(2, 0), (3, 0), (4, 0)]
+    append_loads(lines, stored.grades)
+    assert tuples(stored.grades.read(), "row_id") == [(1,), (2,), (7,), (9,), (10,)]
+    assert_ranking_is_current(stored)

@@ -5,14 +5,20 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from laurel.operators.joins import join_groups
-from laurel.operators.ranking import merit_averages, rank_averages
+from laurel.operators.ranking import eligible_marks, mark_totals, merge_spellings, merit_averages, rank_averages
+from laurel.plans.database import store_grades
+from laurel.plans.load import load_workbook_folder
+from laurel.plans.refresh import rebuild_ranking
 from laurel.scratch import scratch_root, scratch_scope, stage
 from laurel.sources.datasets import read_grades
-from laurel.sources.layout import GRADE_LOOKUPS, ClusteredTable
-from tests.builders import tuples
+from laurel.sources.layout import LOOKUP_KEYS, Lookups
+from tests.builders import grade_values, tuples
+from tests.plans import executed_plan, rows_scanned
+from tests.xls_files import grade_workbook
 
 
 @pytest.fixture
@@ -27,18 +33,10 @@ def tiny_skew_thresholds(as_on_a_cluster, configure):
     )
 
 
-def executed_plan(rows):
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan()
-
-
-def rows_scanned(rows):
-    return executed_plan(rows).collectLeaves().head().metrics().apply("numOutputRows").value()
-
-
-def test_averages_take_one_narrow_filtered_scan_and_two_shuffles(spark, small_data, configure):
+def test_totals_take_one_narrow_filtered_scan_and_two_shuffles(spark, small_data, configure):
     configure({"spark.sql.maxMetadataStringLength": 2000})
-    plan = executed_plan(merit_averages(read_grades(spark, small_data))).toString().partition("== Initial Plan ==")[0]
+    terms = merge_spellings(mark_totals(eligible_marks(read_grades(spark, small_data))))
+    plan = executed_plan(terms).toString().partition("== Initial Plan ==")[0]
     (scan,) = [line for line in plan.splitlines() if "FileScan" in line]
     assert "In(subject_id" in scan.partition("PushedFilters")[2] and "course_name" not in scan
     assert plan.count("Exchange") == 2 and "Python" not in plan and "SinglePartition" not in plan
@@ -57,17 +55,44 @@ def test_a_tie_of_a_third_of_all_rows_is_ranked_by_many_tasks(spark, tiny_skew_t
     assert "skew=true" in executed_plan(rank_averages(averages)).toString()
 
 
-def test_a_lookup_of_a_rare_value_skips_most_of_the_table(spark, large_data, tmp_path):
-    grades = read_grades(spark, large_data)
-    table = ClusteredTable(spark, str(tmp_path / "grades"), GRADE_LOOKUPS).write(grades, rows_per_group=4000)
+def test_a_blank_enrolment_with_a_third_of_all_rows_is_averaged_by_many_tasks(spark, tiny_skew_thresholds):
+    grades = spark.range(90_000).selectExpr(
+        *("IF(id % 3 = 0, 0, id) student_id", "string(id) student_name", "2024 year", "1 semester", "'' class_code"),
+        *("0 course_id", "1 subject_id", "40 credit_hours", "80D term1_avg", "80D final_avg"),
+    )
+    plan = executed_plan(merit_averages(grades)).toString()
+    assert "skew=true" in plan and "Window" not in plan
+
+
+def test_workbooks_are_decoded_where_they_are_read_and_staged_once(
+    spark, school, tmp_path, monkeypatch, as_on_a_cluster
+):
+    (tmp_path / "1.xls").write_bytes(grade_workbook(grade_values()))
+    staged, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda writer, path: (staged.append(writer._df), write(writer, path))
+    )
+    load_workbook_folder(str(tmp_path), school.grades)
+    (lines,) = [rows for rows in staged if "student_name" in rows.columns]
+    assert "Exchange" not in executed_plan(lines).toString()
+
+
+def test_a_lookup_of_a_rare_value_skips_most_of_either_table_and_finds_new_rows(spark, school, large_data):
+    store_grades(grades := read_grades(spark, large_data), school.grades)
+    rebuild_ranking(school)
     sample = grades.where("course_id = 230 AND semester = 2 AND class_code RLIKE '^3[A-Z]+$'").orderBy("row_id").first()
-    for key in GRADE_LOOKUPS:
-        value = sample[key]
-        found = table.lookup(key, f"{value.lower()} " if key == "class_code" else value)
-        assert tuples(found) == tuples(grades.where(F.upper(F.rtrim(F.col(key).cast("string"))) == str(value)))
-        assert rows_scanned(found) < grades.count() / 10, key
-    with pytest.raises(ValueError, match="not by year"):
-        table.lookup("year", 2024)
+    for table in school:
+        lookups, rows = Lookups(table).refresh(), table.read()
+        for key in set(LOOKUP_KEYS).intersection(rows.columns):
+            value = sample[key]
+            found = lookups.lookup(key, f"{value.lower()} " if key == "class_code" else value)
+            assert tuples(found) == tuples(rows.where(F.upper(F.rtrim(F.col(key).cast("string"))) == str(value)))
+            assert rows_scanned(found) < rows.count() / 10, key
+
+    school.ranking.append(rows.limit(1).withColumn("student_id", F.lit(-7)))
+    assert lookups.refresh().lookup("student_id", -7).count() == 1
+    with pytest.raises(ValueError, match="by subject_id"):
+        lookups.lookup("subject_id", 100)
 
 
 def test_staged_tables_lie_in_the_checkpoint_folder_and_only_scoped_ones_are_removed(spark):

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from laurel.operators.ranking import merit_ranking
 from laurel.plans.database import store_grades
-from laurel.plans.refresh import ZeroHoursError
+from laurel.plans.refresh import ZeroHoursError, refresh_ranking
 from laurel.queries.workspace import new_table
 from laurel.sources.datasets import SCHEMAS
 from laurel.streaming.grades import follow_changes, follow_grades, require_all_published
-from laurel.streaming.monitors import raise_alerts, track_activity
+from laurel.streaming.monitors import mark_alerts, raise_alerts, track_activity
 from laurel.streaming.runner import folder_reader, start_stream, without_repeats
 from laurel.streaming.sessions import track_sessions
 from tests.builders import START, arrow_table, change, frame, grade, tuples
@@ -75,6 +75,14 @@ def test_later_grades_revise_the_ranking(spark, school, tmp_path):
     require_all_published(school.ranking)
 
 
+def test_a_ranking_that_the_stream_did_not_build_is_refused(spark, school, tmp_path):
+    refresh_ranking(frame(spark, "grades", [grade(1, 90)]), school.ranking)
+    feed = Feed(spark, tmp_path, "grades", lambda rows, checkpoint: follow_grades(rows, school.ranking, checkpoint))
+    with pytest.raises(ValueError, match="did not build"):
+        feed.deliver(grade(2, 10, subject_id=2))
+    assert tuples(school.ranking.read(), "merit_avg") == [(90.0,)]
+
+
 def test_changes_may_come_late_and_twice(spark, school, tmp_path):
     store_grades(frame(spark, "grades", [grade(1), grade(2), grade(3)]), school.grades)
     feed = Feed(spark, tmp_path, "grade_changes", lambda rows, at: follow_changes(rows, school.grades, at))
@@ -127,3 +135,9 @@ def test_alerts_are_exact_and_never_repeated(spark, tmp_path):
         (1, "term1_avg", 1, 1, 1, 44.1, 64.1, True),
         (4, "final_avg", 2, 2, 1, 80, 5, False),
     ]
+
+
+def test_a_move_between_huge_marks_raises_an_alert(spark):
+    grades = frame(spark, "grades", [grade(1, 2e20)])
+    changes = frame(spark, "grade_changes", [change(1, 1, 0, mark=2e20, final_avg=9e20)])
+    assert tuples(mark_alerts(changes, grades, grades.select("student_id")), "mark_name") == [("final_avg",)]

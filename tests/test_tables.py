@@ -1,3 +1,4 @@
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -5,11 +6,14 @@ from pyspark.sql import functions as F
 
 from laurel.plans.database import reset_tables, store_grades
 from laurel.plans.refresh import RefreshError, rebuild_ranking, refresh_ranking
+from laurel.plans.upkeep import keep_up
 from laurel.queries.tables import table_reset
 from laurel.queries.workspace import new_table
-from laurel.schema import Field
+from laurel.schema import GRADE_TABLE, Field
 from laurel.sources import tables
 from tests.builders import frame, grade, tuples
+from tests.failures import Stopped, stop_before_publishing
+from tests.plans import rows_scanned
 
 FIELDS = [Field("id", "bigint", required=True), Field("label", "string", max_length=3)]
 
@@ -57,13 +61,37 @@ def test_compaction_keeps_rows_and_progress(spark, table):
     assert (table.read().count(), len(table.read().inputFiles()), table.progress("job")) == (10, 1, 4)
 
 
-def test_a_writer_expires_only_its_own_replaced_versions(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "RETENTION_SECONDS", 0)
-    tables.Table(spark, table.name).replace(things(spark, range(1)))
+def test_a_writer_expires_only_its_own_replaced_versions_and_reports_the_others(spark, table, monkeypatch):
+    table.replace(things(spark, range(1)))
+    # From here on, as in another process.
+    monkeypatch.setattr(tables, "_own_versions", set())
+    monkeypatch.setattr(tables, "RETENTION", timedelta(0))
     for label in ("a", "b"):
         table.replace(things(spark, range(1), label))
     assert tuples(spark.table(f"{table.name}_versions"), "label") == [("b",), ("old",)]
 
+    assert table.expire(timedelta(hours=1)) == []
+    (statement,) = table.expire(timedelta(0))
+    spark.sql(statement)
+    assert tuples(spark.table(f"{table.name}_versions"), "label") == [("b",)]
+
+
+def test_upkeep_keeps_storage_and_view_text_bounded(spark, school):
+    sizes = []
+    for number in range(3):
+        rows = frame(spark, "grades", [grade(number, student_id=number)])
+        school.grades.create(GRADE_TABLE).append(rows)
+        school.grades.merge(rows, rows.select("row_id"))
+        rebuild_ranking(school)
+        with stop_before_publishing(school.ranking), pytest.raises(Stopped):
+            school.ranking.replace(school.ranking.read())
+        before = [tuples(table.read()) for table in school]
+        for done in keep_up(school, timedelta(0)).values():
+            assert (done.files_after, done.stored_rows, done.left_to_drop) == (1, number + 1, [])
+        assert [tuples(table.read()) for table in school] == before
+        sizes.append(sum(len(spark.sql(f"SHOW CREATE TABLE {table.name}").first()[0]) for table in school))
+    assert sizes[2] < sizes[1] + 10
+
 
 @pytest.mark.parametrize(
     ("column", "value", "message"), [("id", None, "Required column id"), ("label", "long", "EXCEED_LIMIT_LENGTH")]
@@ -78,23 +106,34 @@ def test_one_bad_row_refuses_the_whole_write(spark, table, column, value, messag
     assert tuples(table.read()) == [(0, "old")]
 
 
-def test_a_merge_rewrites_only_the_files_that_it_touches(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_SUPERSEDED_FILES", 3)
+def test_a_merge_writes_only_its_own_rows_and_keys(spark, table):
     table.replace(things(spark, range(400), files=40))
     expected = dict.fromkeys(range(400), "old")
 
-    def merge(changed, label):
-        stored_before = spark.table(f"{table.name}_versions").count()
-        rows = things(spark, changed, label)
-        table.merge(rows, replacing=rows.select("id"))
-        expected.update(dict.fromkeys(changed, label))
-        assert tuples(table.read()) == sorted(expected.items())
-        return spark.table(f"{table.name}_versions").count() - stored_before
-
-    assert merge(range(12, 14), "a") == 10
-    assert merge(range(13, 14), "b") == 2
-    assert merge(range(500, 501), "c") == 1
-    assert merge(range(95, 105), "d") == 401
+    def merge(removed, added, label):
+        _, stored_before = table.footprint()
+        table.merge(things(spark, added, label), replacing=things(spark, removed).select("id"))
+        for key in removed:
+            expected.pop(key, None)
+        expected.update(dict.fromkeys(added, label))
+        assert tuples(spark.newSession().table(table.name)) == sorted(expected.items())
+        return table.footprint()[1] - stored_before
+
+    assert merge(range(12, 14), range(12, 14), "a") == 4
+    assert merge(range(13, 16), range(0), "b") == 3
+    assert merge(range(0), range(14, 15), "c") == 1
+    with pytest.raises(ValueError, match="merged by id"):
+        table.merge(things(spark, range(1)), replacing=things(spark, range(1)))
+    table.compact()
+    assert tuples(table.read()) == sorted(expected.items())
+
+
+def test_only_the_buckets_of_the_wanted_keys_are_read(spark):
+    table = new_table(spark, "things").create(FIELDS, ["id"], 8)
+    table.replace(things(spark, range(400)))
+    wanted = things(spark, range(7, 8))
+    assert tuples(table.matching(wanted)) == tuples(table.find(id=7)) == [(7, "old")]
+    assert rows_scanned(table.matching(wanted)) < 100
 
 
 def test_columns_are_added_once_and_required_ones_only_to_an_empty_table(spark, table):

@@ -9,7 +9,7 @@ from laurel.analytics.deliveries import audit_workbooks
 from laurel.cli import main
 from laurel.operators.cleaning import clean, violations
 from laurel.plans.intake import Intake
-from laurel.plans.load import load_workbook_folder
+from laurel.plans.load import load_inbox, load_workbook_folder
 from laurel.queries import streams, workbooks
 from laurel.queries.ranking import merit_ranking_sql
 from laurel.schema import GRADE_SHEET, SHEET_HEADERS
@@ -109,6 +109,30 @@ def test_a_stopped_load_shows_nothing_and_restarts_without_doubling(school, fold
         assert tuples(school.grades.read(), "row_id") == [(number,) for number in range(1, 8)]
 
 
+def test_a_new_workbook_under_a_used_name_is_loaded_or_reported(school, tmp_path):
+    for student_id in (1, 2):
+        for name in ("grades.xls", "17.xls"):
+            (tmp_path / name).write_bytes(grade_workbook(grade_values(student_id=student_id)))
+        rejected = load_workbook_folder(str(tmp_path), school.grades)
+    assert tuples(school.grades.read(), "row_id", "student_id") == [(1, 1), (2, 1), (3, 2)]
+    assert tuples(rejected) == [(17, "conflict", None, None)]
+
+
+def test_an_inbox_skips_only_the_same_bytes_at_the_same_path(school, tmp_path):
+    def deliver(**contents):
+        for name, content in contents.items():
+            (tmp_path / name).mkdir(exist_ok=True)
+            (tmp_path / name / "1.xls").write_bytes(content)
+        return [row[1:] for row in tuples(load_inbox(str(tmp_path), school.grades), "path", "status", "reason")]
+
+    one, two = (grade_workbook(grade_values(student_id=student_id)) for student_id in (1, 2))
+    with stop_before_publishing(school.grades), pytest.raises(Stopped):
+        deliver(a=one, b=two, c=b"")
+    assert deliver() == [("loaded", None), ("loaded", None), ("rejected", "unreadable")]
+    assert deliver(a=two, d=one) == [("loaded", None), *[("skipped", "seen_before")] * 2, ("loaded", None)]
+    assert tuples(school.grades.read(), "row_id", "student_id") == [(1, 1), (2, 2), (3, 2), (4, 1)]
+
+
 def test_a_watched_folder_loads_each_workbook_once(school, folder, tmp_path):
     def watch():
         watch_workbooks(str(folder), school.grades, str(tmp_path / "position"), files_per_batch=5).awaitTermination()
@@ -153,6 +177,11 @@ def test_scan_audit_load_stream_and_ranking_agree_on_delivered_files(spark, medi
     assert_same_rows(loaded.drop_columns("row_id"), expected)
     assert_same_rows(streams.stream_workbook_load(spark, medium_data).drop("row_id").toArrow(), expected)
 
+    assert_same_rows(workbooks.workbooks_to_database(spark, medium_data).drop("row_id").toArrow(), expected)
+    redelivered = workbooks.workbook_redelivery(spark, medium_data).orderBy("run_no", "folder_no", "line_no").toArrow()
+    assert redelivered["row_id"].equals(loaded["row_id"])
+    assert_same_rows(redelivered.drop_columns(["row_id", "run_no", "folder_no"]), expected.drop_columns("workbook_id"))
+
     junk = violations(scan, "workbook_id", ["not_a_number"]).select("workbook_id")
     faulty = audit.where(F.col("status") != "ok").select("workbook_id").union(junk).distinct()
     assert tuples(workbooks.rejected_workbooks(spark, medium_data), "workbook_id") == tuples(faulty)
