@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from laurel.llm.arrays import MULTIPLIER, Ragged, changes, offsets_of, ranges, scramble, slices
 
@@ -34,19 +33,6 @@ class Runs(NamedTuple):
     repeats: np.ndarray
 
 
-def bytes_of(texts: pa.Array) -> Ragged:
-    """The bytes of a binary array without nulls, not copied."""
-    _, offsets, data = (large := texts.cast(pa.large_binary())).buffers()
-    offsets = np.frombuffer(offsets, np.int64)[large.offset : large.offset + len(large) + 1]
-    return Ragged(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
-
-
-def binary_array(texts: Ragged) -> pa.Array:
-    """The inverse of `bytes_of`."""
-    buffers = [None, pa.py_buffer(texts.offsets.astype(np.int32)), pa.py_buffer(texts.values)]
-    return pa.Array.from_buffers(pa.binary(), len(texts.offsets) - 1, buffers)
-
-
 def anchor_runs(texts: Ragged, length: int, width: int) -> Runs:
     """Divide all windows of ``length`` bytes into runs, by anchors of ``width`` bytes, which is at least 8."""
     empty = Runs(*[np.empty(0, np.int64)] * 4, np.empty(0, bool))

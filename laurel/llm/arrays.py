@@ -16,6 +16,10 @@ CHUNK_BYTES = 2 << 20
 # An odd multiplier with well-spread bits: 2**64 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# Words of up to this many bytes are hashed together, eight bytes at a time, and longer ones one by one.
+_SHORT_WORD = 32
+_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+
 
 class Ragged(NamedTuple):
     """Rows of varying length: row ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
@@ -40,7 +44,8 @@ class Ragged(NamedTuple):
 
     def where(self, keep: np.ndarray) -> Ragged:
         """The same rows with only the values marked in ``keep``."""
-        return Ragged(self.values[keep], offsets_of(keep)[self.offsets])
+        kept = np.flatnonzero(keep)
+        return Ragged(self.values[kept], np.searchsorted(kept, self.offsets))
 
     def take(self, rows: np.ndarray) -> Ragged:
         """The given rows, in that order."""
@@ -94,6 +99,19 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
             yield batch[part]
 
 
+def bytes_of(texts: pa.Array) -> Ragged:
+    """The bytes of a binary array without nulls, not copied."""
+    _, offsets, data = (large := texts.cast(pa.large_binary())).buffers()
+    offsets = np.frombuffer(offsets, np.int64)[large.offset : large.offset + len(large) + 1]
+    return Ragged(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
+
+
+def binary_array(texts: Ragged) -> pa.Array:
+    """The inverse of `bytes_of`."""
+    buffers = [None, pa.py_buffer(texts.offsets.astype(np.int32)), pa.py_buffer(texts.values)]
+    return pa.Array.from_buffers(pa.binary(), len(texts.offsets) - 1, buffers)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit values in which every bit affects every other."""
     mixed = values * MULTIPLIER
@@ -113,16 +131,32 @@ def split_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
 
 
 def word_hashes(texts: pa.Array) -> Ragged:
-    """Each text's words as 64-bit hashes."""
-    codes, words = split_words(texts)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.cast(pa.binary()).to_pylist()), np.uint64, len(words))
-    return Ragged(hashes[codes.values], codes.offsets)
+    """Each text's words, split at ASCII white space, as 64-bit hashes."""
+    content = bytes_of(texts)
+    in_word = (content.values != ord(" ")) & (content.values - ord("\t") > ord("\r") - ord("\t"))
+    joined = np.zeros(len(in_word) + 1, bool)
+    joined[1:-1] = in_word[1:] & in_word[:-1]
+    joined[content.offsets] = False
+    starts, ends = np.flatnonzero(in_word > joined[:-1]), np.flatnonzero(in_word > joined[1:]) + 1
+
+    blocks = np.ndarray(len(in_word), "<u8", np.pad(content.values, (0, 8)), strides=(1,))
+    lengths = ends - starts
+    hashes, longer = lengths.view(np.uint64) * MULTIPLIER, slice(None)
+    for done in range(0, _SHORT_WORD, 8):
+        block = blocks[starts[longer] + done] & _LOW_BYTES.take(lengths[longer] - done, mode="clip")
+        hashes[longer] = scramble(hashes[longer] + block)
+        longer = np.flatnonzero(lengths > done + 8)
+    hashes[longer] = [xxhash.xxh3_64_intdigest(content.values[starts[word] : ends[word]]) for word in longer]
+    return Ragged(hashes, np.searchsorted(starts, content.offsets))
 
 
 def preceding(words: Ragged, count: int, padding: int = 0) -> list[np.ndarray]:
     """For each word: itself, the word before it, and so on, ``count`` in all. ``padding`` precedes every row."""
-    places = words.places()
-    return [np.where(places < back, np.uint64(padding), np.roll(words.values, back)) for back in range(count)]
+    columns, firsts = [words.values], words.offsets[:-1][words.lengths > 0]
+    while len(columns) < count:
+        columns.append(np.roll(columns[-1], 1))
+        columns[-1][firsts] = padding
+    return columns
 
 
 def window_hashes(words: Ragged, width: int) -> np.ndarray:

@@ -17,8 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laurel.llm.anchors import binary_array, bytes_of
-from laurel.llm.arrays import Ragged, chunks, scramble, window_hashes, word_hashes
+from laurel.llm.arrays import Ragged, binary_array, bytes_of, chunks, scramble, window_hashes, word_hashes
 from laurel.llm.rows import attach, text_or_empty
 from laurel.llm.tiling import Tile, greedy_tiles
 from laurel.operators.joins import join_groups
@@ -131,9 +130,7 @@ def _may_hold(words: np.ndarray, seeds: np.ndarray) -> np.ndarray:
 
 def _tokens(texts: pa.Array) -> Ragged:
     content = bytes_of(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " "))
-    return word_hashes(
-        binary_array(Ragged(_BLANK_ASCII_PUNCTUATION[content.values], content.offsets)).view(pa.string())
-    )
+    return word_hashes(binary_array(Ragged(_BLANK_ASCII_PUNCTUATION[content.values], content.offsets)))
 
 
 def _list_seeds(

@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laurel.llm.anchors import Runs, anchor_runs, binary_array, bytes_of
-from laurel.llm.arrays import Ragged, chunks, offsets_of, ranges, slices
+from laurel.llm.anchors import Runs, anchor_runs
+from laurel.llm.arrays import Ragged, binary_array, bytes_of, chunks, offsets_of, ranges, slices
 from laurel.llm.expressions import let
 from laurel.llm.rows import attach, text_or_empty
 from laurel.llm.suffix_array import MIN_DEPTH, SuffixSorter

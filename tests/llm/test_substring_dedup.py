@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from laurel.llm.anchors import anchor_runs, bytes_of
+from laurel.llm.anchors import anchor_runs
+from laurel.llm.arrays import bytes_of
 from laurel.llm.queries import read_table, repeated_substrings
 from laurel.llm.substring_dedup import remove_repeated_substrings
 from laurel.llm.suffix_array import SuffixSorter
