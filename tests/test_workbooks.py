@@ -167,6 +167,15 @@ def test_one_command_goes_from_workbooks_to_reports(spark, folder, tmp_path, cap
         assert tuples(spark.table("one_command.ranking"), "student_id", "subject_count") == [(1, 2), (2, 2), (3, 1)]
 
 
+def test_delivered_files_give_the_cells_that_were_read_from_their_bytes_by_hand(spark, small_data):
+    first = workbooks.workbook_scan(spark, small_data).where("workbook_id = 1 AND line_no = 2")
+    cells = tuples(first, "student_id", "year", "class_code", "subject_name", "final_avg", "outcome")
+    assert cells == [("180001", "2024", "1DWA", "Teoria de Teidribon", "60.3", "passed")]
+    statuses = dict(tuples(workbooks.workbook_audit(spark, small_data), "workbook_id", "status"))
+    # The sixth file ends in the middle of a sector.
+    assert (statuses[1], statuses[6]) == ("ok", "unreadable")
+
+
 def test_scan_audit_load_stream_and_ranking_agree_on_delivered_files(spark, medium_data):
     audit, scan = workbooks.workbook_audit(spark, medium_data), workbooks.workbook_scan(spark, medium_data)
     assert {"ok", "invalid", "unreadable"} <= {row.status for row in audit.collect()}
