@@ -41,7 +41,7 @@ SPELLINGS = {
     "wilful": "willful",
 }
 
-_LINE_START = r"(?m)^[^\p{L}\p{N}\n©(]*+"
+_LINE_START = r"(?md)^[^\p{L}\p{N}\n©(]*+"
 _COPYRIGHT_LINE = (
     _LINE_START + r"(?:copyright[ \t:]*+(?:©|\(c\)|\d{4}|[<\[{])|©|\(c\)[ \t]*+\d{4}).*+"
     r"(?:\R[^\p{L}\p{N}\n]*+all rights reserved\b)?"
@@ -84,8 +84,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 
 def _bare_lines(text: Column) -> Column:
     """Only the lower-case letters and digits of each line, without copyright lines and list markers."""
-    text = F.lower(text.cast("string collate utf8_lcase")).cast("string collate utf8_binary")
-    text = F.regexp_replace(F.regexp_replace(text, _COPYRIGHT_LINE, ""), _LIST_MARKER, "")
+    text = F.regexp_replace(F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, ""), _LIST_MARKER, "")
     text = F.replace(F.replace(text, F.lit(" & "), F.lit("and")), F.lit("https:"), F.lit("http"))
     return F.regexp_replace(F.replace(text, F.lit(" ")), r"[^\p{L}\p{N}\n]+", "")
 
