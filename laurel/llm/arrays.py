@@ -78,6 +78,17 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that groups ``keys`` by shard and otherwise keeps them as they are, and the shards in that order."""
+    ordered = np.sort(keys % shards << 32 | np.arange(len(keys)))
+    return ordered & 0xFFFFFFFF, ordered >> 32
+
+
+def run_bounds(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows starts, followed by where the last one ends."""
+    return np.flatnonzero(np.append(changes(*columns), True))
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to at most ``limit``; a larger item gets a slice of its own."""
     offsets, start = offsets_of(sizes), 0

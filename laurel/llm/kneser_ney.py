@@ -1,7 +1,6 @@
-"""Training an interpolated modified Kneser-Ney n-gram model with Spark aggregations.
+"""Training an interpolated modified Kneser-Ney n-gram model, from `ngram_counts`.
 
-See Chen and Goodman, "An empirical study of smoothing techniques for language modeling" (1998). A text is one
-sequence of words, split at white space, that is padded with begin marks and closed by an end mark.
+See Chen and Goodman, "An empirical study of smoothing techniques for language modeling" (1998).
 
 The model is kept in additive form. Each n-gram has a weight, and a text's log-probability is the sum of the weights
 of all its n-grams of all orders, plus a constant per word. So no lookup depends on another, and the weights can be
@@ -12,30 +11,20 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laurel.llm.arrays import Ragged, chunks, offsets_of, preceding, ranges, word_hashes
+from laurel.llm.ngram_counts import Counts, count_ngrams
 from laurel.llm.rows import text_or_empty
-from laurel.operators.joins import join_groups
-from laurel.scratch import discard, stage, stage_and_measure
-
-# N-grams take several times the room of their text. They are shuffled in up to this many passes, each of which
-# frees its files, so that the disk in use stays near the size of the corpus. Results do not depend on it.
-MAX_PASSES = 8
-_LEAST_PASS_BYTES = 64 << 20
+from laurel.scratch import discard, stage
 
 # The discounts for counts of 1, 2 and more, where too little text gives no valid estimate.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_BEGIN, _END = 0x243F6A8885A308D3, 0x13198A2E03707344
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -62,17 +51,11 @@ def train_language_model(
     """
     if order < 2:
         raise ValueError("The order must be at least 2")
-    texts = trusted.select(text_or_empty().alias("text"))
-    passes = passes or pass_count(text_bytes(texts))
-    counts = _Counts(order, min_count)
-    schema = ", ".join(f"{word} long" for word in _words(order))
-    for number in range(passes):
-        counts.add(texts.mapInArrow(partial(_list_ngrams, order=order, passes=passes, number=number), schema))
-
-    lower, log_unknown, n_tokens = _unigram_level(counts.take(1))
+    words, orders = count_ngrams(trusted.select(text_or_empty().alias("text")), order, min_count, passes)
+    lower, log_unknown, n_tokens = _unigram_level(words)
     terms = []
-    for length in range(2, order + 1):
-        level, contexts = _higher_level(counts.take(length), lower, discounts(counts.spectra[length]))
+    for counts in orders:
+        level, contexts = _higher_level(counts, lower)
         terms.append(stage(_weights(lower, contexts)))
         discard(lower, contexts)
         lower = level
@@ -89,91 +72,30 @@ def discounts(spectrum: Counter) -> tuple[float, ...]:
     return found if min(found) > 0 else FALLBACK_DISCOUNTS
 
 
-def ngram_keys(texts: pa.Array, order: int) -> tuple[Ragged, np.ndarray]:
-    """The keys of all n-grams up to ``order`` in each text, and its number of words and end marks."""
-    tokens = _tokens(texts)
-    columns = [
-        word << np.uint64(back) | word >> np.uint64(-back % 64)
-        for back, word in enumerate(preceding(tokens, order, _BEGIN))
-    ]
-    keys = np.bitwise_xor.accumulate(columns).T.ravel()
-    return Ragged(keys.view(np.int64), tokens.offsets * order), tokens.lengths - 1
-
-
-def text_bytes(texts: DataFrame) -> int:
-    """The total size of the ``text`` column."""
-    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-
-
-def pass_count(size: int) -> int:
-    """In how many passes to shuffle the n-grams of ``size`` bytes of text."""
-    return min(size // _LEAST_PASS_BYTES + 1, MAX_PASSES)
-
-
-class _Counts:
-    """The counts of each order, gathered pass by pass.
-
-    ``count`` is the number of ``occurrences`` at the highest order, and of different preceding words below it.
-    A pass holds all n-grams with certain words in last but one place, so only its unigram counts are partial.
-    """
-
-    def __init__(self, order: int, min_count: int):
-        self.order, self.min_count = order, min_count
-        self.tables: dict[int, list[DataFrame]] = {length: [] for length in range(1, order + 1)}
-        self.spectra: dict[int, Counter] = {length: Counter() for length in self.tables}
-
-    def add(self, ngrams: DataFrame) -> None:
-        counted = ngrams.groupBy(*ngrams.columns).count().withColumn("occurrences", F.col("count"))
-        longer = ngrams
-        for length in range(self.order, 1, -1):
-            words = _words(length)
-            level, spectrum = stage_and_measure(counted, **_spectrum())
-            discard(longer)
-            self.spectra[length].update(_read_spectrum(spectrum))
-            keys = {"key": _key(words), "context": _key(words[1:]), "suffix": _key(words[:-1])}
-            keyed = level.withColumns(keys).drop(*words)
-            totals = keyed.groupBy("context").agg(F.sum("count").alias("total"), F.max("occurrences").alias("most"))
-            totals = totals.where(F.col("most") >= self.min_count).drop("most")
-            self.tables[length].append(
-                stage(join_groups(keyed.where(F.col("occurrences") >= self.min_count), totals, ["context"]))
-            )
-            counted = level.groupBy(*words[:-1]).agg(
-                F.count("*").alias("count"), F.sum("occurrences").alias("occurrences")
-            )
-            longer = level
-        self.tables[1].append(stage(counted.toDF("key", "count", "occurrences")))
-        discard(longer)
-
-    def take(self, length: int) -> list[DataFrame]:
-        return self.tables.pop(length)
-
-
-def _unigram_level(parts: Sequence[DataFrame]) -> tuple[DataFrame, float, int]:
+def _unigram_level(words: DataFrame) -> tuple[DataFrame, float, int]:
     """Unigram probabilities, interpolated with a uniform choice among the known words and one unknown word."""
-    sums = {name: F.sum(name) for name in ("count", "occurrences")}
-    words = reduce(DataFrame.union, parts).groupBy("key").agg(*[total.alias(name) for name, total in sums.items()])
-    words, total = stage_and_measure(words, size=F.count("*"), **sums, **_spectrum())
-    discard(*parts)
-    spectrum = _read_spectrum(total)
+    sums = [F.sum("count").alias("total"), F.sum("occurrences").alias("occurrences"), F.count("*").alias("words")]
+    bands = words.groupBy(F.least("count", F.lit(5)).alias("band")).agg(*sums).collect()
+    spectrum, total = Counter({row.band: row.words for row in bands}), sum(row.total for row in bands)
     amounts = discounts(spectrum)
-    freed = np.dot(amounts, [spectrum[1], spectrum[2], total["size"] - spectrum[1] - spectrum[2]])
-    unknown = float(freed / total["count"] / (total["size"] + 1)) if total["size"] else 1.0
-    level = _interpolate(words, _discounted(amounts) / (total["count"] or 1), F.lit(unknown))
-    return level, math.log(unknown), total["occurrences"] or 0
+    freed = sum(amounts[min(band, 3) - 1] * size for band, size in spectrum.items())
+    unknown = freed / total / (spectrum.total() + 1) if total else 1.0
+    level = stage(_interpolate(words, _discounted(amounts) / (total or 1), F.lit(unknown)))
+    discard(words)
+    return level, math.log(unknown), sum(row.occurrences for row in bands)
 
 
-def _higher_level(
-    parts: Sequence[DataFrame], lower: DataFrame, amounts: Sequence[float]
-) -> tuple[DataFrame, DataFrame]:
+def _higher_level(counts: Counts, lower: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The probabilities of one order, and the share that each of its contexts leaves to the ``lower`` order."""
-    ngrams = reduce(DataFrame.union, parts).withColumn("own", _discounted(amounts) / F.col("total"))
-    contexts = stage(
-        ngrams.groupBy("context").agg((1 - F.sum("own")).alias("backoff"), F.sum("occurrences").alias("uses"))
-    )
+    discounted = _discounted(discounts(counts.spectrum))
+    used = counts.ngrams.groupBy("context").agg(F.sum(discounted).alias("used"), F.sum("occurrences").alias("uses"))
+    contexts = used.join(counts.totals, "context").withColumn("backoff", 1 - F.col("used") / F.col("total"))
+    contexts = stage(contexts.drop("used"))
+    discard(counts.totals)
     shorter = lower.select(F.col("key").alias("suffix"), F.col("probability").alias("shorter"))
-    joined = ngrams.join(contexts, "context").join(shorter, "suffix")
-    level = stage(_interpolate(joined, F.col("own"), F.col("backoff") * F.col("shorter")))
-    discard(*parts)
+    joined = counts.ngrams.join(contexts, "context").join(shorter, "suffix")
+    level = stage(_interpolate(joined, discounted / F.col("total"), F.col("backoff") * F.col("shorter")))
+    discard(counts.ngrams)
     return level, contexts
 
 
@@ -193,40 +115,3 @@ def _weights(level: DataFrame, contexts: DataFrame) -> DataFrame:
 
 def _discounted(amounts: Sequence[float]) -> Column:
     return F.col("count") - F.element_at(F.lit(list(amounts)), F.least("count", F.lit(3)).cast("int"))
-
-
-def _spectrum() -> dict[str, Column]:
-    return {f"n{count}": F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)}
-
-
-def _read_spectrum(measures: dict) -> Counter:
-    return Counter({count: measures[f"n{count}"] for count in (1, 2, 3, 4)})
-
-
-def _words(length: int) -> list[str]:
-    """The columns of an n-gram, from its last word backwards."""
-    return [f"back{back}" for back in range(length)]
-
-
-def _key(words: Sequence[str]) -> Column:
-    """As in `ngram_keys`: the exclusive or of the word hashes, each rotated by its distance from the end."""
-    rotated = [
-        F.shiftleft(word, back).bitwiseOR(F.shiftrightunsigned(word, -back % 64)) for back, word in enumerate(words)
-    ]
-    return reduce(lambda key, word: key.bitwiseXOR(word), rotated)
-
-
-def _tokens(texts: pa.Array) -> Ragged:
-    words = word_hashes(texts)
-    offsets = offsets_of(words.lengths + 2)
-    tokens = np.full(offsets[-1], _END, np.uint64)
-    tokens[offsets[:-1]] = _BEGIN
-    tokens[ranges(offsets[:-1] + 1, words.lengths)] = words.values
-    return Ragged(tokens, offsets)
-
-
-def _list_ngrams(batches: Iterator[pa.RecordBatch], order: int, passes: int, number: int) -> Iterator[pa.RecordBatch]:
-    for batch in chunks(batches):
-        words = preceding(_tokens(batch["text"]), order, _BEGIN)
-        in_pass = (words[0] != _BEGIN) & (words[1] % np.uint64(passes) == number)
-        yield pa.record_batch([word[in_pass].view(np.int64) for word in words], _words(order))

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laurel.llm import quantiles
-from laurel.llm.arrays import Ragged, changes, chunks
-from laurel.llm.kneser_ney import LanguageModel, ngram_keys, pass_count, text_bytes
+from laurel.llm.arrays import Ragged, by_shard, chunks, run_bounds
+from laurel.llm.kneser_ney import LanguageModel
+from laurel.llm.ngram_counts import SHARD_TEXT_BYTES, ngram_keys, pass_count, text_bytes
 from laurel.llm.rows import attach, text_or_empty
 from laurel.scratch import discard, stage
 from laurel.session import task_count
@@ -29,7 +30,6 @@ _FREQUENT_SHARE = 1e-6
 _FREQUENT_COUNT = 100
 
 _SHARD_NGRAMS = 1 << 20
-_SHARD_TEXT_BYTES = 4 << 20
 
 # Rows without ``texts`` carry a part of the model. The others ask for ``lengths`` consecutive ``keys`` per text.
 _MODEL_ROWS = "shard long, keys array<long>, weights array<float>"
@@ -56,7 +56,7 @@ def with_perplexity(docs: DataFrame, model: LanguageModel, passes: int | None =
     texts = docs.select(text_or_empty().alias("text"))
     size = text_bytes(texts)
     passes = passes or pass_count(size)
-    shards = max(model.size // _SHARD_NGRAMS, size // passes // _SHARD_TEXT_BYTES, task_count(spark))
+    shards = max(model.size // _SHARD_NGRAMS, size // passes // SHARD_TEXT_BYTES, task_count(spark))
 
     is_frequent = F.col("occurrences") >= max(_FREQUENT_COUNT, _FREQUENT_SHARE * model.n_tokens)
     frequent = model.weights.where(is_frequent).select("key", "weight").toArrow()
@@ -97,21 +97,11 @@ def _digest() -> Column:
     return F.unhex(F.substring(F.sha2(text_or_empty(), 256), 1, 32))
 
 
-def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that groups ``keys`` by shard and otherwise keeps them as they are, and the shards in that order."""
-    ordered = np.sort(keys % shards << 32 | np.arange(len(keys)))
-    return ordered & 0xFFFFFFFF, ordered >> 32
-
-
-def _bounds(*columns: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.append(changes(*columns), True))
-
-
 def _pack_model(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys, weights = batch["key"].to_numpy(), batch["weight"].to_numpy()
-        order, shard = _by_shard(keys, shards)
-        rows = _bounds(shard)
+        order, shard = by_shard(keys, shards)
+        rows = run_bounds(shard)
         packed = {"keys": Ragged(keys[order], rows).to_arrow(), "weights": Ragged(weights[order], rows).to_arrow()}
         yield pa.record_batch({"shard": shard[rows[:-1]], **packed})
 
@@ -130,15 +120,15 @@ def _request(
         is_last[keys.offsets[1:] - 1] = True
         asked, is_last = keys.where(missing | is_last), is_last[missing | is_last]
 
-        by_shard, shard = _by_shard(asked.values, shards)
-        owners = asked.owners()[by_shard]
-        rows, runs = _bounds(shard), _bounds(shard, owners)
-        owners, carries = owners[runs[:-1]], is_last[by_shard[runs[1:] - 1]]
+        dealt, shard = by_shard(asked.values, shards)
+        owners = asked.owners()[dealt]
+        rows, runs = run_bounds(shard), run_bounds(shard, owners)
+        owners, carries = owners[runs[:-1]], is_last[dealt[runs[1:] - 1]]
         fields = [batch["digest"].take(owners), np.diff(runs), known[owners] * carries, n_tokens[owners] * carries]
         texts = pa.StructArray.from_arrays(fields, ["digest", "length", "known", "n_tokens"])
         yield pa.record_batch({
             "shard": shard[rows[:-1]],
-            "keys": Ragged(asked.values[by_shard], rows).to_arrow(),
+            "keys": Ragged(asked.values[dealt], rows).to_arrow(),
             "texts": Ragged(texts, np.searchsorted(runs, rows)).to_arrow(),
         })
 
