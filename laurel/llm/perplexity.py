@@ -23,7 +23,6 @@ from laurel.llm.kneser_ney import LanguageModel
 from laurel.llm.ngram_counts import SHARD_TEXT_BYTES, ngram_keys, pass_count, text_bytes
 from laurel.llm.rows import attach, text_or_empty
 from laurel.scratch import discard, stage
-from laurel.session import task_count
 
 # An n-gram is frequent if it makes up this share of the training text, so each order has at most a million of them.
 _FREQUENT_SHARE = 1e-6
@@ -56,7 +55,7 @@ def with_perplexity(docs: DataFrame, model: LanguageModel, passes: int | None =
     texts = docs.select(text_or_empty().alias("text"))
     size = text_bytes(texts)
     passes = passes or pass_count(size)
-    shards = max(model.size // _SHARD_NGRAMS, size // passes // SHARD_TEXT_BYTES, task_count(spark))
+    shards = max(model.size // _SHARD_NGRAMS, size // passes // SHARD_TEXT_BYTES, spark.sparkContext.defaultParallelism)
 
     is_frequent = F.col("occurrences") >= max(_FREQUENT_COUNT, _FREQUENT_SHARE * model.n_tokens)
     frequent = model.weights.where(is_frequent).select("key", "weight").toArrow()
