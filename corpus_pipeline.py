@@ -6,6 +6,7 @@ last return the columns that they were given. Odd rows fare as the operator behi
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from laurel.llm.quality_rules import WORD, judge_quality
 from laurel.llm.queries import read_table
 from laurel.llm.substring_dedup import remove_repeated_substrings
 from laurel.scratch import discard, stage
+from laurel.session import build_session
 
 _DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -81,3 +83,11 @@ def _keeping_columns(docs: DataFrame, apply: Callable[[DataFrame], DataFrame]) -
     """Apply a step and return just the columns of ``docs``. Extra ones go by names that no result column has."""
     names = [name if name in _DOCUMENT_COLUMNS else f"extra_{place}" for place, name in enumerate(docs.columns)]
     return apply(docs.toDF(*names)).select(names).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
