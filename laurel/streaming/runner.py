@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from laurel.scratch import scratch_scope
-from laurel.session import task_count
+from laurel.session import configured, task_count
 from laurel.sources.tables import Table
 
 _STATE_SETTINGS = {
@@ -49,7 +49,7 @@ def replay(rows: DataFrame, folder: str, batches: int) -> DataFrame:
     """Stream stored ``rows`` through the new ``folder`` in about ``batches`` batches, to backfill a job."""
     spark, schema = rows.sparkSession, rows.schema.toDDL()
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-    files = len(spark.read.schema(schema).parquet(folder).inputFiles())
+    files = spark.read.schema(schema).parquet(folder).select("_metadata.file_path").distinct().count()
     return folder_reader(spark, schema, math.ceil(files / batches)).parquet(folder)
 
 
@@ -92,11 +92,5 @@ def start_stream(
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     # A stream copies the session's settings when it starts, so they are changed for that moment only.
     defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": task_count(spark)}
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
+    with configured(spark, {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}):
         return writer.start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
