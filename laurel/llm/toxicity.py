@@ -97,13 +97,14 @@ def fit_sentences(
     toxic, clean = (sentences.where(F.col("toxic").cast("int") == label).select("text") for label in (1, 0))
 
     def first(rows: DataFrame, order: Column, count: int) -> list[list[str]]:
-        return _split(rows).orderBy(order, "words").limit(count).select("words").toArrow()["words"].to_pylist()
+        chosen = rows.orderBy(order, "text").limit(count).select("text")
+        return _split(chosen).limit(count).toArrow()["words"].to_pylist()
 
-    positives, negatives = (first(rows, F.xxhash64("words"), max_sentences) for rows in (toxic, clean))
+    positives, negatives = (first(rows, F.xxhash64("text"), max_sentences) for rows in (toxic, clean))
     if not positives:
         return KernelMachine(kernel, (), np.zeros(0), -1.0)
     machine = _fit(positives, negatives, n_landmarks, cost, kernel)
-    scored = score_toxicity(clean.repartition(task_count(sentences.sparkSession), "text"), machine).drop("predicted")
+    scored = score_toxicity(clean.repartition(task_count(sentences.sparkSession), "text"), machine)
     hardest = first(scored, F.desc("score"), max_sentences // 2)
     return _fit(positives, hardest + negatives[: max_sentences - len(hardest)], n_landmarks, cost, kernel)
 
