@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from laurel.llm.arrays import Ragged, changes, split_words
+from laurel.llm.arrays import Ragged, run_bounds, split_words
 
 # Longer sentences and words are cut into several, which bounds the work for each and loses nothing.
 MAX_SENTENCE_WORDS = 32
@@ -36,9 +36,10 @@ def split_sentences(texts: pa.Array) -> Sentences:
     ends = pc.match_substring_regex(spelled, "[.!?]$").to_numpy(zero_copy_only=False)[tokens.values]
     sizes = pc.utf8_length(letters).to_numpy()[tokens.values]
     encoded = letters.dictionary_encode()
-    codes, words, rows = encoded.indices.to_numpy()[tokens.values], encoded.dictionary.to_pylist(), tokens.owners()
+    codes, rows = encoded.indices.to_numpy()[tokens.values], tokens.owners()
+    words = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
 
-    runs = np.flatnonzero(np.append(changes(sizes == 1, rows), True))
+    runs = run_bounds(sizes == 1, rows)
     for run in np.flatnonzero((sizes[runs[:-1]] == 1) & (np.diff(runs) >= _LEAST_SPACED_LETTERS)):
         for start in range(runs[run], runs[run + 1], MAX_WORD_CHARACTERS):
             end = min(start + MAX_WORD_CHARACTERS, runs[run + 1])
@@ -46,6 +47,6 @@ def split_sentences(texts: pa.Array) -> Sentences:
             codes[start], sizes[start + 1 : end] = len(words) - 1, 0
 
     codes, rows, numbers = (column[sizes > 0] for column in (codes, rows, np.cumsum(ends) - ends))
-    whole = Ragged(codes, np.flatnonzero(np.append(changes(rows, numbers), True)))
+    whole = Ragged(codes, run_bounds(rows, numbers))
     offsets = np.flatnonzero(np.append(whole.places() % MAX_SENTENCE_WORDS == 0, True))
     return Sentences(rows[offsets[:-1]], Ragged(codes, offsets), words)

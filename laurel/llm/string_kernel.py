@@ -52,8 +52,8 @@ class SubsequenceKernel:
         entries = np.sort(np.concatenate(entries))
         firsts = np.flatnonzero(changes(entries >> _GAP_BITS))
         weights = np.add.reduceat((self.decay ** np.arange(8))[(entries & np.uint64(7)).view(np.int64)], firsts)
-        owners, hashes = np.divmod(entries[firsts], np.uint64(1) << _WORD_SHIFT)
-        owners = owners.view(np.int64)
+        entries = entries[firsts]
+        owners, hashes = (entries >> _WORD_SHIFT).view(np.int64), entries & (np.uint64(1) << _WORD_SHIFT) - np.uint64(1)
         return owners, hashes >> _GAP_BITS, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
 
 
@@ -75,12 +75,13 @@ class Landmarks:
         projected = np.zeros((len(words), *matrix.shape[1:]), matrix.dtype)
         for block, (owners, hashes, weights) in self._features(words):
             found = self.index.get_indexer(hashes)
-            owners, weights, found = (column[found >= 0] for column in (owners, weights, found))
+            shared = np.flatnonzero(found >= 0)
+            owners, weights, found = owners[shared], weights[shared], found[shared]
             matches = ranges(self.firsts[found], counts := self.counts[found])
             cells = np.repeat(owners * self.size, counts) + self.owners[matches]
             shape = block.stop - block.start, self.size
             products = np.bincount(cells, np.repeat(weights, counts) * self.weights[matches], shape[0] * shape[1])
-            projected[block] = np.square(products.reshape(shape), dtype=matrix.dtype) @ matrix
+            projected[block] = np.square(products, out=products).reshape(shape) @ matrix
         return projected
 
     def _features(self, words: Sequence[str]) -> Iterator[tuple[slice, tuple]]:
@@ -117,7 +118,7 @@ class KernelMachine:
 
 
 class WordScorer:
-    """Evaluates a `KernelMachine` within one task, and remembers the margins of the first words that it meets."""
+    """Evaluates a `KernelMachine` in one worker, and remembers the margins of the first words that it meets."""
 
     _REMEMBERED_WORDS = 1 << 18
 

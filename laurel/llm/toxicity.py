@@ -114,10 +114,11 @@ def score_toxicity(docs: DataFrame, machine: KernelMachine) -> DataFrame:
 
     A text that is null or has no letters gets the lowest score: that of a word unlike all landmarks.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(WordScorer(machine))
 
     @F.arrow_udf("double")
     def worst_margin(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = WordScorer(machine)
+        scorer = shared.value
         for texts in batches:
             worst = np.full(len(texts), machine.bias)
             for part in text_slices(texts):
