@@ -4,7 +4,8 @@
 2. A class is placed in its size band, and in the band below if a partner could be that small.
 3. Within a band, similar sets must agree in one of their rarer parts (`Similarity.parts`). The classes that share
    a part form a group, named after the first of them. Most classes are in no group; near copies are in a few.
-4. Groups are cut into tiles of bounded size. There, bit counts of bitmap signatures bound each overlap from
+4. In a large group, the classes close to its centre link for certain (see `crowds`), and are not compared in pairs.
+5. Groups are cut into tiles of bounded size. There, bit counts of bitmap signatures bound each overlap from
    above, and the pairs that remain are intersected exactly (`Similarity.links`).
 
 Words are split at ASCII white space with A-Z in lower case. Shingles are compared by their 64-bit hashes.
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laurel.llm.arrays import chunks
+from laurel.llm.crowds import chunk_count, find_cores, load
 from laurel.llm.rows import attach, text_or_empty, unused_prefix
 from laurel.llm.shingle_sets import Similarity
 from laurel.operators.components import component_roots
@@ -30,8 +32,6 @@ from laurel.scratch import discard, stage
 
 TILE_SHINGLES = 1 << 19
 
-# What a row counts for in a tile besides its shingles, which bounds the number of short texts in one.
-_ROW_SHINGLES = 256
 _PLACED = "doc_id long, digest long, n_shingles long, class binary, band long, spare long, parts array<long>"
 _TILE = ["group", "band", "left", "right"]
 
@@ -47,12 +47,12 @@ def near_duplicate_groups(
     A text with fewer words is one shingle. Texts without words, and rows without an id, link with nothing. A
     repeated row links with its twin, and rows that share an id are always in one component.
     """
-    return attach(docs, _group_facts(docs, Similarity(words, threshold), tile_shingles), _keys())
+    return attach(docs, _group_facts(docs, Similarity(words, threshold), tile_shingles, count_links=True), _keys())
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep the smallest id of each of the `near_duplicate_groups`, and one of any rows equal in id and text."""
-    grouped = _group_facts(docs, Similarity(words, threshold), TILE_SHINGLES)
+    grouped = _group_facts(docs, Similarity(words, threshold), TILE_SHINGLES, count_links=False)
     keys = {unused_prefix(docs) + name: key for name, key in _keys().items()}
     copies = grouped.where(F.col("doc_id") != F.col("component_id")).select(*_keys()).toDF(*keys)
     return docs.withColumns(keys).dropDuplicates(list(keys)).join(copies, list(keys), "anti").drop(*keys)
@@ -66,8 +66,12 @@ def similar_pairs(
     Pairs have ``left_id`` < ``right_id``, ``n_shared`` and ``jaccard``. Members have ``doc_id`` and ``class_id``,
     which is null for a document that cannot link.
     """
+    texts, similarity = _texts(docs), Similarity(words, threshold)
+    members, grouped = _candidates(texts, similarity)
+    seats = _seats(grouped.withColumn("core", F.lit(None).cast("long")), tile_shingles)
     schema = "left_id long, right_id long, n_shared long, jaccard double"
-    members, pairs = _join(docs, Similarity(words, threshold), tile_shingles, _list_tile, schema)
+    pairs = _compare(texts, seats, lambda tile: _list_tile(tile, similarity), schema)
+    discard(grouped)
     return pairs, members.select("doc_id", "class_id")
 
 
@@ -75,10 +79,21 @@ def _keys() -> dict[str, Column]:
     return {"doc_id": F.col("doc_id").cast("long"), "digest": F.xxhash64("text")}
 
 
-def _group_facts(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
-    """The columns that `near_duplicate_groups` adds, once per id and text."""
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(*[key.alias(name) for name, key in _keys().items()], text_or_empty().alias("text"))
+
+
+def _group_facts(docs: DataFrame, similarity: Similarity, tile_shingles: int, count_links: bool) -> DataFrame:
+    """The columns that `near_duplicate_groups` adds, once per id and text. Cores are wider without ``n_links``."""
+    texts = _texts(docs)
+    members, candidates = _candidates(texts, similarity)
+    cores = find_cores(texts, candidates, similarity, tile_shingles, all_linked=count_links)
+    seats = _seats(candidates.join(cores.select("class", "core"), "class", "left"), tile_shingles)
     summary = "class binary, doc_id long, root long, n_links long"
-    members, found = _join(docs, similarity, tile_shingles, _summarise_tile, summary)
+    compared = _compare(texts, seats, lambda tile: _summarise_tile(tile, similarity), summary)
+    discard(candidates)
+
+    found = compared.unionByName(cores.drop("core"))
     identified = members.where(F.col("class").isNotNull())
     roots = component_roots(found.select("doc_id", "root").union(identified.select("doc_id", "class_id")))
     links = found.groupBy("class").agg(F.sum("n_links").alias("n_links"))
@@ -92,19 +107,12 @@ def _group_facts(docs: DataFrame, similarity: Similarity, tile_shingles: int) ->
             (F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
         )
     )
-    discard(members, found)
-    return facts
+    discard(members, compared, cores)
+    return facts if count_links else facts.drop("n_links")
 
 
-def _join(
-    docs: DataFrame,
-    similarity: Similarity,
-    tile_shingles: int,
-    report: Callable[[pa.Table, Similarity], pa.Table],
-    schema: str,
-) -> tuple[DataFrame, DataFrame]:
-    """Each document with its class, and what ``report`` says about each tile."""
-    texts = docs.select(*[key.alias(name) for name, key in _keys().items()], text_or_empty().alias("text"))
+def _candidates(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each document with its class, and the `_groups` of the classes that may link with another."""
     placed = stage(texts.mapInArrow(partial(_place, similarity=similarity), _PLACED))
     members = placed.where(F.isnotnull("n_shingles")).select("doc_id", "digest", "n_shingles", "class")
     first = F.min(F.struct("doc_id", "digest")).alias("first")
@@ -117,19 +125,22 @@ def _join(
 
     representatives = stage(placed.drop("n_shingles", "class").join(classes, ["doc_id", "digest"], "semi"))
     discard(placed)
-    grouped = _groups(representatives)
-    discard(representatives)
-    seats = stage(_seats(grouped.join(classes, ["doc_id", "digest"]), tile_shingles))
-    discard(grouped, classes)
+    grouped = _groups(representatives, classes)
+    discard(representatives, classes)
+    return members, grouped
 
+
+def _compare(texts: DataFrame, seats: DataFrame, report: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Send each class's text to the tiles of its seats, and gather what ``report`` says about each tile."""
+    seats = stage(seats)
     tiles = texts.join(seats, ["doc_id", "digest"]).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
     )
     tiles = tiles.withColumns({"left": F.least("chunk", "other"), "right": F.greatest("chunk", "other")})
     tiles = tiles.drop("digest", "chunks", "other").groupBy(*_TILE)
-    found = stage(tiles.applyInArrow(lambda tile: report(tile.sort_by("n_shingles"), similarity), schema))
+    found = stage(tiles.applyInArrow(lambda tile: report(tile.sort_by("n_shingles")), schema))
     discard(seats)
-    return members, found
+    return found
 
 
 def _place(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -154,7 +165,7 @@ def _place(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterato
         })
 
 
-def _groups(representatives: DataFrame) -> DataFrame:
+def _groups(representatives: DataFrame, classes: DataFrame) -> DataFrame:
     """The ``groups`` of each class in each band: those of its shared parts, less the most widely shared spare ones.
 
     Parts that hold only boilerplate, or nothing, are the most widely shared, so they rarely bring sets together.
@@ -167,23 +178,35 @@ def _groups(representatives: DataFrame) -> DataFrame:
     spares = representatives.select("doc_id", "digest", "band", F.col("spare").cast("int")).distinct()
     needed = F.array_distinct(F.slice("groups", F.col("spare") + 1, F.size("groups")))
     grouped = listed.join(spares, ["doc_id", "band"]).where(F.size("groups") > F.col("spare"))
-    grouped = stage(grouped.select("doc_id", "digest", "band", needed.alias("groups")))
+    grouped = grouped.select("doc_id", "digest", "band", needed.alias("groups"))
+    grouped = stage(grouped.join(classes, ["doc_id", "digest"]))
     discard(shared)
     return grouped
 
 
 def _seats(grouped: DataFrame, tile_shingles: int) -> DataFrame:
-    """One row per class and group, with the ``chunk`` that it is dealt to. Two chunks make a tile."""
+    """One row per class and group, with the ``chunk`` that it is dealt to. Two chunks make a tile.
+
+    A group's largest core fills its last chunks. These meet only the ``chunks`` before them, never each other.
+    """
     seats = grouped.withColumn("group", F.explode("groups"))
-    chunk_count = F.ceil(F.sum(F.col("n_shingles") + _ROW_SHINGLES) / tile_shingles)
-    groups = seats.groupBy("group", "band").agg(
-        F.least(chunk_count, F.count("*")).alias("chunks"), F.count("*").alias("size")
+    by_core = seats.groupBy("group", "band", "core").agg(load().alias("load"), F.count("*").alias("size"))
+    largest = F.max(F.when(F.isnotnull("core"), F.struct("load", "size", "core"))).alias("inner")
+    groups = by_core.groupBy("group", "band").agg(largest, F.sum("load").alias("load"), F.sum("size").alias("size"))
+    inner_load, inner_size = (F.coalesce(f"inner.{name}", F.lit(0)) for name in ("load", "size"))
+    groups = groups.where(F.col("size") > F.greatest(inner_size, F.lit(1))).select(
+        "group",
+        "band",
+        F.col("inner.core").alias("inner_core"),
+        chunk_count(inner_load, inner_size, tile_shingles).alias("inner"),
+        chunk_count(F.col("load") - inner_load, F.col("size") - inner_size, tile_shingles).alias("outer"),
     )
-    seats = join_groups(seats, groups.where(F.col("size") > 1), ["group", "band"])
-    return seats.withColumns({
-        "chunk": F.pmod(F.xxhash64("class"), F.col("chunks")),
+    is_inner, draw = F.col("core") == F.col("inner_core"), F.xxhash64("class")
+    return join_groups(seats, groups, ["group", "band"]).withColumns({
+        "chunk": F.when(is_inner, F.col("outer") + F.pmod(draw, "inner")).otherwise(F.pmod(draw, "outer")),
+        "chunks": F.col("outer") + F.when(is_inner, 0).otherwise(F.col("inner")),
         "earlier_groups": F.filter("groups", lambda other: other < F.col("group")),
-    }).drop("groups", "size")
+    }).drop("groups", "inner_core", "inner", "outer")
 
 
 def _summarise_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:

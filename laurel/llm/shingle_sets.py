@@ -21,6 +21,7 @@ class Similarity:
             raise ValueError("Shingles need at least one word, and the threshold must lie in (0, 1]")
         self.words = words
         self.shared, self.whole = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
+        self.distance = 1 - self.shared / self.whole
         # Band ``b`` holds the sizes from ``edges[b]`` up to the next edge. Similar sets are at most one band apart.
         edges = [1]
         while edges[-1] < 2**31:
@@ -69,16 +70,20 @@ class Similarity:
         """For each row of a tile that is sorted by size: the later rows that it links with here, and the overlaps.
 
         A pair belongs to the band of its smaller set, to the first group that both are in, and to one tile of that.
+        Pairs within one ``core`` are settled already.
         """
         sets = self.sets(tile["text"].combine_chunks())
         sizes, side = sets.lengths, tile["chunk"].to_numpy()
         diagonal = tile["left"][0] == tile["right"][0]
         signatures, deviations = _signatures(sets), _deviations(sets)
         earlier = _bit_rows(tile["earlier_groups"].combine_chunks())
+        cores = tile["core"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
         reach = np.searchsorted(sizes, self.largest_partner(sizes), "right")
         for row in np.flatnonzero(self.band(sizes) == tile["band"][0].as_py()):
             others = np.arange(row + 1, reach[row])
-            others = others[(diagonal | (side[others] != side[row])) & ~(earlier[others] & earlier[row]).any(axis=1)]
+            unsettled = (cores[row] < 0) | (cores[others] != cores[row])
+            others = others[unsettled & (diagonal | (side[others] != side[row]))]
+            others = others[~(earlier[others] & earlier[row]).any(axis=1)]
             totals = sizes[row] + sizes[others]
             differing_bits = np.bitwise_count(signatures[others] ^ signatures[row]).sum(axis=1, dtype=np.int64)
             others = others[self.holds((totals - differing_bits) // 2, totals)]
@@ -89,6 +94,12 @@ class Similarity:
                 yield row, others[similar], overlaps[similar]
 
 
+def majority(sets: Ragged) -> np.ndarray:
+    """The sorted shingles that more than half of the sets have."""
+    shingles, counts = np.unique(sets.values, return_counts=True)
+    return shingles[2 * counts > len(sets.lengths)]
+
+
 def _signatures(sets: Ragged) -> np.ndarray:
     """Bitmaps in which each shingle flips one bit. Two sets differ in at least as many shingles as bits.
 
@@ -106,8 +117,7 @@ def _deviations(sets: Ragged) -> Ragged:
 
     Two sets differ exactly where their deviations do, and among near copies these arrays are short.
     """
-    shingles, counts = np.unique(sets.values, return_counts=True)
-    usual = shingles[2 * counts > len(sets.lengths)]
+    usual = majority(sets)
     rows = [np.setxor1d(sets.row(row), usual, assume_unique=True) for row in range(len(sets.lengths))]
     return Ragged(np.concatenate(rows), offsets_of(np.array([len(row) for row in rows])))
 

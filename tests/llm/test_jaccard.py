@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from laurel.llm import jaccard
 from laurel.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from laurel.llm.queries import near_duplicates, read_table
 from tests.llm.corpus import column, documents, frame, in_order, prose, with_clashing_columns, words_of
@@ -60,6 +61,39 @@ def test_groups_match_brute_force_however_small_the_tiles(spark, as_on_a_cluster
     assert groups(in_order(found)) == groups_by_brute_force(texts, size, percent)
 
 
+def crowd(seed: str, size: int, most_edits: int) -> list[str]:
+    """Different near copies of one text, each with up to ``most_edits`` words replaced."""
+    chance, texts = random.Random(seed), []
+    for number in range(size):
+        words = prose(seed, 300).split()
+        for place in chance.sample(range(300), chance.randint(1, most_edits)):
+            words[place] = f"edit{number}"
+        texts.append(" ".join(words))
+    return texts
+
+
+def test_crowds_with_close_and_distant_members_match_brute_force(spark, monkeypatch):
+    texts = [*crowd("one", 120, 6), *crowd("other", 60, 12), *drifting_copies()[:40]]
+    texts += texts[:10]
+    docs = documents(spark, texts)
+    assert groups(in_order(near_duplicate_groups(docs, 3, 0.9, 8000))) == groups_by_brute_force(texts, 3, 90)
+    monkeypatch.setattr(jaccard, "TILE_SHINGLES", 8000)
+    roots = sorted({root for _, root, _ in groups_by_brute_force(texts, 5, 80)})
+    assert column(in_order(drop_near_duplicates(docs)), "doc_id") == roots
+
+
+def test_no_pair_of_a_close_crowd_is_compared(spark, monkeypatch):
+    seated, compare = [], jaccard._compare
+
+    def counting(texts, seats, *rest):
+        seated.append(seats.count())
+        return compare(texts, seats, *rest)
+
+    monkeypatch.setattr(jaccard, "_compare", counting)
+    found = in_order(near_duplicate_groups(documents(spark, crowd("close", 3000, 1)), 3, 0.9))
+    assert set(groups(found)) == {(298, 0, 2999)} and seated == [0]
+
+
 def test_pairs_of_classes_are_listed_once(spark):
     texts = drifting_copies()
     sets = [shingles(text, 5) for text in texts]
