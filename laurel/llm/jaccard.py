@@ -133,7 +133,8 @@ def _candidates(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Da
 def _compare(texts: DataFrame, seats: DataFrame, report: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Send each class's text to the tiles of its seats, and gather what ``report`` says about each tile."""
     seats = stage(seats)
-    tiles = texts.join(seats, ["doc_id", "digest"]).withColumn(
+    seated = texts.join(seats, ["doc_id", "digest"], "semi").distinct()
+    tiles = seated.join(seats, ["doc_id", "digest"]).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
     )
     tiles = tiles.withColumns({"left": F.least("chunk", "other"), "right": F.greatest("chunk", "other")})

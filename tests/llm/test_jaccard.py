@@ -94,6 +94,12 @@ def test_no_pair_of_a_close_crowd_is_compared(spark, monkeypatch):
     assert set(groups(found)) == {(298, 0, 2999)} and seated == [0]
 
 
+def test_a_repeated_row_counts_once_per_copy_among_its_near_copies(spark):
+    one, other = crowd("twins", 2, 1)
+    docs = frame(spark, [(1, one), (1, one), (1, one), (2, other)])
+    assert groups(in_order(near_duplicate_groups(docs))) == [(296, 1, 3)] * 4
+
+
 def test_pairs_of_classes_are_listed_once(spark):
     texts = drifting_copies()
     sets = [shingles(text, 5) for text in texts]
