@@ -1,8 +1,8 @@
 """Scoring toxicity with a string-kernel support vector machine (see `string_kernel`), trained on labelled sentences.
 
 A sentence is a bag of words, as in Andrews et al., "Support vector machines for multiple-instance learning" (2002):
-all words of a clean sentence must lie on the clean side, and one word of a toxic sentence on the other. A text is as
-toxic as its worst word. Nothing but the text enters a score, and no word list is built in.
+all words of a clean sentence must lie on the clean side, and one word of a toxic sentence on the other. A text is judged
+by its worst words (see `pooling`). Nothing but the text enters a score, and no word list is built in.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laurel.llm.arrays import Ragged, chunks, text_slices
+from laurel.llm.pooling import WORST_WORD_DECIDES, evidence, fit_weights, scores
 from laurel.llm.rows import text_or_empty
 from laurel.llm.sentences import split_sentences
 from laurel.llm.string_kernel import KernelMachine, Landmarks, SubsequenceKernel, WordScorer
@@ -28,22 +30,28 @@ _STEM_LETTERS = 5
 _CUE_STRENGTH = 0.8
 _CUES_PER_DOCUMENT = 6
 
-# How fast the score leaves 0.5: the margins of the support vectors give about 0.05 and 0.95.
-_SLOPE = 3.0
 
+class ToxicityModel(NamedTuple):
+    """The ``machine`` gives each word a margin, and the ``pooling`` weights turn those of a text into its score."""
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, **fitting) -> KernelMachine:
+    machine: KernelMachine
+    pooling: tuple[float, ...] = WORST_WORD_DECIDES
+
+
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, **fitting) -> ToxicityModel:
     """Learn from ``labels`` of ``doc_id`` and ``toxic`` (0 or 1), on a hash-chosen sample of ``max_documents``.
 
     Null ids and labels are ignored, and a document that is labelled both ways is toxic. ``fitting`` goes to
-    `fit_sentences`.
+    `fit_sentences`. The pooling weights are then fitted to the sample's distinct texts.
     """
     known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")).dropna()
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    sentences = label_sentences(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
-    machine = fit_sentences(sentences, **fitting)
-    discard(sentences)
-    return machine
+    labelled = stage(_distinct_texts(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")))
+    sentences = label_sentences(labelled)
+    machine = fit_sentences(sentences, **fitting).machine
+    model = ToxicityModel(machine, _fit_pooling(labelled, machine))
+    discard(labelled, sentences)
+    return model
 
 
 def label_sentences(labelled: DataFrame) -> DataFrame:
@@ -53,8 +61,7 @@ def label_sentences(labelled: DataFrame) -> DataFrame:
     the rest are left out. A cue must be among the strongest of some document, or every rare word of a much-copied
     toxic document would be one.
     """
-    texts = labelled.groupBy(F.make_valid_utf8(text_or_empty()).alias("text")).agg(F.max("toxic").alias("toxic"))
-    sentences = stage(_split(texts.withColumn("doc", F.xxhash64("text"))))
+    sentences = stage(_split(_distinct_texts(labelled).withColumn("doc", F.xxhash64("text"))))
 
     def with_stems(word: Column, place: Column) -> Column:
         stem, after = F.concat(F.left(word, F.lit(_STEM_LETTERS)), F.lit("-")), F.get("words", place - 1)
@@ -87,11 +94,11 @@ def fit_sentences(
     n_landmarks: int = 384,
     cost: float = 10.0,
     kernel: SubsequenceKernel = SubsequenceKernel(),
-) -> KernelMachine:
+) -> ToxicityModel:
     """Fit to sentences with ``text`` and ``toxic``, taking at most ``max_sentences`` of each label at a time.
 
     A first fit uses a hash-chosen sample. The second replaces half of the clean sentences by those, among all,
-    that the first finds most toxic. Without toxic sentences, nothing is toxic.
+    that the first finds most toxic. Without toxic sentences, nothing is toxic. The worst word of a text decides.
     """
     sentences = sentences.select(F.make_valid_utf8(text_or_empty()).alias("text"), "toxic")
     toxic, clean = (sentences.where(F.col("toxic").cast("int") == label).select("text") for label in (1, 0))
@@ -102,34 +109,55 @@ def fit_sentences(
 
     positives, negatives = (first(rows, F.xxhash64("text"), max_sentences) for rows in (toxic, clean))
     if not positives:
-        return KernelMachine(kernel, (), np.zeros(0), -1.0)
-    machine = _fit(positives, negatives, n_landmarks, cost, kernel)
-    scored = score_toxicity(clean.repartition(task_count(sentences.sparkSession), "text"), machine)
+        return ToxicityModel(KernelMachine(kernel, (), np.zeros(0), -1.0))
+    model = ToxicityModel(_fit(positives, negatives, n_landmarks, cost, kernel))
+    scored = score_toxicity(clean.repartition(task_count(sentences.sparkSession), "text"), model)
     hardest = first(scored, F.desc("score"), max_sentences // 2)
-    return _fit(positives, hardest + negatives[: max_sentences - len(hardest)], n_landmarks, cost, kernel)
+    negatives = hardest + negatives[: max_sentences - len(hardest)]
+    return ToxicityModel(_fit(positives, negatives, n_landmarks, cost, kernel))
 
 
-def score_toxicity(docs: DataFrame, machine: KernelMachine) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, over every sentence of the text, and ``predicted``, which is 1 from 0.5 on.
 
-    A text that is null or has no letters gets the lowest score: that of a word unlike all landmarks.
+    A text that is null or has no letters gets the lowest score: that of words unlike all landmarks.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(WordScorer(machine))
+    shared = docs.sparkSession.sparkContext.broadcast(WordScorer(model.machine))
 
     @F.arrow_udf("double")
-    def worst_margin(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = shared.value
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            worst = np.full(len(texts), machine.bias)
-            for part in text_slices(texts):
-                rows, codes, words = split_sentences(texts[part])
-                np.maximum.at(worst[part], np.repeat(rows, codes.lengths), scorer.margins(words)[codes.values])
-            yield pa.array(worst)
+            yield pa.array(scores(_evidence(texts, shared.value), model.pooling))
 
-    scored = docs.withColumn("score", 1 / (1 + F.exp(-_SLOPE * worst_margin(F.make_valid_utf8(text_or_empty())))))
+    scored = docs.withColumn("score", score(F.make_valid_utf8(text_or_empty())))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def _distinct_texts(labelled: DataFrame) -> DataFrame:
+    return labelled.groupBy(F.make_valid_utf8(text_or_empty()).alias("text")).agg(F.max("toxic").alias("toxic"))
+
+
+def _evidence(texts: pa.Array, scorer: WordScorer) -> np.ndarray:
+    found = np.empty((len(texts), len(WORST_WORD_DECIDES)))
+    for part in text_slices(texts):
+        rows, codes, words = split_sentences(texts[part])
+        margins, owners = scorer.margins(words)[codes.values], np.repeat(rows, codes.lengths)
+        found[part] = evidence(margins, owners, part.stop - part.start, scorer.machine.bias)
+    return found
+
+
+def _fit_pooling(labelled: DataFrame, machine: KernelMachine) -> tuple[float, ...]:
+    shared = labelled.sparkSession.sparkContext.broadcast(WordScorer(machine))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            yield pa.record_batch({"row": _evidence(batch["text"], shared.value).tolist(), "toxic": batch["toxic"]})
+
+    measured = labelled.mapInArrow(measure, "row array<double>, toxic int").toArrow()
+    shared.destroy()
+    return fit_weights(np.array(measured["row"].to_pylist()), measured["toxic"].to_numpy())
+
+
 def _split(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by one row of ``words`` per sentence."""
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from laurel.llm.pooling import WORST_WORD_DECIDES, evidence, fit_weights, scores
 from laurel.llm.queries import read_table, toxicity_scores
 from laurel.llm.sentences import split_sentences
 from laurel.llm.string_kernel import Landmarks, SubsequenceKernel
@@ -69,6 +70,23 @@ def test_sentences_lose_their_disguises():
     ]
 
 
+def test_evidence_lists_the_worst_margins_and_the_density_of_each_text():
+    margins, owners = np.array([0.5, -3, 0.5, -0.25, 2]), np.array([0, 0, 0, 0, 2])
+    np.testing.assert_allclose(
+        evidence(margins, owners, 3, -1.0),
+        [[1, 0.5, 0.5, -0.25, 10 * np.sqrt(0.5)], [1, -1, -1, -1, 0], [1, 2, -1, -1, 10]],
+    )
+
+
+def test_one_insult_is_forgiven_only_if_the_labels_forgive_it():
+    none, one, many = [1, -1, -1, -1, 0], [1, 1, -1, -1, 0.3], [1, 1, 1, 1, 2]
+    rows = np.repeat([none, one, many], 50, axis=0)
+    forgiving = fit_weights(rows, np.repeat([0, 0, 1], 50))
+    assert (scores(np.array([none, one, many]), forgiving) >= 0.5).tolist() == [False, False, True]
+    assert min(forgiving[1:]) >= 0
+    assert fit_weights(rows, np.repeat([0, 1, 1], 50)) == fit_weights(rows, np.zeros(150)) == WORST_WORD_DECIDES
+
+
 def test_gapped_and_padded_insults_are_caught_in_unseen_text(spark, machine):
     disguises = [
         *INSULTS,
@@ -116,4 +134,4 @@ def test_query_is_accurate_on_held_out_labels(spark, large_data):
     ).toPandas()
     # Some documents that are labelled toxic hold no insult, and some clean ones hold one by chance.
     assert judged.predicted[judged.toxic == 1].mean() > 0.9
-    assert judged.predicted[judged.toxic == 0].mean() < 0.04
+    assert judged.predicted[judged.toxic == 0].mean() < 0.01
