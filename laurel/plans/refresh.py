@@ -38,7 +38,7 @@ def rebuild_ranking(school: School, rules: MeritRules = IN_FORCE) -> None:
 def refresh_ranking(grades: DataFrame, ranking: Table, rules: MeritRules = IN_FORCE) -> None:
     """Replace the table ``ranking`` by the merit ranking of ``grades``, its rows numbered from 1."""
     with _publishing(ranking):
-        ranking.replace(numbered_ranking(grades, rules))
+        ranking.replace(numbered_ranking(grades, rules), gather=False)
 
 
 def revise_ranking(

@@ -12,6 +12,7 @@ until `Table.compact` folds the merges in.
 from __future__ import annotations
 
 import json
+import math
 import re
 import time
 import uuid
@@ -31,6 +32,9 @@ from laurel.schema import Field, names
 # How long a version outlives its replacement, for readers that opened the table before it.
 RETENTION = timedelta(hours=6)
 
+# The size of the files that compaction aims at.
+_FILE_BYTES = 32 << 20
+
 # Parquet tables do not keep NOT NULL, so this column comment marks the columns that writes must fill.
 _REQUIRED = "required"
 
@@ -129,7 +133,7 @@ class Table:
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self._storage} (table_removal BOOLEAN, "
                 f"{', '.join(map(_definition, fields))}, table_version STRING, table_bucket INT) "
-                "USING parquet PARTITIONED BY (table_version, table_bucket)"
+                "USING parquet OPTIONS (compression 'zstd') PARTITIONED BY (table_version, table_bucket)"
             )
             self._define_view("CREATE", fields, _Published(list(bucket_by), buckets))
         return self
@@ -199,10 +203,14 @@ class Table:
         """The last position that ``job`` recorded with a write."""
         return self._published().progress.get(job)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Publish ``rows`` in place of everything that the table held, recorded progress included."""
+    def replace(self, rows: DataFrame, progress: Mapping[str, int] | None = None, gather: bool = True) -> None:
+        """Publish ``rows`` and ``progress`` in place of everything that the table held, recorded progress included.
+
+        Without ``gather``, rows are not shuffled to their buckets: each task writes its own file into each.
+        """
         before = self._published()
-        self._publish(rows, None, before, replace(before, versions=[], merges=[], progress={}))
+        emptied = replace(before, versions=[], merges=[], progress=dict(progress or {}))
+        self._publish(rows, None, before, emptied, gather=gather)
 
     def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
         """Add ``rows`` without rewriting any stored row. ``progress`` is recorded if and only if they are."""
@@ -221,10 +229,15 @@ class Table:
         self._publish(rows, replacing if before.versions else None, before, kept)
 
     def compact(self, max_files: int | None = None) -> None:
-        """Fold all appends and merges into one version of well-sized files. Rows and progress stay the same."""
+        """Fold all appends and merges into one version of well-sized files. Rows and progress stay the same.
+
+        Without buckets, each task joins some of the stored files, so the table is not shuffled.
+        """
         before = self._published()
-        rows = self.read() if before.bucket_by else self.read().hint("rebalance")
-        self._publish(rows, None, before, replace(before, versions=[], merges=[]), max_files)
+        if not before.bucket_by:
+            files = max(math.ceil(self._bytes_of(before) / _FILE_BYTES), 1)
+            max_files = min(files, max_files or files)
+        self._publish(self.read(), None, before, replace(before, versions=[], merges=[]), max_files)
 
     def expire(self, retention: timedelta = RETENTION) -> list[str]:
         """Drop the versions that failed, or were replaced ``retention`` ago, if this process wrote them.
@@ -263,6 +276,7 @@ class Table:
         before: _Published,
         kept: _Published,
         max_files: int | None = None,
+        gather: bool = True,
     ) -> None:
         """Write a new version, and switch the view from ``before`` to that and what is ``kept``."""
         fields, version = self.fields(), f"{before.writes + 1:010}_{uuid.uuid4().hex[:8]}"
@@ -270,7 +284,8 @@ class Table:
         if removed_keys is not None:
             stored = stored.union(removed_keys.selectExpr("true", *[_value(column, removed_keys) for column in fields]))
         if before.bucket_by:
-            stored = stored.withColumn("table_bucket", _bucket(before)).hint("rebalance", "table_bucket")
+            stored = stored.withColumn("table_bucket", _bucket(before))
+            stored = stored.hint("rebalance", "table_bucket") if gather else stored
         if max_files:
             stored = stored.coalesce(max_files)
         if before.bucket_by:
@@ -301,6 +316,13 @@ class Table:
         stored = self.spark.sql(f"SELECT * {published.rows_of(self._storage)}")
         return stored.where(F.col("table_bucket").isin(buckets)).select(rows.columns)
 
+    def _bytes_of(self, published: _Published) -> int:
+        files = self.spark.sql(
+            "SELECT DISTINCT _metadata.file_path, _metadata.file_size "
+            f"FROM {self._storage} kept WHERE {_among('kept', published.versions)}"
+        )
+        return files.agg(F.sum("file_size")).first()[0] or 0
+
     def _stored_versions(self) -> dict[str, list[str]]:
         """The partitions of each version, as SQL names them."""
         versions: dict[str, list[str]] = {}
