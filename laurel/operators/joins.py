@@ -1,4 +1,4 @@
-"""Joining rows to facts about their group when one group may be huge."""
+"""Joining rows to facts about their group when one group may be huge, or few rows have any."""
 
 from __future__ import annotations
 
@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A sieve has at most 16 MB of bits. It passes about one in twenty other rows once it holds 20 million keys.
+_SIEVE_SLOTS = 1 << 17
+_SIEVE_WORDS = 16
+
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a per-group summary in a way that lets Spark split a hot group. Null keys match.
@@ -21,3 +25,26 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     aliases = {key: f"_group_{key}" for key in keys}
     same_group = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
+
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those whose ``keys`` may be in ``wanted`` and those that are not.
+
+    Only the first part needs the exact join. The split is made by a broadcast Bloom filter of bounded size, so
+    more keys let more rows through to that join but never lose a match. Null keys match.
+    """
+    digest = F.xxhash64(*[f"`{key}`" for key in keys]).alias("_digest")
+    slot, word = f"pmod(_digest, {_SIEVE_SLOTS})", f"int(pmod(shiftright(_digest, 32), {_SIEVE_WORDS}))"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_digest, {shift}) & 63))" for shift in (40, 48, 56))
+    words = ", ".join(f"bit_or(if(word = {index}, bits, 0))" for index in range(_SIEVE_WORDS))
+    sieve = (
+        wanted.select([F.col(f"`{key}`").try_cast(rows.schema[key].dataType).alias(key) for key in keys])
+        .select(digest)
+        .selectExpr(f"{slot} AS _slot", f"{word} AS word", f"{bits} AS bits")
+        .groupBy("_slot")
+        .agg(F.expr(f"array({words})").alias("_words"))
+    )
+    tested = rows.select("*", digest).join(F.broadcast(sieve), F.expr(f"_slot = {slot}"), "left")
+    passes = F.expr(f"(({bits}) & ~coalesce(_words[{word}], 0)) = 0")
+    possible, others = (tested.where(side).drop("_digest", "_slot", "_words") for side in (passes, ~passes))
+    return possible, others

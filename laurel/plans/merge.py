@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from laurel.operators.admission import Admission, settled
 from laurel.operators.cleaning import clean
-from laurel.operators.joins import join_groups
+from laurel.operators.joins import join_groups, sift
 from laurel.operators.ordering import with_row_id
 from laurel.operators.ranking import ENROLMENT, with_class_key
 from laurel.operators.versions import CHANGE_ORDER, deciding_changes, is_delete, latest_rows
@@ -42,7 +42,7 @@ def upsert_loads(lines: DataFrame, grades: Table, strict: bool = False) -> DataF
     intake.record(verdicts)
     accepted = join_groups(pending, verdicts.dropna(subset="reason"), ["load_id"], "left_anti")
     winners = stage(latest_rows(with_class_key(clean(accepted)), _NATURAL_KEY, ["received_at", "load_id", "line_no"]))
-    stored = with_class_key(grades.read()).select("row_id", *_NATURAL_KEY)
+    stored, _ = sift(with_class_key(grades.read()).select("row_id", *_NATURAL_KEY), winners, _NATURAL_KEY)
     resent = stage(join_groups(stored, winners, _NATURAL_KEY, "left_semi"))
     stored_ids = resent.groupBy(_NATURAL_KEY).agg(F.min("row_id").alias("stored_id"))
 

@@ -6,7 +6,8 @@ So rows are written to a new partition of the managed table ``<name>_versions``,
 one writer at a time; readers need nothing but ``spark.table(name)`` or SQL.
 
 A merge writes only its own rows and the keys that they replace. The view hides older rows with those keys
-until `Table.compact` folds the merges in.
+until `Table.compact` folds the merges in. `Table.read` gives the view's rows, but shuffles only those that a
+merge may have replaced.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laurel.operators.joins import join_groups
+from laurel.operators.joins import join_groups, sift
 from laurel.schema import Field, names
 
 # How long a version outlives its replacement, for readers that opened the table before it.
@@ -64,11 +65,16 @@ class _Published:
         shown = f"FROM {storage} kept WHERE {_among('kept', self.versions)} AND NOT kept.table_removal"
         if not self.merges:
             return shown
+        return f"{shown} AND NOT EXISTS (SELECT 1 {self.removals_of(storage)} AND {self.hides()})"
+
+    def removals_of(self, storage: str) -> str:
+        """The FROM and WHERE clauses that give the keys which merges have replaced."""
+        return f"FROM {storage} later WHERE {_among('later', self.merges)} AND later.table_removal"
+
+    def hides(self) -> str:
+        """The condition under which the removal ``later`` hides the row ``kept``."""
         same_key = " AND ".join(f"later.{name} <=> kept.{name}" for name in map(_quoted, self.key))
-        return (
-            f"{shown} AND NOT EXISTS (SELECT 1 FROM {storage} later WHERE {_among('later', self.merges)} "
-            f"AND later.table_removal AND {same_key} AND later.table_version > kept.table_version)"
-        )
+        return f"{same_key} AND later.table_version > kept.table_version"
 
 
 def _among(alias: str, versions: Sequence[str]) -> str:
@@ -162,7 +168,7 @@ class Table:
 
     def add_columns(self, *columns: Field) -> None:
         """Add those of ``columns`` that the table lacks. Only an empty table can take a required one."""
-        present = names(self.read().schema)
+        present = self.spark.table(self._view).columns
         missing = [column for column in columns if column.name not in present]
         if not missing:
             return
@@ -175,6 +181,8 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows published so far. Later writes do not change what this DataFrame holds."""
+        if self.spark.catalog.tableExists(self._storage) and (published := self._published()).merges:
+            return self._rows(published, F.lit(True))
         return self.spark.table(self._view)
 
     def matching(self, keys: DataFrame) -> DataFrame:
@@ -308,13 +316,21 @@ class Table:
             self.expire(RETENTION)
 
     def _in_buckets_of(self, keys: DataFrame) -> DataFrame:
-        published, rows = self._published(), self.read()
+        published, rows = self._published(), self.spark.table(self._view)
         if not published.bucket_by:
             raise ValueError(f"{self.name} has no buckets")
         keys = keys.select([F.col(name).cast(rows.schema[name].dataType) for name in published.bucket_by])
         buckets = [row[0] for row in keys.select(_bucket(published)).distinct().collect()]
-        stored = self.spark.sql(f"SELECT * {published.rows_of(self._storage)}")
-        return stored.where(F.col("table_bucket").isin(buckets)).select(rows.columns)
+        return self._rows(published, F.col("table_bucket").isin(buckets))
+
+    def _rows(self, published: _Published, wanted: Column) -> DataFrame:
+        rows = self.spark.sql(f"SELECT * {replace(published, merges=[]).rows_of(self._storage)}").where(wanted)
+        if published.merges:
+            removals = self.spark.sql(f"SELECT * {published.removals_of(self._storage)}")
+            doubtful, untouched = sift(rows, removals, published.key)
+            shown = doubtful.alias("kept").join(removals.alias("later"), F.expr(published.hides()), "left_anti")
+            rows = untouched.union(shown)
+        return rows.select(*map(_quoted, self.spark.table(self._view).columns))
 
     def _bytes_of(self, published: _Published) -> int:
         files = self.spark.sql(

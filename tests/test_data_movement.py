@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from laurel.operators import joins
 from laurel.plans.database import store_grades
+from laurel.plans.merge import merge_results, upsert_loads
 from laurel.scratch import stage
-from tests.builders import frame, grade, tuples
+from tests.builders import frame, grade, line, tuples
 from tests.work import recorded_work
 
 ROWS = 20_000
@@ -34,3 +36,22 @@ def test_compaction_does_not_shuffle_the_table(spark, school, grades):
         school.grades.compact()
     assert tuples(school.grades.read()) == before and len(school.grades.read().inputFiles()) == 1
     assert work.shuffled_rows < 10
+
+
+@pytest.mark.parametrize("slots", [1, 1 << 17])
+def test_a_sieve_loses_no_row_and_no_match_however_full_it_is(spark, monkeypatch, slots):
+    monkeypatch.setattr(joins, "_SIEVE_SLOTS", slots)
+    rows = spark.range(3000).selectExpr("nullif(id % 1500, 0) key")
+    wanted = spark.range(0, 1500, 3).selectExpr("int(nullif(id, 0)) key")
+    possible, others = joins.sift(rows, wanted, ["key"])
+    assert tuples(possible.union(others)) == tuples(rows)
+    assert set(tuples(wanted)).isdisjoint(tuples(others)) and not others.isEmpty()
+
+
+def test_an_upsert_shuffles_only_the_rows_that_were_sent_again(spark, school, grades):
+    store_grades(grades, school.grades)
+    with recorded_work(spark) as work:
+        upsert_loads(frame(spark, "sheet_rows", [line(1, 2, subject_id="5"), line(1, 3)]), school.grades)
+        merged = tuples(merge_results(school.grades), "row_id", "merge_result")
+    assert merged == [(row, {5: "updated", ROWS: "inserted"}.get(row, "kept")) for row in range(ROWS + 1)]
+    assert work.shuffled_rows < ROWS / 10
