@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laurel.functions.text import folded
+from laurel.operators.joins import sift
 from laurel.operators.ordering import with_running_total
 from laurel.schema import GRADE_COLUMNS, GRADE_KEY, MARKS
 
@@ -44,7 +45,8 @@ def deciding_changes(changes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def corrected(grades: DataFrame, deciding: DataFrame) -> DataFrame:
     """``grades`` after `deciding_changes` have been applied."""
-    untouched = grades.join(deciding, "row_id", "left_anti")
+    maybe_changed, others = sift(grades, deciding, ["row_id"])
+    untouched = others.unionByName(maybe_changed.join(deciding, "row_id", "left_anti"))
     return untouched.unionByName(deciding.where(~is_delete()).select(grades.columns))
 
 

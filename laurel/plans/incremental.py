@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laurel.functions.time import utc_midnight_micros
-from laurel.operators.joins import join_groups
+from laurel.operators.joins import join_groups, sift
 from laurel.operators.ranking import ENROLMENT, RANKING_INPUTS, merit_averages, with_class_key
 from laurel.operators.versions import corrected, is_delete
 from laurel.plans.database import School
@@ -58,11 +58,14 @@ def refresh_batch(
     """
     stored = school.grades.read().select("row_id", *RANKING_INPUTS)
     effective = effective_changes(changes, school.grades)
-    old_rows = stored.join(effective, "row_id", "left_semi")
+    maybe_changed, _ = sift(stored, effective, ["row_id"])
+    old_rows = maybe_changed.join(effective, "row_id", "left_semi")
     new_rows = effective.where(~is_delete()).select(stored.columns)
     enrolments = stage(with_class_key(old_rows.unionByName(new_rows)).select(ENROLMENT).distinct())
 
-    touched = join_groups(with_class_key(corrected(stored, effective)), enrolments, ENROLMENT, "left_semi")
+    maybe_touched, _ = sift(with_class_key(stored), enrolments, ENROLMENT)
+    current = corrected(stage(maybe_touched), with_class_key(effective))
+    touched = join_groups(current, enrolments, ENROLMENT, "left_semi")
     revise_ranking(school.ranking, enrolments, merit_averages(touched, rules), rules)
     commit_changes(effective, school.grades, progress)
 

@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from laurel.functions.merit import ZERO_HOURS_ERROR
 from laurel.functions.text import series
-from laurel.operators.joins import join_groups
+from laurel.operators.joins import join_groups, sift
 from laurel.operators.ordering import with_row_id
 from laurel.operators.ranking import ENROLMENT, numbered_ranking, rank_averages, with_class_key
 from laurel.plans.database import BY_COURSE, STREAMED_TOTALS, School, next_row_id
 from laurel.rules import IN_FORCE, MeritRules
 from laurel.schema import COURSE_ID, RANKING_TABLE
-from laurel.scratch import scratch_scope, stage
+from laurel.scratch import scratch_scope, stage, stage_and_measure
 from laurel.sources.tables import Table
 
+# From this share of moved rows on, hiding their old versions costs each reader more than one new copy of the table.
+_REWRITE_FROM = 0.25
+
 
 class RefreshError(RuntimeError):
     """The ranking could not be published. Readers still see the earlier one; the cause is chained."""
@@ -46,23 +49,34 @@ def revise_ranking(
 ) -> None:
     """Replace the rows of ``enrolments`` by ``averages``, and rank only their cohorts again.
 
-    Other rows of those cohorts keep their average and row id, and are written only if their rank or share moves;
-    the new rows continue the ids. The table remembers whether its last revision was ``streamed``.
+    Other rows of those cohorts keep their average and row id; the new rows continue the ids. Only rows that are new
+    or whose rank or share moves are written, unless they replace so much of the table that one whole version is
+    cheaper. The table remembers whether its last revision was ``streamed``.
     """
     # An enrolment spans both semesters, so it touches the cohorts of both even where they are ranked apart.
     cohort = [name for name in rules.cohort if name != "semester"]
-    cohorts = enrolments.withColumn("series", series("class_key")).select(cohort).distinct()
-    standing = F.struct("merit_rank", "scholarship_pct")
+    standing, progress = F.struct("merit_rank", "scholarship_pct"), {STREAMED_TOTALS: int(streamed)}
     with _publishing(ranking):
+        cohorts = stage(enrolments.withColumn("series", series("class_key")).select(cohort).distinct())
         revised = with_row_id(averages, start=next_row_id(ranking))
-        published = with_class_key(ranking.matching(enrolments)).withColumn("series", series())
-        in_cohorts = stage(join_groups(published, cohorts, cohort, "left_semi"))
-        outdated, rivals = (join_groups(in_cohorts, enrolments, ENROLMENT, how) for how in ("left_semi", "left_anti"))
+        published = with_class_key(ranking.matching(cohorts)).withColumn("series", series())
+        doubtful, others = sift(stage(join_groups(published, cohorts, cohort, "left_semi")), enrolments, ENROLMENT)
+        touched = enrolments.select(ENROLMENT).distinct().withColumn("outdated", F.lit(True))
+        doubtful = stage(join_groups(doubtful, touched, ENROLMENT, "left"))
+        rivals = others.unionByName(doubtful.where(F.isnull("outdated")).drop("outdated"))
         rivals = rivals.select(*revised.columns, standing.alias("before"))
-        ranked = rank_averages(revised.unionByName(rivals, allowMissingColumns=True), rules)
-        moved = stage(ranked.where(~standing.eqNullSafe(F.col("before"))))
-        replaced = moved.dropna(subset="before").select("row_id").union(outdated.select("row_id"))
-        ranking.merge(moved, replaced, {STREAMED_TOTALS: int(streamed)})
+        has_moved = ~standing.eqNullSafe(F.col("before"))
+        ranked, counted = stage_and_measure(
+            rank_averages(revised.unionByName(rivals, allowMissingColumns=True), rules),
+            moved=F.count_if(has_moved & F.isnotnull("before")),
+        )
+        if counted["moved"] and counted["moved"] >= _REWRITE_FROM * ranking.read().count():
+            elsewhere = join_groups(ranking.read().withColumn("series", series()), cohorts, cohort, "left_anti")
+            ranking.replace(ranked.unionByName(elsewhere, allowMissingColumns=True), progress, gather=False)
+        else:
+            moved, outdated = ranked.where(has_moved), doubtful.where("outdated")
+            replaced = moved.dropna(subset="before").select("row_id").union(outdated.select("row_id"))
+            ranking.merge(moved, replaced, progress)
 
 
 @contextmanager

@@ -4,10 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from laurel.operators import joins
+from laurel.operators.ranking import merit_ranking
 from laurel.plans.database import store_grades
+from laurel.plans.incremental import refresh_batch
 from laurel.plans.merge import merge_results, upsert_loads
+from laurel.plans.refresh import rebuild_ranking
+from laurel.schema import RANKING_COLUMNS
 from laurel.scratch import stage
-from tests.builders import frame, grade, line, tuples
+from tests.builders import change, frame, grade, line, tuples
 from tests.work import recorded_work
 
 ROWS = 20_000
@@ -55,3 +59,22 @@ def test_an_upsert_shuffles_only_the_rows_that_were_sent_again(spark, school, gr
         merged = tuples(merge_results(school.grades), "row_id", "merge_result")
     assert merged == [(row, {5: "updated", ROWS: "inserted"}.get(row, "kept")) for row in range(ROWS + 1)]
     assert work.shuffled_rows < ROWS / 10
+
+
+@pytest.fixture
+def changes(spark):
+    rows = [change(1, 5, 0, subject_id=5, mark=1e6), change(2, 150, 1, "delete"), change(3, ROWS, 2, "insert")]
+    return frame(spark, "grade_changes", rows)
+
+
+def test_a_revision_shuffles_few_grades_and_leaves_no_hidden_copy_when_most_ranks_move(spark, school, grades, changes):
+    store_grades(grades.withColumn("course_id", F.expr("IF(student_id > 190, 7, course_id)")), school.grades)
+    rebuild_ranking(school)
+    newcomer = frame(spark, "grade_changes", [change(4, ROWS + 1, 3, "insert", student_id=999, mark=100.0)])
+    with recorded_work(spark) as work:
+        refresh_batch(changes.union(newcomer), school)
+    assert tuples(school.ranking.read(), *RANKING_COLUMNS) == tuples(merit_ranking(school.grades.read()))
+    assert work.shuffled_rows < ROWS / 4
+    with recorded_work(spark) as reading:
+        school.ranking.read().collect()
+    assert reading.shuffled_rows == 0
