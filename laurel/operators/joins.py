@@ -48,3 +48,9 @@ def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataF
     passes = F.expr(f"(({bits}) & ~coalesce(_words[{word}], 0)) = 0")
     possible, others = (tested.where(side).drop("_digest", "_slot", "_words") for side in (passes, ~passes))
     return possible, others
+
+
+def join_sparse(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join for ``facts`` about few of the ``rows``. The other rows are not shuffled; see `sift`."""
+    possible, others = sift(rows, facts, keys)
+    return possible.join(facts, list(keys), "left").unionByName(others, allowMissingColumns=True)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laurel.functions.text import folded
-from laurel.operators.joins import sift
+from laurel.operators.joins import join_sparse, sift
 from laurel.operators.ordering import with_running_total
 from laurel.schema import GRADE_COLUMNS, GRADE_KEY, MARKS
 
@@ -57,7 +57,8 @@ def history(grades: DataFrame, changes: DataFrame) -> DataFrame:
         {"running": "version_no", "changed_at": "valid_from", "following": "valid_to"}
     )
     first_changes = changes.groupBy("row_id").agg(F.min("changed_at").alias("valid_to"))
-    stored = grades.join(first_changes, "row_id", "left").withColumns({"version_no": F.lit(0), "deleted": F.lit(False)})
+    stored = join_sparse(grades, first_changes, ["row_id"])
+    stored = stored.withColumns({"version_no": F.lit(0), "deleted": F.lit(False)})
     return stored.unionByName(changed, allowMissingColumns=True).select(
         "row_id",
         F.col("version_no").cast("int"),

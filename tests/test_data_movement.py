@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from laurel.operators import joins
 from laurel.operators.ranking import merit_ranking
+from laurel.operators.versions import history
 from laurel.plans.database import store_grades
 from laurel.plans.incremental import refresh_batch
 from laurel.plans.merge import merge_results, upsert_loads
@@ -78,3 +79,11 @@ def test_a_revision_shuffles_few_grades_and_leaves_no_hidden_copy_when_most_rank
     with recorded_work(spark) as reading:
         school.ranking.read().collect()
     assert reading.shuffled_rows == 0
+
+
+def test_the_history_shuffles_only_rows_that_were_changed(spark, grades, changes):
+    with recorded_work(spark) as work:
+        versions = tuples(history(grades, changes), "row_id", "version_no", "is_current")
+    stored = [(row, 0, row not in (5, 150)) for row in range(ROWS)]
+    assert versions == sorted([*stored, (5, 1, True), (150, 1, False), (ROWS, 1, True)])
+    assert work.shuffled_rows < ROWS / 10
