@@ -12,6 +12,8 @@ from laurel.plans.merge import merge_results, upsert_loads
 from laurel.plans.refresh import rebuild_ranking
 from laurel.schema import RANKING_COLUMNS
 from laurel.scratch import stage
+from laurel.streaming.grades import follow_changes
+from laurel.streaming.runner import replay
 from tests.builders import change, frame, grade, line, tuples
 from tests.work import recorded_work
 
@@ -87,3 +89,13 @@ def test_the_history_shuffles_only_rows_that_were_changed(spark, grades, changes
     stored = [(row, 0, row not in (5, 150)) for row in range(ROWS)]
     assert versions == sorted([*stored, (5, 1, True), (150, 1, False), (ROWS, 1, True)])
     assert work.shuffled_rows < ROWS / 10
+
+
+def test_streamed_corrections_leave_the_other_rows_unshuffled(spark, school, grades, changes, tmp_path):
+    store_grades(grades, school.grades)
+    stream = replay(changes, str(tmp_path / "arrivals"), 2)
+    with recorded_work(spark) as work:
+        follow_changes(stream, school.grades, str(tmp_path / "checkpoint")).awaitTermination()
+        rows = tuples(school.grades.read(), "row_id", "last_change_id")
+    assert rows == [(row, {5: 1, ROWS: 3}.get(row)) for row in range(ROWS + 1) if row != 150]
+    assert work.shuffled_rows < ROWS / 10
