@@ -8,7 +8,7 @@ from laurel.operators.ranking import merit_ranking
 from laurel.operators.versions import history
 from laurel.plans.database import store_grades
 from laurel.plans.incremental import refresh_batch
-from laurel.plans.merge import merge_results, upsert_loads
+from laurel.plans.merge import apply_changes, merge_results, upsert_loads
 from laurel.plans.refresh import rebuild_ranking
 from laurel.schema import RANKING_COLUMNS
 from laurel.scratch import stage
@@ -99,3 +99,12 @@ def test_streamed_corrections_leave_the_other_rows_unshuffled(spark, school, gra
         rows = tuples(school.grades.read(), "row_id", "last_change_id")
     assert rows == [(row, {5: 1, ROWS: 3}.get(row)) for row in range(ROWS + 1) if row != 150]
     assert work.shuffled_rows < ROWS / 10
+
+
+def test_a_corrected_table_reads_as_its_view_does_without_a_shuffle_of_all_rows(spark, school, grades, changes):
+    store_grades(grades, school.grades)
+    with recorded_work(spark) as work:
+        apply_changes(changes, school.grades)
+        rows = tuples(school.grades.read())
+    assert rows == tuples(spark.table(school.grades.name)) and len(rows) == ROWS
+    assert work.shuffled_rows < ROWS / 10
