@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,6 +22,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Grade rows are some twenty times larger in a task's memory than in Parquet, by whose bytes Spark sizes tasks.
+_SMALL_TASK_FACTOR = 8
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None, metastore: bool = False
@@ -53,6 +57,21 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """Give the tasks of the block a fraction of the usual input, for steps that sort or hash most of ``rows``.
+
+    The number of shuffle partitions grows with ``rows``, so that the share of one task does not.
+    """
+    spark = rows.sparkSession
+    split, partition = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    usual = {split: spark.conf.get(split), partition: spark.conf.get(partition, None) or "64m"}
+    with configured(spark, {name: str(max(_bytes(size) // _SMALL_TASK_FACTOR, 1)) for name, size in usual.items()}):
+        partitions = max(2 * rows.select().rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        with configured(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            yield
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -62,3 +81,8 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks to use where adaptive execution cannot size them."""
     cores = spark.sparkContext.defaultParallelism
     return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

@@ -1,15 +1,19 @@
 """Copies of a table that are laid out for lookups by student, course, subject or class.
 
 No single order serves several keys, so every row is stored once per key. The copies are partitioned by a bucket
-of the key's value and sorted within it: a lookup opens one bucket, and Parquet statistics skip most of that.
+of the key's value, and each file holds one key in sorted order: a lookup opens one bucket, and Parquet statistics
+skip most of that. Each task sorts and writes the rows that it has read, so the copies are never shuffled.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laurel.functions.text import fold
+from laurel.session import configured, small_tasks
 from laurel.sources.tables import Table
 
 LOOKUPS = "lookups"
@@ -18,6 +22,9 @@ BUCKETS_PER_KEY = 24
 
 _ENTRY = ["key_value", "key_column"]
 
+# Otherwise Spark may give one task the same partition of all copies, and their keys would share files.
+_ONE_KEY_PER_TASK = {"spark.sql.unionOutputPartitioning": "false"}
+
 
 class Lookups:
     """The lookup copies of a grade or ranking table, published as ``<table>_lookups``."""
@@ -29,11 +36,10 @@ class Lookups:
         """Replace the copies by the table's current rows, or by ``rows``, for each of `LOOKUP_KEYS` that they have."""
         rows = self._table.read() if rows is None else rows
         keys = [key for key in LOOKUP_KEYS if key in rows.columns]
-        entries = F.array(
-            *[F.struct(_key_value(key, F.col(key)).alias("value"), F.lit(key).alias("key")) for key in keys]
-        )
-        copies = rows.select(F.inline(entries).alias(*_ENTRY), "*")
-        self._copies.create_like(copies, _ENTRY, buckets_per_key * len(keys)).replace(copies)
+        entries = [(_key_value(key, F.col(key)).alias("key_value"), F.lit(key).alias("key_column")) for key in keys]
+        copies = reduce(lambda one, other: one.union(other), [rows.select(*entry, "*") for entry in entries])
+        with small_tasks(rows), configured(rows.sparkSession, _ONE_KEY_PER_TASK):
+            self._copies.create_like(copies, _ENTRY, buckets_per_key).replace(copies, gather=False)
         return self
 
     def lookup(self, key: str, value: int | str) -> DataFrame:

@@ -12,6 +12,7 @@ from laurel.plans.merge import apply_changes, merge_results, upsert_loads
 from laurel.plans.refresh import rebuild_ranking
 from laurel.schema import RANKING_COLUMNS
 from laurel.scratch import stage
+from laurel.sources.layout import Lookups
 from laurel.streaming.grades import follow_changes
 from laurel.streaming.runner import replay
 from tests.builders import change, frame, grade, line, tuples
@@ -108,3 +109,10 @@ def test_a_corrected_table_reads_as_its_view_does_without_a_shuffle_of_all_rows(
         rows = tuples(school.grades.read())
     assert rows == tuples(spark.table(school.grades.name)) and len(rows) == ROWS
     assert work.shuffled_rows < ROWS / 10
+
+
+def test_lookup_copies_are_written_without_a_shuffle(spark, school, grades):
+    with recorded_work(spark) as work:
+        lookups = Lookups(school.grades).refresh(grades)
+    assert tuples(lookups.lookup("subject_id", 7)) == tuples(grades.where("subject_id = 7"))
+    assert (work.shuffled_rows, work.written_rows) == (0, 4 * ROWS)
