@@ -11,6 +11,8 @@ from laurel.functions.text import folded
 from laurel.operators.joins import join_sparse, sift
 from laurel.operators.ordering import with_running_total
 from laurel.schema import GRADE_COLUMNS, GRADE_KEY, MARKS
+from laurel.scratch import stage
+from laurel.session import small_tasks
 
 # Corrections take effect in the order in which they were made, not the order in which they arrived.
 CHANGE_ORDER = ["changed_at", "change_id"]
@@ -32,10 +34,18 @@ def latest_rows(rows: DataFrame, key: Sequence[Column | str], order: Sequence[st
 
 
 def deduplicate(grades: DataFrame) -> DataFrame:
-    """The last-loaded row per student, term, class and subject, its ``copies``, and whether they disagree."""
+    """The last-loaded row per student, term, class and subject, its ``copies``, and whether they disagree.
+
+    A hash of each key is counted first. A row whose hash occurs once is its key's only copy, and is not shuffled.
+    """
+    hashed = grades.withColumn("_key_hash", F.xxhash64(*folded(GRADE_KEY)))
+    with small_tasks(grades):
+        repeated = stage(hashed.groupBy("_key_hash").count().where(F.col("count") > 1))
+    doubtful, single = (rows.drop("_key_hash") for rows in sift(hashed, repeated, ["_key_hash"]))
     values = F.struct("credit_hours", *MARKS)
     conflicting = F.min(values) != F.max(values)
-    return latest_rows(grades, folded(GRADE_KEY), ["row_id"], copies=F.count("*"), conflicting=conflicting)
+    latest = latest_rows(doubtful, folded(GRADE_KEY), ["row_id"], copies=F.count("*"), conflicting=conflicting)
+    return latest.unionByName(single.withColumns({"copies": F.lit(1).cast("bigint"), "conflicting": F.lit(False)}))
 
 
 def deciding_changes(changes: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from laurel.operators import joins
 from laurel.operators.ranking import merit_ranking
-from laurel.operators.versions import history
+from laurel.operators.versions import deduplicate, history
 from laurel.plans.database import store_grades
 from laurel.plans.incremental import refresh_batch
 from laurel.plans.merge import apply_changes, merge_results, upsert_loads
@@ -116,3 +116,12 @@ def test_lookup_copies_are_written_without_a_shuffle(spark, school, grades):
         lookups = Lookups(school.grades).refresh(grades)
     assert tuples(lookups.lookup("subject_id", 7)) == tuples(grades.where("subject_id = 7"))
     assert (work.shuffled_rows, work.written_rows) == (0, 4 * ROWS)
+
+
+def test_deduplication_shuffles_only_a_hash_of_rows_without_copies(spark, grades):
+    again = frame(spark, "grades", [grade(ROWS, 0.0, subject_id=5, class_code="1a ")])
+    with recorded_work(spark) as work:
+        rows = tuples(deduplicate(grades.union(again)))
+    single = [(*row, 1, False) for row in tuples(grades.where("row_id != 5"))]
+    assert rows == [*single, (*tuples(again)[0], 2, True)]
+    assert work.shuffled_bytes < 20 * ROWS
