@@ -15,7 +15,8 @@ from laurel.operators.joins import join_groups
 from laurel.operators.ordering import dense_levels
 from laurel.rules import IN_FORCE, MeritRules
 from laurel.schema import GRADE_KEY, RANKING_KEY, TERM_KEY
-from laurel.scratch import stage
+from laurel.scratch import keep, scratch_scope, stage
+from laurel.session import small_tasks
 
 _OWN_NAMES = {
     "merit_avg": "own_avg",
@@ -44,14 +45,22 @@ def compare_rule_sets(grades: DataFrame, rule_sets: DataFrame) -> DataFrame:
     """Scholarship outlay and access decisions per row of ``rule_sets`` and course. Zero hours give no average here.
 
     Grades are summed once, keeping apart only the subjects that some rule set excludes; the sums, not the
-    grade rows, are then joined to each rule set's exclusions for their semester.
+    grade rows, are then joined to each rule set's exclusions for their semester. That multiplies the rows in a
+    task, so the work is done in `small_tasks`.
     """
+    with small_tasks(grades), scratch_scope():
+        return keep(stage(_rule_set_totals(grades, rule_sets)))
+
+
+def _rule_set_totals(grades: DataFrame, rule_sets: DataFrame) -> DataFrame:
     excluded = F.posexplode(F.array("excluded_semester1", "excluded_semester2")).alias("semester", "excluded")
     exclusions = rule_sets.select("rule_set_id", excluded).withColumn("semester", F.col("semester") + 1)
     contested = exclusions.select(F.explode("excluded").alias("contested")).distinct()
     marks = steps.eligible_marks(grades, MeritRules(excluded_semester1=(), excluded_semester2=()))
     marks = marks.join(contested, F.col("subject_id").eqNullSafe(F.col("contested")), "left")
-    totals = steps.mark_totals(marks, [*RANKING_KEY, "contested"]).join(exclusions, "semester")
+    # The sums of a term are brought together before they are multiplied, so that their copies need no shuffle to meet.
+    totals = steps.mark_totals(marks, [*RANKING_KEY, "contested"]).repartition(*folded(RANKING_KEY))
+    totals = totals.join(exclusions, "semester")
     totals = totals.where(F.isnull("contested") | ~F.array_contains("excluded", F.col("contested")))
 
     pools = F.transform("pools", lambda pool: millionths(pool)).alias("pools")

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from laurel.analytics.what_if import compare_rule_sets
 from laurel.operators import joins
 from laurel.operators.ranking import merit_ranking
 from laurel.operators.versions import deduplicate, history
@@ -125,3 +126,30 @@ def test_deduplication_shuffles_only_a_hash_of_rows_without_copies(spark, grades
     single = [(*row, 1, False) for row in tuples(grades.where("row_id != 5"))]
     assert rows == [*single, (*tuples(again)[0], 2, True)]
     assert work.shuffled_bytes < 20 * ROWS
+
+
+@pytest.fixture
+def one_full_split(spark, grades, configure, tmp_path):
+    """The grades in 16 files that the session gives to one task, both when they are read and after a shuffle."""
+    grades.write.option("maxRecordsPerFile", ROWS // 16).parquet(str(tmp_path / "grades"))
+    size = sum(file.stat().st_size for file in (tmp_path / "grades").glob("*.parquet"))
+    settings = {"maxPartitionBytes": size, "openCostInBytes": 0, "minPartitionNum": 1}
+    configure({f"spark.sql.files.{name}": value for name, value in settings.items()})
+    configure(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "400k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.adaptive.coalescePartitions.parallelismFirst": False,
+        }
+    )
+    yield spark.read.parquet(str(tmp_path / "grades"))
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(size)
+
+
+def test_rule_sets_are_compared_in_small_tasks(spark, one_full_split):
+    rule = {"rule_set_id": 1, "pools": [70.0], "own_semester": False, "per_term": False, "pass_mark": 8.0}
+    rule_sets = frame(spark, "rule_sets", [{**rule, "excluded_semester1": [3], "excluded_semester2": []}])
+    with recorded_work(spark) as work:
+        totals = tuples(compare_rule_sets(one_full_split, rule_sets))
+    assert totals == [(1, 189, 200, 1, 70.0, 0, 200, 0)]
+    assert work.most_rows_in_a_task < ROWS / 4
