@@ -12,6 +12,7 @@ from laurel.analytics.awards import winners
 from laurel.functions.text import folded
 from laurel.functions.time import utc_midnight_micros
 from laurel.operators import ranking as steps
+from laurel.operators.joins import join_sparse
 from laurel.operators.versions import CHANGE_ORDER, deciding_changes, is_delete
 from laurel.rules import IN_FORCE, MeritRules
 from laurel.schema import RANKING_KEY
@@ -29,7 +30,7 @@ def edition_totals(
     known = known.where(F.col("known_from") < editions)
 
     lifetimes = stage(known.groupBy("row_id").agg(F.min("known_from").alias("lasts")))
-    stored = grades.join(lifetimes, "row_id", "left").fillna({"lasts": editions}).where(F.col("lasts") > 0)
+    stored = join_sparse(grades, lifetimes, ["row_id"]).fillna({"lasts": editions}).where(F.col("lasts") > 0)
     stored_totals = (
         steps.mark_totals(steps.eligible_marks(stored, rules), [*RANKING_KEY, "lasts"])
         .withColumn("edition", F.explode(F.sequence(F.lit(0), F.col("lasts") - 1)))

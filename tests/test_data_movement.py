@@ -1,8 +1,11 @@
 """How many rows the jobs shuffle, write and hold in a task when no side of a join is small enough to broadcast."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
+from laurel.analytics.corrections import awards_as_of
 from laurel.analytics.what_if import compare_rule_sets
 from laurel.operators import joins
 from laurel.operators.ranking import merit_ranking
@@ -153,3 +156,12 @@ def test_rule_sets_are_compared_in_small_tasks(spark, one_full_split):
         totals = tuples(compare_rule_sets(one_full_split, rule_sets))
     assert totals == [(1, 189, 200, 1, 70.0, 0, 200, 0)]
     assert work.most_rows_in_a_task < ROWS / 4
+
+
+def test_past_awards_sum_uncorrected_grades_before_any_shuffle(spark, grades, changes):
+    before, after = date(2026, 1, 1), date(2026, 2, 1)
+    with recorded_work(spark) as work:
+        awards = tuples(awards_as_of(grades, changes, [before, after]), "as_of", "merit_rank", "student_id")
+    first = tuples(merit_ranking(grades).where("merit_rank <= 3"), "merit_rank", "student_id")
+    assert [row[1:] for row in awards if row[0] == before] == first and (after, 1, 1) in awards
+    assert work.shuffled_rows < ROWS / 2
