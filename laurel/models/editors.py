@@ -11,7 +11,7 @@ from laurel.analytics.corrections import award_changes
 from laurel.functions.merit import is_eligible, term_mark
 from laurel.functions.text import folded
 from laurel.functions.time import whole_units
-from laurel.operators.joins import join_groups
+from laurel.operators.joins import join_groups, sift
 from laurel.operators.versions import is_delete
 from laurel.rules import IN_FORCE, MeritRules
 from laurel.schema import RANKING_KEY, TERM_KEY
@@ -37,7 +37,8 @@ def change_traits(grades: DataFrame, changes: DataFrame, rules: MeritRules = IN_
     edits = stage(changes.select("change_id", "editor_id", "row_id", "op", *described).distinct())
     even_share = edits.agg(F.count("*") / 24).scalar()
     hours = edits.groupBy("hour").count().withColumn("quiet_hour", F.col("count") < QUIET_HOUR_SHARE * even_share)
-    stored = grades.select("row_id", term_mark().alias("old_mark"), F.struct(*folded(TERM_KEY)).alias("old_term"))
+    edited, _ = sift(grades, edits, ["row_id"])
+    stored = edited.select("row_id", term_mark().alias("old_mark"), F.struct(*folded(TERM_KEY)).alias("old_term"))
 
     mark, old_mark = F.zeroifnull("mark"), F.zeroifnull("old_mark")
     was_stored = F.col("old_term").isNotNull()

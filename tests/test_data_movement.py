@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from laurel.analytics.corrections import awards_as_of
 from laurel.analytics.what_if import compare_rule_sets
+from laurel.models.editors import change_traits
 from laurel.operators import joins
 from laurel.operators.ranking import merit_ranking
 from laurel.operators.versions import deduplicate, history
@@ -165,3 +166,10 @@ def test_past_awards_sum_uncorrected_grades_before_any_shuffle(spark, grades, ch
     first = tuples(merit_ranking(grades).where("merit_rank <= 3"), "merit_rank", "student_id")
     assert [row[1:] for row in awards if row[0] == before] == first and (after, 1, 1) in awards
     assert work.shuffled_rows < ROWS / 2
+
+
+def test_changes_meet_their_stored_rows_without_a_shuffle_of_the_others(spark, grades, changes):
+    with recorded_work(spark) as work:
+        traits = tuples(change_traits(grades, changes), "change_id", "large_raise", "deletes_row")
+    assert traits == [(1, True, False), (2, False, True), (3, False, False)]
+    assert work.shuffled_rows < ROWS / 2
