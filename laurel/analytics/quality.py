@@ -18,6 +18,7 @@ from laurel.operators.ranking import eligible_marks
 from laurel.rules import IN_FORCE, MeritRules
 from laurel.schema import CLASS_KEY, GRADE_FIELDS, GRADE_KEY, TERM_KEY
 from laurel.scratch import stage
+from laurel.session import small_tasks
 
 
 def profile_columns(grades: DataFrame) -> DataFrame:
@@ -140,7 +141,7 @@ def identical_marks(grades: DataFrame, rules: MeritRules = IN_FORCE, min_marks:
 
     Records are grouped by fingerprint, so classmates are never compared pair by pair.
     """
-    records = stage(
+    records = (
         eligible_marks(grades, rules)
         .where((F.col("student_id") != 0) & (F.col("mark") > 0))
         .select(*folded(GRADE_KEY), "mark")
@@ -149,6 +150,8 @@ def identical_marks(grades: DataFrame, rules: MeritRules = IN_FORCE, min_marks:
         .agg(F.count("*").cast("int").alias("pair_count"), group_digest("subject_id", "mark").alias("record"))
         .where(F.col("pair_count") >= min_marks)
     )
+    with small_tasks(grades):
+        records = stage(records)
     shared = (
         records.groupBy(*CLASS_KEY, "record")
         .agg(F.count("*").alias("group_size"), F.min("student_id").alias("first_student_id"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from laurel.analytics.corrections import awards_as_of
+from laurel.analytics.quality import identical_marks
 from laurel.analytics.what_if import compare_rule_sets
 from laurel.models.editors import change_traits
 from laurel.operators import joins
@@ -173,3 +174,11 @@ def test_changes_meet_their_stored_rows_without_a_shuffle_of_the_others(spark, g
         traits = tuples(change_traits(grades, changes), "change_id", "large_raise", "deletes_row")
     assert traits == [(1, True, False), (2, False, True), (3, False, False)]
     assert work.shuffled_rows < ROWS / 2
+
+
+def test_records_of_marks_are_fingerprinted_in_small_tasks(spark, one_full_split):
+    copied = one_full_split.withColumn("term1_avg", F.expr("IF(student_id <= 2, 50, term1_avg)"))
+    with recorded_work(spark) as work:
+        found = tuples(identical_marks(copied), "student_id", "pair_count", "group_size", "first_student_id")
+    assert found == [(1, 100, 2, 1), (2, 100, 2, 1)]
+    assert work.most_rows_in_a_task < ROWS / 4
