@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from laurel.analytics.corrections import awards_as_of
+from laurel.analytics.corrections import award_changes, awards_as_of
 from laurel.analytics.quality import identical_marks
 from laurel.analytics.what_if import compare_rule_sets
 from laurel.models.editors import change_traits
@@ -182,3 +182,10 @@ def test_records_of_marks_are_fingerprinted_in_small_tasks(spark, one_full_split
         found = tuples(identical_marks(copied), "student_id", "pair_count", "group_size", "first_student_id")
     assert found == [(1, 100, 2, 1), (2, 100, 2, 1)]
     assert work.most_rows_in_a_task < ROWS / 4
+
+
+def test_changed_awards_are_found_without_a_shuffle_of_uncorrected_grades(spark, grades, changes):
+    with recorded_work(spark) as work:
+        moved = tuples(award_changes(grades, changes), "student_id", "new_pct", "old_approved", "new_approved")
+    assert moved[0] == (1, 70.0, False, True)
+    assert work.shuffled_rows < ROWS / 2
