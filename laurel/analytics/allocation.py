@@ -22,26 +22,31 @@ def allocate_single_awards(ranking: DataFrame, rules: MeritRules = IN_FORCE, dep
     A student keeps the highest place, then the latest term, then the smallest course, class and name.
     Passes work on the top ``depth`` ranks of each cohort only. If the places of any cohort slide below
     them, deeper rows are brought in and the pass is repeated, so ``depth`` never changes the result.
+    The contenders are staged once per depth; a pass writes only the rows that are placed or struck.
     """
     rows = ranking.withColumns({"series": series(), "first_rank": F.col("merit_rank")}).select(_CONTENDER)
-    contenders = source = stage(_ranks_between(rows, 0, depth))
+    contenders = stage(_ranks_between(rows, 0, depth))
+    struck = source = contenders.limit(0)
+    is_placed = F.col("place").isNotNull()
     while True:
+        places = stage(_paid_places(contenders, struck, rules))
+        earlier = struck.withColumn("struck", F.lit(True))
         marked, outcome = stage_and_measure(
-            _one_pass(contenders, rules),
-            struck=F.count_if("struck"),
-            deepest=F.max(F.when(F.col("place").isNotNull(), F.col("first_rank"))),
+            _one_pass(contenders, struck, places, rules).unionByName(earlier, allowMissingColumns=True),
+            struck=F.count_if(is_placed & F.col("struck")),
+            deepest=F.max(F.when(is_placed, F.col("first_rank"))),
         )
+        discard(places)
         if (outcome["deepest"] or 0) > depth:
-            deeper = _ranks_between(rows, depth, 4 * depth)
-            contenders = stage(contenders.where(F.col("first_rank") <= depth).union(deeper))
-            discard(source, marked)
-            source, depth = contenders, 4 * depth
+            discard(contenders, marked)
+            depth *= 4
+            contenders = stage(_ranks_between(rows, 0, depth))
         elif outcome["struck"]:
             discard(source)
-            source, contenders = marked, marked.where(~F.col("struck")).select(_CONTENDER)
+            source, struck = marked, marked.where("struck").select(_CONTENDER)
         else:
-            discard(source)
-            placed = rank_averages(marked.dropna(subset="place"), rules).withColumnRenamed("merit_rank", "final_rank")
+            discard(contenders, source)
+            placed = rank_averages(marked.where(is_placed), rules).withColumnRenamed("merit_rank", "final_rank")
             return placed.select(*RANKING_KEY, "merit_avg", "first_rank", "final_rank", "scholarship_pct")
 
 
@@ -52,16 +57,25 @@ def _ranks_between(rows: DataFrame, after: int, last: int) -> DataFrame:
     return in_reach.where((F.col("student_id") != 0) | (rank > last))
 
 
-def _one_pass(contenders: DataFrame, rules: MeritRules) -> DataFrame:
-    """Give the rows in paid places their ``place``, and mark all but each student's best as ``struck``."""
-    levels = dense_levels(contenders, rules.cohort, "merit_avg", "place")
-    places = levels.where(F.col("place") <= len(rules.pools)).drop("tied_rows")
-    ranked = join_groups(contenders, places, [*rules.cohort, "merit_avg"], "left")
+def _paid_places(contenders: DataFrame, struck: DataFrame, rules: MeritRules) -> DataFrame:
+    """The ``place`` of the best averages of each cohort that still have a row which is not struck."""
+    level = [*rules.cohort, "merit_avg"]
+    counted = contenders.select(*level, F.lit(1).alias("rows")).union(struck.select(*level, F.lit(-1)))
+    remaining = counted.groupBy(level).agg(F.sum("rows").alias("rows")).where(F.col("rows") > 0)
+    levels = dense_levels(remaining, rules.cohort, "merit_avg", "place")
+    return levels.where(F.col("place") <= len(rules.pools)).drop("tied_rows")
+
+
+def _one_pass(contenders: DataFrame, struck: DataFrame, places: DataFrame, rules: MeritRules) -> DataFrame:
+    """The remaining rows in paid places with their ``place``, all but each student's best marked as ``struck``."""
+    in_places = join_groups(contenders, places, [*rules.cohort, "merit_avg"])
+    # Not an anti join, which Spark would move ahead of the join that leaves few rows.
+    placed = join_groups(in_places, struck.withColumn("gone", F.lit(True)), _CONTENDER, "left")
+    placed = placed.where(F.isnull("gone")).drop("gone")
 
-    is_placed = F.col("place").isNotNull()
     # The complement reverses the order of integers, and unlike negation it cannot overflow.
     latest_first = [F.bitwise_not(name).alias(name) for name in ("year", "semester")]
     preference = F.struct("place", *latest_first, "course_id", "class_code", "student_name")
-    kept = ranked.where(is_placed).groupBy("student_id").agg(F.min(preference).alias("kept"))
-    marked = join_groups(ranked, kept, ["student_id"], "left")
-    return marked.withColumn("struck", is_placed & (preference != F.col("kept"))).drop("kept")
+    kept = placed.groupBy("student_id").agg(F.min(preference).alias("kept"))
+    marked = join_groups(placed, kept, ["student_id"])
+    return marked.withColumn("struck", preference != F.col("kept")).drop("kept")

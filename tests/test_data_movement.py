@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from laurel.analytics.allocation import allocate_single_awards
 from laurel.analytics.corrections import award_changes, awards_as_of
 from laurel.analytics.quality import identical_marks
 from laurel.analytics.what_if import compare_rule_sets
@@ -189,3 +190,15 @@ def test_changed_awards_are_found_without_a_shuffle_of_uncorrected_grades(spark,
         moved = tuples(award_changes(grades, changes), "student_id", "new_pct", "old_approved", "new_approved")
     assert moved[0] == (1, 70.0, False, True)
     assert work.shuffled_rows < ROWS / 2
+
+
+def test_allocation_passes_write_only_placed_and_struck_rows(spark):
+    ranking = spark.range(600).selectExpr(
+        *("1 + id % 60 student_id", "'Ana' student_name", "2024 year", "1 semester", "'1A' class_code"),
+        *("id div 60 course_id", "double(99 - id % 60) merit_avg", "int(1 + id % 60) merit_rank"),
+    )
+    ranking = ranking.withColumn("student_id", F.expr("student_id + course_id div 2 * 100"))
+    with recorded_work(spark) as work:
+        awards = tuples(allocate_single_awards(ranking), "course_id", "final_rank", "first_rank")
+    assert awards == [(course, place, place + course % 2 * 3) for course in range(10) for place in (1, 2, 3)]
+    assert work.written_rows < 2 * 600
