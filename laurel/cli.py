@@ -34,7 +34,7 @@ from laurel.plans.upkeep import keep_up
 from laurel.plans.withdrawal import withdraw_loads
 from laurel.rules import IN_FORCE
 from laurel.schema import GRADE_SHEET
-from laurel.session import build_session
+from laurel.session import build_session, many_small_files
 from laurel.sources.datasets import SCHEMAS
 from laurel.sources.exports import export_csv
 from laurel.sources.jdbc import SqlDatabase
@@ -96,7 +96,8 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Load workbooks as they arrive in a folder."""
     grades = Table(spark, args.table)
-    watch_workbooks(args.folder, grades, args.checkpoint, args.interval, args.sheet, args.strict).awaitTermination()
+    with many_small_files(spark):
+        watch_workbooks(args.folder, grades, args.checkpoint, args.interval, args.sheet, args.strict).awaitTermination()
 
 
 def _append(spark: SparkSession, args: Namespace) -> None:

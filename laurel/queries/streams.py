@@ -13,6 +13,7 @@ from laurel.queries.workbooks import LOADED_COLUMNS
 from laurel.queries.workspace import new_table, school_with_grades, unpack_workbooks
 from laurel.schema import GRADE_COLUMNS, RANKING_COLUMNS
 from laurel.scratch import new_folder
+from laurel.session import many_small_files
 from laurel.sources.datasets import read_changes, read_grades
 from laurel.streaming.grades import follow_changes, follow_grades, require_all_published, watch_workbooks
 from laurel.streaming.monitors import ALERT_POINTS, MONITORED_COLUMNS, raise_alerts, track_activity
@@ -37,8 +38,9 @@ def _checkpoint(spark: SparkSession) -> str:
 def stream_workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a folder of .xls files and load each into a new grade table exactly once."""
     folder, files = unpack_workbooks(spark, data_dir)
-    grades = new_table(spark, "grades")
-    watch_workbooks(folder, grades, _checkpoint(spark), files_per_batch=math.ceil(files / BATCHES)).awaitTermination()
+    grades, batch_size = new_table(spark, "grades"), math.ceil(files / BATCHES)
+    with many_small_files(spark):
+        watch_workbooks(folder, grades, _checkpoint(spark), files_per_batch=batch_size).awaitTermination()
     return grades.read().select(LOADED_COLUMNS)
 
 

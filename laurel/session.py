@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,6 +72,18 @@ def small_tasks(rows: DataFrame) -> Iterator[None]:
             yield
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let each task of the block list or read hundreds of files, unless the session says otherwise.
+
+    By default Spark lists a stream's batch with one task per file, and reads at most 32 files in a task.
+    """
+    defaults = {
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark)),
+    }
+    return configured(spark, {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None})
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

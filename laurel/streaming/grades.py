@@ -17,6 +17,7 @@ from laurel.plans.refresh import ZeroHoursError, revise_ranking
 from laurel.rules import IN_FORCE, MeritRules
 from laurel.schema import ENROLMENT_KEY, GRADE_SHEET, GRADE_TABLE, RANKING_TABLE
 from laurel.scratch import stage
+from laurel.session import many_small_files
 from laurel.sources.tables import Table
 from laurel.sources.workbooks import FILE_PATTERN, as_workbooks, empty_files
 from laurel.streaming.runner import MicroBatch, folder_reader, start_stream
@@ -33,13 +34,17 @@ def watch_workbooks(
     strict: bool = False,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Load each .xls file that is moved into ``folder`` exactly once, and report the rejected ones."""
+    """Load each .xls file that is moved into ``folder`` exactly once, and report the rejected ones.
+
+    Spark lists each batch with the session's current settings, so wait for a large backlog in `many_small_files`.
+    """
     prepare_for_deliveries(grades, "workbook_id")
     reader = folder_reader(grades.spark, _BINARY_FILES, files_per_batch)
     files = reader.format("binaryFile").option("pathGlobFilter", FILE_PATTERN).load(folder)
 
     def load(batch: MicroBatch) -> None:
-        load_workbooks(batch.rows.union(as_workbooks(empty_files(grades.spark, folder))), grades, sheet, strict)
+        with many_small_files(grades.spark):
+            load_workbooks(batch.rows.union(as_workbooks(empty_files(grades.spark, folder))), grades, sheet, strict)
 
     return start_stream(as_workbooks(files), load, checkpoint, interval)
 

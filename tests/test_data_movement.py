@@ -17,13 +17,15 @@ from laurel.plans.database import store_grades
 from laurel.plans.incremental import refresh_batch
 from laurel.plans.merge import apply_changes, merge_results, upsert_loads
 from laurel.plans.refresh import rebuild_ranking
+from laurel.queries.streams import stream_workbook_load
 from laurel.schema import RANKING_COLUMNS
 from laurel.scratch import stage
 from laurel.sources.layout import Lookups
 from laurel.streaming.grades import follow_changes
 from laurel.streaming.runner import replay
-from tests.builders import change, frame, grade, line, tuples
+from tests.builders import change, frame, grade, grade_values, line, tuples, write_datasets
 from tests.work import recorded_work
+from tests.xls_files import grade_workbook
 
 ROWS = 20_000
 
@@ -202,3 +204,12 @@ def test_allocation_passes_write_only_placed_and_struck_rows(spark):
         awards = tuples(allocate_single_awards(ranking), "course_id", "final_rank", "first_rank")
     assert awards == [(course, place, place + course % 2 * 3) for course in range(10) for place in (1, 2, 3)]
     assert work.written_rows < 2 * 600
+
+
+def test_a_backlog_of_workbooks_takes_fewer_tasks_than_it_has_files(spark, tmp_path):
+    content, files = grade_workbook(grade_values()), 400 + 30 * spark.sparkContext.defaultParallelism
+    data = write_datasets(tmp_path, workbooks=[{"workbook_id": number, "content": content} for number in range(files)])
+    with recorded_work(spark) as work:
+        loaded = tuples(stream_workbook_load(spark, data), "workbook_id")
+    assert loaded == [(number,) for number in range(files)]
+    assert work.tasks < files
