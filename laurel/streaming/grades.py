@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from laurel.functions.merit import ZERO_HOURS_ERROR
 from laurel.operators import ranking as steps
-from laurel.operators.joins import join_groups
+from laurel.operators.joins import join_groups, sift
 from laurel.plans.database import BY_COURSE, STREAMED_TOTALS
 from laurel.plans.intake import prepare_for_deliveries
 from laurel.plans.load import load_workbooks
@@ -77,7 +77,9 @@ def follow_grades(
         totals = stage(steps.with_class_key(steps.mark_totals(batch.rows)))
         batch.append_once(totals, history.create_like(totals, **BY_COURSE))
         enrolments = totals.select(steps.ENROLMENT)
-        terms = steps.term_totals(join_groups(history.matching(enrolments), enrolments, steps.ENROLMENT, "left_semi"))
+        in_courses = history.matching(stage(totals.select("course_id").distinct()))
+        maybe_touched, _ = sift(in_courses, enrolments, steps.ENROLMENT)
+        terms = steps.term_totals(join_groups(maybe_touched, enrolments, steps.ENROLMENT, "left_semi"))
         averages = steps.with_averages(terms.where(~_is_withheld(rules)), rules)
         revise_ranking(ranking, enrolments, averages.select(steps.AVERAGE_COLUMNS), rules, streamed=True)
 
@@ -88,7 +90,10 @@ def require_all_published(ranking: Table, rules: MeritRules = IN_FORCE) -> None:
     """Raise `ZeroHoursError` if `follow_grades` is still withholding rows. Call it when the input has ended."""
     history = ranking.companion(STREAMED_TOTALS)
     if history.exists():
-        withheld = steps.term_totals(history.read()).where(_is_withheld(rules)).select(ENROLMENT_KEY).first()
+        # Hours can add up to zero only where some of them are not positive. The sieve keeps enrolments whole.
+        totals = history.read()
+        doubtful, _ = sift(totals, totals.where(F.col("hours") <= 0), steps.ENROLMENT)
+        withheld = steps.term_totals(doubtful).where(_is_withheld(rules)).select(ENROLMENT_KEY).first()
         if withheld:
             raise ZeroHoursError(f"{ZERO_HOURS_ERROR}: {withheld.asDict()}")
 

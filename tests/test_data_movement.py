@@ -21,7 +21,7 @@ from laurel.queries.streams import stream_workbook_load
 from laurel.schema import RANKING_COLUMNS
 from laurel.scratch import stage
 from laurel.sources.layout import Lookups
-from laurel.streaming.grades import follow_changes
+from laurel.streaming.grades import follow_changes, follow_grades, require_all_published
 from laurel.streaming.runner import replay
 from tests.builders import change, frame, grade, grade_values, line, tuples, write_datasets
 from tests.work import recorded_work
@@ -213,3 +213,11 @@ def test_a_backlog_of_workbooks_takes_fewer_tasks_than_it_has_files(spark, tmp_p
         loaded = tuples(stream_workbook_load(spark, data), "workbook_id")
     assert loaded == [(number,) for number in range(files)]
     assert work.tasks < files
+
+
+def test_the_last_check_of_a_streamed_ranking_skips_enrolments_with_positive_hours(spark, school, grades, tmp_path):
+    stream = replay(grades, str(tmp_path / "arrivals"), 1)
+    follow_grades(stream, school.ranking, str(tmp_path / "checkpoint")).awaitTermination()
+    with recorded_work(spark) as work:
+        require_all_published(school.ranking)
+    assert (school.ranking.read().count(), work.shuffled_rows) == (200, 0)
