@@ -12,6 +12,7 @@ from laurel.operators.ranking import eligible_marks, term_averages
 from laurel.rules import IN_FORCE, MeritRules
 from laurel.schema import CLASS_KEY, GRADE_KEY, TERM_KEY
 from laurel.scratch import stage
+from laurel.session import small_tasks
 
 
 def overall_standing(grades: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:
@@ -46,7 +47,7 @@ def standardized_ranking(grades: DataFrame, rules: MeritRules = IN_FORCE) -> Dat
         F.avg(mark).alias("mean"), F.when(F.min(mark) < F.max(mark), F.stddev_pop(mark)).alias("deviation")
     )
     standard_mark = 50 + F.coalesce(F.try_divide(10 * (mark - F.col("mean")), "deviation"), F.lit(0))
-    averages = stage(
+    averages = (
         join_groups(marks, scales, marked_together)
         .groupBy(TERM_KEY)
         .agg(
@@ -55,6 +56,8 @@ def standardized_ranking(grades: DataFrame, rules: MeritRules = IN_FORCE) -> Dat
         )
         .withColumns({"series": series(), "rounded_avg": F.round("standard_avg", 3)})
     )
+    with small_tasks(grades):
+        averages = stage(averages)
     cohort = ["course_id", "series", "year", "semester"]
     levels = dense_levels(averages, cohort, "rounded_avg", "standard_rank")
     ranked = join_groups(averages, levels, ["rounded_avg", *cohort])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from laurel.analytics.allocation import allocate_single_awards
 from laurel.analytics.corrections import award_changes, awards_as_of
 from laurel.analytics.quality import identical_marks
+from laurel.analytics.standings import standardized_ranking
 from laurel.analytics.what_if import compare_rule_sets
 from laurel.models.editors import change_traits
 from laurel.operators import joins
@@ -221,3 +222,11 @@ def test_the_last_check_of_a_streamed_ranking_skips_enrolments_with_positive_hou
     with recorded_work(spark) as work:
         require_all_published(school.ranking)
     assert (school.ranking.read().count(), work.shuffled_rows) == (200, 0)
+
+
+def test_marks_are_standardized_in_small_tasks(spark, one_full_split):
+    with recorded_work(spark) as work:
+        ranked = tuples(standardized_ranking(one_full_split), "standard_avg", "subject_count")
+    assert [count for _, count in ranked] == [100] * 200
+    assert sum(average for average, _ in ranked) == pytest.approx(50 * 200)
+    assert work.most_rows_in_a_task < ROWS / 4
