@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from laurel.llm.arrays import chunks
 from laurel.llm.shingle_sets import Similarity, majority
-from laurel.operators.joins import join_groups
+from laurel.operators.joins import join_groups, sift
 from laurel.scratch import keep, scratch_scope, stage
 
 # What a row counts for in a tile besides its shingles, which bounds the number of short texts in one.
@@ -73,7 +73,8 @@ def _distances(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> Da
 
     listed = F.collect_set(F.struct("core", "chunks")).alias("crowds")
     classes = stage(seats.groupBy("doc_id", "digest", "class", "copies").agg(listed))
-    members = stage(texts.join(classes, ["doc_id", "digest"]))
+    maybe_members, _ = sift(texts, classes, ["doc_id"])
+    members = stage(maybe_members.join(classes, ["doc_id", "digest"]))
     members = members.select("class", "doc_id", "copies", "text", F.inline("crowds"))
     first_chunks = members.where(F.pmod(F.xxhash64("class"), "chunks") == 0).select("core", "text").distinct()
     centres = stage(first_chunks.groupBy("core").applyInArrow(centre, "core long, centre binary"))

@@ -27,7 +27,7 @@ from laurel.llm.crowds import chunk_count, find_cores, load
 from laurel.llm.rows import attach, text_or_empty, unused_prefix
 from laurel.llm.shingle_sets import Similarity
 from laurel.operators.components import component_roots
-from laurel.operators.joins import join_groups
+from laurel.operators.joins import join_groups, sift
 from laurel.scratch import discard, stage
 
 TILE_SHINGLES = 1 << 19
@@ -133,7 +133,8 @@ def _candidates(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Da
 def _compare(texts: DataFrame, seats: DataFrame, report: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Send each class's text to the tiles of its seats, and gather what ``report`` says about each tile."""
     seats = stage(seats)
-    seated = texts.join(seats, ["doc_id", "digest"], "semi").distinct()
+    maybe_seated, _ = sift(texts, seats, ["doc_id"])
+    seated = maybe_seated.join(seats, ["doc_id", "digest"], "semi").distinct()
     tiles = seated.join(seats, ["doc_id", "digest"]).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
     )

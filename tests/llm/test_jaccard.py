@@ -7,7 +7,9 @@ import pytest
 from laurel.llm import jaccard
 from laurel.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from laurel.llm.queries import near_duplicates, read_table
+from laurel.scratch import stage
 from tests.llm.corpus import column, documents, frame, in_order, prose, with_clashing_columns, words_of
+from tests.work import recorded_work
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -138,3 +140,16 @@ def test_empty_table(spark):
 def test_query_matches_brute_force(spark, medium_data):
     texts = column(in_order(read_table(spark, medium_data, "documents")), "text")
     assert groups(in_order(near_duplicates(spark, medium_data))) == groups_by_brute_force(texts, 3, 90)
+
+
+def test_texts_without_a_candidate_partner_are_not_shuffled(spark, as_on_a_cluster):
+    # Long random words, made up for the test, so that the texts outweigh everything that is derived from them.
+    chance = random.Random(3)
+    texts = [" ".join(chance.randbytes(200).hex() for _ in range(40)) for _ in range(200)]
+    texts.append(texts[0] + " more")
+    docs = stage(documents(spark, texts))
+    with recorded_work(spark) as work:
+        pairs, _ = similar_pairs(docs, 3, 0.9)
+        found = [(row.left_id, row.right_id) for row in pairs.collect()]
+    assert found == [(0, 200)]
+    assert work.shuffled_bytes < sum(map(len, texts)) / 4
