@@ -78,13 +78,19 @@ def apply_changes(changes: DataFrame, grades: Table) -> None:
 
 
 def effective_changes(changes: DataFrame, grades: Table) -> DataFrame:
-    """The deciding change of each row, staged, unless ``grades`` has already taken that or a later one."""
-    deciding, ledger = deciding_changes(changes), _ledger(grades)
+    """The deciding change of each row, staged, unless ``grades`` has already taken that or a later one.
+
+    Changes already taken for the same rows compete with ``changes`` in one shuffle, and win against their own
+    repeats. The rest of the ledger is not shuffled.
+    """
+    ledger = _ledger(grades)
     if ledger.run == 1:
-        return stage(deciding)
-    applied = ledger.committed().select(F.col("row_id").alias("applied_row"), F.struct(*CHANGE_ORDER).alias("applied"))
-    settled_by = (F.col("applied_row") == F.col("row_id")) & (F.col("applied") >= F.struct(*CHANGE_ORDER))
-    return stage(deciding.join(applied, settled_by, "left_anti"))
+        return stage(deciding_changes(changes))
+    taken = ledger.committed().select("row_id", *CHANGE_ORDER, F.lit(True).alias("_taken"))
+    rivals, _ = sift(taken, changes, ["row_id"])
+    competing = changes.withColumn("_taken", F.lit(False)).unionByName(rivals, allowMissingColumns=True)
+    deciding = latest_rows(competing, ["row_id"], [*CHANGE_ORDER, "_taken"])
+    return stage(deciding.where(~F.col("_taken")).drop("_taken"))
 
 
 def commit_changes(effective: DataFrame, grades: Table, progress: Mapping[str, int] | None = None) -> None:

@@ -16,7 +16,7 @@ from laurel.operators.ranking import merit_ranking
 from laurel.operators.versions import deduplicate, history
 from laurel.plans.database import store_grades
 from laurel.plans.incremental import refresh_batch
-from laurel.plans.merge import apply_changes, merge_results, upsert_loads
+from laurel.plans.merge import apply_changes, effective_changes, merge_results, upsert_loads
 from laurel.plans.refresh import rebuild_ranking
 from laurel.queries.streams import stream_workbook_load
 from laurel.schema import RANKING_COLUMNS
@@ -230,3 +230,15 @@ def test_marks_are_standardized_in_small_tasks(spark, one_full_split):
     assert [count for _, count in ranked] == [100] * 200
     assert sum(average for average, _ in ranked) == pytest.approx(50 * 200)
     assert work.most_rows_in_a_task < ROWS / 4
+
+
+def test_a_small_batch_of_corrections_does_not_shuffle_all_earlier_ones(spark, school, grades):
+    header = frame(spark, "grade_changes", [change(0, 0, 10)]).drop(*grades.columns)
+    apply_changes(grades.crossJoin(F.broadcast(header)).withColumn("change_id", F.col("row_id")), school.grades)
+    repeated, older, newer = change(5, 5, 10), change(ROWS, 6, 9), change(ROWS + 1, 7, 11, "delete")
+    simultaneous, unseen = change(ROWS + 2, 8, 10), change(ROWS + 3, ROWS, 0)
+    batch = frame(spark, "grade_changes", [repeated, older, newer, newer, simultaneous, unseen])
+    with recorded_work(spark) as work:
+        effective = tuples(effective_changes(batch, school.grades))
+    assert effective == tuples(frame(spark, "grade_changes", [newer, simultaneous, unseen]))
+    assert work.shuffled_rows < 100
