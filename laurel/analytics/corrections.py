@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laurel.analytics.awards import winners
-from laurel.functions.text import folded
+from laurel.functions.text import folded, series
 from laurel.functions.time import utc_midnight_micros
 from laurel.operators import ranking as steps
-from laurel.operators.joins import join_sparse
+from laurel.operators.joins import join_groups, join_sparse, sift
 from laurel.operators.versions import CHANGE_ORDER, deciding_changes, is_delete
 from laurel.rules import IN_FORCE, MeritRules
-from laurel.schema import RANKING_KEY
+from laurel.schema import ENROLMENT_KEY, RANKING_KEY
 from laurel.scratch import stage
 
 
@@ -24,17 +24,22 @@ def edition_totals(
 ) -> DataFrame:
     """The `mark_totals` of the grades in several editions from 0 up; a change counts from ``known_from`` on.
 
-    Stored grades are read and summed once, apart by how many editions they last, whatever their number.
+    Stored grades are summed once, apart by how many editions they last, whatever their number. Only enrolments
+    that a change may touch are repeated per edition. The others have a null ``edition``, which stands for all.
     """
     known = changes.select("row_id", "op", *CHANGE_ORDER, *steps.RANKING_INPUTS, known_from.alias("known_from"))
     known = known.where(F.col("known_from") < editions)
 
     lifetimes = stage(known.groupBy("row_id").agg(F.min("known_from").alias("lasts")))
     stored = join_sparse(grades, lifetimes, ["row_id"]).fillna({"lasts": editions}).where(F.col("lasts") > 0)
+    totals = steps.with_class_key(steps.mark_totals(steps.eligible_marks(stored, rules), [*RANKING_KEY, "lasts"]))
+    maybe_changed, _ = sift(grades, lifetimes, ["row_id"])
+    touched = steps.with_class_key(maybe_changed.select(ENROLMENT_KEY).union(known.select(ENROLMENT_KEY)))
+    maybe_touched, untouched = sift(totals, touched, steps.ENROLMENT)
     stored_totals = (
-        steps.mark_totals(steps.eligible_marks(stored, rules), [*RANKING_KEY, "lasts"])
-        .withColumn("edition", F.explode(F.sequence(F.lit(0), F.col("lasts") - 1)))
-        .drop("lasts")
+        maybe_touched.withColumn("edition", F.explode(F.sequence(F.lit(0), F.col("lasts") - 1)))
+        .unionByName(untouched, allowMissingColumns=True)
+        .drop("lasts", "class_key")
     )
     per_edition = known.withColumn("edition", F.explode(F.sequence("known_from", F.lit(editions - 1))))
     written = deciding_changes(per_edition, by=["edition"]).where(~is_delete())
@@ -42,11 +47,21 @@ def edition_totals(
     return stored_totals.unionByName(written_totals)
 
 
-def rank_editions(totals: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:
-    """The merit ranking of each ``edition`` of ``totals``."""
+def rank_editions(totals: DataFrame, editions: int, rules: MeritRules = IN_FORCE) -> DataFrame:
+    """Rank each ``edition`` of ``totals``, and return the rows that have own totals there or may hold a scholarship.
+
+    An enrolment whose totals have a null edition is averaged once and counts towards the ranks of all ``editions``.
+    Its access is the same in each, so its rows are needed, in all editions, only if their average wins in one.
+    """
     terms = steps.term_totals(totals, by=["edition"])
     averages = stage(steps.with_averages(terms, rules).select("edition", *steps.AVERAGE_COLUMNS))
-    return steps.rank_averages(averages, rules, by=["edition"])
+    rows, every_edition = averages.withColumn("series", series()), F.sequence(F.lit(0), F.lit(editions - 1))
+    own = rows.where(F.col("edition").isNotNull())
+    shared = rows.where(F.col("edition").isNull()).withColumn("edition", F.explode(every_edition))
+    levels = stage(steps.award_levels(own.unionByName(shared), rules, by=["edition"]))
+    level_key = ["merit_avg", *rules.cohort]
+    contenders, _ = sift(shared, levels.dropna(subset="scholarship_pct"), level_key)
+    return join_groups(own.unionByName(contenders), levels, [*level_key, "edition"])
 
 
 def compare_editions(totals: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:
@@ -63,7 +78,7 @@ def compare_editions(totals: DataFrame, rules: MeritRules = IN_FORCE) -> DataFra
         for edition, side in enumerate(("old", "new"))
     ]
     same = F.equal_null("old_pct", "new_pct") & F.equal_null("old_approved", "new_approved")
-    return rank_editions(totals, rules).groupBy(*folded(RANKING_KEY)).agg(*sides).where(~same)
+    return rank_editions(totals, 2, rules).groupBy(*folded(RANKING_KEY)).agg(*sides).where(~same)
 
 
 def award_changes(grades: DataFrame, changes: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:
@@ -79,5 +94,5 @@ def awards_as_of(
     received = F.unix_micros("received_at")
     days_missed = sum(((received >= utc_midnight_micros(day)).cast("int") for day in days), F.lit(0))
     as_of = F.lit([day.isoformat() for day in days]).cast("array<date>")[F.col("edition")]
-    rankings = rank_editions(edition_totals(grades, changes, days_missed, len(days), rules), rules)
+    rankings = rank_editions(edition_totals(grades, changes, days_missed, len(days), rules), len(days), rules)
     return winners(rankings).select(as_of.alias("as_of"), *RANKING_KEY, "merit_avg", "merit_rank", "scholarship_pct")

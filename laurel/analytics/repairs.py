@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from laurel.analytics.corrections import compare_editions
 from laurel.functions.merit import on_mark_scale, usable
 from laurel.operators import ranking as steps
+from laurel.operators.joins import sift
 from laurel.rules import IN_FORCE, MeritRules
 from laurel.schema import RANKING_KEY
 
@@ -58,9 +59,12 @@ def proposed_repairs(grades: DataFrame, rules: MeritRules = IN_FORCE) -> DataFra
 
 def repair_impact(grades: DataFrame, rules: MeritRules = IN_FORCE) -> DataFrame:
     """Ranking rows whose scholarship or access would differ if every proposed repair were made."""
-    marks = with_repairs(grades, rules).select(
+    checked = steps.with_class_key(with_repairs(grades, rules))
+    maybe_repaired, sound = sift(checked, checked.where("contradicted"), steps.ENROLMENT)
+    per_edition = maybe_repaired.select(
         *RANKING_KEY,
         "credit_hours",
         F.posexplode(F.array("mark", F.coalesce("proposed_mark", "mark"))).alias("edition", "mark"),
     )
+    marks = per_edition.unionByName(sound.select(*RANKING_KEY, "credit_hours", "mark"), allowMissingColumns=True)
     return compare_editions(steps.mark_totals(marks, [*RANKING_KEY, "edition"]), rules)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from laurel.analytics.allocation import allocate_single_awards
 from laurel.analytics.corrections import award_changes, awards_as_of
 from laurel.analytics.quality import identical_marks
+from laurel.analytics.repairs import repair_impact
 from laurel.analytics.standings import standardized_ranking
 from laurel.analytics.what_if import compare_rule_sets
 from laurel.models.editors import change_traits
@@ -242,3 +243,17 @@ def test_a_small_batch_of_corrections_does_not_shuffle_all_earlier_ones(spark, s
         effective = tuples(effective_changes(batch, school.grades))
     assert effective == tuples(frame(spark, "grade_changes", [newer, simultaneous, unseen]))
     assert work.shuffled_rows < 100
+
+
+@pytest.mark.parametrize("job", ["corrections", "repairs"])
+def test_untouched_enrolments_are_averaged_once_and_still_lose_their_places(spark, grades, job):
+    mark = F.expr("double(IF(row_id < 3, 99 - row_id, 50))")
+    one_subject_each = grades.withColumns({"student_id": F.col("row_id"), "subject_id": F.lit(100), "term1_avg": mark})
+    parts = dict.fromkeys(["term1_coursework", "term1_exam"], F.expr("IF(row_id = 9, 100, term1_avg)"))
+    stored = one_subject_each.withColumns(parts)
+    raised = frame(spark, "grade_changes", [change(1, 9, 0, student_id=9, mark=100.0)])
+    with recorded_work(spark) as work:
+        found = award_changes(stored, raised) if job == "corrections" else repair_impact(stored)
+        moved = tuples(found, "student_id", "old_rank", "new_rank", "old_pct", "new_pct")
+    assert moved == [(0, 1, 2, 70.0, 50.0), (1, 2, 3, 50.0, 30.0), (2, 3, 4, 30.0, None), (9, 4, 1, None, 70.0)]
+    assert work.shuffled_rows < 6 * ROWS and work.written_rows < 3 * ROWS
