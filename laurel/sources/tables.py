@@ -6,8 +6,8 @@ So rows are written to a new partition of the managed table ``<name>_versions``,
 one writer at a time; readers need nothing but ``spark.table(name)`` or SQL.
 
 A merge writes only its own rows and the keys that they replace. The view hides older rows with those keys
-until `Table.compact` folds the merges in. `Table.read` gives the view's rows, but shuffles only those that a
-merge may have replaced.
+until `Table.compact` folds the merges in. `Table.read` gives the view's rows, but shuffles only the keys of those
+that a later merge may have replaced, and those among them that may still be shown.
 """
 
 from __future__ import annotations
@@ -327,9 +327,15 @@ class Table:
         rows = self.spark.sql(f"SELECT * {replace(published, merges=[]).rows_of(self._storage)}").where(wanted)
         if published.merges:
             removals = self.spark.sql(f"SELECT * {published.removals_of(self._storage)}")
-            doubtful, untouched = sift(rows, removals, published.key)
-            shown = doubtful.alias("kept").join(removals.alias("later"), F.expr(published.hides()), "left_anti")
-            rows = untouched.union(shown)
+
+            def shown(candidates: DataFrame) -> DataFrame:
+                return candidates.alias("kept").join(removals.alias("later"), F.expr(published.hides()), "left_anti")
+
+            precedes_a_merge = F.col("table_version") < published.merges[-1]
+            doubtful, untouched = sift(rows.where(precedes_a_merge), removals, published.key)
+            # The first join needs only keys, so replaced rows are dropped before whole rows are shuffled.
+            maybe_shown, _ = sift(doubtful, shown(doubtful), [*published.key, "table_version"])
+            rows = untouched.union(shown(maybe_shown)).union(rows.where(~precedes_a_merge))
         return rows.select(*map(_quoted, self.spark.table(self._view).columns))
 
     def _bytes_of(self, published: _Published) -> int:

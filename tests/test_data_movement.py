@@ -233,6 +233,17 @@ def test_marks_are_standardized_in_small_tasks(spark, one_full_split):
     assert work.most_rows_in_a_task < ROWS / 4
 
 
+def test_reading_a_merged_table_shuffles_only_the_keys_of_replaced_rows(spark, school, grades):
+    wide = grades.withColumn("course_name", F.sha2(F.col("row_id").cast("string"), 512))
+    rewritten = wide.where("row_id % 2 = 0").withColumn("credit_hours", F.lit(80))
+    store_grades(wide, school.grades)
+    school.grades.merge(rewritten, rewritten.select("row_id"))
+    with recorded_work(spark) as work:
+        rows = tuples(school.grades.read())
+    assert rows == tuples(wide.where("row_id % 2 = 1").union(rewritten))
+    assert work.shuffled_bytes < 50 * ROWS
+
+
 def test_a_small_batch_of_corrections_does_not_shuffle_all_earlier_ones(spark, school, grades):
     header = frame(spark, "grade_changes", [change(0, 0, 10)]).drop(*grades.columns)
     apply_changes(grades.crossJoin(F.broadcast(header)).withColumn("change_id", F.col("row_id")), school.grades)
