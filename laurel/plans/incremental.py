@@ -17,6 +17,7 @@ from laurel.plans.database import School
 from laurel.plans.merge import commit_changes, effective_changes
 from laurel.plans.refresh import ZeroHoursError, rebuild_ranking, revise_ranking
 from laurel.rules import IN_FORCE, MeritRules
+from laurel.schema import names
 from laurel.scratch import scratch_scope, stage
 
 log = logging.getLogger(__name__)
@@ -56,15 +57,20 @@ def refresh_batch(
     The ranking is published first. Until the grades follow they still show where each changed row was, so
     a batch that stops in between finds the same enrolments when it is run again.
     """
-    stored = school.grades.read().select("row_id", *RANKING_INPUTS)
+    unranked = [name for name in names(school.grades.fields()) if name not in ("row_id", *RANKING_INPUTS)]
     effective = effective_changes(changes, school.grades)
-    maybe_changed, _ = sift(stored, effective, ["row_id"])
-    old_rows = maybe_changed.join(effective, "row_id", "left_semi")
-    new_rows = effective.where(~is_delete()).select(stored.columns)
+
+    def maybe_changed(stored: DataFrame) -> DataFrame:
+        return sift(stored.drop(*unranked), effective, ["row_id"])[0]
+
+    old_rows = school.grades.read(maybe_changed).join(effective, "row_id", "left_semi")
+    new_rows = effective.where(~is_delete()).select(old_rows.columns)
     enrolments = stage(with_class_key(old_rows.unionByName(new_rows)).select(ENROLMENT).distinct())
 
-    maybe_touched, _ = sift(with_class_key(stored), enrolments, ENROLMENT)
-    current = corrected(stage(maybe_touched), with_class_key(effective))
+    def maybe_touched(stored: DataFrame) -> DataFrame:
+        return stage(sift(with_class_key(stored.drop(*unranked)), enrolments, ENROLMENT)[0])
+
+    current = corrected(school.grades.read(maybe_touched), with_class_key(effective))
     touched = join_groups(current, enrolments, ENROLMENT, "left_semi")
     revise_ranking(school.ranking, enrolments, merit_averages(touched, rules), rules)
     commit_changes(effective, school.grades, progress)

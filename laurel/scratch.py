@@ -65,6 +65,11 @@ def stage_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, d
     return staged, observation.get
 
 
+def is_staged(rows: DataFrame) -> bool:
+    """Whether `stage` returned ``rows``, so that reading them again computes nothing."""
+    return rows in _folders
+
+
 def discard(*staged: DataFrame) -> None:
     """Remove tables that `stage` returned, once nothing will read them again. Other frames are left alone."""
     for rows in staged:

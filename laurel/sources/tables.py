@@ -17,7 +17,7 @@ import math
 import re
 import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
 from functools import reduce
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from laurel.operators.joins import join_groups, sift
 from laurel.schema import Field, names
+from laurel.scratch import is_staged, stage
 
 # How long a version outlives its replacement, for readers that opened the table before it.
 RETENTION = timedelta(hours=6)
@@ -179,11 +180,18 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self._storage} ADD COLUMNS ({', '.join(map(_definition, unstored))})")
         self._define_view("ALTER", [*stored, *unstored], self._published())
 
-    def read(self) -> DataFrame:
-        """The rows published so far. Later writes do not change what this DataFrame holds."""
+    def read(self, pick: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The rows published so far. Later writes do not change what this DataFrame holds.
+
+        ``pick`` chooses rows before the replaced ones are looked for, so a merged table is scanned once instead of
+        three times. It must judge each row on its own, and keep the merge key and any columns that it does not know.
+        If it keeps many rows it should stage them: then only those that may have been replaced are shuffled, and
+        the result is staged too.
+        """
         if self.spark.catalog.tableExists(self._storage) and (published := self._published()).merges:
-            return self._rows(published, F.lit(True))
-        return self.spark.table(self._view)
+            return self._picked(published, pick) if pick else self._rows(published, F.lit(True))
+        rows = self.spark.table(self._view)
+        return pick(rows) if pick else rows
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows that equal a row of ``keys`` in the bucket columns. Only their buckets are read."""
@@ -338,6 +346,19 @@ class Table:
             rows = untouched.union(shown(maybe_shown)).union(rows.where(~precedes_a_merge))
         return rows.select(*map(_quoted, self.spark.table(self._view).columns))
 
+    def _picked(self, published: _Published, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        stored = self.spark.sql(f"SELECT * {replace(published, merges=[]).rows_of(self._storage)}")
+        removals = self.spark.sql(f"SELECT * {published.removals_of(self._storage)}")
+        rows = pick(stored.select(*map(_quoted, self.spark.table(self._view).columns), "table_version"))
+
+        def shown(candidates: DataFrame) -> DataFrame:
+            return candidates.alias("kept").join(removals.alias("later"), F.expr(published.hides()), "left_anti")
+
+        if not is_staged(rows):
+            return shown(rows).drop("table_version")
+        doubtful, untouched = sift(rows, removals, published.key)
+        return stage(untouched.union(shown(doubtful)).drop("table_version"))
+
     def _bytes_of(self, published: _Published) -> int:
         files = self.spark.sql(
             "SELECT DISTINCT _metadata.file_path, _metadata.file_size "

@@ -95,6 +95,17 @@ def test_a_revision_shuffles_few_grades_and_leaves_no_hidden_copy_when_most_rank
     assert reading.shuffled_rows == 0
 
 
+def test_a_revision_scans_corrected_grades_only_twice(spark, school, grades, changes):
+    store_grades(grades, school.grades)
+    apply_changes(changes, school.grades)
+    rebuild_ranking(school)
+    moved_away, restored = change(4, 5, 3, student_id=9, class_code="1a "), change(5, 150, 4, student_id=2, mark=None)
+    with recorded_work(spark) as work:
+        refresh_batch(frame(spark, "grade_changes", [moved_away, restored, restored]), school)
+    assert tuples(school.ranking.read(), *RANKING_COLUMNS) == tuples(merit_ranking(spark.table(school.grades.name)))
+    assert work.scanned_rows < 2.5 * ROWS and work.shuffled_rows < ROWS / 4
+
+
 def test_the_history_shuffles_only_rows_that_were_changed(spark, grades, changes):
     with recorded_work(spark) as work:
         versions = tuples(history(grades, changes), "row_id", "version_no", "is_current")

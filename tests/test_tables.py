@@ -10,6 +10,7 @@ from laurel.plans.upkeep import keep_up
 from laurel.queries.tables import table_reset
 from laurel.queries.workspace import new_table
 from laurel.schema import GRADE_TABLE, Field
+from laurel.scratch import stage
 from laurel.sources import tables
 from tests.builders import frame, grade, tuples
 from tests.failures import Stopped, stop_before_publishing
@@ -128,6 +129,25 @@ def test_a_merge_writes_only_its_own_rows_and_keys(spark, table):
     assert tuples(table.read()) == sorted(expected.items())
 
 
+@pytest.mark.parametrize("staged", [False, True])
+def test_picked_rows_are_those_of_the_view_with_null_and_repeated_keys(spark, staged):
+    def rows(*values):
+        return spark.sql(f"SELECT * FROM VALUES {', '.join(values)} AS things(id, label)")
+
+    def pick(stored):
+        picked = stored.where("label != 'out'")
+        return stage(picked) if staged else picked
+
+    table = new_table(spark, "things").create([Field("id", "bigint"), Field("label", "string")])
+    assert tuples(table.read(pick)) == []
+    table.replace(rows("(NULL, 'old')", "(1, 'old')", "(1, 'old')", "(2, 'old')", "(2, 'old')", "(3, NULL)"))
+    for merged in (rows("(NULL, 'mid')", "(1, 'mid')"), rows("(NULL, 'new')", "(1, 'out')")):
+        table.merge(merged, merged.select("id"))
+    table.append(rows("(1, 'end')"))
+    expected = [(None, "new"), (1, "end"), (2, "old"), (2, "old")]
+    assert tuples(table.read(pick)) == tuples(pick(spark.table(table.name))) == expected
+
+
 def test_only_the_buckets_of_the_wanted_keys_are_read(spark):
     table = new_table(spark, "things").create(FIELDS, ["id"], 8)
     table.replace(things(spark, range(400)))

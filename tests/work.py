@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 @dataclass
 class Work:
     tasks: int = 0
+    scanned_rows: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     written_rows: int = 0
@@ -43,6 +44,7 @@ def recorded_work(spark: SparkSession) -> Iterator[Work]:
             if line.startswith('{"Event":"SparkListenerTaskEnd"') and (task := json.loads(line).get("Task Metrics")):
                 read = task["Input Metrics"]["Records Read"] + task["Shuffle Read Metrics"]["Total Records Read"]
                 work.tasks += 1
+                work.scanned_rows += task["Input Metrics"]["Records Read"]
                 work.shuffled_rows += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 work.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 work.written_rows += task["Output Metrics"]["Records Written"]
