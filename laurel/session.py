Size the tasks of lookup copies without computing their rows

Symptom: clustered_lookup ran the shuffles of its ranking twice, and so did any refresh of lookup copies from computed rows.
Evidence: small_tasks counted partitions through the RDD, which runs every shuffle behind the rows; on 4 million grades that took 5 stages and 1.5 million rows read, all thrown away.
Fix: Lookups.refresh has the count estimated from the number of input files and the session's shuffle partitions, which starts no job.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3076 -> 2002 s, shuffle 2.29 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 3.97 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 12952 -> 9710 s, shuffle 14.16 -> 12.98 GB, spill 0.00 -> 0.00 GB, read 25.07 -> 24.27 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -58,17 +58,19 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 
 @contextmanager
-def small_tasks(rows: DataFrame) -> Iterator[None]:
+def small_tasks(rows: DataFrame, computed: bool = False) -> Iterator[None]:
     """Give the tasks of the block a fraction of the usual input, for steps that sort or hash most of ``rows``.
 
-    The number of shuffle partitions grows with ``rows``, so that the share of one task does not.
+    The number of shuffle partitions grows with ``rows``, so that the share of one task does not. Counting the
+    partitions of ``rows`` runs every shuffle behind them, so for ``computed`` rows they are estimated instead.
     """
     spark = rows.sparkSession
     split, partition = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     usual = {split: spark.conf.get(split), partition: spark.conf.get(partition, None) or "64m"}
     with configured(spark, {name: str(max(_bytes(size) // _SMALL_TASK_FACTOR, 1)) for name, size in usual.items()}):
-        partitions = max(2 * rows.select().rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
-        with configured(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(len(rows.inputFiles()), shuffled) if computed else rows.select().rdd.getNumPartitions()
+        with configured(spark, {"spark.sql.shuffle.partitions": str(max(2 * partitions, shuffled))}):
             yield
 
 

@@ -38,7 +38,7 @@ class Lookups:
         keys = [key for key in LOOKUP_KEYS if key in rows.columns]
         entries = [(_key_value(key, F.col(key)).alias("key_value"), F.lit(key).alias("key_column")) for key in keys]
         copies = reduce(lambda one, other: one.union(other), [rows.select(*entry, "*") for entry in entries])
-        with small_tasks(rows), configured(rows.sparkSession, _ONE_KEY_PER_TASK):
+        with small_tasks(rows, computed=True), configured(rows.sparkSession, _ONE_KEY_PER_TASK):
             self._copies.create_like(copies, _ENTRY, buckets_per_key).replace(copies, gather=False)
         return self
 

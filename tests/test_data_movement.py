@@ -140,6 +140,22 @@ def test_lookup_copies_are_written_without_a_shuffle(spark, school, grades):
     assert (work.shuffled_rows, work.written_rows) == (0, 4 * ROWS)
 
 
+def test_rows_are_computed_once_for_all_their_lookup_copies(spark, school, grades):
+    with recorded_work(spark) as work:
+        lookups = Lookups(school.grades).refresh(grades.repartition(2, "row_id"))
+    assert tuples(lookups.lookup("student_id", 7)) == tuples(grades.where("student_id = 7"))
+    assert (work.scanned_rows, work.shuffled_rows) == (ROWS, ROWS)
+
+
+def test_lookup_copies_keep_null_keys_and_repeated_rows_and_may_be_empty(spark, school):
+    odd = [grade(1, student_id=None, class_code=None), grade(2, class_code="1a "), grade(2, class_code="1a ")]
+    rows = frame(spark, "grades", odd).select("row_id", "student_id", "class_code")
+    lookups = Lookups(school.grades).refresh(rows)
+    counts = [("class_code", None, 1), ("class_code", "1A", 2), ("student_id", None, 1), ("student_id", "1", 2)]
+    assert tuples(lookups.value_counts()) == counts
+    assert tuples(lookups.refresh(rows.limit(0)).value_counts()) == []
+
+
 def test_deduplication_shuffles_only_a_hash_of_rows_without_copies(spark, grades):
     again = frame(spark, "grades", [grade(ROWS, 0.0, subject_id=5, class_code="1a ")])
     with recorded_work(spark) as work:
