@@ -56,8 +56,15 @@ def store_grades(rows: DataFrame, grades: Table) -> None:
     grades.create(GRADE_TABLE).replace(rows)
 
 
-def next_row_id(table: Table) -> int:
-    """The id that follows the largest stored one, or 1."""
+def next_row_id(table: Table, reached: int | None = None) -> int:
+    """The id that follows the largest stored one, or 1.
+
+    Ids below one that the table had ``reached`` earlier are skipped by Parquet statistics, unless no others are left.
+    """
+    if reached is not None:
+        largest = table.read().where(F.col("row_id") >= reached).agg(F.max("row_id")).first()[0]
+        if largest is not None:
+            return largest + 1
     return 1 if table.is_new() else 1 + (table.read().agg(F.max("row_id")).first()[0] or 0)
 
 

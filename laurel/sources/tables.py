@@ -23,6 +23,7 @@ from datetime import timedelta
 from functools import reduce
 from itertools import takewhile
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +79,14 @@ class _Published:
         return f"{same_key} AND later.table_version > kept.table_version"
 
 
+class _Size(NamedTuple):
+    """What one version holds. Files without rows do not count."""
+
+    files: int = 0
+    rows: int = 0
+    bytes: int = 0
+
+
 def _among(alias: str, versions: Sequence[str]) -> str:
     return f"{alias}.table_version IN ({', '.join(map(repr, versions))})" if versions else "false"
 
@@ -122,6 +131,7 @@ class Table:
         self.name = name
         self._view = _quoted(name)
         self._storage = _quoted(f"{name}_versions")
+        self._measured: dict[str, _Size] = {}
 
     def companion(self, suffix: str) -> Table:
         """The table ``<name>_<suffix>``, for what a job keeps beside this one."""
@@ -282,8 +292,8 @@ class Table:
 
     def footprint(self) -> tuple[int, int]:
         """The number of files that hold rows, and of rows in them, over all versions that are still stored."""
-        stored = self.spark.sql(f"SELECT count(DISTINCT _metadata.file_path), count(*) FROM {self._storage}")
-        return tuple(stored.first())
+        sizes = self._sizes_of(list(self._stored_versions()))
+        return sum(size.files for size in sizes), sum(size.rows for size in sizes)
 
     def _publish(
         self,
@@ -360,11 +370,19 @@ class Table:
         return stage(untouched.union(shown(doubtful)).drop("table_version"))
 
     def _bytes_of(self, published: _Published) -> int:
-        files = self.spark.sql(
-            "SELECT DISTINCT _metadata.file_path, _metadata.file_size "
-            f"FROM {self._storage} kept WHERE {_among('kept', published.versions)}"
-        )
-        return files.agg(F.sum("file_size")).first()[0] or 0
+        return sum(size.bytes for size in self._sizes_of(published.versions))
+
+    def _sizes_of(self, versions: Sequence[str]) -> list[_Size]:
+        """A written version never changes, so only those that this handle has not measured yet are scanned."""
+        if unmeasured := [version for version in versions if version not in self._measured]:
+            files = self.spark.sql(
+                "SELECT table_version, _metadata.file_path, _metadata.file_size, count(*) AS row_count "
+                f"FROM {self._storage} kept WHERE {_among('kept', unmeasured)} GROUP BY ALL"
+            )
+            totals = files.groupBy("table_version").agg(F.count("*"), F.sum("row_count"), F.sum("file_size"))
+            found = {version: _Size(*size) for version, *size in totals.collect()}
+            self._measured |= {version: found.get(version, _Size()) for version in unmeasured}
+        return [self._measured[version] for version in versions]
 
     def _stored_versions(self) -> dict[str, list[str]]:
         """The partitions of each version, as SQL names them."""

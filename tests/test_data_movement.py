@@ -1,6 +1,6 @@
 """How many rows the jobs shuffle, write and hold in a task when no side of a join is small enough to broadcast."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,8 +17,10 @@ from laurel.operators.ranking import merit_ranking
 from laurel.operators.versions import deduplicate, history
 from laurel.plans.database import store_grades
 from laurel.plans.incremental import refresh_batch
+from laurel.plans.load import append_loads
 from laurel.plans.merge import apply_changes, effective_changes, merge_results, upsert_loads
 from laurel.plans.refresh import rebuild_ranking
+from laurel.plans.upkeep import keep_up
 from laurel.queries.streams import stream_workbook_load
 from laurel.schema import RANKING_COLUMNS
 from laurel.scratch import stage
@@ -57,6 +59,31 @@ def test_compaction_does_not_shuffle_the_table(spark, school, grades):
     assert work.shuffled_rows < 10
 
 
+def test_upkeep_measures_each_version_once_and_counts_repeated_rows_but_no_empty_file(spark, school, grades):
+    store_grades(grades, school.grades)
+    school.grades.append(grades.limit(0))
+    school.grades.append(frame(spark, "grades", [grade(5, None), grade(5, None)]).coalesce(1))
+    with recorded_work(spark) as work:
+        done = keep_up(school, timedelta(0))
+    assert done == {school.grades.name: (2, 1, ROWS + 2, [])}
+    assert work.scanned_rows <= 3 * (ROWS + 2)
+
+
+def test_a_later_append_skips_the_older_ids_unless_only_they_are_left(spark, school, grades):
+    store_grades(grades, school.grades)
+    school.grades.append(frame(spark, "grades", [grade(ROWS), grade(ROWS)]))
+    append_loads(frame(spark, "sheet_rows", [line(1, 2)]), school.grades)
+    with recorded_work(spark) as work:
+        append_loads(frame(spark, "sheet_rows", [line(2, 2)]), school.grades)
+    newest = school.grades.read().where(F.col("row_id") >= ROWS)
+    assert tuples(newest, "row_id", "load_id") == [(ROWS, None), (ROWS, None), (ROWS + 1, 1), (ROWS + 2, 2)]
+    assert work.scanned_rows < ROWS / 10
+
+    school.grades.merge(newest.limit(0), newest.select("row_id"))
+    append_loads(frame(spark, "sheet_rows", [line(3, 2)]), school.grades)
+    assert tuples(spark.table(school.grades.name).where("load_id = 3"), "row_id") == [(ROWS,)]
+
+
 @pytest.mark.parametrize("slots", [1, 1 << 17])
 def test_a_sieve_loses_no_row_and_no_match_however_full_it_is(spark, monkeypatch, slots):
     monkeypatch.setattr(joins, "_SIEVE_SLOTS", slots)
